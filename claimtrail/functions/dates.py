@@ -12,12 +12,19 @@ TIMESTAMP = "timestamp_ntz"
 
 _DAY = r"(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_READABLE = rf"\A{_DAY}(?: {_TIME})?\z"
 
 
 def parse_timestamp(text: ColumnLike) -> Column:
     """A real 'yyyy-MM-dd' from 1900 on, with an optional ' HH:mm:ss'. Other text gives null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DAY}(?: {_TIME})?\z"), text.try_cast(TIMESTAMP))
+    return F.when(text.rlike(_READABLE), text.try_cast(TIMESTAMP))
+
+
+def parse_day(text: ColumnLike) -> Column:
+    """The day of `parse_timestamp`, which is cheaper to read than the whole timestamp."""
+    text = as_column(text)
+    return F.when(text.rlike(_READABLE), text.try_cast("date"))
 
 
 def midnight(day: date) -> Column:

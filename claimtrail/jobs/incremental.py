@@ -71,17 +71,20 @@ def merge_ledger_exports(postings: DataFrame, folder: str, batches: int = 1) ->
     files = postings.select("source_file").distinct()
     if store.version:
         files = lacking_match(files, store.read("loaded_files"), ["source_file"])
-    files = materialize(files.withColumn("batch", F.pmod(F.hash("source_file"), F.lit(batches))))
-    pending = files.agg(F.sort_array(F.collect_set("batch"))).first()[0]
+    batch_of_file = F.pmod(F.hash("source_file"), F.lit(batches))
+    files = materialize(files)
+    pending = files.agg(F.sort_array(F.collect_set(batch_of_file))).first()[0]
+    if not pending and not store.version:
+        pending = [0]
 
-    for batch in pending if pending or store.version else [0]:
-        batch_files = files.where(F.col("batch") == batch).drop("batch")
-        rows = having_match(postings, batch_files, ["source_file"])
+    for batch in pending:
+        in_batch = batch_of_file == batch
+        rows = having_match(postings.where(in_batch), files, ["source_file"])
         with publishing(spark, folder, keep=True) as store:
-            versions = ledger.entry_versions(rows)
+            entries = ledger.merge_versions(ledger.entry_versions(rows))
             if "entries" in store.tables:
-                versions = stack(versions, store.read("entries", among=versions))
-            store.upsert("entries", ledger.merge_versions(versions), ["entry_id"])
+                entries = ledger.merge_versions(stack(entries, store.read("entries", among=rows)))
+            store.upsert("entries", entries, ["entry_id"])
             store.append("quarantine", rows.where(F.isnull("entry_id")))
-            store.append("loaded_files", batch_files)
+            store.append("loaded_files", files.where(in_batch))
     return store

@@ -21,6 +21,11 @@ class UnreadableValues(ValueError):
     """Strict validation found money or dates that cannot be read."""
 
 
+def of_cut(rows: DataFrame, cut: date) -> DataFrame:
+    """The files or rows that belong to one cut."""
+    return rows.where(F.col("cut") == day_literal(cut))
+
+
 def check_files(files: DataFrame, run: Run) -> Store:
     """Publish the report `file_check`: all `files` with their status, and the `rejected_files`."""
     with run.publishing("file_check") as report:
@@ -57,7 +62,7 @@ def land_cut(files: DataFrame, cut: date, kinds: Sequence[str], report: Draft) -
     Every file is decoded once. The rest of a job reads columns from Parquet, and the report keeps
     the evidence on which it rests, along with the `rejected_files` and `overlong_records`.
     """
-    with _decoded(files.where(F.col("cut") == day_literal(cut)), kinds) as blocks:
+    with _decoded(of_cut(files, cut), kinds) as blocks:
         inputs = {
             f"input_{kind}": landing.land_records(blocks, kind)
             .withColumnRenamed("path", "source_file")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import midnight, parse_timestamp
+from claimtrail.functions.dates import day_literal, parse_day
 from claimtrail.functions.text import letters_only, strip_text, trigrams
 from claimtrail.models.learners import classify, token
 from claimtrail.operators.joins import lookup
@@ -39,7 +39,7 @@ def predict_carrier(
     wordings = _wordings(claim_lines(writeoffs), "reserved_at", [])
     folios = materialize(
         lookup(_folios(wordings).drop("label"), labels, ["folio"]).withColumn(
-            "is_scored", F.col("dated") >= midnight(train_before)
+            "is_scored", F.col("dated") >= day_literal(train_before)
         )
     )
     best = first_per_key(_chances(wordings, folios, []), ["folio"], [-F.col("chance"), "candidate"])
@@ -59,7 +59,7 @@ def predict_cause(writeoffs: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     """
     context = ["type_code"]
     wordings = _wordings(writeoffs, "registered_at", context)
-    is_scored = (F.col("dated") >= midnight(train_before)) | F.isnull("label")
+    is_scored = (F.col("dated") >= day_literal(train_before)) | F.isnull("label")
     folios = materialize(_folios(wordings).withColumn("is_scored", is_scored))
     chances = _chances(wordings, folios, context).groupBy("folio").agg(
         F.sum(F.col("chance") * F.col("candidate").cast("int")).alias("score")
@@ -75,7 +75,7 @@ def _wordings(lines: DataFrame, dated_by: str, context: Sequence[str]) -> DataFr
         .groupBy("folio", "destination", *context)
         .agg(
             F.count("*").alias("lines"),
-            F.min(parse_timestamp(dated_by)).alias("dated"),
+            F.min(parse_day(dated_by)).alias("dated"),
             F.bool_or(F.col("cause") == CARRIER_CAUSE).alias("blames_carrier"),
         )
         .withColumn("destination", F.coalesce(letters_only("destination"), F.lit("")))

@@ -1,6 +1,6 @@
 """Connected groups and chains of parents, in a number of passes logarithmic in their length.
 
-Every pass is checkpointed, which keeps plans short and makes a lost executor cost one pass at most.
+Every pass is stored, which keeps plans short and makes a lost executor cost one pass at most.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import lookup
 from claimtrail.operators.rows import stack
-from claimtrail.session import materialize
+from claimtrail.session import materialize_pass
 
 # The most edges that a task merges in memory at a time.
 EDGES_PER_MERGE = 1_000_000
@@ -32,14 +32,14 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     moves = []
     for seed in count():
         merge = partial(_merge_locally, seed=seed, edges_per_merge=edges_per_merge)
-        stars = materialize(edges.mapInPandas(merge, "node string, centre string, hash long"))
+        stars = materialize_pass(edges.mapInPandas(merge, "node string, centre string, hash long"))
         move = stars.groupBy("node").agg(F.min(F.struct("hash", "centre"))["centre"].alias("target"))
         moves.append(move)
         ends = lookup(stars, move, ["node"]).select(
             F.col("target").alias("a"), F.col("centre").alias("node")
         )
         moved = lookup(ends.distinct(), move, ["node"]).select("a", F.col("target").alias("b"))
-        edges = materialize(moved.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize_pass(moved.where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             break
 
@@ -61,7 +61,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
     is_root = F.isnull("known")
-    state = materialize(
+    state = materialize_pass(
         lookup(nodes, known, ["parent"]).select(
             *nodes.columns,
             F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
@@ -75,7 +75,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
         jumps = stack(climbing, finished).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("jump")
         )
-        state = materialize(
+        state = materialize_pass(
             lookup(climbing, jumps, ["ancestor"]).select(
                 *nodes.columns,
                 "jump.ancestor",

@@ -1,6 +1,7 @@
 """Joins on nearly equal text, built from equi-joins on keys that similar texts share.
 
-Both operators take distinct values in a column `text`, and distinct candidates in `partner`.
+Both operators take distinct values in a column `text`, and distinct candidates in `partner`. Each
+text has many keys, which Spark's size estimates overlook, so these joins forbid a broadcast.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import TIMESTAMP, parse_timestamp
+from claimtrail.functions.dates import TIMESTAMP, parse_day, parse_timestamp
 from claimtrail.functions.money import parse_money, total
 from claimtrail.functions.rules import carrier_of
 from claimtrail.functions.text import location_label
@@ -36,7 +36,7 @@ def claim_tests(settings: ClaimSettings = ClaimSettings()) -> dict[str, Column]:
         "written_off": F.col("type_code") == settings.type_code,
         "reserved": F.col("state_code") == settings.state_code,
         "in_period": (F.col("reserved_at") >= settings.since.isoformat())
-        & parse_timestamp("reserved_at").isNotNull(),
+        & parse_day("reserved_at").isNotNull(),
         "claims": F.col("cause") == settings.cause,
     }
 

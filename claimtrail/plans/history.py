@@ -17,7 +17,7 @@ from claimtrail.operators.joins import lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 from claimtrail.plans.discrepancies import comparable_entry
 from claimtrail.plans.reconciliation import TRACKING_FIELDS, with_clean_reference
-from claimtrail.session import materialize
+from claimtrail.session import materialize, materialize_pass
 from claimtrail.vocabulary import STATUS_SENT
 
 
@@ -185,28 +185,25 @@ def status_outlook(moves: DataFrame, goal: str = STATUS_SENT, horizon: int = 12)
     arrive in exactly n cuts is to move once and then arrive in n - 1.
     """
     moves = materialize(moves.where(F.col("tracking_status") != goal))
-
-    def expected(chance: Column) -> Column:
-        return F.sum(F.coalesce(chance, F.lit(0.0)) * F.col("move_count")) / F.sum("move_count")
-
-    direct = (F.col("next_status") == goal).cast("double")
-    known = moves
-    for ahead in range(horizon):
-        chances = [direct, *[F.get("onward", n) for n in range(ahead)]]
-        arrivals = known.groupBy("tracking_status").agg(
-            F.sum("move_count").alias("move_count"),
-            F.array(*map(expected, chances)).alias("arrivals"),
-        )
-        onward = arrivals.select(
-            F.col("tracking_status").alias("next_status"), F.col("arrivals").alias("onward")
-        )
-        known = lookup(moves, onward, ["next_status"])
-
-    so_far = F.sum("col").over(Window.partitionBy("tracking_status").orderBy("pos"))
-    return arrivals.select("*", F.posexplode("arrivals")).select(
+    starts = moves.groupBy("tracking_status").agg(F.sum("move_count").alias("moves_out"))
+    chain = materialize_pass(lookup(moves, starts, ["tracking_status"]))
+
+    def one_move_before(onward: DataFrame) -> DataFrame:
+        chance = F.sum(F.col("move_count") / F.col("moves_out") * F.coalesce("chance", F.lit(0.0)))
+        return materialize(onward.groupBy("tracking_status", "moves_out").agg(chance.alias("chance")))
+
+    at_goal = (F.col("next_status") == goal).cast("double")
+    arrivals = [one_move_before(chain.withColumn("chance", at_goal))]
+    while len(arrivals) < horizon:
+        last = arrivals[-1].select(F.col("tracking_status").alias("next_status"), "chance")
+        arrivals.append(one_move_before(lookup(chain, last, ["next_status"])))
+
+    numbered = [rows.withColumn("cuts_ahead", F.lit(n)) for n, rows in enumerate(arrivals, 1)]
+    so_far = F.sum("chance").over(Window.partitionBy("tracking_status").orderBy("cuts_ahead"))
+    return stack(*numbered).select(
         "tracking_status",
-        (F.col("pos") + 1).alias("cuts_ahead"),
-        "move_count",
+        "cuts_ahead",
+        F.col("moves_out").alias("move_count"),
         F.least(so_far, F.lit(1.0)).alias("chance"),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import day_of, month_start, parse_timestamp
+from claimtrail.functions.dates import day_of, month_start, parse_day
 from claimtrail.functions.money import TOTAL, parse_money, total
 from claimtrail.operators.joins import lookup
 from claimtrail.operators.ordered import with_previous, with_running_totals
@@ -117,7 +117,7 @@ def distinct_count_estimates(writeoffs: DataFrame) -> DataFrame:
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
 
-    month = month_start(parse_timestamp("reserved_at")).alias("month")
+    month = month_start(parse_day("reserved_at")).alias("month")
     sketches = (
         writeoffs.groupBy("location_id", month)
         .agg(

@@ -12,7 +12,7 @@ from claimtrail.operators.joins import having_match, lacking_match, lookup
 from claimtrail.operators.ordered import with_rank
 from claimtrail.operators.pairing import pair_by_nearest_day
 from claimtrail.operators.rows import first_per_key, stack
-from claimtrail.session import concurrently, materialize
+from claimtrail.session import concurrently, materialize, materialize_pass
 
 # A posting is expected within this many days of the reservation.
 MAX_POSTING_DAYS = 120
@@ -103,7 +103,7 @@ def match_lump_sums(
     bundles = _bundles(queue, span, longest_run)
     paid = [queue.select("carrier", "rank", F.col("folio").alias("ledger_ref")).limit(0)]
 
-    while not (bundles := materialize(_payable(bundles, unused, max_days))).isEmpty():
+    while not (bundles := materialize_pass(_payable(bundles, unused, max_days))).isEmpty():
         members = bundles.select("id", "carrier", "preference", F.explode("ranks").alias("rank"))
         favourites = first_per_key(members, ["carrier", "rank"], ["preference", "id"])
         outvoted = lacking_match(members, favourites, ["id", "rank"])
@@ -111,7 +111,7 @@ def match_lump_sums(
             lacking_match(bundles, outvoted, ["id"]), unused, ["carrier", "cents"], max_days
         ).select(F.col("earlier_id").alias("id"), F.col("later_id").alias("ledger_ref"))
 
-        taken = materialize(
+        taken = materialize_pass(
             lookup(members, pairs, ["id"], "inner").select("carrier", "rank", "ledger_ref")
         )
         paid.append(taken)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import parse_timestamp
+from claimtrail.functions.dates import parse_day
 from claimtrail.functions.money import parse_money, total
 from claimtrail.operators.columns import column_profile, require_columns
 from claimtrail.operators.joins import lookup
@@ -15,7 +15,7 @@ from claimtrail.operators.rows import stack, top_per_group
 from claimtrail.session import materialize
 from claimtrail.sources import landing
 
-PARSERS: Mapping[str, Callable[[str], Column]] = {"money": parse_money, "date": parse_timestamp}
+PARSERS: Mapping[str, Callable[[str], Column]] = {"money": parse_money, "date": parse_day}
 
 # The text columns that the reconciliation and the audit convert, by table.
 CONVERTED_COLUMNS = {

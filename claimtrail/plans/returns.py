@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import day_of, parse_timestamp
+from claimtrail.functions.dates import day_of, parse_day
 from claimtrail.functions.rules import location_type
 from claimtrail.operators.joins import having_match, lookup
 
@@ -26,9 +26,7 @@ def claims_after_returns(
     period_days = max_days + 1
     daily = (
         return_lines.where(F.isnotnull("return_id"))
-        .groupBy(
-            "location_id", "upc", F.unix_date(day_of(parse_timestamp("returned_at"))).alias("day")
-        )
+        .groupBy("location_id", "upc", F.unix_date(parse_day("returned_at")).alias("day"))
         .agg(F.min("return_id").alias("return_id"))
     )
     listed = unsupported.select("return_id").distinct().withColumn("listed", F.lit(True))
