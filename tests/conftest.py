@@ -8,6 +8,7 @@ import pytest
 
 from claimtrail.session import build_session
 from claimtrail.sources.reports import Run
+from claimtrail.sources.store import Draft
 from tests.support import odd_tables
 
 
@@ -53,6 +54,24 @@ def run(spark, tmp_path):
     return Run(spark, str(tmp_path / "output"), date(2022, 11, 4), date(2022, 11, 5))
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the first publication that the given test picks fail after all its writes."""
+
+    def arm(is_chosen):
+        commit = Draft.commit
+
+        def failing(draft):
+            if is_chosen(draft):
+                monkeypatch.setattr(Draft, "commit", commit)
+                raise InterruptedError
+            commit(draft)
+
+        monkeypatch.setattr(Draft, "commit", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

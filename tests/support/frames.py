@@ -6,15 +6,16 @@ from collections import Counter
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support.odd_tables import SCHEMAS
 
 
 def frame(spark, rows, schema):
     """A DataFrame from tuples and a DDL schema, held in the JVM."""
-    empty = spark.createDataFrame([], schema)
-    records = [dict(zip(empty.columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(empty.schema)))
+    schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def source_table(spark, name, rows):
