@@ -14,6 +14,7 @@ from claimtrail.jobs import audit, exchange, intake, listings, reconcile
 from claimtrail.session import build_session
 from claimtrail.settings import AuditSettings, ClaimSettings
 from claimtrail.sources import delimited, external, folders
+from claimtrail.sources.layouts import LAYOUTS
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store
 from claimtrail.streaming.ledger import start_ledger_landing
@@ -47,8 +48,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match a cut's claims with closures, tracking sheet and ledger."""
-    settings = ClaimSettings(since=args.since)
-    _announce(reconcile.reconcile_cut(_files(spark, args), _run(spark, args), settings))
+    _announce(reconcile.reconcile_cut(_files(spark, args), _run(spark, args), _claims(args)))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,8 +67,7 @@ def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile every cut that has no report yet."""
-    settings = ClaimSettings(since=args.since)
-    runs = reconcile.backfill(_files(spark, args), args.output, args.run_date, settings)
+    runs = reconcile.backfill(_files(spark, args), args.output, args.run_date, _claims(args))
     totals = reconcile.stored_totals(spark, runs).orderBy("cut", "ledger_status")
     totals.show(2 * len(runs), truncate=False)
 
@@ -91,6 +90,13 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     _announce(Store(spark, args.output))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a text extract that is too large for one task into a source table."""
+    layout = LAYOUTS[args.kind]
+    rows = delimited.read_extract(spark, args.path, layout, args.separator, args.multiline)
+    rows.write.parquet(args.to)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -146,6 +152,13 @@ def _parser() -> argparse.ArgumentParser:
     copying.add_argument("table", help="name of the copy")
     copying.add_argument("--option", **pairs, metavar="KEY=VALUE", help="option of the source")
 
+    loading = add(_load)
+    loading.add_argument("kind", choices=[kind for kind in LAYOUTS if not LAYOUTS[kind].workbook])
+    loading.add_argument("path", help="a file, or a folder of files with the same header")
+    loading.add_argument("--separator", default=";")
+    loading.add_argument("--multiline", action="store_true", help="fields hold line breaks")
+    loading.add_argument("--to", required=True, help="new folder for the Parquet table")
+
     querying = add(_query)
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder with the source tables")
@@ -161,6 +174,10 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _claims(args: argparse.Namespace) -> ClaimSettings:
+    return ClaimSettings(since=args.since, extra_columns=("quantity", "product_name"))
+
+
 def _patterns(args: argparse.Namespace) -> dict[str, str]:
     return {**folders.KIND_PATTERNS, **dict(args.pattern)}
 

@@ -3,13 +3,11 @@
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimtrail.jobs import reconcile
 from claimtrail.jobs.intake import land_cut
 from claimtrail.operators.columns import lower_headers
 from claimtrail.plans import audit, product_lines, recovery
-from claimtrail.plans.reconciliation import reconcile_lines
 from claimtrail.settings import AuditSettings
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store
@@ -94,8 +92,7 @@ def publish_product_line_report(
     It holds the product line's `lines` with their states, its `cost_by_state`, `cost_by_status`
     and month `matrix`, and for comparison the `cost_by_product_line` of all of them.
     """
-    is_chosen = F.col("product_line") == product_line
-    detail = reconcile_lines(claims, followups).where(is_chosen)
+    detail = product_lines.detail_of_line(claims, followups, product_line)
     with run.publishing(f"product_line_{quote(product_line, safe='')}") as report:
         report.write_all(
             {

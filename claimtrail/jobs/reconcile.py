@@ -161,7 +161,7 @@ def _write_reconciliation(
     # Only the detail needs the joins. Every other table is a narrow scan of the stored detail.
     report.write_all({"detail": reconciliation.reconcile_lines(claims, followups, closures), **others})
     detail = report.read("detail")
-    claimed = detail.where(F.col("tracking_match") != vocabulary.TRACKING_WITHOUT_CLAIM)
+    closed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
     report.write_all(
         {
             "folios": reconciliation.summarize_folios(detail),
@@ -169,7 +169,7 @@ def _write_reconciliation(
         },
         if_any={
             "claims_without_closure": _without_closure(detail).select(*claims.columns),
-            "closures_without_claim": reconciliation.closures_without_claim(closures, claimed),
+            "closures_without_claim": reconciliation.closures_without_claim(closures, closed),
             **_tracking_exceptions(detail),
         },
     )

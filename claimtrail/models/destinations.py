@@ -21,7 +21,6 @@ from claimtrail.session import materialize
 from claimtrail.vocabulary import CARRIER_CAUSE
 
 TRAIN_BEFORE = date(2022, 8, 1)
-PENALTY = 0.01
 
 
 def predict_carrier(
@@ -38,12 +37,13 @@ def predict_carrier(
     )
     wordings = _wordings(claim_lines(writeoffs), "reserved_at", [])
     folios = materialize(
-        lookup(_folios(wordings).drop("label"), labels, ["folio"]).withColumn(
-            "is_scored", F.col("dated") >= day_literal(train_before)
-        )
+        _folios(wordings)
+        .drop("label")
+        .join(labels, "folio", "left")
+        .withColumn("is_scored", F.col("dated") >= day_literal(train_before))
     )
     best = first_per_key(_chances(wordings, folios, []), ["folio"], [-F.col("chance"), "candidate"])
-    return lookup(folios, best, ["folio"]).select(
+    return folios.join(best, "folio", "left").select(
         "folio",
         F.col("label").alias("actual_carrier"),
         F.col("candidate").alias("predicted_carrier"),
@@ -64,7 +64,7 @@ def predict_cause(writeoffs: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     chances = _chances(wordings, folios, context).groupBy("folio").agg(
         F.sum(F.col("chance") * F.col("candidate").cast("int")).alias("score")
     )
-    return lookup(folios.where("is_scored"), chances, ["folio"]).select(
+    return folios.where("is_scored").join(chances, "folio", "left").select(
         "folio", F.col("label").alias("is_carrier"), F.coalesce("score", F.lit(0.5)).alias("score")
     )
 
@@ -110,7 +110,7 @@ def _chances(wordings: DataFrame, folios: DataFrame, context: Sequence[str]) ->
         .withColumn("tokens", tokens)
     )
     asked = votes.where("is_scored")
-    answers = classify(training, asked.select(*wording).distinct().withColumn("tokens", tokens), PENALTY)
+    answers = classify(training, asked.select(*wording).distinct().withColumn("tokens", tokens))
     return (
         lookup(asked, answers.drop("tokens"), wording, "inner", match_nulls=True)
         .select("folio", "weight", F.explode("chances").alias("candidate", "chance"))

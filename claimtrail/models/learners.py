@@ -23,11 +23,9 @@ def token(name: str) -> Column:
     return F.concat_ws("=", F.lit(name), name)
 
 
-def classify(
-    training: DataFrame, scored: DataFrame, penalty: float, numeric: Sequence[str] = ()
-) -> DataFrame:
+def classify(training: DataFrame, scored: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
     """Add `chances` to `scored`: a map from each training label to its probability."""
-    labels = training.agg(F.sort_array(F.collect_set("label"))).first()[0]
+    labels, weight = training.agg(F.sort_array(F.collect_set("label")), F.sum("weight")).first()
     known = F.lit(labels).cast(f"array<{training.schema['label'].dataType.simpleString()}>")
     if len(labels) < 2:
         certain = F.array_repeat(F.lit(1.0), len(labels))
@@ -35,7 +33,7 @@ def classify(
 
     indexed = training.withColumn("target", F.array_position(known, F.col("label")) - 1.0)
     learner = LogisticRegression(
-        labelCol="target", weightCol="weight", regParam=penalty, maxIter=ITERATIONS, tol=1e-4
+        labelCol="target", weightCol="weight", regParam=_penalty(weight), maxIter=ITERATIONS
     )
     chances = F.map_from_arrays(known, vector_to_array("probability"))
     return _fit_and_apply(learner, indexed, scored, numeric).select(
@@ -43,17 +41,22 @@ def classify(
     )
 
 
-def regress(
-    training: DataFrame, scored: DataFrame, penalty: float, numeric: Sequence[str] = ()
-) -> DataFrame:
+def regress(training: DataFrame, scored: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
     """Add the `estimate` of a numeric label to `scored`; null without training rows."""
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    lowest, highest, weight = training.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
     if lowest == highest:
         return scored.withColumn("estimate", F.lit(lowest).cast("double"))
-    learner = LinearRegression(weightCol="weight", regParam=penalty, predictionCol="estimate")
+    learner = LinearRegression(
+        weightCol="weight", regParam=_penalty(weight), predictionCol="estimate"
+    )
     return _fit_and_apply(learner, training, scored, numeric).select(*scored.columns, "estimate")
 
 
+def _penalty(weight: float) -> float:
+    """The L2 penalty. The fewer examples there are, the closer the model stays to their average."""
+    return 0.01 + 10 / weight
+
+
 def _fit_and_apply(
     learner: Estimator, training: DataFrame, scored: DataFrame, numeric: Sequence[str]
 ) -> DataFrame:

@@ -12,11 +12,9 @@ from claimtrail.functions.dates import day_literal, day_of, days_between
 from claimtrail.functions.money import total
 from claimtrail.functions.rules import location_type
 from claimtrail.models.learners import classify, regress, token
-from claimtrail.operators.joins import lookup
 from claimtrail.session import materialize
 
 TRAIN_BEFORE = date(2022, 6, 1)
-PENALTY = 0.01
 
 
 def claim_examples(claims: DataFrame, followups: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def claim_examples(claims: DataFrame, followups: DataFrame) -> DataFrame:
         F.log1p(F.greatest(total("cost"), F.lit(0))).alias("log_cost"),
     )
     posted = followups.where(F.isnotnull("amount")).select("folio", "posted_at")
-    return lookup(folios, posted, ["folio"]).select(
+    return folios.join(posted, "folio", "left").select(
         *folios.columns,
         days_between("reserved_on", "posted_at").alias("delay"),
         F.lit(1.0).alias("weight"),
@@ -54,7 +52,7 @@ def predict_recovery(
     recovered = F.coalesce(F.col("delay") <= within_days, F.lit(False))
     labelled = materialize(examples.withColumn("label", recovered))
     is_scored = F.col("reserved_on") >= day_literal(train_before)
-    scored = classify(labelled.where(~is_scored), labelled.where(is_scored), PENALTY, ["log_cost"])
+    scored = classify(labelled.where(~is_scored), labelled.where(is_scored), ["log_cost"])
     unseen = F.when(F.size("chances") == 0, 0.5).otherwise(0.0)
     score = F.round(F.coalesce(F.try_element_at("chances", F.lit(True)), unseen), 6)
     return scored.select(
@@ -84,6 +82,6 @@ def predict_delay(
     training = labelled.where(~F.col("is_scored") & F.isnotnull("label"))
     days = F.round(F.expm1("estimate"), 3)
     predicted = F.when(days < 0, 0.0).when(days > max_days, float(max_days)).otherwise(days)
-    return regress(training, labelled, PENALTY, ["log_cost"]).select(
+    return regress(training, labelled, ["log_cost"]).select(
         "folio", "reserved_on", "actual_days", predicted.alias("predicted_days"), "is_scored"
     )

@@ -9,6 +9,8 @@ These joins therefore compare keys null-safely even where nulls must not match.
 partitions by an expression of the key, which gives each side its own shuffle and lets a following
 aggregate combine the pieces of a split key. There are no broadcast hints: Spark broadcasts a side
 when its size allows, and shuffles it otherwise.
+
+Where both sides have one row per key there is nothing to split, and a plain join is cheaper.
 """
 
 from collections.abc import Sequence

@@ -37,15 +37,14 @@ def with_running_totals(
     earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
     all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = (
-        sliced.groupBy(*piece)
+        _at_edges(sliced, keys)
+        .groupBy(*piece)
         .agg(*[F.sum(amount).alias(name) for name, amount in {**running, **overall}.items()])
         .select(
             *piece,
             *[F.sum(name).over(earlier).alias(f"_{name}") for name in running],
             *[F.sum(name).over(all_pieces).alias(f"_{name}") for name in overall],
-            F.count("*").over(all_pieces).alias("_pieces"),
         )
-        .where(F.col("_pieces") > 1)
     )
 
     inside = Window.partitionBy(*piece).orderBy(*order)
@@ -77,10 +76,10 @@ def with_previous(rows: DataFrame, keys: Sequence[str], column: str, name: str)
     piece = [*keys, "_slice"]
     carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
     summaries = (
-        sliced.groupBy(*piece)
+        _at_edges(sliced, keys)
+        .groupBy(*piece)
         .agg(F.max(column).alias("_last"))
         .select(*piece, carried.alias("_carried"))
-        .where(F.isnotnull("_carried"))
     )
     previous = F.lag(column).over(Window.partitionBy(*piece).orderBy(column))
     joined = lookup(sliced, F.broadcast(summaries), piece, match_nulls=True)
@@ -91,3 +90,13 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -
     # Range boundaries come from a sample; storing the slices fixes them for both readers.
     ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
+def _at_edges(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group."""
+    if not keys:
+        return sliced
+    group = F.struct(*keys)
+    edges = sliced.groupBy("_slice").agg(F.min(group).alias("_low"), F.max(group).alias("_high"))
+    at_edge = (group == F.col("_low")) | (group == F.col("_high"))
+    return sliced.join(F.broadcast(edges), "_slice").where(at_edge)

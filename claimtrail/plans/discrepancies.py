@@ -1,17 +1,20 @@
 """Where the sources contradict each other, and what keeping only first rows hides."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.functions.dates import day_literal, days_between, parse_day
 from claimtrail.functions.money import difference, parse_money, total
 from claimtrail.functions.rules import is_charged
 from claimtrail.functions.text import clean_reference, differing_fields, strip_text
-from claimtrail.operators.joins import lacking_match, lookup
+from claimtrail.operators.joins import having_match, lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 from claimtrail.operators.similarity import within_one_edit
-from claimtrail.plans.claims import by_role, is_claim
+from claimtrail.plans.claims import by_role, folio_costs, is_claim
 from claimtrail.plans.reconciliation import TRACKING_FIELDS, by_folio, prepare_tracking, referenced
-from claimtrail.settings import ClaimSettings
+from claimtrail.settings import CAMPAIGN_CUT, ClaimSettings
 
 
 def comparable_entry() -> Column:
@@ -128,7 +131,7 @@ def near_miss_references(
     posted = referenced(postings.select("ledger_ref")).distinct()
 
     unmatched = (
-        lacking_match(tracked, posted, ["ledger_ref"])
+        tracked.join(posted, "ledger_ref", "left_anti")
         .select(F.col("ledger_ref").alias("tracking_ref"), core.alias("text"))
         .where(F.length("text") >= min_length)
     )
@@ -148,3 +151,72 @@ def near_miss_references(
     return lookup(unmatched, suggestions, ["text"], "inner").select(
         "tracking_ref", "best.suggested_ref", "best.distance", "candidate_count"
     )
+
+
+def mangled_folios(claims: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Tracked folios without a claim that are an untracked claim's number, mangled by the sheet.
+
+    A spreadsheet pads numbers, drops their leading zeros and appends '.0'. One such slip puts the
+    folio on both exception lists. If several claims fit, the lowest is suggested.
+    """
+    number = F.regexp_replace(strip_text("folio"), r"\A0*([0-9]+)(?:\.0+)?\z", "$1").alias("number")
+    sides = stack(folio_costs(claims), tracking.select("folio", F.struct(*SOURCE_ORDER).alias("place")))
+    folios = (
+        sides.where(F.isnotnull("folio"))
+        .groupBy("folio")
+        .agg(F.max("cost").alias("cost"), F.max("place").alias("place"))
+    )
+    untracked = (
+        folios.where(F.isnull("place"))
+        .groupBy(number)
+        .agg(
+            F.min("folio").alias("suggested_folio"),
+            F.min_by("cost", "folio").alias("cost"),
+            F.count("*").alias("candidate_count"),
+        )
+    )
+    unclaimed = folios.where(F.isnull("cost")).select("place.*", "folio", number)
+    return lookup(unclaimed, untracked, ["number"], "inner").drop("number")
+
+
+def tracked_cost_variance(claims: DataFrame, tracking_rows: DataFrame) -> DataFrame:
+    """Rows of the sheet that bill a claimed folio's product at another cost than was written off.
+
+    `claims` must carry `sku`. The `finding` is 'not_on_folio' if the folio has no such product,
+    else 'sheet_higher' or 'sheet_lower'. Rows without a product or a readable cost are skipped.
+    """
+    rows = tracking_rows.select(
+        *SOURCE_ORDER, "folio", "sku", parse_money("tracked_cost").alias("tracked_cost")
+    ).dropna()
+    products = claims.groupBy("folio", "sku").agg(total("cost").alias("claim_cost"))
+    gap = F.col("difference")
+    finding = F.when(gap > 0, "sheet_higher").when(gap < 0, "sheet_lower")
+    return (
+        lookup(having_match(rows, claims, ["folio"]), products, ["folio", "sku"])
+        .withColumn("difference", difference("tracked_cost", "claim_cost"))
+        .where(~gap.eqNullSafe(0))
+        .withColumn("finding", finding.otherwise("not_on_folio"))
+    )
+
+
+def closed_without_recovery(
+    claims: DataFrame, followups: DataFrame, closures: DataFrame, cutoff: date = CAMPAIGN_CUT
+) -> DataFrame:
+    """Claimed folios whose case was closed as charged, although the ledger shows no money.
+
+    Nobody chases a closed case, so this cost is lost unless the case is reopened. `days_closed`
+    runs from the first such closure to the cutoff.
+    """
+    closed = (
+        closures.where(is_charged())
+        .groupBy("folio")
+        .agg(F.min(parse_day("closed_at")).alias("closed_on"))
+    )
+    return (
+        folio_costs(claims)
+        .join(closed, "folio")
+        .join(followups, "folio", "left")
+        .where(F.isnull("amount"))
+        .select("folio", "ledger_ref", "tracking_status", "cost", "closed_on")
+        .withColumn("days_closed", days_between("closed_on", day_literal(cutoff)))
+    )

@@ -33,7 +33,7 @@ def open_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
         )
         .where(F.col("cost") > 0)
     )
-    return lacking_match(folios, followups.where(F.isnotnull("amount")), ["folio"])
+    return folios.join(followups.where(F.isnotnull("amount")), "folio", "left_anti")
 
 
 def free_postings(orphans: DataFrame) -> DataFrame:

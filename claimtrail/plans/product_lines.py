@@ -12,7 +12,7 @@ from claimtrail.functions.rules import recovery_state
 from claimtrail.functions.text import strip_text
 from claimtrail.operators.matrix import with_margins
 from claimtrail.plans.audit import audit
-from claimtrail.plans.reconciliation import by_folio
+from claimtrail.plans.reconciliation import by_folio, reconcile_lines
 from claimtrail.plans.recovery import axis_label, posting_count_and_cost
 from claimtrail.settings import AuditSettings
 
@@ -46,6 +46,11 @@ def states_by_product_line(claims: DataFrame, tracking: DataFrame) -> DataFrame:
     )
 
 
+def detail_of_line(claims: DataFrame, followups: DataFrame, product_line: str) -> DataFrame:
+    """The reconciled claim lines of one product line."""
+    return reconcile_lines(claims, followups).where(F.col("product_line") == product_line)
+
+
 def lines_with_states(
     detail: DataFrame, case_totals: DataFrame, settings: AuditSettings = AuditSettings()
 ) -> DataFrame:

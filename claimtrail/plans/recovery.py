@@ -101,10 +101,7 @@ def month_matrix(
         claim_months = _months_in(monthly, "claim_month")
     if ledger_months is None:
         ledger_months = _months_in(monthly, "ledger_month")
-    names = {
-        label: "pending" if label == vocabulary.MONTH_PENDING else label.lower().replace("-", "_")
-        for label in ledger_months
-    }
+    names = _column_names(ledger_months)
     matrix = wide_matrix(
         monthly, "claim_month", "ledger_month", "cost", claim_months, names, ["claim_label"]
     )
@@ -124,6 +121,35 @@ def month_matrix_totals(monthly: DataFrame) -> DataFrame:
     )
 
 
+def month_matrix_display(
+    monthly: DataFrame, claim_months: Sequence[str], ledger_months: Sequence[str]
+) -> DataFrame:
+    """The wide matrix as it goes on a slide: in millions, with a 'Total' row and `total` column.
+
+    The totals cover all months, also those that are not on the axes.
+    """
+    cells = with_margins(monthly, "claim_month", "ledger_month", total("cost").alias("cost"))
+    shown = cells.withColumns(
+        {
+            "claim_label": axis_label("claim_month", across="ledger_month"),
+            "display": format_millions("cost"),
+        }
+    )
+    rows = [*claim_months, vocabulary.MARGIN]
+    names = _column_names([*ledger_months, vocabulary.MARGIN])
+    matrix = wide_matrix(
+        shown, "claim_month", "ledger_month", "display", rows, names, ["claim_label"]
+    )
+    return matrix.orderBy("position")
+
+
+def _column_names(ledger_months: Sequence[str]) -> dict[str, str]:
+    return {
+        label: "pending" if label == vocabulary.MONTH_PENDING else label.lower().replace("-", "_")
+        for label in ledger_months
+    }
+
+
 def _months_in(monthly: DataFrame, axis: str) -> list[str]:
     months = monthly.agg(F.sort_array(F.collect_set(month_order(axis)))["label"])
     return months.first()[0]

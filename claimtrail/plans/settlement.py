@@ -70,7 +70,7 @@ def allocate_amounts(claims: DataFrame, followups: DataFrame) -> DataFrame:
     left over go to the folios that lost most by it.
     """
     posted = followups.where(F.isnotnull("amount")).select("folio", "ledger_ref", "amount")
-    folios = lookup(folio_costs(claims).where(F.col("cost") > 0), posted, ["folio"], "inner")
+    folios = folio_costs(claims).where(F.col("cost") > 0).join(posted, "folio")
     covered = folios.groupBy("ledger_ref").agg(to_cents(total("cost")).alias("covered"))
 
     exact = to_cents(F.abs("amount")) * to_cents("cost")

@@ -121,6 +121,31 @@ def recovery_matrix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.month_matrix_totals(recovery.month_by_month(Books(spark, data_dir).audited))
 
 
+def recovery_matrix_display(
+    spark: SparkSession,
+    data_dir: str,
+    claim_months: Sequence[str] = CLAIM_MONTHS,
+    ledger_months: Sequence[str] = LEDGER_MONTHS,
+) -> DataFrame:
+    """The wide month matrix with its totals, formatted in millions."""
+    monthly = recovery.month_by_month(Books(spark, data_dir).audited)
+    return recovery.month_matrix_display(monthly, claim_months, ledger_months)
+
+
+def cost_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claimed cost of each product line."""
+    return product_lines.cost_by_product_line(Books(spark, data_dir).claims)
+
+
+def product_line_detail(spark: SparkSession, data_dir: str, product_line: str = "j11") -> DataFrame:
+    """Each claim line of one product line, with its recovery state and audit status."""
+    books = Books(spark, data_dir)
+    detail = product_lines.detail_of_line(books.claims, books.followups, product_line)
+    return product_lines.lines_with_states(detail, books.cases).select(
+        "folio", "reserved_at", "upc", "cost", "tracking_status", "recovery_state", "audit_status"
+    )
+
+
 def product_line_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line's claimed cost by the state of its follow-up."""
     books = Books(spark, data_dir)

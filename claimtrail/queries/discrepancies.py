@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.plans import discrepancies
 from claimtrail.queries.books import Books
+from claimtrail.settings import ClaimSettings
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,21 @@ def near_miss_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger reference that each mistyped tracking reference probably means."""
     books = Books(spark, data_dir)
     return discrepancies.near_miss_references(books.tracking_rows, books.ledger_postings)
+
+
+def mangled_folios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folio numbers that the spreadsheet padded or reformatted, with the claim that each means."""
+    books = Books(spark, data_dir)
+    return discrepancies.mangled_folios(books.claims, books.tracking)
+
+
+def tracked_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracking rows that bill a product at another cost than was written off for it."""
+    books = Books(spark, data_dir, ClaimSettings(extra_columns=("sku",)))
+    return discrepancies.tracked_cost_variance(books.claims, books.tracking_rows)
+
+
+def closed_without_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folios whose case was closed as charged although no money reached the ledger."""
+    books = Books(spark, data_dir)
+    return discrepancies.closed_without_recovery(books.claims, books.followups, books.closure_rows)

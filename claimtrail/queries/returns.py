@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.jobs import listings
-from claimtrail.plans.returns import claims_after_returns
+from claimtrail.operators.columns import filled_counts
+from claimtrail.plans.returns import claims_after_returns, unsupported_lines
 from claimtrail.queries.books import Books
 from claimtrail.sources.reports import Run
 
@@ -19,6 +20,13 @@ def unsupported_returns_report(
     return report.read("lines")
 
 
+def unsupported_return_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unsupported return lines each type of site has, and how well they are filled in."""
+    books = Books(spark, data_dir)
+    lines = unsupported_lines(books.return_lines, books.unsupported_returns)
+    return filled_counts(lines, ["location_type"])
+
+
 def returns_cut_folder(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The whole returns check of one cut from its raw files; returns filled fields per site type."""
     files = Books(spark, data_dir).cut_files

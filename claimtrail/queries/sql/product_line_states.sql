@@ -1,19 +1,13 @@
 -- Each product line's cost by recovery state.
--- uses: reconciled_claims
+-- uses: reconciled_claims, recovery_states
 WITH lines AS (
     SELECT product_line, cost, sum(cost) OVER (PARTITION BY product_line) AS line_total,
-           regexp_replace(tracking_status, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS status,
-           CASE WHEN status IS NULL THEN 'Diferencia entre SRX y CD'
-                WHEN status IN ('PENDIENTE GENERAR NC', 'PENDIENTE GENERAR OC',
-                                'PENDIENTE SOLICTUD BONIFICACION CONTABILIDAD') THEN 'Pendiente gestión CD'
-                WHEN status = 'OK ENVIADO A CONTABILIDAD' THEN 'Gestión CD finalizada'
-                WHEN status = 'CD cambia motivo de F4 de recobro a merma' THEN status END AS recovery_state
+           regexp_replace(tracking_status, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS stripped
     FROM reconciled_claims
     WHERE product_line IS NOT NULL)
 SELECT product_line, recovery_state, sum(cost)::DECIMAL(28, 2) AS cost,
        row_number() OVER (PARTITION BY product_line ORDER BY sum(cost) DESC, recovery_state)::INTEGER
            AS position,
        max(line_total)::DECIMAL(28, 2) AS line_total
-FROM lines
-WHERE recovery_state IS NOT NULL
+FROM lines JOIN recovery_states ON status IS NOT DISTINCT FROM stripped
 GROUP BY product_line, recovery_state

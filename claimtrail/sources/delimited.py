@@ -1,7 +1,6 @@
 """Delimited text: small files of mixed layouts, large uniform extracts, and exports."""
 
 import csv
-import io
 import re
 from collections.abc import Iterator
 
@@ -32,13 +31,17 @@ _STAND_IN = chr(0xD800)
 
 
 def text_records(content: bytes) -> Iterator[list[str]]:
-    """The records of a UTF-8 file, header first. Runs inside Spark tasks, once per file."""
+    """The records of a UTF-8 file, header first. Runs inside Spark tasks, once per file.
+
+    The encoding is checked at once; the records are then produced as they are asked for.
+    """
     text = content.decode("utf-8-sig")
-    separator = ";" if ";" in text.partition("\n")[0] else ","
+    separator = ";" if re.match(".*;", text) else ","
     # Only LF and CRLF end a record, but the csv module would also stop at a lone CR.
     text, lone_returns = re.subn(r"\r(?!\n)", _STAND_IN, text)
+    lines = (line[0] for line in re.finditer(r".*\n|.+", text))
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
+    records = filter(None, csv.reader(lines, delimiter=separator))
     if lone_returns:
         return ([field.replace(_STAND_IN, "\r") for field in record] for record in records)
     return records

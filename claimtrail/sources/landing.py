@@ -6,7 +6,7 @@ separator and column order, and some are broken, so no single Spark reader can t
 that, from judging a file to finding a column by its header, is done in Spark expressions.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimtrail.functions.text import null_if_missing
+from claimtrail.functions.text import NULL_SPELLINGS, null_if_missing
 from claimtrail.operators.rows import spread
 from claimtrail.sources.delimited import text_records
 from claimtrail.sources.layouts import LAYOUTS, Layout
@@ -38,16 +38,14 @@ _BLOCKS = pa.schema(
 )
 
 
-def decode_files(
-    files: DataFrame, with_records: bool = True, layouts: Mapping[str, Layout] = LAYOUTS
-) -> DataFrame:
+def decode_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     """Blocks of records, at least one per file, each with the file's `headers` and `status`.
 
     The status is the first that applies of 'unreadable', 'no_sheet', 'repeated_header',
     'missing_header' and 'ok'; `reason` gives the particulars. Checks that need no records can
     switch them off.
     """
-    decode = partial(_decode_batches, layouts=layouts, with_records=with_records)
+    decode = partial(_decode_batches, with_records=with_records)
     blocks = spread(files.select("path", "cut", "kind", "content"), "path").mapInArrow(
         decode, from_arrow_schema(_BLOCKS)
     )
@@ -57,7 +55,7 @@ def decode_files(
     required = F.coalesce(
         *[
             F.when(F.col("kind") == kind, F.lit(list(layout.required.values())))
-            for kind, layout in layouts.items()
+            for kind, layout in LAYOUTS.items()
         ]
     )
     missing = F.array_except(required, "headers")
@@ -80,24 +78,26 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
     return file_statuses(blocks).where(F.col("status") != ACCEPTED)
 
 
-def land_records(blocks: DataFrame, kind: str, layout: Layout | None = None) -> DataFrame:
-    """The records in accepted files of a kind: `path`, `cut`, `source_row` and the layout's columns.
+def land_records(blocks: DataFrame, kind: str) -> DataFrame:
+    """The records in accepted files of a kind: `path`, `cut`, `source_row` and the kind's columns.
 
     Headers are looked up once per block rather than once per record.
     """
-    layout = layout or LAYOUTS[kind]
-    positions = [
-        (F.array_position("headers", _header_of(layout, column)) - 1).cast("int").alias(column)
-        for column in layout.headers
-    ]
-    values = [null_if_missing(F.get("fields", column)).alias(column) for column in layout.headers]
+    layout = LAYOUTS[kind]
+    wanted = F.lit(list(layout.headers.values()))
+    for first_header, renamed in layout.variants.items():
+        variant = F.lit(list({**layout.headers, **renamed}.values()))
+        wanted = F.when(F.get("headers", 0) == first_header, variant).otherwise(wanted)
+    places = F.transform(wanted, lambda header: F.array_position("headers", header) - 1)
+    values = [f"get(fields, places[{n}]) AS {column}" for n, column in enumerate(layout.headers)]
     return (
         _accepted(blocks)
         .where(F.col("kind") == kind)
-        .select("path", "cut", "width", "records", *positions)
-        .select("path", "cut", "width", *layout.headers, F.inline("records"))
+        .withColumn("places", places.cast("array<int>"))
+        .select("path", "cut", "width", "places", F.inline("records"))
         .where(_has_value() if layout.workbook else ~_is_overlong())
-        .select("path", "cut", "source_row", *values)
+        .selectExpr("path", "cut", "source_row", *values)
+        .replace(list(NULL_SPELLINGS), None, list(layout.headers))
     )
 
 
@@ -171,21 +171,13 @@ def _has_value() -> Column:
     return F.exists("fields", lambda field: null_if_missing(field).isNotNull())
 
 
-def _header_of(layout: Layout, column: str) -> Column:
-    header = F.lit(layout.headers[column])
-    for first_header, renamed in layout.variants.items():
-        if column in renamed:
-            header = F.when(F.get("headers", 0) == first_header, renamed[column]).otherwise(header)
-    return header
-
-
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Layout], with_records: bool
+    batches: Iterator[pa.RecordBatch], with_records: bool
 ) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         for file in batch.to_pylist():
-            for block in _blocks_of(file, layouts.get(file["kind"]), with_records):
+            for block in _blocks_of(file, LAYOUTS.get(file["kind"]), with_records):
                 pending.append(block)
                 size += 1 + len(block["records"])
                 if size >= RECORDS_PER_BLOCK:
@@ -196,9 +188,9 @@ def _decode_batches(
 
 
 def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterator[dict]:
-    rows, fault = [], {}
+    headers, records, fault = [], iter(()), {}
     try:
-        rows = _numbered_rows(file.pop("content"), layout, with_records)
+        headers, records = _open(file.pop("content"), layout)
     except SheetNotFound as error:
         fault = {"status": "no_sheet", "reason": str(error)}
     except MemoryError:
@@ -207,18 +199,21 @@ def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterato
         # Damage surfaces as any of a dozen errors of the zip, zlib, XML and text decoders.
         fault = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
 
-    headers = next((fields for number, fields in rows if number == 1), [])
-    records = [row for row in rows if with_records and row[0] > 1]
-    for start in range(0, len(records) or 1, RECORDS_PER_BLOCK):
-        block = records[start : start + RECORDS_PER_BLOCK]
-        yield {**file, **fault, "headers": headers, "is_first": start == 0, "records": block}
+    size = RECORDS_PER_BLOCK if with_records else 0
+    is_first = True
+    while (block := list(islice(records, size))) or is_first:
+        yield {**file, **fault, "headers": headers, "is_first": is_first, "records": block}
+        is_first = False
 
 
-def _numbered_rows(content: bytes, layout: Layout | None, with_records: bool) -> list[tuple]:
+def _open(content: bytes | None, layout: Layout | None) -> tuple[list, Iterator[tuple[int, list]]]:
+    """A file's headers and numbered records. Damage anywhere in it raises here, not later."""
     if layout is None:
         raise ValueError("unknown kind of file")
     if not content:
         raise ValueError("the file is empty")
     if layout.workbook:
-        return sheet_rows(content, layout.sheet)
-    return list(islice(enumerate(text_records(content), 1), None if with_records else 1))
+        rows = dict(sheet_rows(content, layout.sheet))
+        return rows.pop(1, []), iter(rows.items())
+    records = text_records(content)
+    return next(records, []), enumerate(records, 2)

@@ -43,7 +43,14 @@ LAYOUTS = {
             "location_name": "LOC_NAME",
             "cost": "TOTAL_COSTO",
         },
-        optional={"upc": "PRD_UPC", "product_line": "linea"},
+        optional={
+            "upc": "PRD_UPC",
+            "product_line": "linea",
+            "quantity": "QF04_SHIP",
+            "product_name": "PROD_NAME",
+            "unit_cost": "MF04_UNIT_CST",
+            "sku": "PRD_LVL_CHILD",
+        },
     ),
     "tracking": Layout(
         workbook=True,
@@ -55,6 +62,11 @@ LAYOUTS = {
             "ledger_ref": "REF_SAP",
             "tracking_status": "ENVIADO_CONTABILIDAD",
         },
+        optional={
+            "carrier_name": "TRANSPORTADORA ",
+            "sku": "REFERENCIA",
+            "tracked_cost": "COSTO_TOTAL",
+        },
     ),
     "closures": Layout(
         workbook=True,

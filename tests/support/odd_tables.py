@@ -21,9 +21,9 @@ SCHEMAS = {
     for name, columns in {
         "writeoff_lines": _text(
             "folio type_code state_code cause destination reserved_at registered_at location_id "
-            "location_name upc cost product_line quantity unit_cost notes approval_ref"
+            "location_name upc cost product_line quantity unit_cost sku notes approval_ref"
         ),
-        "tracking_rows": _TRACKED | _text("carrier_name") | _PLACE,
+        "tracking_rows": _TRACKED | _text("carrier_name sku tracked_cost") | _PLACE,
         "tracking_history": {"cut": pa.date32()} | _TRACKED | _PLACE,
         "closure_rows": _text("folio closure_status case_id closed_at"),
         "ledger_postings": _text(
@@ -106,16 +106,19 @@ def generate(seed):
             "product_line": mostly(["j11", "j02"], [None, "J11", ""]),
             "quantity": mostly(["1"]),
             "unit_cost": money(),
+            "sku": key(3, "s"),
         }
 
     def tracked():
         return {
-            "folio": key(150),
+            "folio": mostly([key(150)], [f"{rng.randrange(130)}{end}" for end in (".0", " ", ".5")]),
             "case_id": mostly([key(300, "c")], rate=0.3),
             "doc_type": mostly(DOC_TYPES, [None, "", " FELE\xa0", "nc", "REXO\t", "OTRO"], 0.2),
             "ledger_ref": reference(70),
             "tracking_status": mostly(STATUSES, [None, " ", "PENDIENTE\n", "pendiente"], 0.2),
             "carrier_name": mostly(["TCC", "Deprisa ", "CORONA"], [None, " "]),
+            "sku": key(3, "s"),
+            "tracked_cost": money(),
         }
 
     def posting():
@@ -134,7 +137,12 @@ def generate(seed):
 
     def closure():
         status = mostly(["Cierre x F4 cobrado a terceros"], [None, "Abierto"], 0.3)
-        return {"folio": key(170), "closure_status": status, "case_id": key(300, "c")}
+        return {
+            "folio": key(170),
+            "closure_status": status,
+            "case_id": key(300, "c"),
+            "closed_at": moment(),
+        }
 
     def case_line():
         return {

@@ -70,3 +70,9 @@ def test_query_and_copy(spark, command, sample_dir, tmp_path):
     command("query", "carrier_rule_coverage", "--data", sample_dir, "--to", tmp_path / "rules")
     command("copy", "parquet", "rules", "--option", f"path={tmp_path}/rules", "--output", tmp_path / "copy")
     assert Store(spark, str(tmp_path / "copy")).read("rules").count() == 15
+
+
+def test_a_loaded_extract_serves_as_a_source_table(command, inputs, tmp_path):
+    extract, tables = tmp_path / "input" / "221104" / "extract.csv", tmp_path / "tables"
+    command("load", "writeoffs", extract, "--to", tables / "writeoff_lines.parquet")
+    assert "Agil cargo" in command("query", "prepare_claims", "--data", tables)
