@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, *on_files, *dated)
     add(_reconcile, *on_files, *dated, "--since")
     auditing = add(_audit, *on_files, *dated)
-    auditing.add_argument("--cutoff", **day, help="last day that the sheet covers; default: the cut")
+    auditing.add_argument("--cutoff", **day, help="last day in the sheet; default: the cut")
     auditing.add_argument("--aged-until", **day, default=AuditSettings.aged_until, help="age limit")
     add(_returns, *on_files, *dated)
     add(_backfill, *on_files, "--output", "--run-date", "--since")

@@ -102,8 +102,8 @@ def publish_controls(
         "documents": reconciliation.summarize_documents(folios),
         "audited": audit.audit(folios, case_totals),
     }
+    stages = stack(controls.selection_totals(writeoffs, settings), controls.table_totals(tables))
     with run.publishing("controls") as report:
-        stages = stack(controls.selection_totals(writeoffs, settings), controls.table_totals(tables))
         report.write("stages", stages)
     check_balance(report.read("stages"))
     return report
@@ -111,7 +111,8 @@ def publish_controls(
 
 def check_balance(stages: DataFrame) -> None:
     """Raise `ControlFailure` unless all `BALANCED_STAGES` of a control table cost the same."""
-    costs = dict(stages.where(F.col("stage").isin(*BALANCED_STAGES)).select("stage", "cost").collect())
+    balanced = stages.where(F.col("stage").isin(*BALANCED_STAGES))
+    costs = {row.stage: row.cost for row in balanced.collect()}
     if len({costs.get(stage) for stage in BALANCED_STAGES}) > 1:
         raise ControlFailure(f"Cost differs between stages: {costs}")
 
@@ -142,10 +143,12 @@ def backfill(
 
 def stored_totals(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Rows, folios and cost per cut and ledger status in the runs' published folio tables."""
-    nothing = spark.createDataFrame([], f"cut date, ledger_status string, folio string, cost {TOTAL}")
-    tables = [run.report(REPORT).read("folios").withColumn("cut", day_literal(run.cut)) for run in runs]
+    schema = f"cut date, ledger_status string, folio string, cost {TOTAL}"
+    tables = [
+        run.report(REPORT).read("folios").withColumn("cut", day_literal(run.cut)) for run in runs
+    ]
     return (
-        stack(*tables or [nothing])
+        stack(spark.createDataFrame([], schema).limit(0), *tables)
         .groupBy("cut", "ledger_status")
         .agg(
             F.count("*").alias("row_count"),
@@ -159,7 +162,8 @@ def _write_reconciliation(
     report: Draft, claims: DataFrame, followups: DataFrame, closures: DataFrame, **others: DataFrame
 ) -> None:
     # Only the detail needs the joins. Every other table is a narrow scan of the stored detail.
-    report.write_all({"detail": reconciliation.reconcile_lines(claims, followups, closures), **others})
+    lines = reconciliation.reconcile_lines(claims, followups, closures)
+    report.write_all({"detail": lines, **others})
     detail = report.read("detail")
     closed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
     report.write_all(

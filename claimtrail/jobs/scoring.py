@@ -47,7 +47,9 @@ def score_recovery(
     return _publish(run, "recovery_model", scored, evaluation.ranking_quality(matured, "recovered"))
 
 
-def score_delays(examples: DataFrame, run: Run, train_before: date = outcomes.TRAIN_BEFORE) -> Store:
+def score_delays(
+    examples: DataFrame, run: Run, train_before: date = outcomes.TRAIN_BEFORE
+) -> Store:
     """Publish the report `delay_model`; its quality is the error beside the baseline."""
     training, scored = _split(outcomes.predict_delay(examples, train_before))
     quality = evaluation.absolute_error(training, scored, "actual_days", "predicted_days")

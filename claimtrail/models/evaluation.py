@@ -21,7 +21,9 @@ def accuracy(training: DataFrame, scored: DataFrame, actual: str, predicted: str
     )
 
 
-def absolute_error(training: DataFrame, scored: DataFrame, actual: str, predicted: str) -> DataFrame:
+def absolute_error(
+    training: DataFrame, scored: DataFrame, actual: str, predicted: str
+) -> DataFrame:
     """The mean absolute error in days, beside that of always predicting the training median."""
     median = training.agg(F.median(actual)).scalar()
     return (
@@ -36,7 +38,7 @@ def absolute_error(training: DataFrame, scored: DataFrame, actual: str, predicte
 
 
 def ranking_quality(scored: DataFrame, actual: str, score: str = "score") -> DataFrame:
-    """How often a true row outscores a false one, ties counting half: the area under the ROC curve."""
+    """The `auc`: how often a true row outscores a false one, ties counting half."""
     trues, falses = F.col("trues"), F.col("falses")
     beaten = F.sum(falses).over(Window.orderBy("score")) - falses / 2
     pairs = F.sum(trues).cast("double") * F.sum(falses)

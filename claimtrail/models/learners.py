@@ -61,7 +61,9 @@ def _fit_and_apply(
     learner: Estimator, training: DataFrame, scored: DataFrame, numeric: Sequence[str]
 ) -> DataFrame:
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="seen", vocabSize=VOCABULARY_SIZE, binary=True),
+        CountVectorizer(
+            inputCol="tokens", outputCol="seen", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
         VectorAssembler(inputCols=["seen", *numeric], outputCol="features"),
         learner,
     ]

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     for seed in count():
         merge = partial(_merge_locally, seed=seed, edges_per_merge=edges_per_merge)
         stars = materialize_pass(edges.mapInPandas(merge, "node string, centre string, hash long"))
-        move = stars.groupBy("node").agg(F.min(F.struct("hash", "centre"))["centre"].alias("target"))
+        lowest = F.min_by("centre", F.struct("hash", "centre"))
+        move = stars.groupBy("node").agg(lowest.alias("target"))
         moves.append(move)
         ends = lookup(stars, move, ["node"]).select(
             F.col("target").alias("a"), F.col("centre").alias("node")
@@ -76,7 +77,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("jump")
         )
         state = materialize_pass(
-            lookup(climbing, jumps, ["ancestor"]).select(
+            lookup(climbing, jumps, ["ancestor"], "inner").select(
                 *nodes.columns,
                 "jump.ancestor",
                 (F.col("depth") + F.col("jump.depth")).alias("depth"),
@@ -108,10 +109,12 @@ def _stars(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Link each node to the one with the lowest hash among those that these edges connect it to."""
     codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
     hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+    # Number the nodes by hash, so that the lowest number in a group is its centre.
     order = np.argsort(hashes)
     nodes, hashes = nodes[order], hashes[order]
     a, b = np.argsort(order)[codes].reshape(2, -1)
 
+    # Hook the higher end of every edge onto the lower, flatten the trees, and repeat.
     centre = np.arange(len(nodes))
     while (a != b).any():
         np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))

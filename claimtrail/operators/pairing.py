@@ -63,25 +63,21 @@ def pair_by_nearest_day(
     )
 
 
-def _daily_quotas(calendar: Sequence[dict], max_days: int) -> list[dict]:
+def _daily_quotas(calendar: Sequence[dict], max_days: int) -> list[tuple[int, ...]]:
     """How many rows of each earlier day pair with each later day, closest days first."""
     rows = {(entry["is_later"], entry["day"]): entry["count"] for entry in calendar}
-    used = dict.fromkeys(rows, 0)
     later_days = sorted(day for is_later, day in rows if is_later)
-    meetings = sorted(
-        (other - day, day)
-        for is_later, day in rows
-        if not is_later
-        for other in later_days[bisect_left(later_days, day) : bisect_right(later_days, day + max_days)]
-    )
-    quotas = []
+
+    def in_reach(day: int) -> list[int]:
+        return later_days[bisect_left(later_days, day) : bisect_right(later_days, day + max_days)]
+
+    earlier_days = [day for is_later, day in rows if not is_later]
+    meetings = sorted((other - day, day) for day in earlier_days for other in in_reach(day))
+    quotas, used = [], dict.fromkeys(rows, 0)
     for gap, day in meetings:
         first, second = (False, day), (True, day + gap)
-        pairs = min(rows[first] - used[first], rows[second] - used[second])
-        if pairs:
-            quotas.append(
-                dict(day=day, gap=gap, earlier_used=used[first], later_used=used[second], pairs=pairs)
-            )
+        if pairs := min(rows[first] - used[first], rows[second] - used[second]):
+            quotas.append((day, gap, used[first], used[second], pairs))
             used[first] += pairs
             used[second] += pairs
     return quotas

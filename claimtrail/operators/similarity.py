@@ -1,22 +1,22 @@
 """Joins on nearly equal text, built from equi-joins on keys that similar texts share.
 
 Both operators take distinct values in a column `text`, and distinct candidates in `partner`. Each
-text has many keys, which Spark's size estimates overlook, so these joins forbid a broadcast.
+text has many keys, which Spark's size estimates overlook, so joins on keys forbid a broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.text import trigrams
-from claimtrail.operators.joins import lacking_match, lookup
+from claimtrail.operators.joins import lookup
 from claimtrail.operators.rows import first_per_key, stack
 from claimtrail.session import materialize
 
 # Marks the place of an unknown character. The compared texts must not contain it.
 _WILDCARD = "?"
 
-# Two texts of similarity s share a band with probability s ** HASHES_PER_BAND.
-BANDS = 8
+# Two texts of similarity s share a band's bucket with probability s ** HASHES_PER_BAND.
+BANDS = 12
 HASHES_PER_BAND = 3
 
 # Keeps a bound that is exactly on a whole number from being rounded past it.
@@ -49,13 +49,24 @@ def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> Da
 
     The similarity is Jaccard's. Two stages keep families of near copies from being compared in
     full. First, each text tries one representative from each of its MinHash buckets, which settles
-    the members of such families at a fixed cost. An exact search then serves all the others.
+    the members of such families at a fixed cost, though not always with their closest partner.
+    An exact search then serves all the others.
     """
-    texts = texts.where(F.length("text") >= 3)
-    partners = partners.where(F.length("partner") >= 3)
-    settled = materialize(_best_pairs(_bucket_representatives(texts, partners), threshold))
-    others = lacking_match(texts, settled, ["text"])
-    return stack(settled, _best_pairs(_rare_trigram_pairs(others, partners, threshold), threshold))
+    texts, partners = _trigram_sets(texts, "text"), _trigram_sets(partners, "partner")
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select("text_id", "partner_id").distinct()
+        pairs = lookup(pairs, partners, ["partner_id"], "inner")
+        pairs = lookup(pairs, texts, ["text_id"], "inner")
+        shared = F.size(F.array_intersect("text_grams", "partner_grams"))
+        similarity = shared / (F.size("text_grams") + F.size("partner_grams") - shared)
+        scored = pairs.select("text", "partner", similarity.alias("similarity"))
+        best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
+        return best.where(F.col("similarity") >= threshold)
+
+    settled = materialize(best_of(_bucket_representatives(texts, partners)))
+    others = texts.join(settled, "text", "left_anti")
+    return stack(settled, best_of(_rare_trigram_pairs(others, partners, threshold)))
 
 
 def _edits(text: Column, insert: str, replacing: int) -> Column:
@@ -64,23 +75,32 @@ def _edits(text: Column, insert: str, replacing: int) -> Column:
     return F.transform(positions, lambda at: F.overlay(text, F.lit(insert), at, replacing))
 
 
+def _trigram_sets(rows: DataFrame, side: str) -> DataFrame:
+    """Each text with a number and its hashed trigrams, so that candidate pairs stay narrow."""
+    sets = rows.where(F.length(side) >= 3).select(
+        side,
+        F.xxhash64(side).alias(f"{side}_id"),
+        F.transform(trigrams(side), lambda gram: F.xxhash64(gram)).alias(f"{side}_grams"),
+    )
+    return materialize(sets)
+
+
+def _grams(sets: DataFrame, side: str) -> DataFrame:
+    return sets.select(f"{side}_id", F.explode(f"{side}_grams").alias("gram"))
+
+
 def _bucket_representatives(texts: DataFrame, partners: DataFrame) -> DataFrame:
-    def banded(rows: DataFrame, name: str) -> DataFrame:
-        minima = [
-            F.min(F.xxhash64(F.lit(seed), "gram")) for seed in range(BANDS * HASHES_PER_BAND)
-        ]
-        buckets = [F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)]
-        return (
-            rows.select(name, F.explode(trigrams(name)).alias("gram"))
-            .groupBy(name)
-            .agg(F.array(*buckets).alias("buckets"))
-            .select(name, F.explode("buckets").alias("bucket"))
-        )
+    minima = [F.min(F.xxhash64(F.lit(seed), "gram")) for seed in range(BANDS * HASHES_PER_BAND)]
+    buckets = F.array(*[F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)])
+
+    def bucketed(sets: DataFrame, side: str) -> DataFrame:
+        signatures = _grams(sets, side).groupBy(f"{side}_id").agg(buckets.alias("bucket"))
+        return signatures.withColumn("bucket", F.explode("bucket"))
 
     representatives = first_per_key(
-        banded(partners, "partner"), ["bucket"], [F.xxhash64("bucket", "partner")]
+        bucketed(partners, "partner"), ["bucket"], [F.xxhash64("bucket", "partner_id")]
     )
-    return lookup(banded(texts, "text"), representatives.hint("merge"), ["bucket"], "inner")
+    return lookup(bucketed(texts, "text"), representatives.hint("merge"), ["bucket"], "inner")
 
 
 def _rare_trigram_pairs(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
@@ -89,41 +109,21 @@ def _rare_trigram_pairs(texts: DataFrame, partners: DataFrame, threshold: float)
     With each text's trigrams sorted from rare to common, similar texts must share one so early
     that enough trigrams are left on both sides to reach the threshold.
     """
+    frequencies = _grams(partners, "partner").groupBy("gram").count()
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
 
-    def grams(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(name, F.explode(trigrams(name)).alias("gram"))
-
-    frequencies = grams(partners, "partner").groupBy("gram").agg(F.count("*").alias("frequency"))
-
-    def rarest(rows: DataFrame, name: str) -> DataFrame:
-        size, left = F.col(f"{name}_size"), F.col(f"{name}_left")
-        ordered = F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"]
+    def prefixes(sets: DataFrame, side: str) -> DataFrame:
+        size, left = F.col(f"{side}_size"), F.col(f"{side}_left")
         return (
-            lookup(grams(rows, name), frequencies, ["gram"])
-            .groupBy(name)
-            .agg(ordered.alias("grams"))
-            .select(name, F.size("grams").alias(f"{name}_size"), F.posexplode("grams"))
-            .select(name, size, (size - F.col("pos")).alias(f"{name}_left"), F.col("col").alias("gram"))
+            lookup(_grams(sets, side), frequencies, ["gram"])
+            .groupBy(f"{side}_id")
+            .agg(rare_first.alias("grams"), F.count("*").alias(f"{side}_size"))
+            .select(f"{side}_id", size, F.posexplode("grams").alias("place", "gram"))
+            .select(f"{side}_id", size, (size - F.col("place")).alias(f"{side}_left"), "gram")
             .where(left + _SLACK >= size * threshold)
         )
 
+    filed = prefixes(partners, "partner").hint("merge")
+    pairs = lookup(prefixes(texts, "text"), filed, ["gram"], "inner")
     needed = (F.col("text_size") + F.col("partner_size")) * (threshold / (1 + threshold))
-    pairs = lookup(rarest(texts, "text"), rarest(partners, "partner").hint("merge"), ["gram"], "inner")
     return pairs.where(F.least("text_left", "partner_left") + _SLACK >= needed)
-
-
-def _best_pairs(candidates: DataFrame, threshold: float) -> DataFrame:
-    shared = F.col("shared")
-    scored = (
-        candidates.select("text", "partner")
-        .distinct()
-        .withColumns({"ours": trigrams("text"), "theirs": trigrams("partner")})
-        .withColumn("shared", F.size(F.array_intersect("ours", "theirs")))
-        .select(
-            "text",
-            "partner",
-            (shared / (F.size("ours") + F.size("theirs") - shared)).alias("similarity"),
-        )
-    )
-    best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
-    return best.where(F.col("similarity") >= threshold)

@@ -58,7 +58,8 @@ def audit(
     stays null. A document that is still pending overrides all of that.
     """
     overdue = ~is_found() & (F.col("reserved_at") <= midnight(settings.aged_until))
-    early = F.col("posted_at") < F.col("reserved_at") - F.make_dt_interval(F.lit(settings.early_days))
+    grace = F.make_dt_interval(days=F.lit(settings.early_days))
+    early = F.col("posted_at") < F.col("reserved_at") - grace
     remarked = F.concat(
         F.coalesce(_untracked_status(settings), _document_status()),
         F.when(overdue, vocabulary.REMARK_OVERDUE).otherwise(""),

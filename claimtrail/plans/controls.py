@@ -14,6 +14,7 @@ from claimtrail.settings import ClaimSettings
 def selection_totals(writeoffs: DataFrame, settings: ClaimSettings = ClaimSettings()) -> DataFrame:
     """Rows and cost of all write-offs and after each test that narrows them, from a single scan."""
     tests = claim_tests(settings)
+    # How many of the tests a line passes before the first one that it fails.
     passed = F.lit(len(tests))
     for count, test in reversed(list(enumerate(tests.values()))):
         passed = F.when(test, passed).otherwise(count)
@@ -38,8 +39,6 @@ def selection_totals(writeoffs: DataFrame, settings: ClaimSettings = ClaimSettin
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and cost of each table, with its name as `stage`."""
-    totals = [
-        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"), total("cost").alias("cost"))
-        for stage, rows in tables.items()
-    ]
+    measures = F.count("*").alias("row_count"), total("cost").alias("cost")
+    totals = [rows.agg(F.lit(stage).alias("stage"), *measures) for stage, rows in tables.items()]
     return stack(*totals)

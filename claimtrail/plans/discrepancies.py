@@ -66,7 +66,9 @@ def case_cost_variance(claims: DataFrame, tracking: DataFrame, case_lines: DataF
     )
     recorded = case_lines.groupBy("case_id").agg(total(parse_money("case_cost")).alias("case_cost"))
     gap = F.col("difference")
-    finding = F.when(gap.isNull(), "no_case").when(gap > 0, "claim_higher").when(gap < 0, "case_higher")
+    finding = (
+        F.when(gap.isNull(), "no_case").when(gap > 0, "claim_higher").when(gap < 0, "case_higher")
+    )
     return (
         claimed.join(recorded, "case_id", "left")
         .withColumn("difference", difference("claim_cost", "case_cost"))
@@ -160,9 +162,10 @@ def mangled_folios(claims: DataFrame, tracking: DataFrame) -> DataFrame:
     folio on both exception lists. If several claims fit, the lowest is suggested.
     """
     number = F.regexp_replace(strip_text("folio"), r"\A0*([0-9]+)(?:\.0+)?\z", "$1").alias("number")
-    sides = stack(folio_costs(claims), tracking.select("folio", F.struct(*SOURCE_ORDER).alias("place")))
+    places = tracking.select("folio", F.struct(*SOURCE_ORDER).alias("place"))
     folios = (
-        sides.where(F.isnotnull("folio"))
+        stack(folio_costs(claims), places)
+        .where(F.isnotnull("folio"))
         .groupBy("folio")
         .agg(F.max("cost").alias("cost"), F.max("place").alias("place"))
     )

@@ -143,7 +143,7 @@ def daily_open_exposure(
 
 
 def location_subtotals(claims: DataFrame, followups: DataFrame) -> DataFrame:
-    """Claimed and recovered cost by site type, site and carrier, with a subtotal at each `level`."""
+    """Claimed and recovered cost by site type, site and carrier, with subtotals by `level`."""
     keys = ("location_type", "location_id", "carrier")
     finest = (
         reconcile_totals(claims, followups, "location_id", "carrier")

@@ -7,7 +7,7 @@ entries, so a folio has at most one row per cut in them, however often the sheet
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_literal, day_of
@@ -106,12 +106,13 @@ def cut_changes(history: DataFrame, cuts: Sequence[date]) -> DataFrame:
         .withColumn("differing", differing_fields("entry", "before", TRACKING_FIELDS))
     )
 
-    def event(at: Column, change: str, differing: Column = F.lit(None).cast("string")) -> Column:
-        return F.struct(at.alias("step"), F.lit(change).alias("change"), differing.alias("differing"))
+    def event(at: Column, change: str) -> Column:
+        differing = F.when(F.lit(change == "changed"), F.col("differing")).alias("differing")
+        return F.struct(at.alias("step"), F.lit(change).alias("change"), differing)
 
     events = F.array(
         F.when(~F.col("was_there"), event(step, "added")).when(
-            F.col("differing") != "", event(step, "changed", F.col("differing"))
+            F.col("differing") != "", event(step, "changed")
         ),
         F.when(~F.col("stays"), event(step + 1, "removed")),
     )
@@ -190,7 +191,8 @@ def status_outlook(moves: DataFrame, goal: str = STATUS_SENT, horizon: int = 12)
 
     def one_move_before(onward: DataFrame) -> DataFrame:
         chance = F.sum(F.col("move_count") / F.col("moves_out") * F.coalesce("chance", F.lit(0.0)))
-        return materialize(onward.groupBy("tracking_status", "moves_out").agg(chance.alias("chance")))
+        by_status = onward.groupBy("tracking_status", "moves_out")
+        return materialize(by_status.agg(chance.alias("chance")))
 
     at_goal = (F.col("next_status") == goal).cast("double")
     arrivals = [one_move_before(chain.withColumn("chance", at_goal))]
@@ -217,5 +219,5 @@ def _step(cuts: Sequence[date]) -> Column:
     return (F.array_position(_calendar(cuts), F.col("cut")) - 1).cast("int")
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("folio").orderBy("step")

@@ -100,10 +100,10 @@ def unit_cost_outliers(writeoffs: DataFrame, factor: int = 5, min_lines: int = 5
         "upc", unit_cost.alias("median_cost"), "peer_count"
     )
 
-    direction = F.when(unit_cost >= median * factor, "high").when(unit_cost * factor <= median, "low")
+    is_high, is_low = unit_cost >= median * factor, unit_cost * factor <= median
     return (
         lookup(lines, medians, ["upc"], "inner")
-        .withColumn("direction", direction)
+        .withColumn("direction", F.when(is_high, "high").when(is_low, "low"))
         .where(F.isnotnull("direction"))
     )
 
@@ -132,7 +132,8 @@ def distinct_count_estimates(writeoffs: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("month"))
     )
-    level = F.get(F.lit(["location_month", "location", "month", "all"]), F.grouping_id().cast("int"))
+    levels = F.lit(["location_month", "location", "month", "all"])
+    level = F.get(levels, F.grouping_id().cast("int"))
     return (
         sketches.cube("location_id", "month")
         .agg(
@@ -146,7 +147,10 @@ def distinct_count_estimates(writeoffs: DataFrame) -> DataFrame:
 
 
 def cost_quantile_estimates(claims: DataFrame) -> DataFrame:
-    """The typical and the extreme cost of a line, per carrier and product line."""
+    """The typical and the extreme cost of a line, per carrier and product line.
+
+    The sketch holds doubles, so a quantile is a cost that occurs as long as costs stay below 10^13.
+    """
     cost = F.col("cost")
     quantiles = F.percentile_approx(cost, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (

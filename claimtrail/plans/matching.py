@@ -1,18 +1,13 @@
 """Propose which unclaimed postings pay the folios that were not found in the ledger."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_of
-from claimtrail.functions.money import MONEY, to_cents, total
+from claimtrail.functions.money import MONEY, total
 from claimtrail.functions.rules import carrier_of
-from claimtrail.operators.joins import having_match, lacking_match, lookup
-from claimtrail.operators.ordered import with_rank
 from claimtrail.operators.pairing import pair_by_nearest_day
-from claimtrail.operators.rows import first_per_key, stack
-from claimtrail.session import concurrently, materialize, materialize_pass
+from claimtrail.session import concurrently, materialize
 
 # A posting is expected within this many days of the reservation.
 MAX_POSTING_DAYS = 120
@@ -21,7 +16,8 @@ MAX_POSTING_DAYS = 120
 def open_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """Folios with a positive `cost` and no amount in the ledger, dated by their first line.
 
-    One whose cost exceeds what a posting can hold is left out, as nothing could match it.
+    `carrier` is null unless the lines agree on one. A folio whose cost exceeds what a posting can
+    hold is left out, as nothing could match it.
     """
     folios = (
         claims.where(F.isnotnull("folio"))
@@ -73,99 +69,4 @@ def left_over(folios: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFr
     """The open folios and the free postings that `match_by_amount` leaves without a partner."""
     folios, postings = concurrently(folios.sparkSession, materialize, [folios, postings])
     pairs = materialize(match_by_amount(folios, postings))
-    return lacking_match(folios, pairs, ["folio"]), lacking_match(postings, pairs, ["ledger_ref"])
-
-
-def match_lump_sums(
-    folios: DataFrame,
-    postings: DataFrame,
-    span: int = 6,
-    longest_run: int = 12,
-    max_days: int = MAX_POSTING_DAYS,
-) -> DataFrame:
-    """Explain free postings as the exact sum of several open folios of the same carrier.
-
-    Among thousands of folios some subset adds up to almost any amount, so an unrestricted search
-    finds coincidences. Carriers are billed for neighbouring folios together, and that is what is
-    searched, in full: every choice among `span` consecutive open folios, and every unbroken run
-    of up to `longest_run`. The posting must follow the last of them within `max_days`.
-
-    No folio or posting is used twice. Each pass takes the bundles that are the tightest one for
-    all their folios and pairs them with postings, until no bundle has a posting left.
-
-    Returns a row per posting and folio that it pays; an unexplained posting has a null `folio`.
-    """
-    postings = materialize(postings.withColumn("cents", to_cents("amount").cast("long")))
-    queue = materialize(
-        with_rank(folios.where(F.isnotnull("carrier")), ["carrier"], ["reserved_on", "folio"], "rank")
-    )
-    unused = postings.withColumnsRenamed({"ledger_ref": "id", "posted_on": "day"})
-    bundles = _bundles(queue, span, longest_run)
-    paid = [queue.select("carrier", "rank", F.col("folio").alias("ledger_ref")).limit(0)]
-
-    while not (bundles := materialize_pass(_payable(bundles, unused, max_days))).isEmpty():
-        members = bundles.select("id", "carrier", "preference", F.explode("ranks").alias("rank"))
-        favourites = first_per_key(members, ["carrier", "rank"], ["preference", "id"])
-        outvoted = lacking_match(members, favourites, ["id", "rank"])
-        pairs = pair_by_nearest_day(
-            lacking_match(bundles, outvoted, ["id"]), unused, ["carrier", "cents"], max_days
-        ).select(F.col("earlier_id").alias("id"), F.col("later_id").alias("ledger_ref"))
-
-        taken = materialize_pass(
-            lookup(members, pairs, ["id"], "inner").select("carrier", "rank", "ledger_ref")
-        )
-        paid.append(taken)
-        bundles = lacking_match(bundles, having_match(members, taken, ["carrier", "rank"]), ["id"])
-        unused = lacking_match(unused, taken.select(F.col("ledger_ref").alias("id")), ["id"])
-
-    explained = lookup(stack(*paid), queue, ["carrier", "rank"], "inner")
-    return lookup(
-        postings.drop("cents"),
-        explained.select("ledger_ref", "folio", "reserved_on", "cost"),
-        ["ledger_ref"],
-    )
-
-
-def _bundles(queue: DataFrame, span: int, longest_run: int) -> DataFrame:
-    """The candidate sets. Each is a first folio and a bit mask over the folios from it on."""
-    width = max(span, longest_run)
-    masks = {*range(3, 2**span, 2), *(2**length - 1 for length in range(2, longest_run + 1))}
-
-    def at(offset: int, value: str):
-        return F.max(F.when(F.col("offset") == offset, F.col(value))).alias(f"{value}_{offset}")
-
-    neighbours = (
-        queue.withColumn("cents", to_cents("cost").cast("long"))
-        .withColumn("offset", F.explode(F.lit(list(range(width)))))
-        .groupBy("carrier", (F.col("rank") - F.col("offset")).alias("first"))
-        .agg(*[at(offset, value) for offset in range(width) for value in ("cents", "reserved_on")])
-        .withColumn("mask", F.explode(F.lit(sorted(masks))))
-    )
-    chosen = [F.bit_get("mask", F.lit(offset)) == 1 for offset in range(width)]
-    # A mask that reaches past the carrier's last folio sums to null and so matches nothing.
-    cents = [F.when(bit, F.col(f"cents_{n}")).otherwise(0) for n, bit in enumerate(chosen)]
-    days = [F.when(bit, F.col(f"reserved_on_{n}")) for n, bit in enumerate(chosen)]
-    return neighbours.select(
-        "carrier", "first", "mask", reduce(F.try_add, cents).alias("cents"), F.greatest(*days).alias("day")
-    )
-
-
-def _payable(bundles: DataFrame, postings: DataFrame, max_days: int) -> DataFrame:
-    """The bundles that some posting could pay, with their `id`, `ranks` and `preference`."""
-    days = postings.groupBy("carrier", "cents").agg(F.collect_set("day").alias("posting_days"))
-    in_time = F.exists("posting_days", lambda day: F.datediff(day, "day").between(0, max_days))
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda n: F.bit_get("mask", n) == 1)
-    name = F.concat_ws("/", "carrier", "first", "mask")
-    return (
-        lookup(bundles, days, ["carrier", "cents"], "inner")
-        .where(in_time)
-        .drop("posting_days")
-        .withColumns(
-            {
-                "id": name,
-                "ranks": F.transform(offsets, lambda n: F.col("first") + n),
-                # Ties go by hash: by rank, a long row of equal bundles would settle one per pass.
-                "preference": F.struct("mask", F.xxhash64(name)),
-            }
-        )
-    )
+    return folios.join(pairs, "folio", "left_anti"), postings.join(pairs, "ledger_ref", "left_anti")

@@ -41,7 +41,8 @@ def claims_after_returns(
 
     day = F.col("day")
     latest = F.array_max(F.filter("candidates", lambda it: it["day"].between(day - max_days, day)))
-    dated = claims.withColumn("day", F.unix_date(day_of("reserved_at"))).withColumn("period", period)
+    dated = claims.withColumn("day", F.unix_date(day_of("reserved_at")))
+    dated = dated.withColumn("period", period)
     return (
         lookup(dated, periods, ["location_id", "upc", "period"], "inner")
         .withColumn("latest", latest)

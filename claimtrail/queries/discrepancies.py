@@ -10,7 +10,9 @@ from claimtrail.settings import ClaimSettings
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folios counted by whether write-offs, tracking sheet and closures know them."""
     books = Books(spark, data_dir)
-    return discrepancies.source_coverage(books.writeoff_lines, books.tracking_rows, books.closure_rows)
+    return discrepancies.source_coverage(
+        books.writeoff_lines, books.tracking_rows, books.closure_rows
+    )
 
 
 def case_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:

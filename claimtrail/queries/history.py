@@ -8,7 +8,9 @@ from claimtrail.queries.books import Books
 from claimtrail.session import scratch_folder
 
 
-def upsert_tracking_cuts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def upsert_tracking_cuts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The current tracking table in `folder`, after merging each cut that it lacks."""
     copies = Books(spark, data_dir).tracking_history
     return incremental.merge_tracking_cuts(copies, folder or scratch_folder(spark)).read("tracking")

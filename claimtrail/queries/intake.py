@@ -34,8 +34,9 @@ def land_ledger_folder(spark: SparkSession, data_dir: str, run: Run | None = Non
 
 def land_workbook_cells(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Every filled cell on the wanted sheet of every workbook, with its row, column and header."""
-    report = intake.land_workbooks(TableFolder(spark, data_dir).cut_files, run or Run.scratch(spark))
-    return report.read("cells").select("path", "kind", "source_row", "column_number", "header", "value")
+    files = TableFolder(spark, data_dir).cut_files
+    cells = intake.land_workbooks(files, run or Run.scratch(spark)).read("cells")
+    return cells.select("path", "kind", "source_row", "column_number", "header", "value")
 
 
 def preview_extracts(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -59,7 +60,8 @@ def validate_values(
     """The money and date texts that cannot be read; their rows are quarantined for correction."""
     folder = TableFolder(spark, data_dir)
     tables = {name: folder.read(name) for name in quality.CONVERTED_COLUMNS}
-    return intake.validate_values(tables, run or Run.scratch(spark), strict).read("unreadable_values")
+    report = intake.validate_values(tables, run or Run.scratch(spark), strict)
+    return report.read("unreadable_values")
 
 
 def prune_writeoff_columns(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from claimtrail.queries.books import Books
 from claimtrail.sources.reports import Run
 
 
-def duplicate_writeoff_lines(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+def duplicate_writeoff_lines(
+    spark: SparkSession, data_dir: str, run: Run | None = None
+) -> DataFrame:
     """Reserved lines whose product is on the same folio twice; the full lines are published."""
     writeoffs = Books(spark, data_dir).writeoff_lines
     report = listings.publish_duplicate_lines(writeoffs, run or Run.scratch(spark))

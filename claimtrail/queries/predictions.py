@@ -14,7 +14,8 @@ from claimtrail.sources.reports import Run
 def predict_carrier(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The carrier of each new folio, also where its destination is misspelt or has no rule."""
     books, run = Books(spark, data_dir), run or Run.scratch(spark)
-    return scoring.score_carriers(books.writeoff_lines, books.tracking_rows, run).read("predictions")
+    report = scoring.score_carriers(books.writeoff_lines, books.tracking_rows, run)
+    return report.read("predictions")
 
 
 def predict_cause(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

@@ -92,7 +92,9 @@ def stage_control_totals(spark: SparkSession, data_dir: str, run: Run | None = N
     return report.read("stages")
 
 
-def export_filled_detail(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def export_filled_detail(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The detail as exported to delimited text for consumers that accept no nulls."""
     books = Books(spark, data_dir)
     detail = reconciliation.reconcile_lines(books.claims, books.followups, books.closure_rows)

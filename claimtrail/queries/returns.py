@@ -28,7 +28,7 @@ def unsupported_return_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_cut_folder(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The whole returns check of one cut from its raw files; returns filled fields per site type."""
+    """The whole returns check of one cut from its raw files; gives filled fields per site type."""
     files = Books(spark, data_dir).cut_files
     return listings.check_returns_cut(files, run or Run.scratch(spark)).read("filled_counts")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtrail.plans import matching, settlement
+from claimtrail.plans import lump_sums, matching, settlement
 from claimtrail.plans.discrepancies import orphan_postings
 from claimtrail.queries.books import Books
 
@@ -32,7 +32,7 @@ def settlement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original entry behind each instalment, correction or credit, and its chain's net amount."""
+    """The original entry behind each instalment, correction or credit, and its chain's net."""
     return settlement.posting_chain_roots(Books(spark, data_dir).ledger_postings)
 
 
@@ -43,7 +43,8 @@ def auto_match_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lump_sum_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclaimed postings that match no single folio, with any set of open folios that they pay."""
-    return matching.match_lump_sums(*matching.left_over(*_open_items(Books(spark, data_dir))))
+    folios, postings = matching.left_over(*_open_items(Books(spark, data_dir)))
+    return lump_sums.match_lump_sums(folios, postings)
 
 
 def _open_items(books: Books) -> tuple[DataFrame, DataFrame]:

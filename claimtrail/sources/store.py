@@ -89,7 +89,7 @@ class Draft(Store):
         if_any: Mapping[str, DataFrame] | None = None,
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
-        """Write whole tables side by side. Those in `if_any` are left out when they have no rows."""
+        """Write whole tables side by side. Those in `if_any` are left out if they are empty."""
         tables, if_any, partition_by = tables or {}, if_any or {}, partition_by or {}
 
         def write_one(name: str) -> None:

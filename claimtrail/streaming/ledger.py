@@ -14,7 +14,7 @@ from claimtrail.streaming.sink import publish_batches
 
 
 def start_ledger_landing(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each arriving ledger workbook to `postings`, or to `rejected_files` if it is broken."""
+    """Append each arriving ledger workbook to `postings`, or a broken one to `rejected_files`."""
 
     def apply(arrived: DataFrame, store: Draft) -> None:
         with cached(landing.decode_files(arrived)) as blocks:

@@ -14,12 +14,14 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+_PLACE = "source_file string, source_row long"
+
 # The columns that the streaming jobs read from each table.
 SCHEMAS = {
     "writeoff_lines": _text(*ROLES),
-    "tracking_rows": f"{_text('folio', *TRACKING_FIELDS, 'source_file')}, source_row long",
-    "tracking_history": f"cut date, {_text('folio', *TRACKING_FIELDS, 'source_file')}, source_row long",
-    "ledger_postings": f"{_text('ledger_ref', *POSTING_FIELDS, 'source_file')}, source_row long",
+    "tracking_rows": f"{_text('folio', *TRACKING_FIELDS)}, {_PLACE}",
+    "tracking_history": f"cut date, {_text('folio', *TRACKING_FIELDS)}, {_PLACE}",
+    "ledger_postings": f"{_text('ledger_ref', *POSTING_FIELDS)}, {_PLACE}",
     "cut_files": "path string, cut date, kind string, content binary",
 }
 

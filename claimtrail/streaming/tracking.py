@@ -59,21 +59,25 @@ def start_folio_states(
     rows = with_clean_reference(history.where(F.isnotnull("folio"))).select(
         "folio", "cut", "tracking_status", "ledger_ref", *SOURCE_ORDER
     )
-    latest = first_per_key(rows, ["folio"], [-F.unix_date("cut"), *SOURCE_ORDER]).drop(*SOURCE_ORDER)
+    latest_first = [-F.unix_date("cut"), *SOURCE_ORDER]
+    entries = first_per_key(rows, ["folio"], latest_first).drop(*SOURCE_ORDER)
 
-    def update_states(store: Draft, entries: DataFrame, how: str) -> None:
-        state = F.when(F.isnull("cut"), "untracked").when(F.col("posted"), "found").otherwise("open")
-        judged = lookup(entries, store.read("posted_references"), ["ledger_ref"])
-        states = lookup(store.read("claimed_folios"), judged, ["folio"], how)
-        store.upsert("folio_states", states.withColumn("state", state).drop("posted"), ["folio"])
+    if not Store(spark, folder).version:
+        with publishing(spark, folder) as first:
+            amounts = ledger.select("ledger_ref", "amount")
+            first.write_all({"claimed_folios": folio_costs(claims), "amounts": amounts})
+            _update_states(first, spark.createDataFrame([], entries.schema).limit(0), "left")
 
     def apply(changed: DataFrame, store: Draft) -> None:
         # Stored first: Spark plans a stateful batch's own joins without splitting hot keys.
-        update_states(store, store.write("last_changes", changed), "inner")
+        _update_states(store, store.write("last_changes", changed), "inner")
 
-    if not Store(spark, folder).version:
-        posted = ledger.where(F.isnotnull("amount")).select("ledger_ref", F.lit(True).alias("posted"))
-        with publishing(spark, folder) as first:
-            first.write_all({"claimed_folios": folio_costs(claims), "posted_references": posted})
-            update_states(first, spark.createDataFrame([], latest.schema).limit(0), "left")
-    return publish_batches(latest, folder, apply, every)
+    return publish_batches(entries, folder, apply, every)
+
+
+def _update_states(store: Draft, entries: DataFrame, how: str) -> None:
+    """Store the states of the claimed folios that have an entry ('inner'), or of all ('left')."""
+    state = F.when(F.isnull("cut"), "untracked").when(F.isnull("amount"), "open").otherwise("found")
+    posted = lookup(entries, store.read("amounts"), ["ledger_ref"])
+    folios = store.read("claimed_folios").join(posted, "folio", how)
+    store.upsert("folio_states", folios.withColumn("state", state).drop("amount"), ["folio"])

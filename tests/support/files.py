@@ -19,7 +19,8 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 
@@ -32,7 +33,9 @@ def workbook(sheets, strings="", properties=""):
     tabs, links = [], [("s", "styles", "styles.xml"), ("t", "sharedStrings", "sharedStrings.xml")]
     for place, (name, rows) in enumerate(sheets.items()):
         member = f"xl/worksheets/sheet{len(sheets) - place}.xml"
-        data = rows if isinstance(rows, str) else "".join(_row_xml(*row) for row in enumerate(rows, 1))
+        data = rows if isinstance(rows, str) else "".join(
+            _row_xml(*row) for row in enumerate(rows, 1)
+        )
         members[member] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
         tabs.append(f'<sheet name="{name}" r:id="tab{place}"/>')
         links.append((f"tab{place}", "worksheet", f"/{member}"))
@@ -63,7 +66,9 @@ def encode(kind, rows):
 
 def file_table(spark, files, cut=CUT):
     """A table of raw files from path -> (kind, content)."""
-    rows = [dict(path=path, cut=cut, kind=kind, content=data) for path, (kind, data) in files.items()]
+    rows = [
+        dict(path=path, cut=cut, kind=kind, content=data) for path, (kind, data) in files.items()
+    ]
     return source_table(spark, "cut_files", rows)
 
 
@@ -106,8 +111,9 @@ def _sheet_grid(content, sheet):
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def find(member, tag):
-        present = member in archive.namelist()
-        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if present else []
+        if member not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
     def text(node):
         return node.nodeValue or "".join(map(text, node.childNodes))

@@ -59,4 +59,4 @@ def assert_matches_sql(result, folder, statement):
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
-    assert (list(surplus)[:3], list(missing)[:3]) == ([], [])
+    assert (list(surplus)[:3], list(missing)[:3]) == ([], []), f"rows differ on {folder}"

@@ -36,7 +36,7 @@ SCHEMAS = {
         ),
         "return_lines": _text("return_id location_id returned_at upc quantity cost reason"),
         "unsupported_returns": _text("return_id"),
-        "cut_files": _text("path") | {"cut": pa.date32()} | _text("kind") | {"content": pa.binary()},
+        "cut_files": _text("path kind") | {"cut": pa.date32(), "content": pa.binary()},
     }.items()
 }
 
@@ -47,8 +47,8 @@ ODD_MONEY = [
     "1e3", "5.", ".5", "٥", "1234567890123456", "2500000", "-1500000", "0." + "4" * 60,
 ]
 ODD_DATES = [
-    None, "", "2022-02-30", "2022-3-1", "2022-03-01T10:00:00", "2022-03-01 24:00:00", "2022-03-01\n",
-    "2022-03-01 10:00", "1899-12-31", "1900-01-01", "2000-01-01", "2021-12-31 23:59:59",
+    None, "", "2022-02-30", "2022-3-1", "2022-03-01T10:00:00", "2022-03-01 24:00:00",
+    "2022-03-01\n", "2022-03-01 10:00", "1899-12-31", "1900-01-01", "2000-01-01", "2021-12-31 23:59:59",
     "2022-01-01", "2022-03-31", "2022-03-31 00:00:01", "2022-09-11", "2022-11-04",
     "2022-11-04 00:00:01", "2023-03-15", "2024-02-29", "9999-12-31 23:59:59", "sin fecha",
 ]
@@ -84,7 +84,8 @@ def generate(seed):
 
     def reference(count):
         number = rng.randrange(count)
-        odd = [None, "-", "", "0", f"fe{number:04}", f"FE{number:04} ", f"FE{number:05}", f"F{number:05}"]
+        slips = [f"fe{number:04}", f"FE{number:04} ", f"FE{number:05}", f"F{number:05}"]
+        odd = [None, "-", "", "0", *slips]
         return mostly([f"FE-{number:04}", f"FE{number:04}", f"F-E{number:04}-"], odd, 0.25)
 
     def site():
@@ -95,7 +96,9 @@ def generate(seed):
             "folio": "1" if rng.random() < 0.33 else key(130),
             "type_code": mostly(["4"], [None, "04", "4 ", "1"], 0.05),
             "state_code": mostly(["2"], [None, "1"], 0.05),
-            "cause": mostly(["Recobro a transportadora"], [None, "Merma", "recobro a transportadora"]),
+            "cause": mostly(
+                ["Recobro a transportadora"], [None, "Merma", "recobro a transportadora"]
+            ),
             "destination": rng.choice(DESTINATIONS),
             "reserved_at": moment(),
             "registered_at": moment(250),
@@ -111,7 +114,9 @@ def generate(seed):
 
     def tracked():
         return {
-            "folio": mostly([key(150)], [f"{rng.randrange(130)}{end}" for end in (".0", " ", ".5")]),
+            "folio": mostly(
+                [key(150)], [f"{rng.randrange(130)}{end}" for end in (".0", " ", ".5")]
+            ),
             "case_id": mostly([key(300, "c")], rate=0.3),
             "doc_type": mostly(DOC_TYPES, [None, "", " FELE\xa0", "nc", "REXO\t", "OTRO"], 0.2),
             "ledger_ref": reference(70),
@@ -148,7 +153,10 @@ def generate(seed):
         return {
             "case_id": key(200, "c"),
             "case_created_at": mostly(["2022-01-05", "2022-01-05 00:00:00"], ODD_DATES),
-            **{f"case_{name}": mostly(["a"], [None, "b"]) for name in ("owner", "state", "service", "group")},
+            "case_owner": mostly(["a"], [None, "b"]),
+            "case_state": mostly(["a"], [None, "b"]),
+            "case_service": mostly(["a"], [None, "b"]),
+            "case_group": mostly(["a"], [None, "b"]),
             "case_cost": money(),
         }
 
@@ -194,5 +202,7 @@ def write(folder, tables):
     """Write all source tables into `folder`; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)

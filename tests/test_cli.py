@@ -62,13 +62,15 @@ def test_watch_lands_only_new_workbooks(spark, command, inputs, tmp_path):
     exports = tmp_path / "input" / "221104" / "partidas"
     (exports / "late.xlsx").write_bytes((exports / "acreedores.xlsx").read_bytes())
     command("watch", *inputs, "--output", tmp_path / "ledger")
-    assert Store(spark, str(tmp_path / "ledger")).read("postings").count() == 2 * len(example.LEDGER)
+    landed = Store(spark, str(tmp_path / "ledger")).read("postings")
+    assert landed.count() == 2 * len(example.LEDGER)
 
 
 def test_query_and_copy(spark, command, sample_dir, tmp_path):
     assert "Servientrega" in command("query", "carrier_rule_coverage", "--data", sample_dir)
     command("query", "carrier_rule_coverage", "--data", sample_dir, "--to", tmp_path / "rules")
-    command("copy", "parquet", "rules", "--option", f"path={tmp_path}/rules", "--output", tmp_path / "copy")
+    source = f"path={tmp_path}/rules"
+    command("copy", "parquet", "rules", "--option", source, "--output", tmp_path / "copy")
     assert Store(spark, str(tmp_path / "copy")).read("rules").count() == 15
 
 

@@ -53,7 +53,9 @@ def test_a_cut_publishes_its_report_exceptions_and_evidence(spark, run):
         "cost_by_status", "matrix", "matrix_totals", "month_by_month", "reference_balances",
     ]
     assert recovery.read("cost_by_status").first().audit_status == "FELE encontrada en SAP"
-    assert ("6", "Apr-22") in rows_of(next_day.report("audit").read("audited"), "folio", "ledger_month")
+    assert ("6", "Apr-22") in rows_of(
+        next_day.report("audit").read("audited"), "folio", "ledger_month"
+    )
 
 
 def test_an_audit_needs_a_reconciliation(spark, run):
@@ -66,14 +68,18 @@ def test_a_rerun_drops_stale_exceptions_and_leaves_other_runs(spark, run):
     other = replace(run, run_date=date(2022, 11, 4))
     for each in (other, run):
         reconcile.publish_closure_comparison(frame(spark, [("2",)], "folio string"), closures, each)
-    reconcile.publish_closure_comparison(frame(spark, [("1",), ("21",)], "folio string"), closures, run)
+    reconcile.publish_closure_comparison(
+        frame(spark, [("1",), ("21",)], "folio string"), closures, run
+    )
     assert run.report("closure_comparison").tables == ["compared"]
     assert other.report("closure_comparison").read("closures_without_claim").count() == 3
 
 
-def test_a_backfill_skips_complete_cuts_and_redoes_an_unfinished_one(spark, run, stop_before_commit):
+def test_a_backfill_redoes_only_the_unfinished_cut(spark, run, stop_before_commit):
     only_writeoffs = {"old/bajas.csv": example.FILES["bajas.csv"]}
-    files = file_table(spark, example.FILES).union(file_table(spark, only_writeoffs, date(2022, 10, 7)))
+    files = file_table(spark, example.FILES).union(
+        file_table(spark, only_writeoffs, date(2022, 10, 7))
+    )
     stop_before_commit(lambda draft: "cut=2022-11-04" in draft.root)
     with pytest.raises(InterruptedError):
         reconcile.backfill(files, run.output, date(2022, 11, 5))
@@ -120,7 +126,9 @@ def test_pruning_labels_the_location_before_dropping_its_parts(spark, run):
 
 def test_returns_are_counted_by_site_type(spark, run):
     counts = listings.check_returns_cut(file_table(spark, example.FILES), run).read("filled_counts")
-    assert sorted(rows_of(counts, "location_type", "line_count", "location_id_count", "cost_count")) == [
+    assert sorted(
+        rows_of(counts, "location_type", "line_count", "location_id_count", "cost_count")
+    ) == [
         ("CD", 1, 1, 0),
         ("OTROS", 2, 1, 2),
         ("TIENDA", 1, 1, 1),
@@ -129,7 +137,9 @@ def test_returns_are_counted_by_site_type(spark, run):
 
 def test_a_product_line_report_never_repeats_a_line(spark, odd_dir, run):
     books = Books(spark, odd_dir)
-    report = audit.publish_product_line_report(books.claims, books.followups, books.cases, "j11", run)
+    report = audit.publish_product_line_report(
+        books.claims, books.followups, books.cases, "j11", run
+    )
     overall = report.read("cost_by_product_line").where("product_line = 'j11'")
     assert rows_of(report.read("lines").agg(F.count("*"), F.sum("cost"))) == rows_of(
         overall, "line_count", "cost"

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from claimtrail.plans import matching
+from claimtrail.plans.lump_sums import match_lump_sums
 from claimtrail.plans.settlement import allocate_amounts
 from claimtrail.queries import settlement, sql
 from tests.support import brute_force
@@ -20,7 +20,9 @@ POSTINGS = "ledger_ref string, carrier string, posted_on date, amount decimal(18
 
 
 def explained(spark, folios, postings, **options):
-    result = matching.match_lump_sums(frame(spark, folios, FOLIOS), frame(spark, postings, POSTINGS), **options)
+    result = match_lump_sums(
+        frame(spark, folios, FOLIOS), frame(spark, postings, POSTINGS), **options
+    )
     paid = defaultdict(list)
     for reference, folio in rows_of(result, "ledger_ref", "folio"):
         paid[reference] += [folio] if folio else []
@@ -31,7 +33,9 @@ def explained(spark, folios, postings, **options):
 def test_matches_by_amount_equal_going_through_all_pairs(spark, request, tables):
     folder = request.getfixturevalue(tables)
     items = duck(folder).sql(sql.statement("open_items")).fetchall()
-    folios, postings = [[item[1:] for item in items if item[0] == side] for side in ("folio", "posting")]
+    folios, postings = [
+        [item[1:] for item in items if item[0] == side] for side in ("folio", "posting")
+    ]
     expected = brute_force.greedy_pairs(folios, postings, 120)
     matches = settlement.auto_match_by_amount(spark, folder)
     assert expected
@@ -44,7 +48,9 @@ def test_planted_lump_sums_are_found(spark):
     folios += [("unknown 1", None, START, Decimal(1)), ("unknown 2", None, START, Decimal(2))]
 
     def posting(name, members, carrier="Tcc", wait=20):
-        return name, carrier, START + timedelta(max(members) + wait), Decimal(sum(2**n for n in members))
+        return name, carrier, START + timedelta(max(members) + wait), Decimal(
+            sum(2**n for n in members)
+        )
 
     planted = {"pair": [0, 1], "with gaps": [2, 4, 7], "long run": range(8, 20)}
     decoys = [
@@ -79,9 +85,8 @@ def test_competing_lump_sums_use_nothing_twice_and_leave_no_match_behind(spark):
 def test_allocation_is_exact_for_the_largest_amounts(spark):
     huge = Decimal("999999999999999.99")
     claims = frame(spark, [(f, huge) for f in "aaabbbcccdd"], "folio string, cost decimal(18,2)")
-    followups = frame(
-        spark, [(f, "R", -huge) for f in "abcd"], "folio string, ledger_ref string, amount decimal(18,2)"
-    )
+    posted = [(folio, "R", -huge) for folio in "abcd"]
+    followups = frame(spark, posted, "folio string, ledger_ref string, amount decimal(18,2)")
     assert dict(rows_of(allocate_amounts(claims, followups), "folio", "allocated")) == {
         "a": Decimal("-272727272727272.73"),
         "b": Decimal("-272727272727272.72"),

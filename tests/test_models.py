@@ -30,7 +30,9 @@ def line(folio, day, destination, cause="Recobro a transportadora"):
 
 def test_carriers_are_named_far_better_than_by_the_commonest(spark, sample_dir, run):
     result = predictions.predict_carrier(spark, sample_dir, run)
-    assert bag(result, "folio", "actual_carrier") == labels(sample_dir, "2022-08-01", "actual_carrier")
+    assert bag(result, "folio", "actual_carrier") == labels(
+        sample_dir, "2022-08-01", "actual_carrier"
+    )
     rows = rows_of(result, "actual_carrier", "predicted_carrier", "confidence")
     assert all(predicted and 0 <= confidence <= 1 for _, predicted, confidence in rows)
     quality = run.report("carrier_model").read("quality").first()
@@ -49,8 +51,12 @@ def test_carrier_faults_outscore_other_causes(spark, sample_dir, run):
 
 def test_recovered_claims_outscore_others(spark, large_sample_dir, run):
     result = predictions.predict_recovery(spark, large_sample_dir, run)
-    assert bag(result.drop("score")) == labels(large_sample_dir, "2022-06-01", "reserved_on", "recovered")
-    auc = area_under_curve(rows_of(result.where("reserved_on < '2022-09-01'"), "recovered", "score"))
+    assert bag(result.drop("score")) == labels(
+        large_sample_dir, "2022-06-01", "reserved_on", "recovered"
+    )
+    auc = area_under_curve(
+        rows_of(result.where("reserved_on < '2022-09-01'"), "recovered", "score")
+    )
     assert auc >= 0.63
     assert run.report("recovery_model").read("quality").first().auc == pytest.approx(auc, abs=1e-3)
 
@@ -71,8 +77,12 @@ def test_later_outcomes_do_not_influence_predictions(spark, sample_dir):
     examples = materialize(outcomes.claim_examples(books.claims, books.followups))
     is_earlier = F.col("reserved_on") < outcomes.TRAIN_BEFORE
     altered = examples.withColumn("delay", F.when(is_earlier, F.col("delay")).otherwise(1))
-    for predict, column in [(outcomes.predict_recovery, "score"), (outcomes.predict_delay, "predicted_days")]:
-        before, after = [dict(rows_of(predict(rows), "folio", column)) for rows in (examples, altered)]
+    for predict, column in [
+        (outcomes.predict_recovery, "score"), (outcomes.predict_delay, "predicted_days")
+    ]:
+        before, after = [
+            dict(rows_of(predict(rows), "folio", column)) for rows in (examples, altered)
+        ]
         assert after == pytest.approx(before, abs=1e-5)
 
 
@@ -94,7 +104,9 @@ def test_a_misspelt_carrier_is_named_whatever_its_own_label_says(spark):
     assert predicted == {f"c{n}": "FLETUMBRA" for n in range(20)}
 
 
-@pytest.mark.parametrize("cause, score", [("Recobro a transportadora", 1), ("Merma", 0), (None, 0.5)])
+@pytest.mark.parametrize(
+    "cause, score", [("Recobro a transportadora", 1), ("Merma", 0), (None, 0.5)]
+)
 def test_cause_scores_without_both_labels_to_learn_from(spark, cause, score):
     lines = [line("old", "2022-01-01", "tcc", cause), line("new", "2022-09-01", "tcc", "Hurto")]
     result = destinations.predict_cause(source_table(spark, "writeoff_lines", lines))
@@ -105,4 +117,6 @@ def test_without_earlier_claims_there_is_no_delay_and_an_even_chance(spark, odd_
     books = Books(spark, odd_dir)
     examples = materialize(outcomes.claim_examples(books.claims, books.followups))
     assert set(rows_of(outcomes.predict_recovery(examples, date(2022, 1, 1)), "score")) == {(0.5,)}
-    assert set(rows_of(outcomes.predict_delay(examples, date(2022, 1, 1)), "predicted_days")) == {(None,)}
+    assert set(
+        rows_of(outcomes.predict_delay(examples, date(2022, 1, 1)), "predicted_days")
+    ) == {(None,)}

@@ -28,16 +28,22 @@ def skewed(spark):
 def test_null_keys_match_only_on_request(spark):
     left = frame(spark, [("a",), ("b",), (None,)], "key string")
     right = frame(spark, [("a",), ("a",), (None,)], "key string")
-    assert bag(joins.having_match(left, right, ["key"])) == {("a",): 1}
-    assert bag(joins.having_match(left, right, ["key"], match_nulls=True)) == {("a",): 1, (None,): 1}
-    assert bag(joins.lacking_match(left, right, ["key"])) == {("b",): 1, (None,): 1}
-    assert bag(joins.lacking_match(left, right, ["key"], match_nulls=True)) == {("b",): 1}
+    for join, match_nulls, expected in [
+        (joins.having_match, False, ["a"]),
+        (joins.having_match, True, ["a", None]),
+        (joins.lacking_match, False, ["b", None]),
+        (joins.lacking_match, True, ["b"]),
+    ]:
+        assert bag(join(left, right, ["key"], match_nulls)) == Counter(zip(expected))
 
 
 def test_first_row_is_taken_whole_and_by_code_point(spark):
-    records = [("k", "late", "a", 2), ("k", None, "B", 9), (None, "x", "a", 10), (None, "y", "a", 9)]
+    records = [
+        ("k", "late", "a", 2), ("k", None, "B", 9), (None, "x", "a", 10), (None, "y", "a", 9)
+    ]
     table = frame(spark, records, "key string, value string, source_file string, source_row long")
-    assert dict(rows_of(rows.first_per_key(table, ["key"]), "key", "value")) == {"k": None, None: "y"}
+    first = rows.first_per_key(table, ["key"])
+    assert dict(rows_of(first, "key", "value")) == {"k": None, None: "y"}
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -105,7 +111,9 @@ def test_similarity_join_misses_no_text_with_a_partner(spark):
     texts, partners = variants(), variants()
     found = rows_of(
         similarity.similar_texts(
-            frame(spark, zip(texts), "text string"), frame(spark, zip(partners), "partner string"), 0.6
+            frame(spark, zip(texts), "text string"), frame(
+                spark, zip(partners), "partner string"
+            ), 0.6
         )
     )
     expected = [a for a in texts if any(brute_force.jaccard(a, b) >= 0.6 for b in partners)]

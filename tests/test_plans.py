@@ -25,14 +25,16 @@ def test_claim_tests_and_column_choice_reach_the_scan(spark, sample_dir, plan_of
     plan = plan_of(carriers.carrier_recovery_summary(spark, sample_dir))
     (scan,) = [line for line in plan.splitlines() if "writeoff_lines" in line]
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
-    for test in ("EqualTo(type_code,4)", "EqualTo(cause,", "GreaterThanOrEqual(reserved_at,2022-01-01)"):
+    for test in (
+        "EqualTo(type_code,4)", "EqualTo(cause,", "GreaterThanOrEqual(reserved_at,2022-01-01)"
+    ):
         assert test in pushed
     assert set(re.findall(r"(\w+):string", read)) == {
         "folio", "type_code", "state_code", "cause", "destination", "reserved_at", "cost",
     }
 
 
-def test_the_audit_needs_no_python_no_pairing_and_no_broadcast(spark, sample_dir, plan_of, configure):
+def test_the_audit_needs_no_python_and_no_broadcast(spark, sample_dir, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(Books(spark, sample_dir).audited)
     assert not re.search("Python|Cartesian|Broadcast|FullOuter|SinglePartition|Window", plan)

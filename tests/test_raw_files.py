@@ -16,7 +16,9 @@ from tests.support.frames import assert_matches_sql, bag, duck
 @pytest.fixture(scope="module")
 def files(sample_dir):
     return [
-        file | dict(zip(("status", "headers", "records"), read_plainly(file["kind"], file["content"])))
+        file | dict(
+            zip(("status", "headers", "records"), read_plainly(file["kind"], file["content"]))
+        )
         for file in pq.read_table(f"{sample_dir}/cut_files.parquet").to_pylist()
     ]
 
@@ -29,7 +31,9 @@ def records(files, kind, cut=None):
                 headers |= {"party_id": "Cliente", "party_name": "Nombre de deudor"}
             for number, cells in file["records"].items():
                 values = {file["headers"].get(column): value for column, value in cells.items()}
-                place = dict(path=file["path"], source_file=file["path"], cut=file["cut"], source_row=number)
+                place = dict(
+                    path=file["path"], source_file=file["path"], cut=file["cut"], source_row=number
+                )
                 yield place | {name: values.get(header) for name, header in headers.items()}
 
 
@@ -71,7 +75,9 @@ def test_landed_ledger(spark, sample_dir, files):
 
 def test_landed_cells(spark, sample_dir, files):
     cells = [
-        file | dict(source_row=row, column_number=column, header=file["headers"].get(column), value=value)
+        file | dict(
+            source_row=row, column_number=column, header=file["headers"].get(column), value=value
+        )
         for file in files
         if LAYOUTS[file["kind"]].workbook
         for row, values in file["records"].items()
@@ -82,7 +88,9 @@ def test_landed_cells(spark, sample_dir, files):
 
 def test_preview(spark, sample_dir, files):
     first = [
-        row | {"position": position, "destination": row["destination"] and row["destination"].lower()}
+        row | {
+            "position": position, "destination": row["destination"] and row["destination"].lower()
+        }
         for file in files
         for position, row in zip(range(1, 6), records([file], "writeoffs"))
     ]
@@ -96,8 +104,12 @@ def test_header_inventory(spark, sample_dir, files):
         for column, header in file["headers"].items():
             name = f"F11_{header.upper()}" if file["kind"] == "cases" else header.lower()
             paths[file["cut"], file["kind"], name].add(file["path"])
-            filled[file["cut"], file["kind"], name] += sum(column in r for r in file["records"].values())
-    expected = [(*key, len(p), filled[key], len(p) == accepted[key[:2]]) for key, p in paths.items()]
+            filled[file["cut"], file["kind"], name] += sum(
+                column in r for r in file["records"].values()
+            )
+    expected = [
+        (*key, len(p), filled[key], len(p) == accepted[key[:2]]) for key, p in paths.items()
+    ]
     assert bag(intake.header_inventory(spark, sample_dir)) == Counter(expected)
 
 
@@ -118,13 +130,17 @@ def test_reconciliation_and_audit_of_a_cut(spark, sample_dir, files, run, tmp_pa
 
 def test_returns_of_a_cut(spark, sample_dir, files, tmp_path):
     counts = returns.returns_cut_folder(spark, sample_dir)
-    assert_matches_sql(counts, tables_of(files, CUT, tmp_path), sql.statement("unsupported_return_counts"))
+    assert_matches_sql(
+        counts, tables_of(files, CUT, tmp_path), sql.statement("unsupported_return_counts")
+    )
 
 
 def test_backfill_of_all_cuts(spark, sample_dir, files, tmp_path):
     expected = [
         (cut, *row)
         for cut in {file["cut"] for file in files}
-        for row in duck(tables_of(files, cut, tmp_path)).sql(sql.statement("folio_totals")).fetchall()
+        for row in duck(tables_of(files, cut, tmp_path)).sql(
+            sql.statement("folio_totals")
+        ).fetchall()
     ]
     assert bag(reconciliation.backfill_cuts(spark, sample_dir)) == Counter(expected)

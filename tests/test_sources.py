@@ -92,10 +92,14 @@ def test_each_fault_gets_its_status_and_stops_no_other_file(spark):
         "missing_header/in row two": ("closures", workbook({"DB": [[], ["f4", "status_final"]]})),
     }
     for with_records in (True, False):
-        checked = landing.file_statuses(landing.decode_files(file_table(spark, files), with_records))
+        checked = landing.file_statuses(
+            landing.decode_files(file_table(spark, files), with_records)
+        )
         outcomes = {path: rest for path, *rest in rows_of(checked, "path", "status", "reason")}
         assert {path: outcomes[path][0] for path in files} == {p: p.split("/")[0] for p in files}
-        assert outcomes["repeated_header/"][1] == outcomes["missing_header/other case"][1] == "local"
+        assert outcomes["repeated_header/"][1] == outcomes[
+            "missing_header/other case"
+        ][1] == "local"
 
 
 def test_records_land_by_header_and_overlong_ones_are_set_aside(spark):
@@ -166,7 +170,9 @@ def test_a_uniform_extract_keeps_its_other_columns(spark, tmp_path):
     path = tmp_path / "returns.csv"
     path.write_text('Nº int.;local;nro_devolucion\n"a ""b""";05;NA\n', encoding="utf-8")
     extract = delimited.read_extract(spark, str(path), LAYOUTS["returns"])
-    assert rows_of(extract, "return_id", "location_id", "cost", "Nº int.") == [(None, "05", None, 'a "b"')]
+    assert rows_of(extract, "return_id", "location_id", "cost", "Nº int.") == [
+        (None, "05", None, 'a "b"')
+    ]
     with pytest.raises(SchemaError, match="NRO_F11"):
         delimited.read_extract(spark, str(path), LAYOUTS["cases"])
 

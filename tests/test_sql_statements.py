@@ -4,17 +4,19 @@ import pytest
 
 from claimtrail.cli import named_queries
 from claimtrail.queries import sql
+from claimtrail.session import concurrently
 from tests.support.frames import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & sql.names())
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql.statement(name))
+def test_query_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql.statement(name))
+
+    concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))

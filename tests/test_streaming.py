@@ -87,7 +87,9 @@ def test_first_postings(books, deliver):
     postings = dicts(books.ledger_postings)
     firsts = deliver(ledger.start_first_postings, ledger_postings=postings).read("first_postings")
     assert bag(firsts, *firsts.columns[:-1]) == bag(books.ledger, *firsts.columns[:-1])
-    seen = Counter(p["ledger_ref"].replace("-", "") for p in postings if p["ledger_ref"] is not None)
+    seen = Counter(
+        p["ledger_ref"].replace("-", "") for p in postings if p["ledger_ref"] is not None
+    )
     discarded = dict(rows_of(firsts, "ledger_ref", "discarded_count"))
     assert discarded == {reference: count - 1 for reference, count in seen.items()}
 
@@ -111,7 +113,8 @@ def test_folio_states(books, deliver):
 
     store = deliver(start, tracking_history=dicts(books.tracking_history))
     merged = history.merge_entries(None, books.tracking_history, odd_tables.CUTS[-1])
-    entries = {f: rest for f, *rest in rows_of(merged, "folio", "last_cut", "tracking_status", "ledger_ref")}
+    latest = rows_of(merged, "folio", "last_cut", "tracking_status", "ledger_ref")
+    entries = {folio: entry for folio, *entry in latest}
     posted = {row["ledger_ref"] for row in dicts(books.ledger) if row["amount"] is not None}
     expected = [
         (folio, cost, *entries[folio], "found" if entries[folio][2] in posted else "open")

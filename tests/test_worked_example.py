@@ -24,7 +24,9 @@ def books(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def detail(books):
-    return materialize(reconciliation.reconcile_lines(books.claims, books.followups, books.closure_rows))
+    return materialize(
+        reconciliation.reconcile_lines(books.claims, books.followups, books.closure_rows)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +76,9 @@ def test_audit_status_of_each_folio(audited):
 
 def test_cutoff_and_age_limit_are_separate_settings(books):
     settings = AuditSettings(cutoff=date(2022, 11, 5), aged_until=date(2022, 3, 30))
-    statuses = dict(rows_of(audit.audit(books.folios, books.cases, settings), "folio", "audit_status"))
+    statuses = dict(
+        rows_of(audit.audit(books.folios, books.cases, settings), "folio", "audit_status")
+    )
     assert statuses["5"] == "No presentes en base de CD"
     assert statuses["2"] == "REXO no encontrado en SAP"
 
@@ -91,7 +95,9 @@ def test_a_case_with_two_versions_counts_its_folio_twice(spark, books):
 
 
 def test_reference_balances(audited):
-    balances = rows_of(recovery.reference_balances(audited), "ledger_ref", "posting_count", "balance")
+    balances = rows_of(
+        recovery.reference_balances(audited), "ledger_ref", "posting_count", "balance"
+    )
     assert sorted(balances) == [("A1", 2, 100_000), ("B2", 3, -100_000), ("D3", 1, -900_000)]
 
 
@@ -125,7 +131,9 @@ def test_claim_months_can_keep_their_year(books):
 
 
 def test_recovery_states_and_waiting_statuses(books, detail):
-    lines = product_lines.lines_with_states(detail.where("folio IN ('1', '3', '4', '8')"), books.cases)
+    lines = product_lines.lines_with_states(
+        detail.where("folio IN ('1', '3', '4', '8')"), books.cases
+    )
     assert dict(rows_of(lines, "folio", "recovery_state")) == {
         "1": "Gestión CD finalizada",
         "3": "Gestión CD finalizada",
@@ -144,7 +152,9 @@ def test_a_duplicate_is_listed_even_if_its_twin_is_not_reserved(books):
 
 
 def test_exposure_carries_earlier_claims_into_a_later_period(books):
-    days = exposure.daily_open_exposure(books.claims, books.followups, date(2022, 2, 14), date(2022, 2, 15))
+    days = exposure.daily_open_exposure(
+        books.claims, books.followups, date(2022, 2, 14), date(2022, 2, 15)
+    )
     assert sorted(rows_of(days.where("carrier = 'Deprisa'"))) == [
         ("Deprisa", date(2022, 2, 14), 0, 0, 2_500_000),
         ("Deprisa", date(2022, 2, 15), 0, 2_500_000, 0),
