@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -43,26 +44,26 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that a cut's files are readable and have their sheets and headers."""
-    _announce(intake.check_files(intake.of_cut(_files(spark, args), args.cut), _run(spark, args)))
+    _announce(intake.check_files(_cut_files(spark, args), _run(spark, args)))
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match a cut's claims with closures, tracking sheet and ledger."""
-    _announce(reconcile.reconcile_cut(_files(spark, args), _run(spark, args), _claims(args)))
+    _announce(reconcile.reconcile_cut(_cut_files(spark, args), _run(spark, args), _claims(args)))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit a reconciled cut, and report on its recovery."""
     run = _run(spark, args)
     settings = AuditSettings(cutoff=args.cutoff or args.cut, aged_until=args.aged_until)
-    report = audit.audit_cut(_files(spark, args), run, settings)
+    report = audit.audit_cut(_cut_files(spark, args), run, settings)
     _announce(report)
     _announce(audit.publish_recovery_report(report.read("audited"), run))
 
 
 def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a cut's merchandise returns that lack supporting documents."""
-    _announce(listings.check_returns_cut(_files(spark, args), _run(spark, args)))
+    _announce(listings.check_returns_cut(_cut_files(spark, args), _run(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +81,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of a report as delimited text that spreadsheets open."""
-    rows = _run(spark, args).report(args.report).read(args.table)
+    rows = _run(spark, args).report_or_newest(args.report).read(args.table)
     (exchange.export_filled if args.fill else delimited.write_export)(rows, args.to)
 
 
@@ -186,6 +187,13 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return folders.read_cut_folders(spark, args.input, _patterns(args))
 
 
+def _cut_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = intake.of_cut(_files(spark, args), args.cut)
+    if files.isEmpty():
+        raise SystemExit(f"{args.input} holds no files for the cut {args.cut}.")
+    return files
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
     return Run(spark, args.output, args.cut, args.run_date)
 
@@ -193,3 +201,6 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
 def _announce(store: Store) -> None:
     for name in store.tables:
         print(name, *store.paths(name), sep="\t")
+    for name in ("rejected_files", "overlong_records", "unreadable_values"):
+        if name in store.tables and (count := store.read(name).count()):
+            print(f"Warning: {name} lists {count} finding(s).", file=sys.stderr)

@@ -22,11 +22,7 @@ def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSetting
     The report holds the `audited` table, its `totals`, the `repeated_cases` that inflate them, the
     `unclassified_statuses`, and the case lines as read with what was set aside.
     """
-    reconciled = run.report(reconcile.REPORT)
-    if not reconciled.version and (earlier := run.last_complete(reconcile.REPORT)):
-        reconciled = earlier.report(reconcile.REPORT)
-    folios = lower_headers(reconciled.read("folios"))
-
+    folios = lower_headers(run.report_or_newest(reconcile.REPORT).read("folios"))
     with run.publishing(REPORT) as report:
         (case_lines,) = land_cut(files, run.cut, ["cases"], report)
         cases = audit.case_totals(case_lines)

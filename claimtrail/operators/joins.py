@@ -1,23 +1,31 @@
-"""Equi-joins from many rows to a keyed table, shaped so that Spark can split a hot key.
+"""Equi-joins from many rows to a keyed table, in which a hot key is split across tasks.
 
-Adaptive execution cuts an oversized join partition into many tasks, but only on the left of a
-left, semi, anti or inner join, and only if both inputs come straight from a shuffle. A table that
-was just aggregated by the join key is not shuffled again, so the usual "deduplicate, then join"
-silently loses that protection, and a full outer join never has it.
+`salted_lookup` is for source lines, which are numerous and cheap to count. It counts them per key
+and deals the hot keys out explicitly.
 
-These joins therefore compare keys null-safely even where nulls must not match. Spark then
-partitions by an expression of the key, which gives each side its own shuffle and lets a following
-aggregate combine the pieces of a split key. There are no broadcast hints: Spark broadcasts a side
-when its size allows, and shuffles it otherwise.
+`lookup` is for derived tables, where counting would repeat the work behind them, and leaves the
+split to adaptive execution. That only splits the left of a left, semi, anti or inner join, and only
+if both inputs come straight from a shuffle. A table that was just aggregated by the join key is not
+shuffled again, so the usual "deduplicate, then join" silently loses the protection. `lookup`
+therefore compares keys null-safely even where nulls must not match: Spark then partitions by an
+expression of the key, which gives each side a shuffle of its own.
 
 Where both sides have one row per key there is nothing to split, and a plain join is cheaper.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is cut into one piece for this many rows, up to MAX_PIECES.
+ROWS_PER_PIECE = 20_000
+MAX_PIECES = 10_000
+
+# The size bound of the broadcast list of hot keys. Any further key holds under 0.1% of the rows,
+# and is joined as in `lookup`.
+MAX_HOT_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +46,46 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` with the rows of each hot key dealt into pieces, and its table rows copied to each.
+
+    Pass `sizes` if `key_sizes` of the rows, or of more, is needed anyway. Filter and narrow `rows`
+    beforehand, since Spark moves nothing past the salt.
+    """
+    count = F.col("count")
+    hot = (
+        (key_sizes(rows, keys) if sizes is None else sizes)
+        .where(count > ROWS_PER_PIECE)
+        .orderBy(count.desc(), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(count / ROWS_PER_PIECE), F.lit(MAX_PIECES)).alias("_pieces"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = lookup(side, F.broadcast(hot), keys, match_nulls=True)
+        return marked.withColumn("_salt", salt).drop("_pieces")
+
+    # Unlike a random number, this salt is the same when a lost task is run again. The partition
+    # number is in it so that identical rows are spread too.
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), "_pieces")
+    own_piece = F.when(F.isnull("_pieces"), 0).otherwise(dealt)
+    all_pieces = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+    rows, table = salted(rows, own_piece), salted(table, all_pieces)
+    return lookup(rows, table, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `count` of rows per key."""
+    return rows.groupBy(*keys).count()
+
+
 def having_match(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:

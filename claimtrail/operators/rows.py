@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions import ColumnLike
-from claimtrail.operators.joins import lookup
+from claimtrail.operators.joins import key_sizes, salted_lookup
 
 SOURCE_ORDER = ("source_file", "source_row")
 
@@ -37,10 +37,17 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
-    """All rows of every key that occurs more than once, with its count. Null equals null."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias(count_name))
-    return lookup(rows, counts.where(F.col(count_name) > 1), keys, "inner", match_nulls=True)
+def repeated_rows(
+    rows: DataFrame, keys: Sequence[str], count_name: str, listed: Column | None = None
+) -> DataFrame:
+    """All rows of every key that occurs more than once, with its count. Null equals null.
+
+    With `listed`, only the rows that pass it are returned, but all of them are counted.
+    """
+    sizes = key_sizes(rows, keys)
+    repeated = sizes.where(F.col("count") > 1).withColumnRenamed("count", count_name)
+    wanted = rows if listed is None else rows.where(listed)
+    return salted_lookup(wanted, repeated, keys, "inner", match_nulls=True, sizes=sizes)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

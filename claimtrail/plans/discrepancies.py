@@ -9,7 +9,7 @@ from claimtrail.functions.dates import day_literal, days_between, parse_day
 from claimtrail.functions.money import difference, parse_money, total
 from claimtrail.functions.rules import is_charged
 from claimtrail.functions.text import clean_reference, differing_fields, strip_text
-from claimtrail.operators.joins import having_match, lookup
+from claimtrail.operators.joins import having_match, lookup, salted_lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 from claimtrail.operators.similarity import within_one_edit
 from claimtrail.plans.claims import by_role, folio_costs, is_claim
@@ -86,7 +86,7 @@ def conflicting_tracking_rows(tracking_rows: DataFrame) -> DataFrame:
         {"source_file": "first_file", "source_row": "first_row", "entry": "first_entry"}
     )
     return (
-        lookup(rows, first, ["folio"], "inner")
+        salted_lookup(rows, first, ["folio"], "inner")
         .withColumn("differing", differing_fields("entry", "first_entry", TRACKING_FIELDS))
         .where(F.col("differing") != "")
         .drop("entry", "first_entry")

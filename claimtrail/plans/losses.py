@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_of, month_start, parse_day
 from claimtrail.functions.money import TOTAL, parse_money, total
-from claimtrail.operators.joins import lookup
+from claimtrail.operators.joins import salted_lookup
 from claimtrail.operators.ordered import with_previous, with_running_totals
 from claimtrail.operators.rows import repeated_rows, stack, top_per_group
 from claimtrail.plans.claims import folio_costs, is_reserved_writeoff
+from claimtrail.session import materialize
 from claimtrail.settings import ClaimSettings
 
 # 2^14 registers give a distinct count with a standard error of 0.8% in at most 16 KiB.
@@ -20,8 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def duplicate_lines(writeoffs: DataFrame, settings: ClaimSettings = ClaimSettings()) -> DataFrame:
     """Reserved write-off lines whose product is on their folio twice, in whatever state."""
-    repeated = repeated_rows(writeoffs, ["folio", "upc"], "pair_count")
-    return repeated.where(is_reserved_writeoff(settings))
+    return repeated_rows(writeoffs, ["folio", "upc"], "pair_count", is_reserved_writeoff(settings))
 
 
 def top_products(claims: DataFrame, count: int = 10) -> DataFrame:
@@ -96,13 +96,13 @@ def unit_cost_outliers(writeoffs: DataFrame, factor: int = 5, min_lines: int = 5
     )
     reached, peers = F.col("reached"), F.col("peer_count")
     holds_middle = (2 * reached >= peers) & (2 * (reached - F.col("lines")) < peers)
-    medians = counted.where(holds_middle & (peers >= min_lines)).select(
-        "upc", unit_cost.alias("median_cost"), "peer_count"
-    )
+    middles = counted.where(holds_middle & (peers >= min_lines))
+    medians = materialize(middles.select("upc", unit_cost.alias("median_cost"), peers))
+    sizes = medians.select("upc", peers.alias("count"))
 
     is_high, is_low = unit_cost >= median * factor, unit_cost * factor <= median
     return (
-        lookup(lines, medians, ["upc"], "inner")
+        salted_lookup(lines, medians, ["upc"], "inner", sizes=sizes)
         .withColumn("direction", F.when(is_high, "high").when(is_low, "low"))
         .where(F.isnotnull("direction"))
     )

@@ -48,7 +48,8 @@ def states_by_product_line(claims: DataFrame, tracking: DataFrame) -> DataFrame:
 
 def detail_of_line(claims: DataFrame, followups: DataFrame, product_line: str) -> DataFrame:
     """The reconciled claim lines of one product line."""
-    return reconcile_lines(claims, followups).where(F.col("product_line") == product_line)
+    detail = reconcile_lines(claims.where(F.col("product_line") == product_line), followups)
+    return detail.where(F.col("tracking_match") != vocabulary.TRACKING_WITHOUT_CLAIM)
 
 
 def lines_with_states(

@@ -1,10 +1,12 @@
 """Match claims with closed cases, the tracking sheet and the ledger.
 
 Claim lines far outnumber everything else. So the sheet, the ledger and the closures are first
-merged into one row per folio, and the lines take part in a single join. Summaries add the lines
-up before even that one.
+merged into one row per folio, and the lines take part in a single join, salted for hot folios.
+Summaries add the lines up before even that one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from claimtrail.functions.dates import parse_timestamp
 from claimtrail.functions.money import or_zero, parse_money, total
 from claimtrail.functions.rules import is_charged
 from claimtrail.functions.text import clean_reference
-from claimtrail.operators.joins import lacking_match, lookup
+from claimtrail.operators.joins import key_sizes, lacking_match, lookup, salted_lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 
 TRACKING_FIELDS = ("case_id", "doc_type", "ledger_ref", "tracking_status")
@@ -84,22 +86,18 @@ def closures_without_claim(closures: DataFrame, claims: DataFrame) -> DataFrame:
 
 def compare_closures(claims: DataFrame, closures: DataFrame) -> DataFrame:
     """Every claim and every charged closure without a claim, told apart by `closure_match`."""
-    flagged = by_folio(claims, _charged_folios(closures)).fillna(
-        {"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE}
-    )
-    unclaimed = closures_without_claim(closures, claims).withColumn(
+    lines, claimed = _join_lines(claims, _charged_folios(closures))
+    unclaimed = closures_without_claim(closures, claimed).withColumn(
         "closure_match", F.lit(vocabulary.CLOSURE_WITHOUT_CLAIM)
     )
-    return stack(flagged, unclaimed)
+    return stack(lines.fillna({"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE}), unclaimed)
 
 
 def compare_tracking(claims: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Every claim and every tracked folio without a claim, told apart by `tracking_match`.
-
-    This is a full outer join in two halves, because only those can split a hot folio.
-    """
+    """Every claim and every tracked folio without a claim, told apart by `tracking_match`."""
     tracking = tracking.drop(*SOURCE_ORDER)
-    return stack(_tracked_claims(claims, tracking), _unclaimed_folios(tracking, claims))
+    lines, claimed = _join_lines(claims, tracking)
+    return _with_unclaimed(lines, tracking, claimed)
 
 
 def reconcile_lines(
@@ -117,10 +115,9 @@ def reconcile_lines(
     known = sides.groupBy("folio").agg(
         *[F.max(name).alias(name) for name in sides.columns if name != "folio"]
     )
-    matched = _tracked_claims(claims, known).fillna(
-        {"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE}
-    )
-    return with_ledger_status(stack(matched, _unclaimed_folios(followups, claims))).select(
+    lines, claimed = _join_lines(claims, known)
+    lines = lines.fillna({"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE})
+    return with_ledger_status(_with_unclaimed(lines, followups, claimed)).select(
         *claims.columns,
         "closure_match",
         *TRACKING_FIELDS,
@@ -132,14 +129,12 @@ def reconcile_lines(
 
 def reconcile_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """The same rows as `summarize_folios` of the detail, without building the detail."""
-    totals = claims.groupBy(*CLAIM_KEYS).agg(total("cost").alias("cost"))
-    return reconcile_lines(totals, followups).select(*FOLIO_KEYS, "cost")
+    return _reconcile_by(claims, followups, CLAIM_KEYS).select(*FOLIO_KEYS, "cost")
 
 
 def reconcile_documents(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """The same rows as `summarize_documents` of the detail, without building the detail."""
-    totals = claims.groupBy("folio").agg(total("cost").alias("cost"))
-    return summarize_documents(reconcile_lines(totals, followups))
+    return summarize_documents(_reconcile_by(claims, followups, ["folio"]))
 
 
 def summarize_folios(detail: DataFrame) -> DataFrame:
@@ -165,14 +160,27 @@ def _charged_folios(closures: DataFrame) -> DataFrame:
     return folios.withColumn("closure_match", F.lit(vocabulary.CLAIM_WITH_CLOSURE))
 
 
-def _tracked_claims(claims: DataFrame, tracking: DataFrame) -> DataFrame:
+def _reconcile_by(claims: DataFrame, followups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = claims.groupBy(*keys).agg(total("cost").alias("cost"))
+    return with_ledger_status(_with_unclaimed(by_folio(totals, followups), followups, claims))
+
+
+def _join_lines(claims: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The claim lines with their folio's row of `table`, and the distinct claimed folios."""
+    sizes = key_sizes(claims, ["folio"])
+    lines = salted_lookup(claims, table, ["folio"], match_nulls=True, sizes=sizes)
+    # Testing the count keeps it in the plan, so Spark serves both uses from one shuffle.
+    return lines, sizes.where(F.col("count") > 0)
+
+
+def _with_unclaimed(matched: DataFrame, tracking: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Complete a left join with the sheet to a full one, which could not split a hot folio."""
     # A row of the sheet that names no case has not been followed up, so it counts as missing.
     match = F.when(F.isnotnull("case_id"), vocabulary.CLAIM_WITH_TRACKING).otherwise(
         vocabulary.CLAIM_WITHOUT_TRACKING
     )
-    return by_folio(claims, tracking).withColumn("tracking_match", match)
-
-
-def _unclaimed_folios(tracking: DataFrame, claims: DataFrame) -> DataFrame:
-    unclaimed = lacking_match(tracking, claims, ["folio"], match_nulls=True)
-    return unclaimed.withColumn("tracking_match", F.lit(vocabulary.TRACKING_WITHOUT_CLAIM))
+    unclaimed = lacking_match(tracking, claimed, ["folio"], match_nulls=True)
+    return stack(
+        matched.withColumn("tracking_match", match),
+        unclaimed.withColumn("tracking_match", F.lit(vocabulary.TRACKING_WITHOUT_CLAIM)),
+    )

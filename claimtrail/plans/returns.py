@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_of, parse_day
 from claimtrail.functions.rules import location_type
-from claimtrail.operators.joins import having_match, lookup
+from claimtrail.operators.joins import lookup, salted_lookup
 
 
 def unsupported_lines(return_lines: DataFrame, unsupported: DataFrame) -> DataFrame:
     """The lines of the listed returns, with the `location_type` of their site."""
-    listed = having_match(return_lines, unsupported, ["return_id"], match_nulls=True)
-    return listed.withColumn("location_type", location_type("location_id"))
+    listed = unsupported.select("return_id").distinct()
+    lines = salted_lookup(return_lines, listed, ["return_id"], "left_semi", match_nulls=True)
+    return lines.withColumn("location_type", location_type("location_id"))
 
 
 def claims_after_returns(
@@ -23,38 +24,29 @@ def claims_after_returns(
     the next. A claim then finds all its candidates in the one short list of its period, so the
     join never multiplies rows, however popular the product.
     """
-    period_days = max_days + 1
+    keys = ["location_id", "upc", "period"]
+    day = F.col("day")
+    period = F.floor(day / (max_days + 1))
     daily = (
         return_lines.where(F.isnotnull("return_id"))
         .groupBy("location_id", "upc", F.unix_date(parse_day("returned_at")).alias("day"))
         .agg(F.min("return_id").alias("return_id"))
     )
     listed = unsupported.select("return_id").distinct().withColumn("listed", F.lit(True))
-    period = F.floor(F.col("day") / period_days)
     candidate = F.struct("day", "return_id", F.isnotnull("listed").alias("unsupported"))
     periods = (
         lookup(daily, listed, ["return_id"])
         .withColumn("period", F.explode(F.sequence(period, period + 1)))
-        .groupBy("location_id", "upc", "period")
-        .agg(F.collect_list(candidate).alias("candidates"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("latest_first"))
     )
 
-    day = F.col("day")
-    latest = F.array_max(F.filter("candidates", lambda it: it["day"].between(day - max_days, day)))
-    dated = claims.withColumn("day", F.unix_date(day_of("reserved_at")))
-    dated = dated.withColumn("period", period)
+    shown = ["folio", "location_id", "upc", "reserved_at", "cost"]
+    dated = claims.select(*shown, F.unix_date(day_of("reserved_at")).alias("day"))
+    in_reach = F.filter("latest_first", lambda it: it["day"].between(day - max_days, day))
+    gap = (day - F.col("latest.day")).alias("days_between")
     return (
-        lookup(dated, periods, ["location_id", "upc", "period"], "inner")
-        .withColumn("latest", latest)
-        .where(F.isnotnull("latest"))
-        .select(
-            "folio",
-            "location_id",
-            "upc",
-            "reserved_at",
-            "cost",
-            "latest.return_id",
-            (day - F.col("latest.day")).alias("days_between"),
-            "latest.unsupported",
-        )
+        salted_lookup(dated.withColumn("period", period), periods, keys, "inner")
+        .withColumn("latest", F.explode(F.slice(in_reach, 1, 1)))
+        .select(*shown, "latest.return_id", gap, "latest.unsupported")
     )

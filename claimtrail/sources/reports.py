@@ -34,6 +34,11 @@ class Run:
         """The published tables of a report."""
         return Store(self.spark, self._folder(report))
 
+    def report_or_newest(self, report: str) -> Store:
+        """This run's report if it has one, or else the newest that the cut has."""
+        own = self.report(report)
+        return own if own.version else (self.last_complete(report) or self).report(report)
+
     def last_complete(self, report: str) -> "Run | None":
         """The newest run, of any date, that published this report for the cut."""
         for name in reversed(filesystem.list_names(self.spark, self._cut_folder(report))):

@@ -47,10 +47,10 @@ ODD_MONEY = [
     "1e3", "5.", ".5", "٥", "1234567890123456", "2500000", "-1500000", "0." + "4" * 60,
 ]
 ODD_DATES = [
-    None, "", "2022-02-30", "2022-3-1", "2022-03-01T10:00:00", "2022-03-01 24:00:00",
-    "2022-03-01\n", "2022-03-01 10:00", "1899-12-31", "1900-01-01", "2000-01-01", "2021-12-31 23:59:59",
-    "2022-01-01", "2022-03-31", "2022-03-31 00:00:01", "2022-09-11", "2022-11-04",
-    "2022-11-04 00:00:01", "2023-03-15", "2024-02-29", "9999-12-31 23:59:59", "sin fecha",
+    None, "", "sin fecha", "2022-02-30", "2022-3-1", "2022-03-01T10:00:00", "2022-03-01 24:00:00",
+    "2022-03-01\n", "2022-03-01 10:00", "1899-12-31", "1900-01-01", "2000-01-01",
+    "2021-12-31 23:59:59", "2022-01-01", "2022-03-31", "2022-03-31 00:00:01", "2022-09-11",
+    "2022-11-04", "2022-11-04 00:00:01", "2023-03-15", "2024-02-29", "9999-12-31 23:59:59",
 ]
 DESTINATIONS = [
     None, "", "DEPRISA", "cobro a Deprisa", "cobro a Dperisa", "tcc vía Corona", "TCC", "a\ncargo",

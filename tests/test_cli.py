@@ -17,7 +17,7 @@ def command(spark, monkeypatch, capsys):
 
     def call(*arguments):
         main([str(argument) for argument in arguments])
-        return capsys.readouterr().out
+        return "".join(capsys.readouterr())
 
     return call
 
@@ -41,7 +41,8 @@ def test_from_input_folders_to_an_exported_matrix(command, inputs, dated, run, t
     assert "folios\t" in command("reconcile", *inputs, *dated)
     assert "4400000.00" in command("backfill", *inputs, "--output", run.output)
     command("audit", *inputs, *dated)
-    command("export", "recovery", "matrix", *dated, "--fill", "--to", tmp_path / "export")
+    days_later = [*dated, "--run-date", "2022-11-09"]
+    command("export", "recovery", "matrix", *days_later, "--fill", "--to", tmp_path / "export")
 
     (file,) = (tmp_path / "export").glob("*.csv")
     header, january, *_ = csv.reader(file.read_text().splitlines(), delimiter=";")
@@ -50,13 +51,19 @@ def test_from_input_folders_to_an_exported_matrix(command, inputs, dated, run, t
 
 
 def test_check_and_returns(command, inputs, dated, run):
-    command("check", *inputs, *dated)
+    assert "rejected_files lists 1 finding" in command("check", *inputs, *dated)
     rejected = run.report("file_check").read("rejected_files")
     assert rows_of(rejected, "path", "status") == [("221104/casos_vacio.csv", "unreadable")]
     command("returns", *inputs, *dated)
     assert run.report("unsupported_returns").read("lines").count() == 4
 
 
+def test_a_mistyped_cut_publishes_nothing(command, inputs, tmp_path):
+    with pytest.raises(SystemExit, match="no files for the cut 2022-11-05"):
+        command("reconcile", *inputs, "--output", tmp_path / "output", "--cut", "2022-11-05")
+    assert not (tmp_path / "output").exists()
+
+
 def test_watch_lands_only_new_workbooks(spark, command, inputs, tmp_path):
     command("watch", *inputs, "--output", tmp_path / "ledger")
     exports = tmp_path / "input" / "221104" / "partidas"

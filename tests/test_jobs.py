@@ -6,7 +6,6 @@ The damaged files and values are made up for the tests.
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from claimtrail.jobs import audit, exchange, incremental, intake, listings, reco
 from claimtrail.operators.columns import SchemaError
 from claimtrail.queries import sql
 from claimtrail.queries.books import Books
-from claimtrail.session import shared_folder
 from claimtrail.sources.store import Store
 from tests.support import example
 from tests.support.files import encode, file_table
@@ -196,13 +194,3 @@ def test_a_history_grows_without_touching_closed_periods(spark, odd_dir, tmp_pat
     assert Store(spark, folder).paths("closed_periods")[:1] == closed
     with pytest.raises(ValueError, match="older than the history"):
         incremental.extend_status_history(copies.withColumn("cut", F.lit(date(2022, 1, 1))), folder)
-
-
-def test_the_shared_folder_comes_from_the_session(spark):
-    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -37,6 +37,18 @@ def test_null_keys_match_only_on_request(spark):
         assert bag(join(left, right, ["key"], match_nulls)) == Counter(zip(expected))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_salting_changes_no_result(spark, skewed, monkeypatch, how, match_nulls):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+    monkeypatch.setattr(joins, "MAX_PIECES", 50)
+    keys = ["hot", "hot", None, *[f"k{n}" for n in range(30)]]
+    table = frame(spark, enumerate(keys), "value int, key string")
+    salted = joins.salted_lookup(skewed, table, ["key"], how, match_nulls)
+    assert bag(salted) == bag(joins.lookup(skewed, table, ["key"], how, match_nulls))
+
+
 def test_first_row_is_taken_whole_and_by_code_point(spark):
     records = [
         ("k", "late", "a", 2), ("k", None, "B", 9), (None, "x", "a", 10), (None, "y", "a", 9)

@@ -40,24 +40,49 @@ def test_the_audit_needs_no_python_and_no_broadcast(spark, sample_dir, plan_of,
     assert not re.search("Python|Cartesian|Broadcast|FullOuter|SinglePartition|Window", plan)
 
 
-def test_a_hot_folio_and_its_case_are_split_across_tasks(spark, sample_dir, configure):
+@pytest.fixture
+def books(spark, sample_dir):
+    return Books(spark, sample_dir)
+
+
+@pytest.fixture
+def hot_claims(spark, books):
+    return spark.range(400_000, numPartitions=16).select(
+        F.lit(books.tracking.dropna().first().folio).alias("folio"),
+        F.lit("2022-05-01").cast("timestamp_ntz").alias("reserved_at"),
+        F.col("id").cast("decimal(18,2)").alias("cost"),
+    )
+
+
+def largest_share(result):
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def test_a_hot_folio_is_salted_without_adaptive_execution(books, hot_claims, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    detail = reconciliation.reconcile_lines(hot_claims, books.followups, books.closure_rows)
+    assert largest_share(detail) < 1 / 3
+
+
+def test_adaptive_execution_splits_a_hot_case(books, hot_claims, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+            "spark.sql.shuffle.partitions": "64",
         }
     )
-    books = Books(spark, sample_dir)
-    hot = books.tracking.dropna().first().folio
-    claims = spark.range(80_000, numPartitions=16).select(
-        F.lit(hot).alias("folio"),
-        F.md5(F.col("id").cast("string")).alias("upc"),
-        F.lit("2022-05-01").cast("timestamp_ntz").alias("reserved_at"),
-        F.col("id").cast("decimal(18,2)").alias("cost"),
-    )
-    detail = reconciliation.reconcile_lines(claims, books.followups, books.closure_rows)
-    for result in (detail, audit.audit(detail, books.cases)):
-        tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-        assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 8
+    detail = reconciliation.reconcile_lines(hot_claims, books.followups, books.closure_rows)
+    assert largest_share(detail) < 1 / 8
+    assert largest_share(audit.audit(detail, books.cases)) < 1 / 8
+
+
+def test_the_detail_scans_once_for_lines_and_once_to_count_them(books, plan_of, configure):
+    # An adaptive plan decides on reuse while it runs, and hides the stages that it has pruned.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    detail = reconciliation.reconcile_lines(books.claims, books.followups, books.closure_rows)
+    assert plan_of(detail).count("writeoff_lines") == 2
