@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail import queries
 from claimtrail.jobs import audit, exchange, intake, listings, reconcile
-from claimtrail.session import build_session
-from claimtrail.settings import AuditSettings, ClaimSettings
+from claimtrail.plans.audit import case_totals
+from claimtrail.session import build_session, scratch_folder
+from claimtrail.settings import CAMPAIGN_CUT, AuditSettings, ClaimSettings
 from claimtrail.sources import delimited, external, folders
 from claimtrail.sources.layouts import LAYOUTS
 from claimtrail.sources.reports import Run
@@ -49,18 +50,27 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match a cut's claims with closures, tracking sheet and ledger."""
-    _announce(reconcile.reconcile_cut(_cut_files(spark, args), _run(spark, args), _claims(args)))
+    files = _cut_files(spark, args)
+    _announce(reconcile.reconcile_cut(files, _run(spark, args), _claim_settings(args)))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit a reconciled cut, and report on its recovery."""
     run = _run(spark, args)
-    settings = AuditSettings(cutoff=args.cutoff or args.cut, aged_until=args.aged_until)
-    report = audit.audit_cut(_cut_files(spark, args), run, settings)
+    report = audit.audit_cut(_cut_files(spark, args), run, _audit_settings(args))
     _announce(report)
     _announce(audit.publish_recovery_report(report.read("audited"), run))
 
 
+def _product_line(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on the recovery of one product line of an audited cut."""
+    run = _run(spark, args)
+    detail = run.report_or_newest(reconcile.REPORT).read("detail")
+    cases = case_totals(run.report_or_newest(audit.REPORT).read("input_cases"))
+    settings = _audit_settings(args)
+    _announce(audit.publish_product_line_report(detail, detail, cases, args.name, run, settings))
+
+
 def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a cut's merchandise returns that lack supporting documents."""
     _announce(listings.check_returns_cut(_cut_files(spark, args), _run(spark, args)))
@@ -68,7 +78,8 @@ def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile every cut that has no report yet."""
-    runs = reconcile.backfill(_files(spark, args), args.output, args.run_date, _claims(args))
+    files = _files(spark, args)
+    runs = reconcile.backfill(files, args.output, args.run_date, _claim_settings(args))
     totals = reconcile.stored_totals(spark, runs).orderBy("cut", "ledger_status")
     totals.show(2 * len(runs), truncate=False)
 
@@ -100,7 +111,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    args.output = args.output or scratch_folder(spark)
+    places = {"run": _run(spark, args), "folder": args.output}
+    taken = inspect.signature(query).parameters
+    result = query(spark, args.data, **{name: places[name] for name in places if name in taken})
     if args.to:
         result.write.parquet(args.to)
     else:
@@ -117,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
         "--cut": {**day, "required": True, "help": "date of the snapshot"},
         "--run-date": {**day, "default": date.today(), "help": "default: today"},
         "--since": {**day, "default": ClaimSettings.since, "help": "first day of claims"},
+        "--cutoff": {**day, "help": "last day that the sheet covers; default: the cut"},
+        "--aged-until": {**day, "default": AuditSettings.aged_until, "help": "last overdue day"},
     }
     dated = ("--output", "--cut", "--run-date")
     on_files = ("--input", "--pattern")
@@ -125,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *shared: str) -> argparse.ArgumentParser:
-        name, summary = command.__name__.lstrip("_"), command.__doc__
+        name, summary = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=command)
         for option in shared:
@@ -134,9 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check, *on_files, *dated)
     add(_reconcile, *on_files, *dated, "--since")
-    auditing = add(_audit, *on_files, *dated)
-    auditing.add_argument("--cutoff", **day, help="last day in the sheet; default: the cut")
-    auditing.add_argument("--aged-until", **day, default=AuditSettings.aged_until, help="age limit")
+    add(_audit, *on_files, *dated, "--cutoff", "--aged-until")
+    add(_product_line, *dated, "--cutoff", "--aged-until").add_argument("name", help="like j11")
     add(_returns, *on_files, *dated)
     add(_backfill, *on_files, "--output", "--run-date", "--since")
     watching = add(_watch, *on_files, "--output")
@@ -160,9 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--multiline", action="store_true", help="fields hold line breaks")
     loading.add_argument("--to", required=True, help="new folder for the Parquet table")
 
-    querying = add(_query)
+    querying = add(_query, "--run-date")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder with the source tables")
+    querying.add_argument("--output", help="folder for the tables that the query publishes")
+    querying.add_argument("--cut", **day, default=CAMPAIGN_CUT, help="date of the snapshot")
     querying.add_argument("--to", help="new folder for the result as Parquet; default: print it")
     querying.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser
@@ -175,10 +193,14 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _claims(args: argparse.Namespace) -> ClaimSettings:
+def _claim_settings(args: argparse.Namespace) -> ClaimSettings:
     return ClaimSettings(since=args.since, extra_columns=("quantity", "product_name"))
 
 
+def _audit_settings(args: argparse.Namespace) -> AuditSettings:
+    return AuditSettings(cutoff=args.cutoff or args.cut, aged_until=args.aged_until)
+
+
 def _patterns(args: argparse.Namespace) -> dict[str, str]:
     return {**folders.KIND_PATTERNS, **dict(args.pattern)}
 

@@ -14,7 +14,7 @@ _WHITE_SPACE = (
 )
 
 # The ways in which extracts and spreadsheets spell a missing value.
-NULL_SPELLINGS = ("", "nan", "NaN", "NA", "N/A", "#N/A", "NULL", "null")
+NULL_SPELLINGS = frozenset({"", "nan", "NaN", "NA", "N/A", "#N/A", "NULL", "null"})
 
 
 def strip_text(text: ColumnLike) -> Column:

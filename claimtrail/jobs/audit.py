@@ -3,6 +3,7 @@
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimtrail.jobs import reconcile
 from claimtrail.jobs.intake import land_cut
@@ -77,7 +78,7 @@ def publish_recovery_report(audited: DataFrame, run: Run) -> Store:
 
 def publish_product_line_report(
     claims: DataFrame,
-    followups: DataFrame,
+    detail: DataFrame,
     case_totals: DataFrame,
     product_line: str,
     run: Run,
@@ -86,9 +87,10 @@ def publish_product_line_report(
     """Publish the report `product_line_<name>`.
 
     It holds the product line's `lines` with their states, its `cost_by_state`, `cost_by_status`
-    and month `matrix`, and for comparison the `cost_by_product_line` of all of them.
+    and month `matrix`, and for comparison the `cost_by_product_line` of all `claims`. The
+    reconciled `detail` need only cover the chosen product line.
     """
-    detail = product_lines.detail_of_line(claims, followups, product_line)
+    detail = detail.where(F.col("product_line") == product_line)
     with run.publishing(f"product_line_{quote(product_line, safe='')}") as report:
         report.write_all(
             {

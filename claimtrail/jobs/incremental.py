@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import day_literal
+from claimtrail.jobs.intake import of_cut
 from claimtrail.operators.joins import having_match, lacking_match
 from claimtrail.operators.rows import stack
 from claimtrail.plans import history, ledger
@@ -26,13 +26,14 @@ def merge_tracking_cuts(copies: DataFrame, folder: str) -> Store:
     merged = set(map(date.fromisoformat, Store(spark, folder).notes.get("merged_cuts", [])))
     for cut in sorted(set(history.cuts_in(copies)) - merged):
         merged.add(cut)
-        copy = copies.where(F.col("cut") == day_literal(cut))
+        copy = of_cut(copies, cut)
         with publishing(spark, folder, keep=True) as store:
             current = store.read("tracking") if "tracking" in store.tables else None
             store.write("tracking", history.merge_entries(current, copy, max(merged)))
             store.append("quarantine", copy.where(F.isnull("folio")))
             store.notes["merged_cuts"] = sorted(map(date.isoformat, merged))
-    if not Store(spark, folder).version:
+    if not merged:
+        # No cut yet: publish the empty table, so that readers need no special case.
         with publishing(spark, folder) as store:
             store.write("tracking", history.merge_entries(None, copies, date.min))
     return Store(spark, folder)
@@ -75,6 +76,7 @@ def merge_ledger_exports(postings: DataFrame, folder: str, batches: int = 1) ->
     files = materialize(files)
     pending = files.agg(F.sort_array(F.collect_set(batch_of_file))).first()[0]
     if not pending and not store.version:
+        # One empty step creates the tables, so that readers need no special case.
         pending = [0]
 
     for batch in pending:

@@ -56,20 +56,22 @@ def predict_cause(writeoffs: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     """The `score` that a folio is a carrier's fault, beside what its cause says in `is_carrier`.
 
     Folios registered from `train_before` on are scored, and so are earlier ones without a cause.
+    With nothing to learn from, every score is 0.5.
     """
     context = ["type_code"]
     wordings = _wordings(writeoffs, "registered_at", context)
     is_scored = (F.col("dated") >= day_literal(train_before)) | F.isnull("label")
     folios = materialize(_folios(wordings).withColumn("is_scored", is_scored))
-    chances = _chances(wordings, folios, context).groupBy("folio").agg(
-        F.sum(F.col("chance") * F.col("candidate").cast("int")).alias("score")
-    )
-    return folios.where("is_scored").join(chances, "folio", "left").select(
+    score = F.sum(F.when(F.col("candidate"), F.col("chance")).otherwise(0.0))
+    scores = _chances(wordings, folios, context).groupBy("folio").agg(score.alias("score"))
+    scored = folios.where("is_scored").join(scores, "folio", "left")
+    return scored.select(
         "folio", F.col("label").alias("is_carrier"), F.coalesce("score", F.lit(0.5)).alias("score")
     )
 
 
 def _wordings(lines: DataFrame, dated_by: str, context: Sequence[str]) -> DataFrame:
+    """Each folio's lines, counted by destination and `context` columns."""
     return materialize(
         lines.where(F.isnotnull("folio"))
         .groupBy("folio", "destination", *context)
@@ -83,6 +85,7 @@ def _wordings(lines: DataFrame, dated_by: str, context: Sequence[str]) -> DataFr
 
 
 def _folios(wordings: DataFrame) -> DataFrame:
+    """The folios that have a date, labelled by whether any line blames a carrier."""
     return (
         wordings.groupBy("folio")
         .agg(

@@ -28,20 +28,27 @@ def within_one_edit(texts: DataFrame, partners: DataFrame) -> DataFrame:
 
     A partner is filed under itself and under each way of blanking one of its characters. A text
     asks for its own blanked forms, its forms with a blank inserted, and its forms with a character
-    deleted. Every meeting is a true match, and a key holds at most one partner per letter of the
-    alphabet. Further columns of `partners` are carried along.
+    deleted. Only true matches share a form, and a form holds at most one partner per letter of the
+    alphabet. Forms and texts travel as hashes, so the pairs that meet are checked at the end.
+    Further columns of `partners` are carried along.
     """
     text, partner = F.col("text"), F.col("partner")
-    filed = F.concat(F.array(partner), _edits(partner, _WILDCARD, replacing=1))
+    texts = texts.withColumn("text_id", F.xxhash64(text))
+    partners = partners.withColumn("partner_id", F.xxhash64(partner))
+    filed = F.concat(F.array("partner_id"), _edit_hashes(partner, _WILDCARD, replacing=1))
     asked = F.concat(
-        _edits(text, _WILDCARD, replacing=1),
-        _edits(text, _WILDCARD, replacing=0),
-        F.array_distinct(_edits(text, "", replacing=1)),
+        _edit_hashes(text, _WILDCARD, replacing=1),
+        _edit_hashes(text, _WILDCARD, replacing=0),
+        F.array_distinct(_edit_hashes(text, "", replacing=1)),
     )
-    pairs = texts.withColumn("_key", F.explode(asked)).join(
-        partners.withColumn("_key", F.explode(filed)).hint("merge"), "_key"
+    meetings = texts.select("text_id", F.explode(asked).alias("form")).join(
+        partners.select("partner_id", F.explode(filed).alias("form")).hint("merge"), "form"
+    )
+    return (
+        _pairs_of(meetings, texts, partners)
+        .withColumn("distance", F.levenshtein(text, partner, threshold=1))
+        .where(F.col("distance") >= 0)
     )
-    return pairs.drop("_key").distinct().withColumn("distance", (text != partner).cast("int"))
 
 
 def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
@@ -55,9 +62,7 @@ def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> Da
     texts, partners = _trigram_sets(texts, "text"), _trigram_sets(partners, "partner")
 
     def best_of(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select("text_id", "partner_id").distinct()
-        pairs = lookup(pairs, partners, ["partner_id"], "inner")
-        pairs = lookup(pairs, texts, ["text_id"], "inner")
+        pairs = _pairs_of(candidates, texts, partners)
         shared = F.size(F.array_intersect("text_grams", "partner_grams"))
         similarity = shared / (F.size("text_grams") + F.size("partner_grams") - shared)
         scored = pairs.select("text", "partner", similarity.alias("similarity"))
@@ -69,10 +74,18 @@ def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> Da
     return stack(settled, best_of(_rare_trigram_pairs(others, partners, threshold)))
 
 
-def _edits(text: Column, insert: str, replacing: int) -> Column:
-    """`text` with `insert` put in place of `replacing` characters, at every position in turn."""
+def _pairs_of(candidates: DataFrame, texts: DataFrame, partners: DataFrame) -> DataFrame:
+    """The rows behind each distinct pair of `text_id` and `partner_id`."""
+    ids = candidates.select("text_id", "partner_id").distinct()
+    with_partners = lookup(ids, partners, ["partner_id"], "inner")
+    return lookup(with_partners, texts, ["text_id"], "inner").drop(*ids.columns)
+
+
+def _edit_hashes(text: Column, insert: str, replacing: int) -> Column:
+    """Hashes of `text` with `insert` in place of `replacing` characters, at each position."""
     positions = F.sequence(F.lit(1), F.greatest(F.length(text) + 1 - replacing, F.lit(1)))
-    return F.transform(positions, lambda at: F.overlay(text, F.lit(insert), at, replacing))
+    put = F.lit(insert)
+    return F.transform(positions, lambda at: F.xxhash64(F.overlay(text, put, at, replacing)))
 
 
 def _trigram_sets(rows: DataFrame, side: str) -> DataFrame:

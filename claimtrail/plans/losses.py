@@ -115,7 +115,10 @@ def distinct_count_estimates(writeoffs: DataFrame) -> DataFrame:
     """
 
     def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
+        # A sketch's estimate depends on the order of its updates until it is merged with another
+        # full one. Merging it with itself makes the estimate depend on the set of values alone.
+        merged = F.hll_union_agg(sketch)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     month = month_start(parse_day("reserved_at")).alias("month")
     sketches = (

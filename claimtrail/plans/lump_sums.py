@@ -111,4 +111,5 @@ def _undisputed(bundles: DataFrame, members: DataFrame) -> DataFrame:
     """The bundles that are the tightest one for each of their folios, so that none overlap."""
     # Ties go by hash. By rank, a long row of equal bundles would settle only one per pass.
     favourites = first_per_key(members, _PLACE, ["mask", F.xxhash64("id"), "id"])
-    return lacking_match(bundles, members.join(favourites, ["id", "rank"], "left_anti"), ["id"])
+    votes = favourites.groupBy("id", "mask").count()
+    return bundles.join(votes.where(F.col("count") == F.bit_count("mask")), "id", "left_semi")

@@ -157,7 +157,8 @@ def product_line_report(
 ) -> DataFrame:
     """One product line's month matrix with totals; its lines and their states are published."""
     books = Books(spark, data_dir)
+    detail = product_lines.detail_of_line(books.claims, books.followups, product_line)
     report = jobs.publish_product_line_report(
-        books.claims, books.followups, books.cases, product_line, run or Run.scratch(spark)
+        books.claims, detail, books.cases, product_line, run or Run.scratch(spark)
     )
     return report.read("matrix")

@@ -2,8 +2,9 @@
 
 The input has one row per file: `path`, `cut`, `kind` and `content`. Files of one kind differ in
 separator and column order, and some are broken, so no single Spark reader can take them all.
-`decode_files` has the tasks split each file into records of positional fields. Everything after
-that, from judging a file to finding a column by its header, is done in Spark expressions.
+`decode_files` has the tasks split each file into records of positional fields, null where a value
+is missing. Everything else, from judging a file to finding a column by its header, is done in
+Spark expressions.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimtrail.functions.text import NULL_SPELLINGS, null_if_missing
+from claimtrail.functions.text import NULL_SPELLINGS
 from claimtrail.operators.rows import spread
 from claimtrail.sources.delimited import text_records
 from claimtrail.sources.layouts import LAYOUTS, Layout
@@ -49,16 +50,7 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     blocks = spread(files.select("path", "cut", "kind", "content"), "path").mapInArrow(
         decode, from_arrow_schema(_BLOCKS)
     )
-
-    present = F.filter("headers", lambda header: header != "")
-    repeated = F.filter(present, lambda header, index: F.array_position(present, header) <= index)
-    required = F.coalesce(
-        *[
-            F.when(F.col("kind") == kind, F.lit(list(layout.required.values())))
-            for kind, layout in LAYOUTS.items()
-        ]
-    )
-    missing = F.array_except(required, "headers")
+    repeated, missing = _repeated_headers(), _missing_headers()
     verdict = (
         F.when(F.isnotnull("status"), F.array("status", "reason"))
         .when(F.size(repeated) > 0, F.array(F.lit("repeated_header"), F.array_join(repeated, ", ")))
@@ -97,7 +89,6 @@ def land_records(blocks: DataFrame, kind: str) -> DataFrame:
         .select("path", "cut", "width", "places", F.inline("records"))
         .where(_has_value() if layout.workbook else ~_is_overlong())
         .selectExpr("path", "cut", "source_row", *values)
-        .replace(list(NULL_SPELLINGS), None, list(layout.headers))
     )
 
 
@@ -113,11 +104,11 @@ def overlong_records(blocks: DataFrame) -> DataFrame:
 
 
 def land_cells(blocks: DataFrame) -> DataFrame:
-    """One row per filled cell or field of the accepted files, with its place and `header`."""
+    """One row per filled cell of the accepted workbooks, with its place and `header`."""
     return (
         _accepted(blocks)
-        .select("path", "cut", "kind", "headers", "width", F.inline("records"))
-        .where(is_workbook() | ~_is_overlong())
+        .where(is_workbook())
+        .select("path", "cut", "kind", "headers", F.inline("records"))
         .select("path", "cut", "kind", "headers", "source_row", F.posexplode("fields"))
         .select(
             "path",
@@ -126,7 +117,7 @@ def land_cells(blocks: DataFrame) -> DataFrame:
             "source_row",
             (F.col("pos") + 1).alias("column_number"),
             F.nullif(F.get("headers", "pos"), F.lit("")).alias("header"),
-            null_if_missing("col").alias("value"),
+            F.col("col").alias("value"),
         )
         .where(F.isnotnull("value"))
     )
@@ -139,7 +130,7 @@ def column_fill(blocks: DataFrame) -> DataFrame:
     """
 
     def described(header: Column, index: Column) -> Column:
-        filled = F.filter("rows", lambda fields: null_if_missing(F.get(fields, index)).isNotNull())
+        filled = F.filter("rows", lambda fields: F.get(fields, index).isNotNull())
         return F.struct(
             F.when(header != "", header).alias("header"), F.size(filled).alias("filled_count")
         )
@@ -159,6 +150,20 @@ def is_workbook() -> Column:
     return F.col("kind").isin([kind for kind, layout in LAYOUTS.items() if layout.workbook])
 
 
+def _repeated_headers() -> Column:
+    names = F.sort_array(F.filter("headers", lambda header: header != ""))
+    twins = F.zip_with(names, F.array_prepend(names, ""), lambda a, b: F.when(a == b, a))
+    return F.array_distinct(F.array_compact(twins))
+
+
+def _missing_headers() -> Column:
+    required = [
+        F.when(F.col("kind") == kind, F.lit(list(layout.required.values())))
+        for kind, layout in LAYOUTS.items()
+    ]
+    return F.array_except(F.coalesce(*required), "headers")
+
+
 def _accepted(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("status") == ACCEPTED).withColumn("width", F.size("headers"))
 
@@ -168,7 +173,7 @@ def _is_overlong() -> Column:
 
 
 def _has_value() -> Column:
-    return F.exists("fields", lambda field: null_if_missing(field).isNotNull())
+    return F.array_max("fields").isNotNull()
 
 
 def _decode_batches(
@@ -201,11 +206,16 @@ def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterato
 
     size = RECORDS_PER_BLOCK if with_records else 0
     is_first = True
-    while (block := list(islice(records, size))) or is_first:
+    while (block := list(map(_with_nulls, islice(records, size)))) or is_first:
         yield {**file, **fault, "headers": headers, "is_first": is_first, "records": block}
         is_first = False
 
 
+def _with_nulls(record: tuple[int, list]) -> tuple[int, list]:
+    number, fields = record
+    return number, [None if field in NULL_SPELLINGS else field for field in fields]
+
+
 def _open(content: bytes | None, layout: Layout | None) -> tuple[list, Iterator[tuple[int, list]]]:
     """A file's headers and numbered records. Damage anywhere in it raises here, not later."""
     if layout is None:

@@ -11,8 +11,12 @@ from xml.etree.ElementTree import Element
 
 # Built-in number formats that show a date or a time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+
+# Quoted text, colours and escaped characters in a number format, whose letters mean no date.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+_LAST_COLUMN = 16_384
+
 
 class SheetNotFound(LookupError):
     """The workbook is sound but lacks the wanted sheet."""
@@ -107,4 +111,6 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
+    if not 0 <= number <= _LAST_COLUMN:
+        raise ValueError(f"{address} is not the address of a cell")
     return number

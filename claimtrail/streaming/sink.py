@@ -52,7 +52,10 @@ def publish_batches(
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= Store(spark, folder).notes.get("last_batch", -1):
+        published = Store(spark, folder).notes.get("last_batch", -1)
+        if batch_id not in (published, published + 1):
+            raise RuntimeError(f"The checkpoint in {folder} does not belong to its tables.")
+        if batch_id == published:
             # Spark saves a batch's state only while its rows are being consumed.
             batch.write.format("noop").mode("append").save()
             return

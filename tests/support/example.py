@@ -20,6 +20,9 @@ WRITEOFFS = parse_rows("""
     22;4;2;2022-02-01;Merma;tcc;101;Norte;u9;1,5
 """)
 
+for line in WRITEOFFS:
+    line["product_line"] = "j11" if line["upc"] in ("u1", "u4") else "j02"
+
 TRACKING = parse_rows("""
     folio;case_id;doc_type;ledger_ref;tracking_status
     1;C1;FELE;A-1;OK ENVIADO A CONTABILIDAD

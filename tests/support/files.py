@@ -5,6 +5,7 @@ import io
 import re
 import zipfile
 from datetime import date, datetime, timedelta
+from itertools import count
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
@@ -33,9 +34,7 @@ def workbook(sheets, strings="", properties=""):
     tabs, links = [], [("s", "styles", "styles.xml"), ("t", "sharedStrings", "sharedStrings.xml")]
     for place, (name, rows) in enumerate(sheets.items()):
         member = f"xl/worksheets/sheet{len(sheets) - place}.xml"
-        data = rows if isinstance(rows, str) else "".join(
-            _row_xml(*row) for row in enumerate(rows, 1)
-        )
+        data = rows if isinstance(rows, str) else "".join(map(_row_xml, count(1), rows))
         members[member] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
         tabs.append(f'<sheet name="{name}" r:id="tab{place}"/>')
         links.append((f"tab{place}", "worksheet", f"/{member}"))

@@ -49,6 +49,14 @@ def test_from_input_folders_to_an_exported_matrix(command, inputs, dated, run, t
     assert header == ["claim_month", "position", "claim_label", "feb_22", "apr_22", "pending"]
     assert january == ["Jan", "1", "Jan $2M", "2500000.00", "0.00", "0.00"]
 
+    command("product-line", "j11", *dated)
+    margin = run.report("product_line_j11").read("matrix").where("claim_month = 'Total'")
+    assert dict(rows_of(margin, "ledger_label", "display")) == {
+        "Feb $2M": "$ 2,500,000",
+        "En espera $0M": "$ 500,000",
+        "Total": "$ 3,000,000",
+    }
+
 
 def test_check_and_returns(command, inputs, dated, run):
     assert "rejected_files lists 1 finding" in command("check", *inputs, *dated)
@@ -81,6 +89,13 @@ def test_query_and_copy(spark, command, sample_dir, tmp_path):
     assert Store(spark, str(tmp_path / "copy")).read("rules").count() == 15
 
 
+def test_a_query_keeps_its_tables_in_the_output_folder(spark, command, odd_dir, tmp_path):
+    for _ in range(2):
+        command("query", "tracking_status_periods", "--data", odd_dir, "--output", tmp_path)
+    store = Store(spark, str(tmp_path))
+    assert (store.version, store.tables) == (1, ["closed_periods", "open_periods"])
+
+
 def test_a_loaded_extract_serves_as_a_source_table(command, inputs, tmp_path):
     extract, tables = tmp_path / "input" / "221104" / "extract.csv", tmp_path / "tables"
     command("load", "writeoffs", extract, "--to", tables / "writeoff_lines.parquet")

@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from claimtrail.plans.losses import distinct_count_estimates
 from claimtrail.queries import carriers, losses, sql
+from claimtrail.sources.tables import TableFolder
 from tests.support import brute_force
-from tests.support.frames import duck, rows_of
+from tests.support.frames import bag, duck, rows_of
 
 
 def exact(folder, name, *columns):
@@ -23,6 +25,13 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
     assert all(estimates[key] == pytest.approx(counts, rel=0.05) for key, counts in truth.items())
 
 
+def test_distinct_counts_ignore_repeats_and_row_order(spark, large_sample_dir):
+    lines = TableFolder(spark, large_sample_dir).writeoff_lines
+    columns = ["level", "location_id", "month", "folio_estimate", "upc_estimate"]
+    once = bag(distinct_count_estimates(lines), *columns)
+    assert bag(distinct_count_estimates(lines.union(lines).repartition(5)), *columns) == once
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "odd_dir"])
 def test_quantiles_are_real_costs_near_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)

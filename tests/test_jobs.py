@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.jobs import audit, exchange, incremental, intake, listings, reconcile
 from claimtrail.operators.columns import SchemaError
+from claimtrail.plans.reconciliation import reconcile_lines
 from claimtrail.queries import sql
 from claimtrail.queries.books import Books
 from claimtrail.sources.store import Store
@@ -51,9 +52,8 @@ def test_a_cut_publishes_its_report_exceptions_and_evidence(spark, run):
         "cost_by_status", "matrix", "matrix_totals", "month_by_month", "reference_balances",
     ]
     assert recovery.read("cost_by_status").first().audit_status == "FELE encontrada en SAP"
-    assert ("6", "Apr-22") in rows_of(
-        next_day.report("audit").read("audited"), "folio", "ledger_month"
-    )
+    stored = next_day.report("audit").read("audited")
+    assert ("6", "Apr-22") in rows_of(stored, "folio", "ledger_month")
 
 
 def test_an_audit_needs_a_reconciliation(spark, run):
@@ -117,16 +117,15 @@ def test_pruning_labels_the_location_before_dropping_its_parts(spark, run):
     slim = intake.prune_writeoffs(lines, run).read("lines")
     assert slim.columns == [
         "folio", "type_code", "state_code", "cause", "destination", "reserved_at", "upc", "cost",
-        "location",
+        "product_line", "location",
     ]
     assert bag(slim, "location") == {("101 - Norte",): 10, ("9951 - Centro",): 2, (None,): 1}
 
 
 def test_returns_are_counted_by_site_type(spark, run):
     counts = listings.check_returns_cut(file_table(spark, example.FILES), run).read("filled_counts")
-    assert sorted(
-        rows_of(counts, "location_type", "line_count", "location_id_count", "cost_count")
-    ) == [
+    columns = ["location_type", "line_count", "location_id_count", "cost_count"]
+    assert sorted(rows_of(counts, *columns)) == [
         ("CD", 1, 1, 0),
         ("OTROS", 2, 1, 2),
         ("TIENDA", 1, 1, 1),
@@ -135,9 +134,8 @@ def test_returns_are_counted_by_site_type(spark, run):
 
 def test_a_product_line_report_never_repeats_a_line(spark, odd_dir, run):
     books = Books(spark, odd_dir)
-    report = audit.publish_product_line_report(
-        books.claims, books.followups, books.cases, "j11", run
-    )
+    detail = reconcile_lines(books.claims, books.followups)
+    report = audit.publish_product_line_report(books.claims, detail, books.cases, "j11", run)
     overall = report.read("cost_by_product_line").where("product_line = 'j11'")
     assert rows_of(report.read("lines").agg(F.count("*"), F.sum("cost"))) == rows_of(
         overall, "line_count", "cost"

@@ -8,9 +8,13 @@ from itertools import combinations
 
 import pytest
 
+from claimtrail.plans.discrepancies import orphan_postings
 from claimtrail.plans.lump_sums import match_lump_sums
+from claimtrail.plans.matching import free_postings, open_folios
 from claimtrail.plans.settlement import allocate_amounts
 from claimtrail.queries import settlement, sql
+from claimtrail.queries.books import Books
+from claimtrail.session import materialize
 from tests.support import brute_force
 from tests.support.frames import duck, frame, rows_of
 
@@ -48,9 +52,8 @@ def test_planted_lump_sums_are_found(spark):
     folios += [("unknown 1", None, START, Decimal(1)), ("unknown 2", None, START, Decimal(2))]
 
     def posting(name, members, carrier="Tcc", wait=20):
-        return name, carrier, START + timedelta(max(members) + wait), Decimal(
-            sum(2**n for n in members)
-        )
+        amount = Decimal(sum(2**n for n in members))
+        return name, carrier, START + timedelta(max(members) + wait), amount
 
     planted = {"pair": [0, 1], "with gaps": [2, 4, 7], "long run": range(8, 20)}
     decoys = [
@@ -65,6 +68,25 @@ def test_planted_lump_sums_are_found(spark):
     assert found == expected | {decoy[0]: [] for decoy in decoys}
 
 
+def test_lump_sums_are_recovered_when_the_sheet_forgets_them(spark, large_sample_dir):
+    books = Books(spark, large_sample_dir)
+    truth = materialize(books.followups.where("amount IS NOT NULL").select("folio", "ledger_ref"))
+    shared = truth.groupBy("ledger_ref").count().where("count > 1")
+    forgotten = truth.join(shared, "ledger_ref", "left_semi")
+
+    forgetful = Books(spark, large_sample_dir)
+    forgetful.tracking_rows = books.tracking_rows.join(forgotten, "folio", "left_anti")
+    orphans = orphan_postings(forgetful.claims, forgetful.tracking_rows, forgetful.ledger)
+    folios = open_folios(forgetful.claims, forgetful.followups)
+    result = match_lump_sums(folios, materialize(free_postings(orphans)))
+
+    # A folio for which the sheet never named a posting has no known answer to be scored against.
+    proposed = set(rows_of(result.join(truth, "folio", "left_semi"), "folio", "ledger_ref"))
+    right = proposed & set(rows_of(truth))
+    assert len(right) >= 200
+    assert len(right) >= 0.95 * len(proposed)
+
+
 def test_competing_lump_sums_use_nothing_twice_and_leave_no_match_behind(spark):
     rng = random.Random(5)
     costs = {f"f{n:02}": Decimal(rng.choice([10, 10, 10, 20, 35])) for n in range(40)}

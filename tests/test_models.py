@@ -30,9 +30,8 @@ def line(folio, day, destination, cause="Recobro a transportadora"):
 
 def test_carriers_are_named_far_better_than_by_the_commonest(spark, sample_dir, run):
     result = predictions.predict_carrier(spark, sample_dir, run)
-    assert bag(result, "folio", "actual_carrier") == labels(
-        sample_dir, "2022-08-01", "actual_carrier"
-    )
+    expected = labels(sample_dir, "2022-08-01", "actual_carrier")
+    assert bag(result, "folio", "actual_carrier") == expected
     rows = rows_of(result, "actual_carrier", "predicted_carrier", "confidence")
     assert all(predicted and 0 <= confidence <= 1 for _, predicted, confidence in rows)
     quality = run.report("carrier_model").read("quality").first()
@@ -51,12 +50,10 @@ def test_carrier_faults_outscore_other_causes(spark, sample_dir, run):
 
 def test_recovered_claims_outscore_others(spark, large_sample_dir, run):
     result = predictions.predict_recovery(spark, large_sample_dir, run)
-    assert bag(result.drop("score")) == labels(
-        large_sample_dir, "2022-06-01", "reserved_on", "recovered"
-    )
-    auc = area_under_curve(
-        rows_of(result.where("reserved_on < '2022-09-01'"), "recovered", "score")
-    )
+    expected = labels(large_sample_dir, "2022-06-01", "reserved_on", "recovered")
+    assert bag(result.drop("score")) == expected
+    matured = result.where("reserved_on < '2022-09-01'")
+    auc = area_under_curve(rows_of(matured, "recovered", "score"))
     assert auc >= 0.63
     assert run.report("recovery_model").read("quality").first().auc == pytest.approx(auc, abs=1e-3)
 
@@ -72,6 +69,33 @@ def test_delays_are_predicted_better_than_by_the_median(spark, large_sample_dir,
     assert quality.error <= 0.9 * quality.baseline_error
 
 
+@pytest.mark.parametrize(
+    "query, since, label, highest",
+    [
+        (predictions.predict_carrier, "2022-08-01", "actual_carrier", 1),
+        (predictions.predict_recovery, "2022-06-01", "recovered", 1),
+        (predictions.predict_posting_delay, "2022-06-01", "actual_days", 365),
+    ],
+)
+def test_odd_folios_are_all_scored_within_range(spark, odd_dir, query, since, label, highest):
+    result = query(spark, odd_dir)
+    assert bag(result, "folio", label) == labels(odd_dir, since, label)
+    assert {0 <= row[-1] <= highest for row in rows_of(result)} == {True}
+
+
+def test_later_causes_do_not_influence_the_scores_of_odd_folios(spark, odd_dir):
+    lines = Books(spark, odd_dir).writeoff_lines
+    before = destinations.predict_cause(lines)
+    expected = duck(odd_dir).sql(sql.statement("cause_labels")).to_arrow_table()
+    assert bag(before, "folio", "is_carrier") == bag(expected)
+
+    later = [folio for folio, is_carrier in rows_of(expected) if is_carrier]
+    cause = F.when(F.col("folio").isin(later), "Hurto").otherwise(F.col("cause"))
+    after = destinations.predict_cause(lines.withColumn("cause", cause))
+    scores = [dict(rows_of(result, "folio", "score")) for result in (before, after)]
+    assert later and scores[1] == pytest.approx(scores[0], abs=1e-5)
+
+
 def test_later_outcomes_do_not_influence_predictions(spark, sample_dir):
     books = Books(spark, sample_dir)
     examples = materialize(outcomes.claim_examples(books.claims, books.followups))
@@ -117,6 +141,5 @@ def test_without_earlier_claims_there_is_no_delay_and_an_even_chance(spark, odd_
     books = Books(spark, odd_dir)
     examples = materialize(outcomes.claim_examples(books.claims, books.followups))
     assert set(rows_of(outcomes.predict_recovery(examples, date(2022, 1, 1)), "score")) == {(0.5,)}
-    assert set(
-        rows_of(outcomes.predict_delay(examples, date(2022, 1, 1)), "predicted_days")
-    ) == {(None,)}
+    delays = outcomes.predict_delay(examples, date(2022, 1, 1))
+    assert set(rows_of(delays, "predicted_days")) == {(None,)}

@@ -113,6 +113,13 @@ def test_one_edit_join_finds_each_pair_once(spark):
     assert bag(pairs, "text", "partner", "distance") == Counter(d for d in distances if d[2] <= 1)
 
 
+def test_one_edit_join_reads_long_texts_to_the_end(spark):
+    long = "AB1" * 1_000
+    texts = frame(spark, [(long + "A",), (long + "AAA",)], "text string")
+    pairs = similarity.within_one_edit(texts, frame(spark, [(long + "B",)], "partner string"))
+    assert rows_of(pairs, "text", "distance") == [(long + "A", 1)]
+
+
 def test_similarity_join_misses_no_text_with_a_partner(spark):
     rng = random.Random(3)
 
@@ -121,13 +128,9 @@ def test_similarity_join_misses_no_text_with_a_partner(spark):
         return family | {"".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(150)}
 
     texts, partners = variants(), variants()
-    found = rows_of(
-        similarity.similar_texts(
-            frame(spark, zip(texts), "text string"), frame(
-                spark, zip(partners), "partner string"
-            ), 0.6
-        )
-    )
+    ours = frame(spark, zip(texts), "text string")
+    theirs = frame(spark, zip(partners), "partner string")
+    found = rows_of(similarity.similar_texts(ours, theirs, 0.6))
     expected = [a for a in texts if any(brute_force.jaccard(a, b) >= 0.6 for b in partners)]
     assert sorted(text for text, _, _ in found) == sorted(expected)
     assert all(0.6 <= value == round(brute_force.jaccard(a, b), 9) for a, b, value in found)

@@ -136,11 +136,10 @@ def test_returns_of_a_cut(spark, sample_dir, files, tmp_path):
 
 
 def test_backfill_of_all_cuts(spark, sample_dir, files, tmp_path):
+    statement = sql.statement("folio_totals")
     expected = [
         (cut, *row)
         for cut in {file["cut"] for file in files}
-        for row in duck(tables_of(files, cut, tmp_path)).sql(
-            sql.statement("folio_totals")
-        ).fetchall()
+        for row in duck(tables_of(files, cut, tmp_path)).sql(statement).fetchall()
     ]
     assert bag(reconciliation.backfill_cuts(spark, sample_dir)) == Counter(expected)

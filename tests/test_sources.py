@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimtrail.operators.columns import SchemaError
+from claimtrail.plans import quality
 from claimtrail.sources import delimited, external, folders, landing, store
 from claimtrail.sources.layouts import LAYOUTS
 from claimtrail.sources.store import Store, publishing
@@ -85,21 +86,20 @@ def test_each_fault_gets_its_status_and_stops_no_other_file(spark):
         "unreadable/bad last byte": ("returns", b"nro_devolucion;local\n1;2\n\xff"),
         "unreadable/cut off": ("closures", sound[:-40]),
         "unreadable/bad last row": ("ledger", workbook({"Hoja1": "<row/><row>"})),
+        "unreadable/bad address": ("ledger", workbook({"Hoja1": '<row><c r="ZZZZZZZZ1"/></row>'})),
         "unreadable/other kind": ("photos", sound),
         "no_sheet/": ("closures", workbook({"Hoja1": [["f4", "status_final"]]})),
         "repeated_header/": ("returns", b"local;local\n"),
+        "missing_header/one endless line": ("returns", b",".join(b"%d" % n for n in range(99_999))),
         "missing_header/other case": ("returns", b"nro_devolucion;LOCAL\n"),
         "missing_header/in row two": ("closures", workbook({"DB": [[], ["f4", "status_final"]]})),
     }
     for with_records in (True, False):
-        checked = landing.file_statuses(
-            landing.decode_files(file_table(spark, files), with_records)
-        )
-        outcomes = {path: rest for path, *rest in rows_of(checked, "path", "status", "reason")}
-        assert {path: outcomes[path][0] for path in files} == {p: p.split("/")[0] for p in files}
-        assert outcomes["repeated_header/"][1] == outcomes[
-            "missing_header/other case"
-        ][1] == "local"
+        blocks = landing.decode_files(file_table(spark, files), with_records)
+        checked = {row.path: row for row in landing.file_statuses(blocks).collect()}
+        assert [checked[path].status for path in files] == [path.split("/")[0] for path in files]
+        assert checked["repeated_header/"].reason == "local"
+        assert checked["missing_header/other case"].reason == "local"
 
 
 def test_records_land_by_header_and_overlong_ones_are_set_aside(spark):
@@ -145,6 +145,30 @@ def test_the_first_header_decides_the_ledger_layout(spark):
     ]
 
 
+def test_cells_keep_their_place_and_may_lack_a_header(spark):
+    rows = [["f4", "status_final", ""], [], [" 1", "N/A", "a", None, "b"]]
+    blocks = landing.decode_files(file_table(spark, {"a": ("closures", workbook({"DB": rows}))}))
+    cells = rows_of(landing.land_cells(blocks), "source_row", "column_number", "header", "value")
+    assert sorted(cells) == [(3, 1, "f4", " 1"), (3, 3, None, "a"), (3, 5, None, "b")]
+
+
+def test_the_inventory_counts_each_accepted_file_once(spark):
+    files = {
+        "a": ("returns", "nro_devolucion;local;AÑO;año\n1;;2;3\n1;5;2;3;overlong\n".encode()),
+        "b": ("returns", b"nro_devolucion;local;\nNA;5;unnamed\n"),
+        "rejected": ("returns", b"local;other\n5;5\n"),
+        "posted": ("ledger", workbook({"Hoja1": [["Referencia"], ["A-1"]]})),
+        "blank": ("ledger", workbook({"Hoja1": []})),
+    }
+    inventory = quality.header_inventory(landing.decode_files(file_table(spark, files)))
+    assert sorted(rows_of(inventory.drop("cut", "kind"))) == [
+        ("año", 1, 2, False),
+        ("local", 2, 1, True),
+        ("nro_devolucion", 2, 1, True),
+        ("referencia", 1, 1, False),
+    ]
+
+
 def test_cut_folders_give_every_file_its_cut_and_kind(spark, tmp_path):
     root = tmp_path / "in put+ñ"
     contents = {

@@ -14,12 +14,12 @@ from claimtrail.functions.money import parse_money, total
 from claimtrail.plans import history, losses
 from claimtrail.plans.claims import folio_costs
 from claimtrail.queries.books import Books
-from claimtrail.sources.store import Draft, Store
+from claimtrail.sources.store import Draft, Store, publishing
 from claimtrail.streaming import ledger, tracking, writeoffs
 from claimtrail.streaming.sink import read_arrivals
 from tests.support import example, odd_tables
 from tests.support.files import CUT
-from tests.support.frames import bag, rows_of
+from tests.support.frames import bag, rows_of, source_table
 
 
 @pytest.fixture
@@ -137,3 +137,14 @@ def test_ledger_workbooks_land_once_and_broken_ones_are_quarantined(deliver):
         (CUT, "KG", 6, 12, 6 * 1_800_000),
     }
     assert rows_of(store.read("rejected_files"), "path", "status") == [("broken", "unreadable")]
+
+
+def test_a_new_checkpoint_is_refused_on_tables_that_have_batches(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    with publishing(spark, folder) as store:
+        store.notes["last_batch"] = 7
+    arrivals = source_table(spark, "writeoff_lines", example.WRITEOFFS)
+    arrivals.write.parquet(str(tmp_path / "lines"))
+    lines = read_arrivals(spark, str(tmp_path / "lines"), "writeoff_lines")
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        writeoffs.start_claim_totals(lines, folder).awaitTermination()
