@@ -43,12 +43,10 @@ def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSetting
     return report
 
 
-def publish_audit(
-    folios: DataFrame, case_totals: DataFrame, run: Run, settings: AuditSettings = AuditSettings()
-) -> Store:
+def publish_audit(audited: DataFrame, run: Run) -> Store:
     """Publish the report `audit` with the `audited` table."""
     with run.publishing(REPORT) as report:
-        report.write("audited", audit.audit(folios, case_totals, settings))
+        report.write("audited", audited)
     return report
 
 

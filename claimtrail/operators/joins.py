@@ -1,7 +1,7 @@
 """Equi-joins from many rows to a keyed table, in which a hot key is split across tasks.
 
-`salted_lookup` is for source lines, which are numerous and cheap to count. It counts them per key
-and deals the hot keys out explicitly.
+`salted_lookup` is for source lines and stored tables, which are large and cheap to count. It counts
+their rows per key and deals the hot keys out explicitly.
 
 `lookup` is for derived tables, where counting would repeat the work behind them, and leaves the
 split to adaptive execution. That only splits the left of a left, semi, anti or inner join, and only

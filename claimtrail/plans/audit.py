@@ -8,8 +8,9 @@ from claimtrail.functions.dates import midnight, month_label, parse_timestamp
 from claimtrail.functions.money import parse_money, total
 from claimtrail.functions.rules import canonical_doc_type, is_found
 from claimtrail.functions.text import strip_text, translated
-from claimtrail.operators.joins import lookup
+from claimtrail.operators.joins import lookup, salted_lookup
 from claimtrail.operators.rows import repeated_rows
+from claimtrail.plans.reconciliation import reconcile_folios
 from claimtrail.settings import AuditSettings
 
 CASE_KEYS = ("case_id", "case_created_at", "case_owner", "case_state", "case_service", "case_group")
@@ -34,24 +35,34 @@ def repeated_cases(totals: DataFrame) -> DataFrame:
 
 
 def attach_cases(
-    reconciled: DataFrame, totals: DataFrame, settings: AuditSettings = AuditSettings()
+    stored: DataFrame, totals: DataFrame, settings: AuditSettings = AuditSettings()
 ) -> DataFrame:
-    """Tidy statuses and document types, label months, and pair rows with their case's versions."""
-    tidy = reconciled.withColumns(
-        {
-            "tracking_status": strip_text("tracking_status"),
-            "doc_type": canonical_doc_type(strip_text("doc_type")),
-            "claim_month": month_label("reserved_at", settings.claim_month_with_year),
-            "ledger_month": month_label("posted_at", with_year=True),
-        }
-    )
-    return lookup(tidy, totals, ["case_id"])
+    """Pair stored folio or detail rows with their case's versions, tidy them and label months."""
+    return _tidied(salted_lookup(stored, totals, ["case_id"]), settings)
+
+
+def folios_with_cases(
+    claims: DataFrame,
+    followups: DataFrame,
+    totals: DataFrame,
+    settings: AuditSettings = AuditSettings(),
+) -> DataFrame:
+    """The same rows as `attach_cases` of the folio table, without building that table first.
+
+    The cases are joined to the one row that each folio has, so the folio rows are shuffled once.
+    """
+    return _tidied(reconcile_folios(claims, lookup(followups, totals, ["case_id"])), settings)
 
 
 def audit(
-    reconciled: DataFrame, totals: DataFrame, settings: AuditSettings = AuditSettings()
+    stored: DataFrame, totals: DataFrame, settings: AuditSettings = AuditSettings()
 ) -> DataFrame:
-    """Folio or detail rows with their case data, `audit_status` and `early_posting`.
+    """Stored folio or detail rows with their case data and their audit status."""
+    return with_audit_status(attach_cases(stored, totals, settings), settings)
+
+
+def with_audit_status(attached: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Add `audit_status` and `early_posting` to rows that have their case data.
 
     A status starts from the document type and whether the ledger has it, unless the centre does
     not know the folio at all. Overdue claims and early postings add a remark, though a null status
@@ -66,7 +77,7 @@ def audit(
         F.when(early, vocabulary.REMARK_EARLY_POSTING).otherwise(""),
     )
     pending = F.col("tracking_status") == vocabulary.STATUS_PENDING
-    return attach_cases(reconciled, totals, settings).withColumns(
+    return attached.withColumns(
         {
             "audit_status": F.when(pending, vocabulary.AUDIT_PENDING).otherwise(remarked),
             "early_posting": F.when(early, "y"),
@@ -97,6 +108,19 @@ def shrinkage_rows(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("tracking_status") == vocabulary.STATUS_SHRINKAGE)
 
 
+def _tidied(rows: DataFrame, settings: AuditSettings) -> DataFrame:
+    tidy = rows.withColumns(
+        {
+            "tracking_status": strip_text("tracking_status"),
+            "doc_type": canonical_doc_type(strip_text("doc_type")),
+            "claim_month": month_label("reserved_at", settings.claim_month_with_year),
+            "ledger_month": month_label("posted_at", with_year=True),
+        }
+    )
+    of_case = [name for name in tidy.columns if name in (*CASE_KEYS[1:], "case_cost")]
+    return tidy.select(*[name for name in tidy.columns if name not in of_case], *of_case)
+
+
 def _document_status() -> Column:
     return F.when(is_found(), translated("doc_type", vocabulary.FOUND_STATUSES)).otherwise(
         translated("doc_type", vocabulary.NOT_FOUND_STATUSES)

@@ -59,11 +59,14 @@ def prepare_ledger(postings: DataFrame) -> DataFrame:
 
 def follow_up(tracking: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per tracked folio: its tracking fields and those of its reference's posting."""
+    # Many folios have no reference yet. A key of their own keeps them from piling up in one task,
+    # and it matches nothing, since cleaned references have no hyphen.
+    key = F.coalesce("ledger_ref", F.concat(F.lit("-"), "folio"))
     return lookup(
-        tracking.select("folio", *TRACKING_FIELDS),
-        ledger.select("ledger_ref", *POSTING_FIELDS),
-        ["ledger_ref"],
-    )
+        tracking.select("folio", *TRACKING_FIELDS, key.alias("key")),
+        ledger.select(F.col("ledger_ref").alias("key"), *POSTING_FIELDS),
+        ["key"],
+    ).drop("key")
 
 
 def by_folio(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def closures_without_claim(closures: DataFrame, claims: DataFrame) -> DataFrame:
 
 def compare_closures(claims: DataFrame, closures: DataFrame) -> DataFrame:
     """Every claim and every charged closure without a claim, told apart by `closure_match`."""
-    lines, claimed = _join_lines(claims, _charged_folios(closures))
+    lines, claimed = _join_claims(claims, _charged_folios(closures))
     unclaimed = closures_without_claim(closures, claimed).withColumn(
         "closure_match", F.lit(vocabulary.CLOSURE_WITHOUT_CLAIM)
     )
@@ -96,7 +99,7 @@ def compare_closures(claims: DataFrame, closures: DataFrame) -> DataFrame:
 def compare_tracking(claims: DataFrame, tracking: DataFrame) -> DataFrame:
     """Every claim and every tracked folio without a claim, told apart by `tracking_match`."""
     tracking = tracking.drop(*SOURCE_ORDER)
-    lines, claimed = _join_lines(claims, tracking)
+    lines, claimed = _join_claims(claims, tracking)
     return _with_unclaimed(lines, tracking, claimed)
 
 
@@ -115,7 +118,7 @@ def reconcile_lines(
     known = sides.groupBy("folio").agg(
         *[F.max(name).alias(name) for name in sides.columns if name != "folio"]
     )
-    lines, claimed = _join_lines(claims, known)
+    lines, claimed = _join_claims(claims, known)
     lines = lines.fillna({"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE})
     return with_ledger_status(_with_unclaimed(lines, followups, claimed)).select(
         *claims.columns,
@@ -128,8 +131,12 @@ def reconcile_lines(
 
 
 def reconcile_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
-    """The same rows as `summarize_folios` of the detail, without building the detail."""
-    return _reconcile_by(claims, followups, CLAIM_KEYS).select(*FOLIO_KEYS, "cost")
+    """The same rows as `summarize_folios` of the detail, without building the detail.
+
+    Further columns of `followups` are carried along.
+    """
+    further = [name for name in followups.columns if name not in FOLIO_KEYS]
+    return _reconcile_by(claims, followups, CLAIM_KEYS).select(*FOLIO_KEYS, "cost", *further)
 
 
 def reconcile_documents(claims: DataFrame, followups: DataFrame) -> DataFrame:
@@ -161,16 +168,19 @@ def _charged_folios(closures: DataFrame) -> DataFrame:
 
 
 def _reconcile_by(claims: DataFrame, followups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = claims.groupBy(*keys).agg(total("cost").alias("cost"))
-    return with_ledger_status(_with_unclaimed(by_folio(totals, followups), followups, claims))
+    totals, claimed = _join_claims(claims, followups, keys)
+    return with_ledger_status(_with_unclaimed(totals, followups, claimed))
 
 
-def _join_lines(claims: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The claim lines with their folio's row of `table`, and the distinct claimed folios."""
+def _join_claims(
+    claims: DataFrame, table: DataFrame, totals_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The claim lines, or their totals, with their folio's rows of `table`; and the folios."""
     sizes = key_sizes(claims, ["folio"])
-    lines = salted_lookup(claims, table, ["folio"], match_nulls=True, sizes=sizes)
+    rows = claims.groupBy(*totals_by).agg(total("cost").alias("cost")) if totals_by else claims
+    joined = salted_lookup(rows, table, ["folio"], match_nulls=True, sizes=sizes)
     # Testing the count keeps it in the plan, so Spark serves both uses from one shuffle.
-    return lines, sizes.where(F.col("count") > 0)
+    return joined, sizes.where(F.col("count") > 0)
 
 
 def _with_unclaimed(matched: DataFrame, tracking: DataFrame, claimed: DataFrame) -> DataFrame:

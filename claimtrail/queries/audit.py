@@ -36,7 +36,7 @@ def repeated_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled folios made ready for the audit: tidied, with month labels and case data."""
     books = Books(spark, data_dir)
-    return audit.attach_cases(books.folios, books.cases)
+    return audit.folios_with_cases(books.claims, books.followups, books.cases)
 
 
 def audit_recovery(
@@ -46,9 +46,8 @@ def audit_recovery(
     settings: AuditSettings = AuditSettings(),
 ) -> DataFrame:
     """Every reconciled folio with its audit status, as published."""
-    books = Books(spark, data_dir)
-    report = jobs.publish_audit(books.folios, books.cases, run or Run.scratch(spark), settings)
-    return report.read("audited")
+    audited = Books(spark, data_dir, audit_settings=settings).audited
+    return jobs.publish_audit(audited, run or Run.scratch(spark)).read("audited")
 
 
 def audit_cut_folder(

@@ -57,4 +57,6 @@ class Books(TableFolder):
     @cached_property
     def audited(self) -> DataFrame:
         """The folio table with case data and audit status."""
-        return audit.audit(self.folios, self.cases, self.audit_settings)
+        settings = self.audit_settings
+        attached = audit.folios_with_cases(self.claims, self.followups, self.cases, settings)
+        return audit.with_audit_status(attached, settings)

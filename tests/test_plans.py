@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimtrail.operators.joins import MAX_HOT_KEYS, lookup
 from claimtrail.plans import audit, reconciliation
 from claimtrail.queries import carriers
 from claimtrail.queries.books import Books
@@ -34,10 +35,12 @@ def test_claim_tests_and_column_choice_reach_the_scan(spark, sample_dir, plan_of
     }
 
 
-def test_the_audit_needs_no_python_and_no_broadcast(spark, sample_dir, plan_of, configure):
+def test_the_audit_needs_no_python_and_broadcasts_only_hot_folios(books, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(Books(spark, sample_dir).audited)
-    assert not re.search("Python|Cartesian|Broadcast|FullOuter|SinglePartition|Window", plan)
+    plan = plan_of(books.audited)
+    assert not re.search("Python|Cartesian|NestedLoop|FullOuter|SinglePartition|Window", plan)
+    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert broadcast and all(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}," in b for b in broadcast)
 
 
 @pytest.fixture
@@ -46,11 +49,16 @@ def books(spark, sample_dir):
 
 
 @pytest.fixture
-def hot_claims(spark, books):
-    return spark.range(400_000, numPartitions=16).select(
-        F.lit(books.tracking.dropna().first().folio).alias("folio"),
+def hot_claims(spark, books, monkeypatch):
+    # The folio must not be a literal, or Spark would fold it away and join without any shuffle.
+    folio = F.when(F.col("id") >= 0, books.tracking.dropna().first().folio)
+    monkeypatch.setattr("claimtrail.operators.joins.ROWS_PER_PIECE", 1_000)
+    return spark.range(100_000, numPartitions=16).select(
+        folio.alias("folio"),
+        F.col("id").cast("string").alias("location"),
         F.lit("2022-05-01").cast("timestamp_ntz").alias("reserved_at"),
-        F.col("id").cast("decimal(18,2)").alias("cost"),
+        F.lit("Tcc").alias("carrier"),
+        F.lit(1).cast("decimal(18,2)").alias("cost"),
     )
 
 
@@ -60,25 +68,26 @@ def largest_share(result):
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
-def test_a_hot_folio_is_salted_without_adaptive_execution(books, hot_claims, configure):
+def test_hot_keys_are_split_without_adaptive_execution(books, hot_claims, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     detail = reconciliation.reconcile_lines(hot_claims, books.followups, books.closure_rows)
     assert largest_share(detail) < 1 / 3
+    assert largest_share(audit.audit(detail, books.cases)) < 1 / 3
+    assert largest_share(audit.folios_with_cases(hot_claims, books.followups, books.cases)) < 1 / 3
+    assert largest_share(books.followups) < 1 / 5
 
 
-def test_adaptive_execution_splits_a_hot_case(books, hot_claims, configure):
+def test_adaptive_execution_splits_a_join_with_a_deduplicated_table(books, hot_claims, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-            "spark.sql.shuffle.partitions": "64",
         }
     )
-    detail = reconciliation.reconcile_lines(hot_claims, books.followups, books.closure_rows)
-    assert largest_share(detail) < 1 / 8
-    assert largest_share(audit.audit(detail, books.cases)) < 1 / 8
+    assert largest_share(hot_claims.join(books.tracking, "folio", "left")) == 1
+    assert largest_share(lookup(hot_claims, books.tracking, ["folio"])) < 1 / 8
 
 
 def test_the_detail_scans_once_for_lines_and_once_to_count_them(books, plan_of, configure):

@@ -46,6 +46,10 @@ def test_summaries_of_the_detail_equal_the_direct_ones(books, detail):
     assert bag(reconciliation.summarize_documents(detail)) == bag(documents)
 
 
+def test_the_audit_of_the_folio_table_equals_the_direct_one(books, audited):
+    assert bag(audit.audit(books.folios, books.cases)) == bag(audited)
+
+
 def test_matches_of_each_folio(detail):
     assert set(rows_of(detail, "folio", "carrier", "closure_match", "tracking_match")) == {
         ("1", "Deprisa", "P-CF11", "yf4-ycd"),
