@@ -8,7 +8,7 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     combiner does for a sum, so a hub sends one row per task rather than one per edge.
     """
     edges = edges.select("a", "b")
+    merge = partial(_merge_locally, edges_per_merge=edges_per_merge)
     moves = []
     for seed in count():
-        merge = partial(_merge_locally, seed=seed, edges_per_merge=edges_per_merge)
-        stars = materialize_pass(edges.mapInPandas(merge, "node string, centre string, hash long"))
+        hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        stars = materialize_pass(hashed.mapInArrow(merge, "node string, centre string, hash long"))
         lowest = F.min_by("centre", F.struct("hash", "centre"))
         move = stars.groupBy("node").agg(lowest.alias("target"))
         moves.append(move)
@@ -92,26 +93,27 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
 
 
 def _merge_locally(
-    batches: Iterator[pd.DataFrame], seed: int, edges_per_merge: int
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], edges_per_merge: int
+) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += len(batch)
         if size >= edges_per_merge:
-            yield _stars(pd.concat(held), seed)
+            yield _stars(pa.concat_batches(held))
             held, size = [], 0
     if held:
-        yield _stars(pd.concat(held), seed)
+        yield _stars(pa.concat_batches(held))
 
 
-def _stars(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Link each node to the one with the lowest hash among those that these edges connect it to."""
-    codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    hashes[codes] = np.concatenate([edges["a_hash"], edges["b_hash"]])
     # Number the nodes by hash, so that the lowest number in a group is its centre.
     order = np.argsort(hashes)
-    nodes, hashes = nodes[order], hashes[order]
+    nodes, hashes = ends.dictionary.take(order), hashes[order]
     a, b = np.argsort(order)[codes].reshape(2, -1)
 
     # Hook the higher end of every edge onto the lower, flatten the trees, and repeat.
@@ -121,4 +123,4 @@ def _stars(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
         while (centre[centre] != centre).any():
             centre = centre[centre]
         a, b = centre[a], centre[b]
-    return pd.DataFrame({"node": nodes, "centre": nodes[centre], "hash": hashes[centre]})
+    return pa.record_batch({"node": nodes, "centre": nodes.take(centre), "hash": hashes[centre]})
