@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from claimtrail.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,13 +35,18 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep state per folio and per reference, which would outgrow the executors' heaps.
+}
+
+# Streams keep state per folio and per reference, which would outgrow the executors' heaps.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_WORKING_FOLDER = "claimtrail.workingFolder"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,14 +59,19 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give a session, such as a notebook's, those `SESSION_DEFAULTS` that it leaves unset."""
-    defaults = dict(SESSION_DEFAULTS)
+    """Give a session, such as a notebook's, those of the defaults that it leaves unset."""
+    defaults = SESSION_DEFAULTS | STREAM_DEFAULTS
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    fill_unset(spark, defaults)
+    return spark
+
+
+def fill_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those `settings` for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,8 +91,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/claimtrail-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, among the current `working_files` if any."""
+    parent = spark.conf.get(_WORKING_FOLDER, None) or shared_folder(spark)
+    return f"{parent.rstrip('/')}/claimtrail-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_files(spark: SparkSession) -> Iterator[str]:
+    """Keep the session's intermediate tables in one new folder, which goes when the block ends.
+
+    Results that rest on those tables must be written or collected inside the block.
+    """
+    outer = spark.conf.get(_WORKING_FOLDER, "")
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_WORKING_FOLDER, folder)
+        try:
+            yield folder
+        finally:
+            spark.conf.set(_WORKING_FOLDER, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,14 +117,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_pass(rows: DataFrame) -> DataFrame:
-    """`materialize` for loops, as a Parquet table.
+def materialize_pass(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`materialize` as a Parquet table: for loops, and for readers that each need only a part.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
     these numbers get so long that planning stalls; a table starts afresh from its true size.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimtrail.plans.claims import ROLES
 from claimtrail.plans.reconciliation import POSTING_FIELDS, TRACKING_FIELDS
+from claimtrail.session import STREAM_DEFAULTS, fill_unset
 from claimtrail.sources.store import Draft, Store, publishing
 
 
@@ -50,6 +51,7 @@ def publish_batches(
     published together with its rows, so a batch that Spark repeats after a stop changes nothing.
     """
     spark = stream.sparkSession
+    fill_unset(spark, STREAM_DEFAULTS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = Store(spark, folder).notes.get("last_batch", -1)

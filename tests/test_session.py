@@ -1,5 +1,6 @@
 """Session settings, the shared folder, and intermediate results."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,9 @@ from claimtrail.session import (
     materialize,
     materialize_pass,
     shared_folder,
+    working_files,
 )
+from claimtrail.streaming.sink import publish_batches
 from tests.support.frames import bag
 
 
@@ -55,3 +58,21 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_working_files_go_when_their_block_ends_and_others_stay(spark):
+    outside = materialize_pass(spark.range(2))
+    with working_files(spark) as folder:
+        assert all(folder in path for path in materialize_pass(spark.range(3)).inputFiles())
+    assert not Path(folder).exists()
+    assert outside.count() == materialize_pass(outside).count() == 2
+    assert not Path(folder).exists()
+
+
+def test_a_stream_on_a_plain_session_keeps_its_state_in_rocksdb(spark, tmp_path):
+    session = spark.newSession()
+    session.range(3).write.parquet(str(tmp_path / "in"))
+    counts = session.readStream.schema("id long").parquet(str(tmp_path / "in")).groupBy().count()
+    query = publish_batches(counts, str(tmp_path / "out"), lambda rows, to: to.write("n", rows))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
