@@ -1,7 +1,7 @@
 """Operators that are driven by a table's schema."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 TEXT_PLACEHOLDER = "nan"
 DATE_PLACEHOLDER = date(2000, 1, 1)
 
+# More keys than this cannot be columns, and are refused.
+MAX_SPREAD_COLUMNS = 2_000
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column or has clashing column names."""
@@ -44,6 +47,49 @@ def lower_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def keys_in(rows: DataFrame, entries: Column) -> list[str]:
+    """The distinct keys of a map column, sorted, to be given to `spread_map`."""
+    keys = rows.select(F.explode(F.map_keys(entries))).distinct().limit(MAX_SPREAD_COLUMNS + 1)
+    found = sorted(key for (key,) in keys.collect())
+    if len(found) > MAX_SPREAD_COLUMNS:
+        raise SchemaError(f"There are more than {MAX_SPREAD_COLUMNS} different headers.")
+    return found
+
+
+def spread_map(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Replace a map column by one column for each of `keys`, null where a row lacks the key.
+
+    A column is named like its key, with a '_' added for as long as that name is taken in any case.
+    It remembers the exact key as `header` in its metadata.
+    """
+    taken, spread = {name.lower() for name in rows.columns}, []
+    for key in keys:
+        name = key
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        spread.append(F.try_element_at(column, F.lit(key)).alias(name, metadata={"header": key}))
+    return rows.select("*", *spread).drop(column)
+
+
+def spread_columns(rows: DataFrame) -> dict[str, str]:
+    """The name and the header of each column that `spread_map` made."""
+    return {f.name: f.metadata["header"] for f in rows.schema if "header" in f.metadata}
+
+
+def spread_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`keys`, `header` and `value` of each filled cell in the columns that `spread_map` made."""
+    cells = _by_header(rows, named, "string")
+    return rows.select(*keys, F.explode(cells).alias("header", "value")).dropna(subset="value")
+
+
+def spread_fill(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the `header` and `filled_count` of each column that `spread_map` made."""
+    counts = _by_header(rows, lambda name: F.count(named(name)), "bigint")
+    groups = rows.groupBy(*keys).agg(counts.alias("counts"))
+    return groups.select(*keys, F.explode("counts").alias("header", "filled_count"))
+
+
 def filled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, `line_count` and the non-null values of each other column as `<name>_count`."""
     counts = [
@@ -83,6 +129,12 @@ def restore_nulls(rows: DataFrame) -> DataFrame:
     return rows.withColumns(restored)
 
 
+def _by_header(rows: DataFrame, value_of: Callable[[str], Column], value_type: str) -> Column:
+    headers = spread_columns(rows)
+    entries = F.map_from_arrays(F.lit(list(headers.values())), F.array(*map(value_of, headers)))
+    return entries.cast(f"map<string,{value_type}>")
+
+
 def _placeholder(data_type: T.DataType) -> Column | None:
     if isinstance(data_type, T.StringType):
         return F.lit(TEXT_PLACEHOLDER)

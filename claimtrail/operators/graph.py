@@ -64,7 +64,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
     is_root = F.isnull("known")
     state = materialize_pass(
-        lookup(nodes, known, ["parent"]).select(
+        lookup(nodes, known, ["parent"], spread_by=["node"]).select(
             *nodes.columns,
             F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
             (~is_root).cast("long").alias("depth"),

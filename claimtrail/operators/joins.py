@@ -13,11 +13,15 @@ expression of the key, which gives each side a shuffle of its own.
 Where both sides have one row per key there is nothing to split, and a plain join is cheaper.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.operators.columns import named
+
 # A key is cut into one piece for this many rows, up to MAX_PIECES.
 ROWS_PER_PIECE = 20_000
 MAX_PIECES = 10_000
@@ -33,14 +37,23 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of `table` to `rows`, which may be skewed on `keys`.
 
-    A null key matches a null key only with `match_nulls`.
+    A null key matches a null key only with `match_nulls`. Otherwise such rows never pile up in one
+    task: they are dealt out by the columns `spread_by`, or else by the partition they come from.
     """
     if not match_nulls:
-        for key in keys:
-            table = table.where(F.isnotnull(key))
+        complete = reduce(operator.and_, map(F.isnotnull, keys))
+        table = table.where(complete)
+        if how in ("inner", "left_semi"):
+            return lookup(rows.where(complete), table, keys, how, match_nulls=True)
+        origin = F.xxhash64(*spread_by or [F.spark_partition_id()])
+        rows = rows.withColumn("_spread", F.when(complete, 0).otherwise(origin))
+        # As a literal, this would be folded into a filter and play no part in the shuffle.
+        table = table.withColumn("_spread", F.xxhash64(*keys) * 0)
+        return lookup(rows, table, [*keys, "_spread"], how, match_nulls=True).drop("_spread")
     aliases = {key: f"_table_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
@@ -74,7 +87,8 @@ def salted_lookup(
 
     # Unlike a random number, this salt is the same when a lost task is run again. The partition
     # number is in it so that identical rows are spread too.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), "_pieces")
+    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_pieces")
     own_piece = F.when(F.isnull("_pieces"), 0).otherwise(dealt)
     all_pieces = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
     rows, table = salted(rows, own_piece), salted(table, all_pieces)

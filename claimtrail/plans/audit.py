@@ -38,7 +38,7 @@ def attach_cases(
     stored: DataFrame, totals: DataFrame, settings: AuditSettings = AuditSettings()
 ) -> DataFrame:
     """Pair stored folio or detail rows with their case's versions, tidy them and label months."""
-    return _tidied(salted_lookup(stored, totals, ["case_id"]), settings)
+    return tidied(salted_lookup(stored, totals, ["case_id"]), settings)
 
 
 def folios_with_cases(
@@ -51,7 +51,12 @@ def folios_with_cases(
 
     The cases are joined to the one row that each folio has, so the folio rows are shuffled once.
     """
-    return _tidied(reconcile_folios(claims, lookup(followups, totals, ["case_id"])), settings)
+    return tidied(reconcile_folios(claims, followups_with_cases(followups, totals)), settings)
+
+
+def followups_with_cases(followups: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each tracked folio with each version of its case."""
+    return lookup(followups, totals, ["case_id"], spread_by=["folio"])
 
 
 def audit(
@@ -108,7 +113,8 @@ def shrinkage_rows(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("tracking_status") == vocabulary.STATUS_SHRINKAGE)
 
 
-def _tidied(rows: DataFrame, settings: AuditSettings) -> DataFrame:
+def tidied(rows: DataFrame, settings: AuditSettings) -> DataFrame:
+    """Tidy statuses and document types, label months, and put the case data last."""
     tidy = rows.withColumns(
         {
             "tracking_status": strip_text("tracking_status"),

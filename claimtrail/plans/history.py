@@ -141,8 +141,9 @@ def recovery_movement(
     calendar = _calendar(cuts)
     posted = ledger.where(F.isnotnull("amount")).select("ledger_ref", "posted_at")
     state = F.when(day_of("posted_at") <= F.col("cut"), "found").otherwise("open")
+    references = with_clean_reference(entries(history, ["ledger_ref"]))
     states = (
-        lookup(with_clean_reference(entries(history, ["ledger_ref"])), posted, ["ledger_ref"])
+        lookup(references, posted, ["ledger_ref"], spread_by=["folio"])
         .groupBy("folio")
         .agg(F.map_from_entries(F.collect_list(F.struct(_step(cuts), state))).alias("states"))
     )
