@@ -26,9 +26,9 @@ class Run:
         """A run that writes to a new folder under `spark.checkpoint.dir`."""
         return cls(spark, scratch_folder(spark), cut)
 
-    def publishing(self, report: str) -> AbstractContextManager[Draft]:
-        """Write a report, superseding only the one with the same cut and run date."""
-        return publishing(self.spark, self._folder(report))
+    def publishing(self, report: str, keep: bool = False) -> AbstractContextManager[Draft]:
+        """Write a report. It supersedes, or with `keep` amends, that of the same cut and day."""
+        return publishing(self.spark, self._folder(report), keep)
 
     def report(self, report: str) -> Store:
         """The published tables of a report."""

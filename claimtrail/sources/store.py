@@ -7,11 +7,12 @@ supersedes everything that the last one wrote, and nothing is ever overwritten o
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,13 @@ from claimtrail.sources import filesystem
 # A keyed table is folded into one part once this many parts have piled up.
 MAX_KEYED_PARTS = 16
 
+# Appended parts are merged whenever this many of one generation have piled up. A table then has a
+# logarithmic number of parts, and each row is rewritten a logarithmic number of times.
+PARTS_PER_MERGE = 4
+
+# Up to this many values are handed to a scan as a filter. More would reach most pages anyway.
+MAX_PUSHED_VALUES = 1_000
+
 
 class Store:
     """The tables in `root` as last published, with the `notes` that their writers left."""
@@ -30,15 +38,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = self._newest_version()
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, dict[str, Any]] = {}
-
-        names = filesystem.list_names(spark, f"{self.root}/_manifests")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if versions:
-            self.version = max(versions)
-            manifest = json.loads(filesystem.read_text(spark, self._manifest_path()))
+        if self.version:
+            manifest = json.loads(filesystem.read_text(spark, self._manifest_path(self.version)))
             self.notes, self._tables = manifest["notes"], manifest["tables"]
 
     @property
@@ -64,8 +68,19 @@ class Store:
             rows = first_per_key(rows, keys, [-F.col("_version")])
         return rows.drop("_version") if keys else rows
 
-    def _manifest_path(self) -> str:
-        return f"{self.root}/_manifests/{self.version:08d}.json"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:08d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
+
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
 
 
 class Draft(Store):
@@ -94,15 +109,36 @@ class Draft(Store):
 
         def write_one(name: str) -> None:
             rows = tables[name] if name in tables else if_any[name]
-            if name in tables or not rows.isEmpty():
-                self._add_part(name, rows, [], partition_by.get(name, ()))
+            self._add_part(name, rows, [], partition_by.get(name, ()))
+            if name in if_any and self.read(name).isEmpty():
+                del self._tables[name]
 
         concurrently(self.spark, write_one, [*tables, *if_any])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching those that it has, and return them as stored."""
-        self._add_part(name, rows, self._parts(name))
-        return self.spark.read.schema(rows.schema).parquet(self.paths(name)[-1])
+    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return them as stored. Older parts are merged now and then.
+
+        With `cluster_by`, each part is sorted by that column; see `scan_filter`.
+        """
+
+        def arranged(part: DataFrame) -> DataFrame:
+            if cluster_by is None:
+                return part
+            return part.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+
+        earlier = self._parts(name)
+        generations = self._tables.get(name, {}).get("generations", [0] * len(earlier))
+        self._add_part(name, arranged(rows), earlier)
+        reader = self.spark.read.schema(rows.schema)
+        added = reader.parquet(self.paths(name)[-1])
+
+        kept, generation, peers = len(earlier), 0, PARTS_PER_MERGE - 1
+        while generations[:kept][-peers:] == [generation] * peers:
+            kept, generation = kept - peers, generation + 1
+        if generation:
+            self._add_part(name, arranged(reader.parquet(*self.paths(name)[kept:])), earlier[:kept])
+        self._tables[name]["generations"] = [*generations[:kept], generation]
+        return added
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, writing only these rows. Each key may occur once."""
@@ -118,7 +154,7 @@ class Draft(Store):
     def commit(self) -> None:
         """Make this version the one that readers see."""
         manifest = json.dumps({"notes": self.notes, "tables": self._tables})
-        filesystem.create_text(self.spark, self._manifest_path(), manifest)
+        filesystem.create_text(self.spark, self._manifest_path(self.version), manifest)
 
     def _parts(self, name: str) -> list[str]:
         return self._tables[name]["parts"] if name in self._tables else []
@@ -127,10 +163,23 @@ class Draft(Store):
         self, name: str, rows: DataFrame, earlier: list[str], partition_by: Sequence[str] = ()
     ) -> None:
         part = f"{self._folder}/{name}"
+        if part in self._parts(name):
+            part += "-merged"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{part}")
         self._tables[name] = {"parts": [*earlier, part], "schema": rows.schema.jsonValue()}
 
 
+def scan_filter(rows: DataFrame, column: str) -> Column:
+    """A test that each non-null value of `column` in `rows` passes, for a table clustered by it.
+
+    If the values are few, the scan skips the files and pages without any of them.
+    """
+    values = rows.select(column).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
+    if len(values) > MAX_PUSHED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in values])
+
+
 @contextmanager
 def publishing(spark: SparkSession, root: str, keep: bool = False) -> Iterator[Draft]:
     """Write the next version of the store in `root`; it is published if the block succeeds.

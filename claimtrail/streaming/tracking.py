@@ -8,7 +8,7 @@ from claimtrail.operators.joins import lacking_match, lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 from claimtrail.plans.claims import folio_costs
 from claimtrail.plans.reconciliation import referenced, typed_postings, with_clean_reference
-from claimtrail.sources.store import Draft, Store, publishing
+from claimtrail.sources.store import Draft, Store, publishing, scan_filter
 from claimtrail.streaming.sink import publish_batches
 
 
@@ -19,6 +19,7 @@ def start_reference_matches(
 
     Either side may wait for ever, so both are kept in the tables `links` and `postings` rather
     than in a stream-to-stream join, which would hold a hot reference in a single state partition.
+    They are sorted by reference, so a small batch reads only the pages that concern it.
     """
     posting_columns = ("ledger_ref", *SOURCE_ORDER, "posted_at", "amount")
     arrivals = stack(
@@ -32,14 +33,17 @@ def start_reference_matches(
         new_postings = arrived.where(F.isnull("folio")).select(*posting_columns)
         old_links, old_postings = new_links.limit(0), new_postings.limit(0)
         if "matches" in store.tables:
-            old_links, old_postings = store.read("links"), store.read("postings")
+            concerned = scan_filter(arrived, "ledger_ref")
+            old_links = store.read("links").where(concerned)
+            old_postings = store.read("postings").where(concerned)
 
         # Narrowing the stored links to this batch's first lets Spark scan them without a shuffle.
         seen = lookup(old_links, new_links, new_links.columns, "left_semi")
-        new_links = store.append("links", lacking_match(new_links, seen, new_links.columns))
-        store.append("postings", new_postings)
+        unseen = lacking_match(new_links, seen, new_links.columns)
+        new_links = store.append("links", unseen, cluster_by="ledger_ref")
+        store.append("postings", new_postings, cluster_by="ledger_ref")
         matches = stack(
-            lookup(store.read("links"), new_postings, ["ledger_ref"], "inner"),
+            lookup(stack(old_links, new_links), new_postings, ["ledger_ref"], "inner"),
             lookup(new_links, old_postings, ["ledger_ref"], "inner"),
         )
         store.append("matches", matches)
@@ -78,6 +82,6 @@ def start_folio_states(
 def _update_states(store: Draft, entries: DataFrame, how: str) -> None:
     """Store the states of the claimed folios that have an entry ('inner'), or of all ('left')."""
     state = F.when(F.isnull("cut"), "untracked").when(F.isnull("amount"), "open").otherwise("found")
-    posted = lookup(entries, store.read("amounts"), ["ledger_ref"])
+    posted = lookup(entries, store.read("amounts"), ["ledger_ref"], spread_by=["folio"])
     folios = store.read("claimed_folios").join(posted, "folio", how)
     store.upsert("folio_states", folios.withColumn("state", state).drop("amount"), ["folio"])
