@@ -1,5 +1,9 @@
-"""Train each model, and publish its `predictions` with the `quality` that they reached."""
+"""Train each model, and publish its `predictions` with the `quality` that they reached.
 
+A classifier's quality also says how many `iterations` its training took, and if it `converged`.
+"""
+
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_literal
 from claimtrail.models import destinations, evaluation, outcomes
+from claimtrail.models.learners import Fit
 from claimtrail.session import materialize
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store
@@ -22,17 +27,21 @@ def score_carriers(
     train_before: date = destinations.TRAIN_BEFORE,
 ) -> Store:
     """Publish the report `carrier_model`; its quality is the accuracy beside the baseline."""
-    training, scored = _split(destinations.predict_carrier(writeoffs, tracking_rows, train_before))
+    fit = Fit()
+    folios = destinations.predict_carrier(writeoffs, tracking_rows, train_before, fit)
+    training, scored = _split(folios)
     quality = evaluation.accuracy(training, scored, "actual_carrier", "predicted_carrier")
-    return _publish(run, "carrier_model", scored, quality)
+    return _publish(run, "carrier_model", scored, _with_fit(quality, fit))
 
 
 def score_causes(
     writeoffs: DataFrame, run: Run, train_before: date = destinations.TRAIN_BEFORE
 ) -> Store:
     """Publish the report `cause_model`; its quality is that of the ranking."""
-    scored = materialize(destinations.predict_cause(writeoffs, train_before))
-    return _publish(run, "cause_model", scored, evaluation.ranking_quality(scored, "is_carrier"))
+    fit = Fit()
+    scored = materialize(destinations.predict_cause(writeoffs, train_before, fit))
+    quality = evaluation.ranking_quality(scored, "is_carrier")
+    return _publish(run, "cause_model", scored, _with_fit(quality, fit))
 
 
 def score_recovery(
@@ -42,9 +51,11 @@ def score_recovery(
     matured_before: date = MATURED_BEFORE,
 ) -> Store:
     """Publish the report `recovery_model`; its quality is that of the ranking of matured claims."""
-    scored = materialize(outcomes.predict_recovery(examples, train_before))
+    fit = Fit()
+    scored = materialize(outcomes.predict_recovery(examples, train_before, fit=fit))
     matured = scored.where(F.col("reserved_on") < day_literal(matured_before))
-    return _publish(run, "recovery_model", scored, evaluation.ranking_quality(matured, "recovered"))
+    quality = evaluation.ranking_quality(matured, "recovered")
+    return _publish(run, "recovery_model", scored, _with_fit(quality, fit))
 
 
 def score_delays(
@@ -61,6 +72,10 @@ def _split(folios: DataFrame) -> tuple[DataFrame, DataFrame]:
     return folios.where(~F.col("is_scored")), folios.where("is_scored").drop("is_scored")
 
 
+def _with_fit(quality: DataFrame, fit: Fit) -> DataFrame:
+    return quality.withColumns({name: F.lit(value) for name, value in asdict(fit).items()})
+
+
 def _publish(run: Run, name: str, predictions: DataFrame, quality: DataFrame) -> Store:
     with run.publishing(name) as report:
         report.write_all({"predictions": predictions, "quality": quality})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_literal, parse_day
 from claimtrail.functions.text import letters_only, strip_text, trigrams
-from claimtrail.models.learners import classify, token
+from claimtrail.models.learners import Fit, classify, token
 from claimtrail.operators.joins import lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key
 from claimtrail.plans.claims import claim_lines
@@ -24,7 +24,10 @@ TRAIN_BEFORE = date(2022, 8, 1)
 
 
 def predict_carrier(
-    writeoffs: DataFrame, tracking_rows: DataFrame, train_before: date = TRAIN_BEFORE
+    writeoffs: DataFrame,
+    tracking_rows: DataFrame,
+    train_before: date = TRAIN_BEFORE,
+    fit: Fit | None = None,
 ) -> DataFrame:
     """Name the carrier of each claimed folio from `train_before` on, as the sheet would spell it.
 
@@ -42,7 +45,8 @@ def predict_carrier(
         .join(labels, "folio", "left")
         .withColumn("is_scored", F.col("dated") >= day_literal(train_before))
     )
-    best = first_per_key(_chances(wordings, folios, []), ["folio"], [-F.col("chance"), "candidate"])
+    chances = _chances(wordings, folios, [], fit)
+    best = first_per_key(chances, ["folio"], [-F.col("chance"), "candidate"])
     return folios.join(best, "folio", "left").select(
         "folio",
         F.col("label").alias("actual_carrier"),
@@ -52,7 +56,9 @@ def predict_carrier(
     )
 
 
-def predict_cause(writeoffs: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def predict_cause(
+    writeoffs: DataFrame, train_before: date = TRAIN_BEFORE, fit: Fit | None = None
+) -> DataFrame:
     """The `score` that a folio is a carrier's fault, beside what its cause says in `is_carrier`.
 
     Folios registered from `train_before` on are scored, and so are earlier ones without a cause.
@@ -63,7 +69,7 @@ def predict_cause(writeoffs: DataFrame, train_before: date = TRAIN_BEFORE) -> Da
     is_scored = (F.col("dated") >= day_literal(train_before)) | F.isnull("label")
     folios = materialize(_folios(wordings).withColumn("is_scored", is_scored))
     score = F.sum(F.when(F.col("candidate"), F.col("chance")).otherwise(0.0))
-    scores = _chances(wordings, folios, context).groupBy("folio").agg(score.alias("score"))
+    scores = _chances(wordings, folios, context, fit).groupBy("folio").agg(score.alias("score"))
     scored = folios.where("is_scored").join(scores, "folio", "left")
     return scored.select(
         "folio", F.col("label").alias("is_carrier"), F.coalesce("score", F.lit(0.5)).alias("score")
@@ -97,7 +103,9 @@ def _folios(wordings: DataFrame) -> DataFrame:
     )
 
 
-def _chances(wordings: DataFrame, folios: DataFrame, context: Sequence[str]) -> DataFrame:
+def _chances(
+    wordings: DataFrame, folios: DataFrame, context: Sequence[str], fit: Fit | None
+) -> DataFrame:
     """The `chance` of each `candidate` label for each scored folio."""
     wording = ["destination", *context]
     tokens = F.concat(
@@ -113,7 +121,8 @@ def _chances(wordings: DataFrame, folios: DataFrame, context: Sequence[str]) ->
         .withColumn("tokens", tokens)
     )
     asked = votes.where("is_scored")
-    answers = classify(training, asked.select(*wording).distinct().withColumn("tokens", tokens))
+    questions = asked.select(*wording).distinct().withColumn("tokens", tokens)
+    answers = classify(training, questions, fit=fit)
     return (
         lookup(asked, answers.drop("tokens"), wording, "inner", match_nulls=True)
         .select("folio", "weight", F.explode("chances").alias("candidate", "chance"))

@@ -1,10 +1,9 @@
 """How well a model did on folios that it had not seen. Each measure is a table of one row."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared to this many decimals, which bounds the histogram that ranks them.
-SCORE_DECIMALS = 4
+from claimtrail.operators.ordered import with_running_totals
 
 
 def accuracy(training: DataFrame, scored: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -40,14 +39,12 @@ def absolute_error(
 def ranking_quality(scored: DataFrame, actual: str, score: str = "score") -> DataFrame:
     """The `auc`: how often a true row outscores a false one, ties counting half."""
     trues, falses = F.col("trues"), F.col("falses")
-    beaten = F.sum(falses).over(Window.orderBy("score")) - falses / 2
+    counts = scored.groupBy(F.col(score).alias("score")).agg(
+        F.count_if(actual).alias("trues"), F.count_if(~F.col(actual)).alias("falses")
+    )
+    wins = F.sum(trues * (F.col("falses_so_far") - falses / 2))
     pairs = F.sum(trues).cast("double") * F.sum(falses)
-    return (
-        scored.groupBy(F.round(score, SCORE_DECIMALS).alias("score"))
-        .agg(F.count_if(actual).alias("trues"), F.count_if(~F.col(actual)).alias("falses"))
-        .withColumn("wins", trues * beaten)
-        .agg(
-            F.coalesce(F.sum(trues + falses), F.lit(0)).alias("labelled_count"),
-            F.try_divide(F.sum("wins"), pairs).alias("auc"),
-        )
+    return with_running_totals(counts, [], ["score"], {"falses_so_far": falses}).agg(
+        F.coalesce(F.sum(trues + falses), F.lit(0)).alias("labelled_count"),
+        F.try_divide(wins, pairs).alias("auc"),
     )

@@ -1,12 +1,14 @@
 """Linear models over `tokens`, an array of text features, and any numeric columns.
 
-Training rows have a `label` and a `weight`. Vocabulary and coefficients come from them alone, and
-the vocabulary's size bounds the model however many rows there are.
+Training rows have a `label` and a `weight`, and the coefficients come from them alone. Every token
+counts, however rare. Tokens are hashed, so the number of buckets bounds the model however many
+rows there are, and only the buckets in use take up room.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,8 +16,28 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 4_000
-ITERATIONS = 20
+TOKEN_BUCKETS = 1 << 18
+
+# Training ends when the loss improves by less than this share.
+TOLERANCE = 1e-4
+
+# Guards against a fit that never settles; `Fit.converged` says if it was reached.
+MAX_ITERATIONS = 5_000
+
+# Each label has a coefficient per bucket and a chance per scored row, so more are refused.
+MAX_LABELS = 200
+
+
+class TooManyLabels(ValueError):
+    """The labels are free text rather than classes, and need cleaning first."""
+
+
+@dataclass
+class Fit:
+    """How training went. Pass one to `classify` to have it filled in."""
+
+    iterations: int = 0
+    converged: bool = True
 
 
 def token(name: str) -> Column:
@@ -23,22 +45,33 @@ def token(name: str) -> Column:
     return F.concat_ws("=", F.lit(name), name)
 
 
-def classify(training: DataFrame, scored: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
+def classify(
+    training: DataFrame, scored: DataFrame, numeric: Sequence[str] = (), fit: Fit | None = None
+) -> DataFrame:
     """Add `chances` to `scored`: a map from each training label to its probability."""
-    labels, weight = training.agg(F.sort_array(F.collect_set("label")), F.sum("weight")).first()
-    known = F.lit(labels).cast(f"array<{training.schema['label'].dataType.simpleString()}>")
-    if len(labels) < 2:
-        certain = F.array_repeat(F.lit(1.0), len(labels))
+    weights = dict(training.groupBy("label").sum("weight").limit(MAX_LABELS + 1).collect())
+    if len(weights) > MAX_LABELS:
+        raise TooManyLabels(f"There are more than {MAX_LABELS} different labels.")
+    label_type = training.schema["label"].dataType.simpleString()
+    known = F.lit(sorted(weights)).cast(f"array<{label_type}>")
+    if len(weights) < 2:
+        certain = F.array_repeat(F.lit(1.0), len(weights))
         return scored.withColumn("chances", F.map_from_arrays(known, certain))
 
     indexed = training.withColumn("target", F.array_position(known, F.col("label")) - 1.0)
     learner = LogisticRegression(
-        labelCol="target", weightCol="weight", regParam=_penalty(weight), maxIter=ITERATIONS
+        labelCol="target",
+        weightCol="weight",
+        regParam=_penalty(sum(weights.values())),
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
     )
+    model = _fitted(learner, indexed, numeric)
+    if fit is not None:
+        fit.iterations = model.stages[-1].summary.totalIterations
+        fit.converged = fit.iterations < MAX_ITERATIONS
     chances = F.map_from_arrays(known, vector_to_array("probability"))
-    return _fit_and_apply(learner, indexed, scored, numeric).select(
-        *scored.columns, chances.alias("chances")
-    )
+    return model.transform(_hashed(scored)).select(*scored.columns, chances.alias("chances"))
 
 
 def regress(training: DataFrame, scored: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +82,8 @@ def regress(training: DataFrame, scored: DataFrame, numeric: Sequence[str] = ())
     learner = LinearRegression(
         weightCol="weight", regParam=_penalty(weight), predictionCol="estimate"
     )
-    return _fit_and_apply(learner, training, scored, numeric).select(*scored.columns, "estimate")
+    model = _fitted(learner, training, numeric)
+    return model.transform(_hashed(scored)).select(*scored.columns, "estimate")
 
 
 def _penalty(weight: float) -> float:
@@ -57,14 +91,15 @@ def _penalty(weight: float) -> float:
     return 0.01 + 10 / weight
 
 
-def _fit_and_apply(
-    learner: Estimator, training: DataFrame, scored: DataFrame, numeric: Sequence[str]
-) -> DataFrame:
+def _hashed(rows: DataFrame) -> DataFrame:
+    buckets = F.transform("tokens", lambda text: F.pmod(F.xxhash64(text), F.lit(TOKEN_BUCKETS)))
+    return rows.withColumn("buckets", buckets.cast("array<string>"))
+
+
+def _fitted(learner: Estimator, training: DataFrame, numeric: Sequence[str]) -> PipelineModel:
     stages = [
-        CountVectorizer(
-            inputCol="tokens", outputCol="seen", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
+        CountVectorizer(inputCol="buckets", outputCol="seen", vocabSize=TOKEN_BUCKETS, binary=True),
         VectorAssembler(inputCols=["seen", *numeric], outputCol="features"),
         learner,
     ]
-    return Pipeline(stages=stages).fit(training).transform(scored)
+    return Pipeline(stages=stages).fit(_hashed(training))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimtrail.functions.dates import day_literal, day_of, days_between
 from claimtrail.functions.money import total
 from claimtrail.functions.rules import location_type
-from claimtrail.models.learners import classify, regress, token
+from claimtrail.models.learners import Fit, classify, regress, token
 from claimtrail.session import materialize
 
 TRAIN_BEFORE = date(2022, 6, 1)
@@ -46,13 +46,16 @@ def claim_examples(claims: DataFrame, followups: DataFrame) -> DataFrame:
 
 
 def predict_recovery(
-    examples: DataFrame, train_before: date = TRAIN_BEFORE, within_days: int = 90
+    examples: DataFrame,
+    train_before: date = TRAIN_BEFORE,
+    within_days: int = 90,
+    fit: Fit | None = None,
 ) -> DataFrame:
     """The `score` that a folio from `train_before` on is `recovered` within `within_days`."""
     recovered = F.coalesce(F.col("delay") <= within_days, F.lit(False))
     labelled = materialize(examples.withColumn("label", recovered))
     is_scored = F.col("reserved_on") >= day_literal(train_before)
-    scored = classify(labelled.where(~is_scored), labelled.where(is_scored), ["log_cost"])
+    scored = classify(labelled.where(~is_scored), labelled.where(is_scored), ["log_cost"], fit)
     unseen = F.when(F.size("chances") == 0, 0.5).otherwise(0.0)
     score = F.round(F.coalesce(F.try_element_at("chances", F.lit(True)), unseen), 6)
     return scored.select(

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.models import destinations, outcomes
+from claimtrail.models import destinations, evaluation, learners, outcomes
 from claimtrail.queries import predictions, sql
 from claimtrail.queries.books import Books
 from claimtrail.session import materialize
-from tests.support.frames import bag, duck, rows_of, source_table
+from tests.support.frames import bag, duck, frame, rows_of, source_table
 
 
 def labels(folder, since, *columns):
@@ -37,6 +37,7 @@ def test_carriers_are_named_far_better_than_by_the_commonest(spark, sample_dir,
     quality = run.report("carrier_model").read("quality").first()
     assert quality.accuracy == pytest.approx(np.mean([a == p for a, p, _ in rows if a]))
     assert quality.accuracy >= quality.baseline_accuracy + 0.3
+    assert quality.converged and quality.iterations > 0
 
 
 def test_carrier_faults_outscore_other_causes(spark, sample_dir, run):
@@ -45,7 +46,7 @@ def test_carrier_faults_outscore_other_causes(spark, sample_dir, run):
     assert bag(result, "folio", "is_carrier") == bag(expected)
     auc = area_under_curve(rows_of(result, "is_carrier", "score"))
     assert auc >= 0.85
-    assert run.report("cause_model").read("quality").first().auc == pytest.approx(auc, abs=1e-3)
+    assert run.report("cause_model").read("quality").first().auc == pytest.approx(auc, abs=1e-9)
 
 
 def test_recovered_claims_outscore_others(spark, large_sample_dir, run):
@@ -55,7 +56,7 @@ def test_recovered_claims_outscore_others(spark, large_sample_dir, run):
     matured = result.where("reserved_on < '2022-09-01'")
     auc = area_under_curve(rows_of(matured, "recovered", "score"))
     assert auc >= 0.63
-    assert run.report("recovery_model").read("quality").first().auc == pytest.approx(auc, abs=1e-3)
+    assert run.report("recovery_model").read("quality").first().auc == pytest.approx(auc, abs=1e-9)
 
 
 def test_delays_are_predicted_better_than_by_the_median(spark, large_sample_dir, run):
@@ -143,3 +144,25 @@ def test_without_earlier_claims_there_is_no_delay_and_an_even_chance(spark, odd_
     assert set(rows_of(outcomes.predict_recovery(examples, date(2022, 1, 1)), "score")) == {(0.5,)}
     delays = outcomes.predict_delay(examples, date(2022, 1, 1))
     assert set(rows_of(delays, "predicted_days")) == {(None,)}
+
+
+def test_the_rarest_of_over_4000_tokens_is_learnt(spark):
+    common = [f"t{number}" for number in range(4_200)]
+    examples = [(common, "a"), (common, "b")] * 3 + [(["rare a"], "a"), (["rare b"], "b")]
+    schema = "tokens array<string>, label string, weight double"
+    rows, fit = frame(spark, [(*example, 100.0) for example in examples], schema), learners.Fit()
+    scored = learners.classify(rows, rows.where(F.size("tokens") == 1), fit=fit).collect()
+    assert [row.chances[row.label] > 0.9 for row in scored] == [True, True]
+    assert fit.converged
+
+
+def test_free_text_labels_are_refused(spark):
+    rows = spark.range(learners.MAX_LABELS + 1).selectExpr("id AS label", "1d AS weight")
+    with pytest.raises(learners.TooManyLabels):
+        learners.classify(rows, rows)
+
+
+def test_ranking_quality_tells_the_closest_scores_apart(spark):
+    scores = [(False, 0.500001), (True, 0.500002), (False, 0.500002), (True, 0.500003), (None, 0.9)]
+    scored = frame(spark, scores, "actual boolean, score double")
+    assert rows_of(evaluation.ranking_quality(scored, "actual")) == [(4, 3.5 / 4)]
