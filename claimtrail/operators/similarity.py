@@ -4,23 +4,23 @@ Both operators take distinct values in a column `text`, and distinct candidates
 text has many keys, which Spark's size estimates overlook, so joins on keys forbid a broadcast.
 """
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.text import trigrams
 from claimtrail.operators.joins import lookup
-from claimtrail.operators.rows import first_per_key, stack
+from claimtrail.operators.rows import first_per_key
 from claimtrail.session import materialize
 
 # Marks the place of an unknown character. The compared texts must not contain it.
 _WILDCARD = "?"
 
-# Two texts of similarity s share a band's bucket with probability s ** HASHES_PER_BAND.
-BANDS = 12
-HASHES_PER_BAND = 3
-
-# Keeps a bound that is exactly on a whole number from being rounded past it.
-_SLACK = 1e-9
+# Two texts of similarity s share the bucket of a band of n hashes with probability s ** n. Short
+# bands find a lone partner; long ones tell a partner from the many that are merely related.
+SIGNATURE_HASHES = 96
+BAND_LENGTHS = (3,) * 16 + (5,) * 48
 
 
 def within_one_edit(texts: DataFrame, partners: DataFrame) -> DataFrame:
@@ -52,26 +52,30 @@ def within_one_edit(texts: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
-    """One partner for every text that has any with a trigram `similarity` of at least `threshold`.
+    """A partner for nearly every text that has any with a trigram `similarity` of `threshold`.
 
-    The similarity is Jaccard's. Two stages keep families of near copies from being compared in
-    full. First, each text tries one representative from each of its MinHash buckets, which settles
-    the members of such families at a fixed cost, though not always with their closest partner.
-    An exact search then serves all the others.
+    The similarity is Jaccard's, and is verified for each of the `candidate_pairs`. A text whose
+    only partner is at 0.6 is missed about once in 2,000; in a crowd of texts just below the
+    threshold it is missed more often.
     """
-    texts, partners = _trigram_sets(texts, "text"), _trigram_sets(partners, "partner")
+    shared = F.size(F.array_intersect("text_grams", "partner_grams"))
+    similarity = shared / (F.size("text_grams") + F.size("partner_grams") - shared)
+    pairs = candidate_pairs(texts, partners)
+    scored = pairs.select("text", "partner", similarity.alias("similarity"))
+    best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
+    return best.where(F.col("similarity") >= threshold)
 
-    def best_of(candidates: DataFrame) -> DataFrame:
-        pairs = _pairs_of(candidates, texts, partners)
-        shared = F.size(F.array_intersect("text_grams", "partner_grams"))
-        similarity = shared / (F.size("text_grams") + F.size("partner_grams") - shared)
-        scored = pairs.select("text", "partner", similarity.alias("similarity"))
-        best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
-        return best.where(F.col("similarity") >= threshold)
 
-    settled = materialize(best_of(_bucket_representatives(texts, partners)))
-    others = texts.join(settled, "text", "left_anti")
-    return stack(settled, best_of(_rare_trigram_pairs(others, partners, threshold)))
+def candidate_pairs(texts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each text with one partner from each of its MinHash buckets, so at most one per band.
+
+    A bucket is represented by its shortest partner, which has the least that a text could lack.
+    """
+    texts, partners = _trigram_sets(texts, "text"), _trigram_sets(partners, "partner")
+    order = ["size", F.xxhash64("bucket", "partner_id")]
+    representatives = first_per_key(_buckets(partners, "partner"), ["bucket"], order).drop("size")
+    meetings = lookup(_buckets(texts, "text"), representatives.hint("merge"), ["bucket"], "inner")
+    return _pairs_of(meetings, texts, partners)
 
 
 def _pairs_of(candidates: DataFrame, texts: DataFrame, partners: DataFrame) -> DataFrame:
@@ -98,45 +102,15 @@ def _trigram_sets(rows: DataFrame, side: str) -> DataFrame:
     return materialize(sets)
 
 
-def _grams(sets: DataFrame, side: str) -> DataFrame:
-    return sets.select(f"{side}_id", F.explode(f"{side}_grams").alias("gram"))
-
-
-def _bucket_representatives(texts: DataFrame, partners: DataFrame) -> DataFrame:
-    minima = [F.min(F.xxhash64(F.lit(seed), "gram")) for seed in range(BANDS * HASHES_PER_BAND)]
-    buckets = F.array(*[F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)])
-
-    def bucketed(sets: DataFrame, side: str) -> DataFrame:
-        signatures = _grams(sets, side).groupBy(f"{side}_id").agg(buckets.alias("bucket"))
-        return signatures.withColumn("bucket", F.explode("bucket"))
-
-    representatives = first_per_key(
-        bucketed(partners, "partner"), ["bucket"], [F.xxhash64("bucket", "partner_id")]
+def _buckets(sets: DataFrame, side: str) -> DataFrame:
+    """One row per text and band. The bands are fixed draws from one signature of minima."""
+    draws = random.Random(0)
+    bands = [draws.sample(range(SIGNATURE_HASHES), length) for length in BAND_LENGTHS]
+    hashes = ", ".join(f"xxhash64({', '.join(f'minima[{n}]' for n in band)})" for band in bands)
+    grams = F.col(f"{side}_grams")
+    minima = F.transform(
+        F.sequence(F.lit(1), F.lit(SIGNATURE_HASHES)),
+        lambda seed: F.array_min(F.transform(grams, lambda gram: F.xxhash64(seed, gram))),
     )
-    return lookup(bucketed(texts, "text"), representatives.hint("merge"), ["bucket"], "inner")
-
-
-def _rare_trigram_pairs(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
-    """Candidates by prefix and position filtering (Xiao et al., WWW 2008), which misses no pair.
-
-    With each text's trigrams sorted from rare to common, similar texts must share one so early
-    that enough trigrams are left on both sides to reach the threshold.
-    """
-    frequencies = _grams(partners, "partner").groupBy("gram").count()
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-
-    def prefixes(sets: DataFrame, side: str) -> DataFrame:
-        size, left = F.col(f"{side}_size"), F.col(f"{side}_left")
-        return (
-            lookup(_grams(sets, side), frequencies, ["gram"])
-            .groupBy(f"{side}_id")
-            .agg(rare_first.alias("grams"), F.count("*").alias(f"{side}_size"))
-            .select(f"{side}_id", size, F.posexplode("grams").alias("place", "gram"))
-            .select(f"{side}_id", size, (size - F.col("place")).alias(f"{side}_left"), "gram")
-            .where(left + _SLACK >= size * threshold)
-        )
-
-    filed = prefixes(partners, "partner").hint("merge")
-    pairs = lookup(prefixes(texts, "text"), filed, ["gram"], "inner")
-    needed = (F.col("text_size") + F.col("partner_size")) * (threshold / (1 + threshold))
-    return pairs.where(F.least("text_left", "partner_left") + _SLACK >= needed)
+    signed = sets.select(f"{side}_id", F.size(grams).alias("size"), minima.alias("minima"))
+    return signed.selectExpr(f"{side}_id", "size", f"explode(array({hashes})) AS bucket")

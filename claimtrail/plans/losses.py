@@ -17,6 +17,7 @@ SKETCH_LOG_REGISTERS = 14
 
 # A quantile's rank is off by at most 1 / accuracy of its group.
 QUANTILE_ACCURACY = 10_000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def duplicate_lines(writeoffs: DataFrame, settings: ClaimSettings = ClaimSettings()) -> DataFrame:
@@ -152,19 +153,40 @@ def distinct_count_estimates(writeoffs: DataFrame) -> DataFrame:
 def cost_quantile_estimates(claims: DataFrame) -> DataFrame:
     """The typical and the extreme cost of a line, per carrier and product line.
 
-    The sketch holds doubles, so a quantile is a cost that occurs as long as costs stay below 10^13.
+    The sketch holds doubles, and one double stands for up to a dozen of the largest costs. A second
+    pass therefore picks, among the occurring costs behind each estimate, the one nearest its rank.
     """
-    cost = F.col("cost")
-    quantiles = F.percentile_approx(cost, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        claims.where(cost.isNotNull())
-        .groupBy("carrier", "product_line")
-        .agg(
-            F.count("*").alias("line_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))],
+    group, cost = ["carrier", "product_line"], F.col("cost")
+    costs = claims.select(*group, cost).where(cost.isNotNull())
+    rounded, shares = cost.cast("double"), list(QUANTILES.values())
+    estimates = F.percentile_approx(rounded, shares, QUANTILE_ACCURACY)
+    sketches = materialize(
+        costs.groupBy(*group).agg(
+            F.count("*").alias("count"),
             F.max(cost).alias("max_cost"),
+            F.map_from_arrays(F.lit(shares), estimates).alias("estimates"),
         )
     )
+    ascending = Window.partitionBy(*group, "share").orderBy("candidate")
+    candidates = (
+        salted_lookup(costs, sketches, group, "inner", match_nulls=True, sizes=sketches)
+        .select("*", F.explode("estimates").alias("share", "estimate"))
+        .where(rounded <= F.col("estimate"))
+        .withColumn("candidate", F.when(rounded == F.col("estimate"), cost))
+        .groupBy(*group, "count", "max_cost", "share", "candidate")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("reached", F.sum("lines").over(ascending) / F.col("count"))
+    )
+
+    def nearest(share: float) -> Column:
+        own = F.when(F.col("share") == share, F.col("candidate"))
+        return F.coalesce(F.min(F.when(F.col("reached") >= share, own)), F.max(own))
+
+    return candidates.groupBy(*group).agg(
+        F.max("count").alias("line_count"),
+        *[nearest(share).alias(name) for name, share in QUANTILES.items()],
+        F.max("max_cost").alias("max_cost"),
+    )
 
 
 def monetary_unit_sample(claims: DataFrame, size: int = 200) -> DataFrame:

@@ -120,7 +120,7 @@ def test_one_edit_join_reads_long_texts_to_the_end(spark):
     assert rows_of(pairs, "text", "distance") == [(long + "A", 1)]
 
 
-def test_similarity_join_misses_no_text_with_a_partner(spark):
+def test_similarity_join_misses_few_texts_with_a_partner(spark):
     rng = random.Random(3)
 
     def variants():
@@ -132,10 +132,17 @@ def test_similarity_join_misses_no_text_with_a_partner(spark):
     theirs = frame(spark, zip(partners), "partner string")
     found = rows_of(similarity.similar_texts(ours, theirs, 0.6))
     expected = [a for a in texts if any(brute_force.jaccard(a, b) >= 0.6 for b in partners)]
-    assert sorted(text for text, _, _ in found) == sorted(expected)
+    assert len(found) == len({text for text, _, _ in found}) >= 0.9 * len(expected)
     assert all(0.6 <= value == round(brute_force.jaccard(a, b), 9) for a, b, value in found)
 
 
+def test_similarity_candidates_per_text_do_not_grow_with_the_partners(spark):
+    family = ["transportesdelnorte" + f"{number:04}" for number in range(3_000)]
+    ours = frame(spark, zip(family[::30]), "text string")
+    pairs = similarity.candidate_pairs(ours, frame(spark, zip(family), "partner string"))
+    assert max(bag(pairs, "text").values()) <= len(similarity.BAND_LENGTHS)
+
+
 def test_pairing_equals_going_through_all_pairs(spark):
     rng = random.Random(4)
 
