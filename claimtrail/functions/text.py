@@ -32,12 +32,6 @@ def location_label(location_id: ColumnLike, name: ColumnLike) -> Column:
     return F.concat(location_id, F.lit(" - "), name)
 
 
-def null_if_missing(text: ColumnLike) -> Column:
-    """Null for a field that is empty or spells a missing value, else the field as it is."""
-    text = as_column(text)
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
-
-
 def translated(text: ColumnLike, translations: Mapping[str, str]) -> Column:
     """The translation of exactly this text, or null if there is none."""
     pairs = [F.lit(item) for pair in translations.items() for item in pair]

@@ -1,18 +1,17 @@
 """Check and land what was delivered, setting aside whatever needs correcting."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_literal
 from claimtrail.functions.text import location_label
 from claimtrail.operators.columns import named, require_columns
 from claimtrail.plans import quality
-from claimtrail.session import cached
-from claimtrail.sources import landing
+from claimtrail.session import concurrently, materialize_pass
+from claimtrail.sources import extracts, landing
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Draft, Store
 
@@ -21,9 +20,9 @@ class UnreadableValues(ValueError):
     """Strict validation found money or dates that cannot be read."""
 
 
-def of_cut(rows: DataFrame, cut: date) -> DataFrame:
-    """The files or rows that belong to one cut."""
-    return rows.where(F.col("cut") == day_literal(cut))
+def of_cut(files: DataFrame, cut: date) -> DataFrame:
+    """The files of one cut, and those without any, since they may have been meant for it."""
+    return files.where((F.col("cut") == day_literal(cut)) | F.isnull("cut"))
 
 
 def check_files(files: DataFrame, run: Run) -> Store:
@@ -37,7 +36,8 @@ def check_files(files: DataFrame, run: Run) -> Store:
 
 def land_kind(files: DataFrame, kind: str, run: Run) -> Store:
     """Publish the report `landed_<kind>`: the `records` of all cuts, and what was set aside."""
-    with _decoded(files, [kind]) as blocks, run.publishing(f"landed_{kind}") as report:
+    blocks = _decoded(files.where(F.col("kind") == kind))
+    with run.publishing(f"landed_{kind}") as report:
         report.write_all(
             {"records": landing.land_records(blocks, kind), **_set_aside(blocks)},
             partition_by={"records": ["cut"]},
@@ -47,8 +47,8 @@ def land_kind(files: DataFrame, kind: str, run: Run) -> Store:
 
 def land_workbooks(files: DataFrame, run: Run) -> Store:
     """Publish the report `landed_workbooks`: their `cells`, and the `rejected_files`."""
-    workbooks = landing.decode_files(files.where(landing.is_workbook()))
-    with cached(workbooks) as blocks, run.publishing("landed_workbooks") as report:
+    blocks = _decoded(files.where(landing.is_workbook()))
+    with run.publishing("landed_workbooks") as report:
         report.write_all(
             {"cells": landing.land_cells(blocks), "rejected_files": landing.rejected_files(blocks)},
             partition_by={"cells": ["cut", "kind"]},
@@ -56,23 +56,40 @@ def land_workbooks(files: DataFrame, run: Run) -> Store:
     return report
 
 
+def decode_cut(files: DataFrame, cut: date, kinds: Sequence[str]) -> DataFrame:
+    """The blocks of one cut's files of these kinds, decoded once and stored."""
+    return _decoded(of_cut(files, cut).where(F.col("kind").isin(*kinds)))
+
+
 def land_cut(files: DataFrame, cut: date, kinds: Sequence[str], report: Draft) -> list[DataFrame]:
-    """Land one cut's files of each kind as `input_<kind>` in a report, and return those tables.
+    """`land_blocks` for one cut's files of these kinds."""
+    return land_blocks(decode_cut(files, cut, kinds), kinds, report)
+
 
-    Every file is decoded once. The rest of a job reads columns from Parquet, and the report keeps
-    the evidence on which it rests, along with the `rejected_files` and `overlong_records`.
+def land_blocks(blocks: DataFrame, kinds: Sequence[str], report: Draft) -> list[DataFrame]:
+    """Land the decoded files of each kind as `input_<kind>` in a report, and return those tables.
+
+    The rest of a job reads columns from Parquet, and the report keeps the evidence on which it
+    rests, along with the `rejected_files` and `overlong_records`.
     """
-    with _decoded(of_cut(files, cut), kinds) as blocks:
-        inputs = {
-            f"input_{kind}": landing.land_records(blocks, kind)
-            .withColumnRenamed("path", "source_file")
-            .drop("cut")
-            for kind in kinds
-        }
-        report.write_all({**inputs, **_set_aside(blocks)})
+    inputs = {f"input_{kind}": _source_table(blocks, kind) for kind in kinds}
+    report.write_all({**inputs, **_set_aside(blocks)})
     return [report.read(name) for name in inputs]
 
 
+def load_extract(spark: SparkSession, path: str, kind: str, table: str) -> dict[str, str]:
+    """Write text files of any size as the source table `table`, a new Parquet folder.
+
+    What is set aside goes into two folders beside it, which are returned by name.
+    """
+    blocks = extracts.decode_extract(spark, path, kind, date.today())
+    findings = _set_aside(blocks)
+    folders = {name: f"{table.rstrip('/')}.{name}" for name in findings}
+    outputs = {table: _source_table(blocks, kind)} | {folders[n]: findings[n] for n in findings}
+    concurrently(spark, lambda folder: outputs[folder].write.parquet(folder), outputs)
+    return folders
+
+
 def validate_values(tables: Mapping[str, DataFrame], run: Run, strict: bool = False) -> Store:
     """Publish the report `validation`: `quarantined_<table>` rows and their `unreadable_values`.
 
@@ -105,8 +122,13 @@ def prune_writeoffs(writeoffs: DataFrame, run: Run) -> Store:
     return report
 
 
-def _decoded(files: DataFrame, kinds: Sequence[str]) -> AbstractContextManager[DataFrame]:
-    return cached(landing.decode_files(files.where(F.col("kind").isin(*kinds))))
+def _decoded(files: DataFrame) -> DataFrame:
+    """Stored by kind, so that each input reads only its own blocks."""
+    return materialize_pass(landing.decode_files(files), "kind")
+
+
+def _source_table(blocks: DataFrame, kind: str) -> DataFrame:
+    return landing.land_records(blocks, kind).withColumnRenamed("path", "source_file").drop("cut")
 
 
 def _set_aside(blocks: DataFrame) -> dict[str, DataFrame]:

@@ -1,10 +1,16 @@
 """Listings for store control: returns without supporting documents, and duplicate write-offs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimtrail.jobs.intake import land_cut
-from claimtrail.operators.columns import filled_counts
-from claimtrail.operators.rows import SOURCE_ORDER
+from claimtrail.operators.columns import (
+    filled_counts,
+    keys_in,
+    spread_columns,
+    spread_fill,
+    spread_map,
+)
 from claimtrail.plans.losses import duplicate_lines
 from claimtrail.plans.returns import unsupported_lines
 from claimtrail.sources.reports import Run
@@ -14,17 +20,32 @@ REPORT = "unsupported_returns"
 
 
 def check_returns_cut(files: DataFrame, run: Run) -> Store:
-    """Publish the report of `publish_unsupported_returns` from the raw files of the run's cut."""
+    """Publish the report of `publish_unsupported_returns` from the raw files of the run's cut.
+
+    Each line also has its record's `path` and `source_row` and the files' other columns, whose
+    filled values `other_filled_counts` counts per site type and header.
+    """
     with run.publishing(REPORT) as report:
         return_lines, unsupported = land_cut(files, run.cut, ["returns", "unsupported"], report)
-        _write_unsupported(report, return_lines, unsupported)
+        headers = keys_in(return_lines, F.col("others"))
+        selected = unsupported_lines(return_lines, unsupported)
+        lines = spread_map(selected.withColumnRenamed("source_file", "path"), "others", headers)
+        lines = report.write("lines", lines)
+        known = lines.drop("path", "source_row", *spread_columns(lines))
+        report.write_all(
+            {
+                "filled_counts": filled_counts(known, ["location_type"]),
+                "other_filled_counts": spread_fill(lines, ["location_type"]),
+            }
+        )
     return report
 
 
 def publish_unsupported_returns(return_lines: DataFrame, unsupported: DataFrame, run: Run) -> Store:
     """Publish the report `unsupported_returns`: the `lines`, and `filled_counts` per site type."""
     with run.publishing(REPORT) as report:
-        _write_unsupported(report, return_lines, unsupported)
+        lines = report.write("lines", unsupported_lines(return_lines, unsupported))
+        report.write("filled_counts", filled_counts(lines, ["location_type"]))
     return report
 
 
@@ -33,8 +54,3 @@ def publish_duplicate_lines(writeoffs: DataFrame, run: Run) -> Store:
     with run.publishing("duplicate_writeoffs") as report:
         report.write("lines", duplicate_lines(writeoffs))
     return report
-
-
-def _write_unsupported(report: Draft, return_lines: DataFrame, unsupported: DataFrame) -> None:
-    lines = report.write("lines", unsupported_lines(return_lines, unsupported))
-    report.write("filled_counts", filled_counts(lines.drop(*SOURCE_ORDER), ["location_type"]))

@@ -1,6 +1,8 @@
 """The reconciliation of one cut, its exception tables and controls, and the backfill of many."""
 
+import operator
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,15 @@ from pyspark.sql import functions as F
 from claimtrail import vocabulary
 from claimtrail.functions.dates import day_literal
 from claimtrail.functions.money import TOTAL, total
-from claimtrail.jobs.intake import land_cut
+from claimtrail.jobs.intake import decode_cut, land_blocks
+from claimtrail.operators.columns import keys_in, spread_map
 from claimtrail.operators.rows import stack
 from claimtrail.plans import audit, controls, quality, reconciliation
 from claimtrail.plans.claims import prepare_claims
 from claimtrail.plans.history import cuts_in
 from claimtrail.session import concurrently, materialize
 from claimtrail.settings import ClaimSettings
+from claimtrail.sources.extracts import decode_extract
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Draft, Store
 
@@ -29,25 +33,48 @@ class ControlFailure(RuntimeError):
     """Cost was lost or invented between the claims and a table of the report."""
 
 
-def reconcile_cut(files: DataFrame, run: Run, settings: ClaimSettings = ClaimSettings()) -> Store:
+def reconcile_cut(
+    files: DataFrame,
+    run: Run,
+    settings: ClaimSettings = ClaimSettings(),
+    extract: str | None = None,
+    loaded: DataFrame | None = None,
+) -> Store:
     """Reconcile the run's cut from its raw files, and publish the report `reconciliation`.
 
     Besides the tables of `publish_reconciliation`, it holds the inputs as read (`input_ledger`
-    still with its repeated references), what was set aside, and the `unreadable_values`.
+    still with its repeated references), what was set aside, and the `unreadable_values`. Each claim
+    in the detail also has its record's `path` and `source_row`, and the extract's other columns
+    unless they are empty throughout.
+
+    In place of the cut's write-off files, pass the path of a text `extract` of any size, or the
+    table that `intake.load_extract` has `loaded` from one.
     """
+    others = ["tracking", "closures", "ledger"]
+    kinds = others if loaded is not None else [*others, "writeoffs"]
+    blocks = decode_cut(files, run.cut, others if extract else kinds)
+    if extract:
+        blocks = stack(blocks, decode_extract(run.spark, extract, "writeoffs", run.cut))
     with run.publishing(REPORT) as report:
-        writeoffs, tracking_rows, closures, postings = land_cut(
-            files, run.cut, ["writeoffs", "tracking", "closures", "ledger"], report
-        )
-        followups = reconciliation.follow_up(
-            reconciliation.prepare_tracking(tracking_rows), reconciliation.prepare_ledger(postings)
-        )
-        converted = {"writeoff_lines": writeoffs, "ledger_postings": postings}
-        unreadable = quality.unreadable_values(
-            {name: quality.unreadable_rows(rows, name) for name, rows in converted.items()}
-        )
-        claims = prepare_claims(writeoffs, settings)
-        _write_reconciliation(report, claims, followups, closures, unreadable_values=unreadable)
+        tracking_rows, closures, postings, *landed = land_blocks(blocks, kinds, report)
+        writeoffs = landed[0] if landed else loaded
+        _reconcile_landed(report, writeoffs, tracking_rows, closures, postings, settings)
+    return report
+
+
+def reconcile_extract(
+    extract: str,
+    tracking_rows: DataFrame,
+    closures: DataFrame,
+    postings: DataFrame,
+    run: Run,
+    settings: ClaimSettings = ClaimSettings(),
+) -> Store:
+    """`reconcile_cut` for a write-off extract of any size and other inputs that are tables."""
+    blocks = decode_extract(run.spark, extract, "writeoffs", run.cut)
+    with run.publishing(REPORT) as report:
+        (writeoffs,) = land_blocks(blocks, ["writeoffs"], report)
+        _reconcile_landed(report, writeoffs, tracking_rows, closures, postings, settings)
     return report
 
 
@@ -55,8 +82,9 @@ def publish_reconciliation(
     claims: DataFrame, followups: DataFrame, closures: DataFrame, run: Run
 ) -> Store:
     """Publish the report `reconciliation`: `detail`, `folios`, `documents` and any exceptions."""
+    lines = reconciliation.reconcile_lines(claims, followups, closures)
     with run.publishing(REPORT) as report:
-        _write_reconciliation(report, claims, followups, closures)
+        _write_reconciliation(report, lines, closures)
     return report
 
 
@@ -158,25 +186,50 @@ def stored_totals(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     )
 
 
-def _write_reconciliation(
-    report: Draft, claims: DataFrame, followups: DataFrame, closures: DataFrame, **others: DataFrame
+def _reconcile_landed(
+    report: Draft,
+    writeoffs: DataFrame,
+    tracking_rows: DataFrame,
+    closures: DataFrame,
+    postings: DataFrame,
+    settings: ClaimSettings,
 ) -> None:
-    # Only the detail needs the joins. Every other table is a narrow scan of the stored detail.
-    lines = reconciliation.reconcile_lines(claims, followups, closures)
-    report.write_all({"detail": lines, **others})
-    detail = report.read("detail")
-    closed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
-    report.write_all(
-        {
-            "folios": reconciliation.summarize_folios(detail),
-            "documents": reconciliation.summarize_documents(detail),
-        },
-        if_any={
-            "claims_without_closure": _without_closure(detail).select(*claims.columns),
+    def write_findings() -> None:
+        converted = {"writeoff_lines": writeoffs.drop("others"), "ledger_postings": postings}
+        offenders = {name: quality.unreadable_rows(rows, name) for name, rows in converted.items()}
+        report.write("unreadable_values", quality.unreadable_values(offenders))
+
+    def write_results() -> None:
+        followups = reconciliation.follow_up(
+            reconciliation.prepare_tracking(tracking_rows), reconciliation.prepare_ledger(postings)
+        )
+        carried = (*settings.extra_columns, "path", "source_row", "others")
+        records = writeoffs.withColumnRenamed("source_file", "path")
+        claims = prepare_claims(records, replace(settings, extra_columns=carried))
+        filled = keys_in(writeoffs, F.map_filter("others", lambda _, value: value.isNotNull()))
+        lines = reconciliation.reconcile_lines(claims, followups, closures)
+        _write_reconciliation(report, spread_map(lines, "others", filled), closures)
+
+    concurrently(report.spark, operator.call, [write_results, write_findings])
+
+
+def _write_reconciliation(report: Draft, lines: DataFrame, closures: DataFrame) -> None:
+    # Only the detail needs the joins. Every other table is a narrow scan of a stored one.
+    detail = report.write("detail", lines)
+
+    def write_summaries() -> None:
+        folios = report.write("folios", reconciliation.summarize_folios(detail))
+        report.write("documents", reconciliation.summarize_documents(folios))
+
+    def write_exceptions() -> None:
+        closed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
+        exceptions = {
+            "claims_without_closure": _without_closure(detail).drop(*reconciliation.MATCH_COLUMNS),
             "closures_without_claim": reconciliation.closures_without_claim(closures, closed),
-            **_tracking_exceptions(detail),
-        },
-    )
+        }
+        report.write_all(if_any=exceptions | _tracking_exceptions(detail))
+
+    concurrently(report.spark, operator.call, [write_summaries, write_exceptions])
 
 
 def _without_closure(compared: DataFrame) -> DataFrame:

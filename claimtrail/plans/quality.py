@@ -14,6 +14,7 @@ from claimtrail.operators.joins import lookup
 from claimtrail.operators.rows import stack, top_per_group
 from claimtrail.session import materialize
 from claimtrail.sources import landing
+from claimtrail.sources.layouts import UNUSED_WRITEOFF_COLUMNS
 
 PARSERS: Mapping[str, Callable[[str], Column]] = {"money": parse_money, "date": parse_day}
 
@@ -24,14 +25,6 @@ CONVERTED_COLUMNS = {
     "case_lines": {"case_cost": "money", "case_created_at": "date"},
 }
 
-# Columns of the write-off extract that no report shows.
-UNUSED_WRITEOFF_COLUMNS = (
-    "notes", "operator_code", "form_number", "margin_flag", "state_name", "sent_by", "sent_at",
-    "voided_by", "voided_at", "type_name", "cost_centre", "sku", "location_id", "location_name",
-    "category_id", "category_name", "location_group", "unit_cost", "brand_id", "registered_by",
-    "reserved_by",
-)
-
 # Case extracts reuse headers of the write-offs, so theirs are marked with the form's code.
 CASE_HEADER_PREFIX = "F11_"
 

@@ -26,6 +26,9 @@ POSTING_FIELDS = (
 CLAIM_KEYS = ("folio", "location", "reserved_at", "carrier")
 DOCUMENT_KEYS = ("doc_type", "ledger_ref", "tracking_status", *POSTING_FIELDS, "ledger_status")
 FOLIO_KEYS = (*CLAIM_KEYS, "case_id", *DOCUMENT_KEYS)
+MATCH_COLUMNS = (
+    "closure_match", *TRACKING_FIELDS, "tracking_match", *POSTING_FIELDS, "ledger_status",
+)
 
 
 def with_clean_reference(rows: DataFrame) -> DataFrame:
@@ -120,14 +123,8 @@ def reconcile_lines(
     )
     lines, claimed = _join_claims(claims, known)
     lines = lines.fillna({"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE})
-    return with_ledger_status(_with_unclaimed(lines, followups, claimed)).select(
-        *claims.columns,
-        "closure_match",
-        *TRACKING_FIELDS,
-        "tracking_match",
-        *POSTING_FIELDS,
-        "ledger_status",
-    )
+    detail = with_ledger_status(_with_unclaimed(lines, followups, claimed))
+    return detail.select(*claims.columns, *MATCH_COLUMNS)
 
 
 def reconcile_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
@@ -136,12 +133,17 @@ def reconcile_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
     Further columns of `followups` are carried along.
     """
     further = [name for name in followups.columns if name not in FOLIO_KEYS]
-    return _reconcile_by(claims, followups, CLAIM_KEYS).select(*FOLIO_KEYS, "cost", *further)
+    totals, claimed = _join_claims(claims, followups, CLAIM_KEYS)
+    folios = with_ledger_status(_with_unclaimed(totals, followups, claimed))
+    return folios.select(*FOLIO_KEYS, "cost", *further)
 
 
 def reconcile_documents(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """The same rows as `summarize_documents` of the detail, without building the detail."""
-    return summarize_documents(_reconcile_by(claims, followups, ["folio"]))
+    # Both sides have one row per folio, so there is no hot key to split.
+    costs = claims.groupBy(F.col("folio").alias("claimed")).agg(total("cost").alias("cost"))
+    folios = costs.join(followups, F.col("claimed").eqNullSafe(F.col("folio")), "full")
+    return summarize_documents(with_ledger_status(folios))
 
 
 def summarize_folios(detail: DataFrame) -> DataFrame:
@@ -167,11 +169,6 @@ def _charged_folios(closures: DataFrame) -> DataFrame:
     return folios.withColumn("closure_match", F.lit(vocabulary.CLAIM_WITH_CLOSURE))
 
 
-def _reconcile_by(claims: DataFrame, followups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals, claimed = _join_claims(claims, followups, keys)
-    return with_ledger_status(_with_unclaimed(totals, followups, claimed))
-
-
 def _join_claims(
     claims: DataFrame, table: DataFrame, totals_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,11 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimtrail.jobs import exchange, reconcile
+from claimtrail.jobs import exchange, listings, reconcile
+from claimtrail.operators.columns import spread_values
+from claimtrail.operators.rows import stack
 from claimtrail.plans import reconciliation
 from claimtrail.queries.books import Books
-from claimtrail.session import scratch_folder
+from claimtrail.session import concurrently, scratch_folder
 from claimtrail.settings import ClaimSettings
 from claimtrail.sources.reports import Run
 
@@ -76,6 +79,22 @@ def reconcile_cut_folder(spark: SparkSession, data_dir: str, run: Run | None = N
     return reconcile.reconcile_cut(files, run or Run.scratch(spark)).read("folios")
 
 
+def carry_extra_columns(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """The values of unknown extract columns, as they reached a cut's detail and returns listing."""
+    files, run = Books(spark, data_dir).cut_files, run or Run.scratch(spark)
+    jobs = {
+        "detail": lambda: reconcile.reconcile_cut(files, run).read("detail"),
+        "returns": lambda: listings.check_returns_cut(files, run).read("lines"),
+    }
+
+    def values_in(listing: str) -> DataFrame:
+        stored = jobs[listing]()
+        values = spread_values(stored, ["path", "source_row"])
+        return values.select(F.lit(listing).alias("listing"), "*")
+
+    return stack(*concurrently(spark, values_in, jobs))
+
+
 def backfill_cuts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reconcile every cut that has no report in `folder` yet, and compare the stored totals."""
     files = Books(spark, data_dir).cut_files

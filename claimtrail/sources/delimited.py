@@ -1,17 +1,12 @@
-"""Delimited text: small files of mixed layouts, large uniform extracts, and exports."""
+"""Delimited text: the rules by which files of every size are read, and exports."""
 
 import csv
 import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimtrail.functions.text import null_if_missing
-from claimtrail.operators.columns import named, require_columns
-from claimtrail.sources.layouts import Layout
-
 _EXPORT_OPTIONS = {
     "header": "true",
     "sep": ";",
@@ -29,6 +24,14 @@ ROWS_PER_EXPORT_FILE = 1_000_000
 # A surrogate never results from decoding UTF-8, so it can stand in for another character.
 _STAND_IN = chr(0xD800)
 
+_FIRST_LINE = re.compile(r"(?:\r?\n)*+(.*)")
+
+
+def separator_of(text: str) -> str | None:
+    """';' if the first non-empty line holds one, else ','. None if all lines are empty."""
+    line = _FIRST_LINE.match(text)[1]
+    return (";" if ";" in line else ",") if line else None
+
 
 def text_records(content: bytes) -> Iterator[list[str]]:
     """The records of a UTF-8 file, header first. Runs inside Spark tasks, once per file.
@@ -36,7 +39,11 @@ def text_records(content: bytes) -> Iterator[list[str]]:
     The encoding is checked at once; the records are then produced as they are asked for.
     """
     text = content.decode("utf-8-sig")
-    separator = ";" if re.match(".*;", text) else ","
+    return split_records(text, separator_of(text) or ",")
+
+
+def split_records(text: str, separator: str) -> Iterator[list[str]]:
+    """The records in a text that begins with one. Empty lines are none."""
     # Only LF and CRLF end a record, but the csv module would also stop at a lone CR.
     text, lone_returns = re.subn(r"\r(?!\n)", _STAND_IN, text)
     lines = (line[0] for line in re.finditer(r".*\n|.+", text))
@@ -47,28 +54,6 @@ def text_records(content: bytes) -> Iterator[list[str]]:
     return records
 
 
-def read_extract(
-    spark: SparkSession, path: str, layout: Layout, separator: str = ";", multiline: bool = False
-) -> DataFrame:
-    """Read files that share one header with Spark's own reader, which splits large files.
-
-    The layout's headers become its columns, and all other columns pass through. Set `multiline`
-    if fields hold line breaks; each file is then read by one task.
-    """
-    rows = spark.read.csv(
-        path, sep=separator, header=True, escape='"', multiLine=multiline, enforceSchema=False
-    )
-    require_columns(rows, layout.required.values(), path)
-    others = {name: name for name in rows.columns if name not in layout.headers.values()}
-    absent = F.lit(None).cast("string")
-    return rows.select(
-        *[
-            (null_if_missing(named(header)) if header in rows.columns else absent).alias(column)
-            for column, header in {**layout.headers, **others}.items()
-        ]
-    )
-
-
 def write_export(rows: DataFrame, path: str) -> None:
     """Write ';'-separated files with a header into a new folder, keeping all text as it is."""
     options = {**_EXPORT_OPTIONS, "quoteAll": "true", "maxRecordsPerFile": ROWS_PER_EXPORT_FILE}

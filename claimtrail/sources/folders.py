@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,20 +25,38 @@ KIND_PATTERNS = {
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME = r"^[^/]+:/+"
+_GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
+
+# The two ways to name a cut's folder.
+_SHORT_DAY = r"^([0-9]{2})([0-9]{2})([0-9]{2})$"
+_FULL_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def read_cut_folders(
-    spark: SparkSession, root: str, patterns: Mapping[str, str] = KIND_PATTERNS
+    spark: SparkSession,
+    root: str,
+    patterns: Mapping[str, str] = KIND_PATTERNS,
+    cut: date | None = None,
 ) -> DataFrame:
     """One row per file: `path` below the root, `cut`, `kind`, `modified_at` and `content`.
 
-    Cut and kind derive from the path, so a filter on them skips files without opening them.
-    Files that match no pattern have the kind 'unknown'.
+    With `cut`, the folders of other cuts are not even listed. Cut and kind derive from the path, so
+    a filter on them skips files without opening them. Files that match no pattern have the kind
+    'unknown'. Those outside any cut's folder have a null cut and no content, and jobs reject them.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    files = _with_content(scan, root)
+    names = [name for name in filesystem.list_names(spark, root) if name[0] not in "._"]
+    cuts = {name: _cut_named(name) for name in names}
+
+    def scan(chosen: list[str]) -> DataFrame:
+        paths = [_GLOB_MARK.sub(r"\\\g<0>", f"{root.rstrip('/')}/{name}") for name in chosen]
+        reader = spark.read.format("binaryFile").schema(_BINARY_FILES)
+        return reader.option("recursiveFileLookup", True).load(paths)
+
+    wanted = scan([name for name, day in cuts.items() if day and cut in (None, day)])
+    misplaced = scan([name for name, day in cuts.items() if day is None])
+    files = _with_content(wanted, root)
     # Spark lists empty files but never scans them, and an empty delivery must be reported.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listing = stack(filesystem.listing(wanted), filesystem.listing(misplaced))
     listed = listing.select(_relative(spark, F.col("uri"), root).alias("path"))
     return _with_cut_and_kind(stack(files, lacking_match(listed, files, ["path"])), patterns)
 
@@ -76,11 +95,19 @@ def _relative(spark: SparkSession, uri: Column, root: str) -> Column:
 def _with_cut_and_kind(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     path = F.col("path")
     kinds = [F.when(path.rlike(f"^[^/]+/(?:{start})"), kind) for kind, start in patterns.items()]
-    day = F.regexp_replace(F.substring_index(path, "/", 1), r"^(\d\d)(\d\d)(\d\d)$", "20$1-$2-$3")
+    day = F.regexp_replace(F.substring_index(path, "/", 1), _SHORT_DAY, "20$1-$2-$3")
     return files.select(
         "path",
-        F.when(day.rlike(r"^\d{4}-\d\d-\d\d$"), day.try_cast("date")).alias("cut"),
+        F.when(day.rlike(_FULL_DAY), day.try_cast("date")).alias("cut"),
         F.coalesce(*kinds, F.lit("unknown")).alias("kind"),
         "modified_at",
         "content",
-    ).where(F.isnotnull("cut"))
+    )
+
+
+def _cut_named(folder: str) -> date | None:
+    day = re.sub(_SHORT_DAY, r"20\1-\2-\3", folder)
+    try:
+        return date.fromisoformat(day) if re.match(_FULL_DAY, day) else None
+    except ValueError:
+        return None

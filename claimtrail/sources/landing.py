@@ -23,9 +23,10 @@ from claimtrail.sources.layouts import LAYOUTS, Layout
 from claimtrail.sources.workbook import SheetNotFound, sheet_rows
 
 ACCEPTED = "ok"
+UNREADABLE = "unreadable"
 RECORDS_PER_BLOCK = 2_000
 
-_BLOCKS = pa.schema(
+BLOCKS = pa.schema(
     {
         "path": pa.string(),
         "cut": pa.date32(),
@@ -42,17 +43,23 @@ _BLOCKS = pa.schema(
 def decode_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     """Blocks of records, at least one per file, each with the file's `headers` and `status`.
 
-    The status is the first that applies of 'unreadable', 'no_sheet', 'repeated_header',
-    'missing_header' and 'ok'; `reason` gives the particulars. Checks that need no records can
-    switch them off.
+    The status is the first that applies of 'misplaced' (the file has no cut), 'unreadable',
+    'no_sheet', 'repeated_header', 'missing_header' and 'ok'; `reason` gives the particulars. Checks
+    that need no records can switch them off.
     """
     decode = partial(_decode_batches, with_records=with_records)
     blocks = spread(files.select("path", "cut", "kind", "content"), "path").mapInArrow(
-        decode, from_arrow_schema(_BLOCKS)
+        decode, from_arrow_schema(BLOCKS)
     )
+    return with_verdict(blocks)
+
+
+def with_verdict(blocks: DataFrame) -> DataFrame:
+    """Complete the `status` and `reason` of decoded files by judging their place and headers."""
     repeated, missing = _repeated_headers(), _missing_headers()
     verdict = (
-        F.when(F.isnotnull("status"), F.array("status", "reason"))
+        F.when(F.isnull("cut"), F.lit(["misplaced", "its folder is not named after a cut"]))
+        .when(F.isnotnull("status"), F.array("status", "reason"))
         .when(F.size(repeated) > 0, F.array(F.lit("repeated_header"), F.array_join(repeated, ", ")))
         .when(F.size(missing) > 0, F.array(F.lit("missing_header"), F.array_join(missing, ", ")))
         .otherwise(F.array(F.lit(ACCEPTED), F.lit(None)))
@@ -73,20 +80,24 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
 def land_records(blocks: DataFrame, kind: str) -> DataFrame:
     """The records in accepted files of a kind: `path`, `cut`, `source_row` and the kind's columns.
 
-    Headers are looked up once per block rather than once per record.
+    Where the kind passes other columns on, `others` maps their headers to their values. Headers are
+    looked up once per block rather than once per record.
     """
     layout = LAYOUTS[kind]
     wanted = F.lit(list(layout.headers.values()))
     for first_header, renamed in layout.variants.items():
         variant = F.lit(list({**layout.headers, **renamed}.values()))
         wanted = F.when(F.get("headers", 0) == first_header, variant).otherwise(wanted)
-    places = F.transform(wanted, lambda header: F.array_position("headers", header) - 1)
     values = [f"get(fields, places[{n}]) AS {column}" for n, column in enumerate(layout.headers)]
+    if layout.withheld is not None:
+        values.append("transform_values(passed, (_, place) -> get(fields, place)) AS others")
+    passed = F.array_except(F.array_compact("headers"), F.lit(["", *(layout.withheld or ())]))
     return (
         _accepted(blocks)
         .where(F.col("kind") == kind)
-        .withColumn("places", places.cast("array<int>"))
-        .select("path", "cut", "width", "places", F.inline("records"))
+        .withColumn("places", _places(wanted))
+        .withColumn("passed", F.map_from_arrays(passed, _places(passed)))
+        .select("path", "cut", "width", "places", "passed", F.inline("records"))
         .where(_has_value() if layout.workbook else ~_is_overlong())
         .selectExpr("path", "cut", "source_row", *values)
     )
@@ -150,6 +161,16 @@ def is_workbook() -> Column:
     return F.col("kind").isin([kind for kind, layout in LAYOUTS.items() if layout.workbook])
 
 
+def in_blocks(records: Iterator[tuple[int, list]]) -> Iterator[list[tuple[int, list]]]:
+    """Numbered records, `RECORDS_PER_BLOCK` at a time, with None for each missing value."""
+    while block := list(map(_with_nulls, islice(records, RECORDS_PER_BLOCK))):
+        yield block
+
+
+def _places(headers: Column) -> Column:
+    return F.transform(headers, lambda header: F.array_position("headers", header).cast("int") - 1)
+
+
 def _repeated_headers() -> Column:
     names = F.sort_array(F.filter("headers", lambda header: header != ""))
     twins = F.zip_with(names, F.array_prepend(names, ""), lambda a, b: F.when(a == b, a))
@@ -186,10 +207,10 @@ def _decode_batches(
                 pending.append(block)
                 size += 1 + len(block["records"])
                 if size >= RECORDS_PER_BLOCK:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
+                    yield pa.RecordBatch.from_pylist(pending, BLOCKS)
                     pending, size = [], 0
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
+        yield pa.RecordBatch.from_pylist(pending, BLOCKS)
 
 
 def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterator[dict]:
@@ -202,13 +223,13 @@ def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterato
         raise
     except Exception as error:
         # Damage surfaces as any of a dozen errors of the zip, zlib, XML and text decoders.
-        fault = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+        fault = {"status": UNREADABLE, "reason": f"{type(error).__name__}: {error}"}
 
-    size = RECORDS_PER_BLOCK if with_records else 0
-    is_first = True
-    while (block := list(map(_with_nulls, islice(records, size)))) or is_first:
-        yield {**file, **fault, "headers": headers, "is_first": is_first, "records": block}
-        is_first = False
+    blocks = in_blocks(records if with_records else iter(()))
+    described = {**file, **fault, "headers": headers}
+    yield {**described, "is_first": True, "records": next(blocks, [])}
+    for block in blocks:
+        yield {**described, "is_first": False, "records": block}
 
 
 def _with_nulls(record: tuple[int, list]) -> tuple[int, list]:

@@ -1,6 +1,6 @@
 """The kinds of input file: how each is stored, and which header feeds which column."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 
@@ -14,6 +14,7 @@ class Layout:
         workbook: Whether the file is an .xlsx workbook rather than delimited text.
         sheet: The sheet to read; the first one if None.
         variants: First header of a file -> the headers that such files name differently.
+        withheld: The headers that reports do not pass on as they are. If None, they pass on none.
     """
 
     required: Mapping[str, str] = field(default_factory=dict)
@@ -21,6 +22,7 @@ class Layout:
     workbook: bool = False
     sheet: str | None = None
     variants: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    withheld: Collection[str] | None = None
 
     @property
     def headers(self) -> dict[str, str]:
@@ -28,21 +30,49 @@ class Layout:
         return {**self.required, **self.optional}
 
 
+# The headers without which a write-off extract is rejected.
+_WRITEOFF_HEADERS = {
+    "folio": "CTECH_KEY",
+    "type_code": "CTIPO",
+    "state_code": "CESTADO",
+    "cause": "Posible Causa",
+    "destination": "XDESTINO",
+    "reserved_at": "FECHA_RESERVA",
+    "registered_at": "FECHA_REGISTRO",
+    "location_id": "LOC_ID",
+    "location_name": "LOC_NAME",
+    "cost": "TOTAL_COSTO",
+}
+
+# The columns of the write-off extract that no report shows as they are, with their headers.
+UNUSED_WRITEOFF_COLUMNS = {
+    "notes": "TNOTAS",
+    "operator_code": "COPERARIO",
+    "form_number": "NFORMULARIO",
+    "margin_flag": "BMARGEN",
+    "state_name": "DESCESTADO",
+    "sent_by": "USR_ENVIO",
+    "sent_at": "FECHA_ENVIO",
+    "voided_by": "USR_ANULADO",
+    "voided_at": "FECHA_ANULADO",
+    "type_name": "DESCTIPO",
+    "cost_centre": "CCENT_COSTO_F",
+    "sku": "PRD_LVL_CHILD",
+    "location_id": "LOC_ID",
+    "location_name": "LOC_NAME",
+    "category_id": "PROD_CAT_ID",
+    "category_name": "PROD_CAT_DESC",
+    "location_group": "LOCAL_AGG",
+    "unit_cost": "MF04_UNIT_CST",
+    "brand_id": "PROD_BRAND_ID",
+    "registered_by": "USR_REGISTRO",
+    "reserved_by": "USR_RESERVA",
+}
+
 # The headers and sheet names that the source systems write, by kind of file.
 LAYOUTS = {
     "writeoffs": Layout(
-        required={
-            "folio": "CTECH_KEY",
-            "type_code": "CTIPO",
-            "state_code": "CESTADO",
-            "cause": "Posible Causa",
-            "destination": "XDESTINO",
-            "reserved_at": "FECHA_RESERVA",
-            "registered_at": "FECHA_REGISTRO",
-            "location_id": "LOC_ID",
-            "location_name": "LOC_NAME",
-            "cost": "TOTAL_COSTO",
-        },
+        required=_WRITEOFF_HEADERS,
         optional={
             "upc": "PRD_UPC",
             "product_line": "linea",
@@ -51,6 +81,9 @@ LAYOUTS = {
             "unit_cost": "MF04_UNIT_CST",
             "sku": "PRD_LVL_CHILD",
         },
+        withheld=(
+            *_WRITEOFF_HEADERS.values(), "PRD_UPC", "linea", *UNUSED_WRITEOFF_COLUMNS.values(),
+        ),
     ),
     "tracking": Layout(
         workbook=True,
@@ -122,6 +155,7 @@ LAYOUTS = {
             "cost": "costo",
             "reason": "motivo",
         },
+        withheld=("nro_devolucion", "local", "fecha", "upc", "cantidad", "costo", "motivo"),
     ),
     "unsupported": Layout(workbook=True, required={"return_id": "Nro Devolucion"}),
 }

@@ -41,6 +41,11 @@ class TableFolder:
         """Exported customer and vendor items."""
         return self.read("ledger_postings")
 
+    @cached_property
+    def treasury_postings(self) -> DataFrame:
+        """Further ledger items from the treasury's shorter exports, many of them lump sums."""
+        return self.read("treasury_postings")
+
     @cached_property
     def case_lines(self) -> DataFrame:
         """Product lines of case forms."""
@@ -60,3 +65,9 @@ class TableFolder:
     def cut_files(self) -> DataFrame:
         """Raw input files: `path`, `cut`, `kind`, `modified_at` and binary `content`."""
         return self.read("cut_files")
+
+    @cached_property
+    def all_cut_files(self) -> DataFrame:
+        """`cut_files`, and those of `earlier_cut_files` whose path is not among them."""
+        late = self.read("earlier_cut_files").join(self.cut_files, "path", "left_anti")
+        return self.cut_files.unionByName(late)

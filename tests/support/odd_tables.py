@@ -28,7 +28,7 @@ SCHEMAS = {
         "closure_rows": _text("folio closure_status case_id closed_at"),
         "ledger_postings": _text(
             "entry_id invoice_ref ledger_ref posted_at amount posting_type clearing_status "
-            "clearing_entry created_by ledger_carrier"
+            "clearing_entry created_by ledger_carrier party_id party_name"
         )
         | _PLACE,
         "case_lines": _text(
@@ -39,6 +39,8 @@ SCHEMAS = {
         "cut_files": _text("path kind") | {"cut": pa.date32(), "content": pa.binary()},
     }.items()
 }
+SCHEMAS["treasury_postings"] = SCHEMAS["ledger_postings"]
+SCHEMAS["earlier_cut_files"] = SCHEMAS["cut_files"]
 
 # Fullwidth 'Ａ' sorts before the emoji by code point, but after it in UTF-16.
 ODD_KEYS = [None, "", " 1", "01", "Ａ", "📦", "nan"]
@@ -66,7 +68,7 @@ CUTS = [date(2022, 2, 28), date(2022, 3, 31), date(2022, 4, 30), date(2022, 6, 3
 
 
 def generate(seed):
-    """The rows of each source table but `cut_files`, as dicts."""
+    """The rows of each source table but the raw files and the treasury's, as dicts."""
     rng = random.Random(seed)
 
     def mostly(usual, odd=(None,), rate=0.12):

@@ -2,20 +2,20 @@
 
 import csv
 import io
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from claimtrail.operators.columns import SchemaError
 from claimtrail.plans import quality
-from claimtrail.sources import delimited, external, folders, landing, store
-from claimtrail.sources.layouts import LAYOUTS
+from claimtrail.sources import delimited, external, extracts, folders, landing, store
 from claimtrail.sources.store import Store, publishing
 from claimtrail.sources.workbook import SheetNotFound, sheet_rows
-from tests.support.files import file_table, workbook
+from tests.support.files import CUT, file_table, workbook
 from tests.support.frames import bag, frame, rows_of
 
 AWKWARD_TEXTS = [
@@ -187,18 +187,66 @@ def test_cut_folders_give_every_file_its_cut_and_kind(spark, tmp_path):
         ("221104/bajas 1+2%.csv", date(2022, 11, 4), "writeoffs", b"x"),
         ("221104/bajas_vacio.csv", date(2022, 11, 4), "writeoffs", None),
         ("221104/notas.txt", date(2022, 11, 4), "unknown", b"y"),
+        ("archive/bajas.csv", None, "writeoffs", None),
     ]
 
 
-def test_a_uniform_extract_keeps_its_other_columns(spark, tmp_path):
-    path = tmp_path / "returns.csv"
-    path.write_text('Nº int.;local;nro_devolucion\n"a ""b""";05;NA\n', encoding="utf-8")
-    extract = delimited.read_extract(spark, str(path), LAYOUTS["returns"])
-    assert rows_of(extract, "return_id", "location_id", "cost", "Nº int.") == [
-        (None, "05", None, 'a "b"')
+def test_one_cut_is_read_alone_and_misnamed_folders_are_reported(spark, tmp_path):
+    for name in ("221104", "221007", "221104_b", "20221104", "221131", "copy [1]"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "devoluciones.csv").write_text("nro_devolucion;local\n")
+    files = folders.read_cut_folders(spark, str(tmp_path), cut=CUT)
+    assert [path.split("/")[-2] for path in files.inputFiles()] == ["221104"]
+    statuses = rows_of(landing.file_statuses(landing.decode_files(files)), "path", "status")
+    assert {path.split("/")[0]: status for path, status in statuses} == {
+        "221104": "ok",
+        **dict.fromkeys(["221104_b", "20221104", "221131", "copy [1]"], "misplaced"),
+    }
+
+
+def test_the_separator_comes_from_the_first_line_that_is_not_empty():
+    assert list(delimited.text_records(b"\n\r\na;b\n1,2;3")) == [["a", "b"], ["1,2", "3"]]
+
+
+@pytest.mark.parametrize("split, stretch", [("128m", 1 << 20), ("1500", 40)])
+def test_split_files_are_read_like_whole_ones(spark, tmp_path, configure, split, stretch):
+    rng = random.Random(1)
+    pieces = ['"', '""', ";", ",", "\n", "\n", "\r\n", "\r", "ab", "ñ📦", "NA", " "]
+    header = "nro_devolucion;local;Nº int.\n"
+    texts = {
+        "plain": header + '"two\nlines";05;"a ""b"""\nshort\n1;2;3;overlong\n\nNA;5" tube;x',
+        "marked": "\N{BYTE ORDER MARK}\r\n\n" + header + '1;2;"never\nclosed',
+        "long field": header + '1;"' + "line;\n" * 900 + '";3\n4;5;"open\n',
+        "commas": header.replace(";", ",") + "".join(rng.choices(pieces, k=3_000)),
+        "noise": header + "".join(rng.choices(pieces, k=3_000)),
+        "header only": header.strip(),
+        "no header": "local\n1\n",
+        "blank": "\n\n",
+        "empty": "",
+    }
+    contents = {name: text.encode() for name, text in texts.items()}
+    contents["late damage"] = contents["plain"] + b"\n1;2" * 999 + b"\xff"
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = {name: ("returns", content) for name, content in contents.items()}
+    whole = landing.decode_files(file_table(spark, files))
+
+    configure({"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.maxPartitionNum": "8"})
+    parts = extracts.decode_extract(spark, str(tmp_path), "returns", CUT, stretch)
+    parts = parts.withColumn("path", F.url_decode(F.substring_index("path", "/", -1)))
+
+    def contents_of(blocks):
+        records = landing.land_records(blocks, "returns").withColumn("others", F.to_json("others"))
+        overlong = landing.overlong_records(blocks).withColumn("fields", F.to_json("fields"))
+        return bag(records), bag(overlong), bag(landing.file_statuses(blocks), "path", "status")
+
+    assert contents_of(parts) == contents_of(whole)
+    plain = landing.land_records(parts.where("path = 'plain'"), "returns")
+    assert sorted(rows_of(plain, "source_row", "return_id", "location_id", "others")) == [
+        (2, "two\nlines", "05", [("Nº int.", 'a "b"')]),
+        (3, "short", None, [("Nº int.", None)]),
+        (5, None, '5" tube', [("Nº int.", "x")]),
     ]
-    with pytest.raises(SchemaError, match="NRO_F11"):
-        delimited.read_extract(spark, str(path), LAYOUTS["cases"])
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
@@ -251,3 +299,21 @@ def test_upserts_replace_by_key_and_are_folded(spark, tmp_path, monkeypatch):
         expected |= changes
         assert bag(Store(spark, str(tmp_path)).read("t")) == dict.fromkeys(expected.items(), 1)
         assert len(draft.paths("t")) <= 2
+
+
+def test_appended_parts_stay_few_and_lose_nothing(spark, tmp_path):
+    for number in range(50):
+        with publishing(spark, str(tmp_path), keep=True) as draft:
+            draft.append("t", spark.range(number, number + 1, numPartitions=1))
+        assert draft.version == number + 1 and len(draft.paths("t")) <= 8
+    assert sorted(rows_of(Store(spark, str(tmp_path)).read("t"))) == [(n,) for n in range(50)]
+
+
+def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, tmp_path):
+    rows = spark.range(1_000_000).select(F.hex(F.xxhash64("id")).alias("key"))
+    with publishing(spark, str(tmp_path)) as draft:
+        draft.append("t", rows, cluster_by="key")
+    found = draft.read("t").where(store.scan_filter(rows.limit(3), "key"))
+    assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
