@@ -1,10 +1,16 @@
 """Ledger entries across overlapping exports: an entry is exported again once it is cleared."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.functions.dates import day_literal, days_between
+from claimtrail.operators.joins import salted_lookup
 from claimtrail.operators.rows import SOURCE_ORDER
-from claimtrail.plans.reconciliation import typed_postings, with_clean_reference
+from claimtrail.plans.reconciliation import by_folio, typed_postings, with_clean_reference
+from claimtrail.session import materialize
+from claimtrail.settings import CAMPAIGN_CUT
 
 ENTRY_FIELDS = ("ledger_ref", "posted_at", "amount", "clearing_status", "clearing_entry")
 
@@ -32,3 +38,32 @@ def merge_versions(versions: DataFrame) -> DataFrame:
         )
         .select("entry_id", "last.*", "first_file", "times_seen")
     )
+
+
+def last_exports(postings: DataFrame) -> DataFrame:
+    """The last exported row of each entry, and every row that has no entry number."""
+    place = F.struct(*SOURCE_ORDER)
+    entries = postings.groupBy("entry_id", F.when(F.isnull("entry_id"), place))
+    return entries.agg(F.max_by(F.struct(*postings.columns), place).alias("last")).select("last.*")
+
+
+def uncleared_recoveries(
+    claims: DataFrame, tracking: DataFrame, postings: DataFrame, cutoff: date = CAMPAIGN_CUT
+) -> DataFrame:
+    """The entries under a claim's reference whose last export shows no clearing.
+
+    Each has the `folio_count` of its reference, and its `days_open` unless it follows the cutoff.
+    """
+    party = ("party_id", "party_name")
+    shown = (*SOURCE_ORDER, "entry_id", *party, "ledger_ref", "posted_at", "amount")
+    uncleared = last_exports(postings.select(*shown, "clearing_entry"))
+    uncleared = materialize(with_clean_reference(uncleared.where(F.isnull("clearing_entry"))))
+    references = (
+        by_folio(claims.select("folio").distinct(), tracking)
+        .groupBy("ledger_ref")
+        .agg(F.count("folio").alias("folio_count"))
+    )
+    days = days_between("posted_at", day_literal(cutoff))
+    return typed_postings(salted_lookup(uncleared, references, ["ledger_ref"], "inner")).select(
+        *shown, "folio_count", F.when(days >= 0, days).alias("days_open")
+    )

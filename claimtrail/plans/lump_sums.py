@@ -1,115 +1,160 @@
-"""Explain unclaimed postings as the exact sum of several open folios of the same carrier.
+"""Explain postings as the exact sum of several open folios of the same carrier.
 
-Among thousands of folios some subset adds up to almost any amount, so an unrestricted search finds
-coincidences. A carrier is billed for neighbouring folios together, and such a set is a *bundle*:
-any choice among a few consecutive open folios, or a longer unbroken run of them. All bundles are
-searched. Their number grows in proportion to the folios, and they meet postings in an equi-join.
+Among thousands of folios some subset adds up to almost any amount, so a search of all subsets
+finds coincidences. Carriers are billed for sets that have a reason, the *basis*: all their open
+folios of one case, of one unposted reference, or of a range of whole days at one site or at all.
+Every such set is searched, whatever its size.
+
+Sets are summed by aggregates and meet the postings in an equi-join on the amount. Periods are
+differences of running daily totals, so their number depends on the calendar, not on the folios.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions.money import to_cents
-from claimtrail.operators.joins import having_match, lacking_match, lookup
-from claimtrail.operators.ordered import with_rank
+from claimtrail.operators.joins import having_match, lacking_match, lookup, salted_lookup
 from claimtrail.operators.pairing import pair_by_nearest_day
 from claimtrail.operators.rows import first_per_key, stack
 from claimtrail.plans.matching import MAX_POSTING_DAYS
-from claimtrail.session import materialize, materialize_pass
+from claimtrail.session import concurrently, materialize, materialize_pass
+
+# From the strongest evidence to the weakest.
+BASES = ("case", "reference", "site_period", "period")
 
-# A folio's place in its carrier's queue of open folios.
-_PLACE = ["carrier", "rank"]
+_SCOPE = ["carrier", "basis", "basis_key"]
+# What adds up over a set. `members` sums hashes of the folios, and so tells equal sets.
+_SUMS = ("cents", "folio_count", "members")
 
 
 def match_lump_sums(
-    folios: DataFrame,
-    postings: DataFrame,
-    span: int = 6,
-    longest_run: int = 12,
-    max_days: int = MAX_POSTING_DAYS,
+    folios: DataFrame, postings: DataFrame, key: Sequence[str], max_days: int = MAX_POSTING_DAYS
 ) -> DataFrame:
-    """A row per free posting and open folio that it pays; `folio` is null if it is unexplained.
+    """A row per posting, identified by `key`, and open folio that it pays.
+
+    A set has at least two folios, and its posting follows the last within `max_days`. The result
+    names the `basis`, its `basis_key` (case, reference or site) and the `folio_count`. `outcome` is
+    'explained', 'no_set' if no set fits, or 'no_carrier' if there was nothing to search in.
 
-    A bundle lies within `span` consecutive folios or is a run of up to `longest_run`, and its
-    posting follows its last folio within `max_days`. No folio or posting is used twice, and passes
-    continue until no bundle of unused folios has a posting left.
+    No folio or posting is used twice. Where fitting sets overlap, the stronger basis and then the
+    larger set wins, and passes continue until no set of unused folios has a posting left.
     """
-    folios = folios.where(F.isnotnull("carrier")).withColumn("cents", to_cents("cost").cast("long"))
-    queue = materialize(with_rank(folios, ["carrier"], ["reserved_on", "folio"], "rank"))
-    unused = postings.select(
-        "carrier",
-        F.col("ledger_ref").alias("id"),
-        F.col("posted_on").alias("day"),
-        to_cents("amount").cast("long").alias("cents"),
+    numbered = postings.withColumn("id", F.to_json(F.struct(*key)))
+    places, numbered = concurrently(folios.sparkSession, materialize, [_places(folios), numbered])
+    unused = numbered.select(
+        "carrier", "id", F.col("posted_on").alias("day"), to_cents("amount").alias("cents")
     )
-
-    bundles = _bundles(queue, span, longest_run)
-    paid = queue.select(*_PLACE, F.lit(None).cast("string").alias("ledger_ref")).limit(0)
-    while not (bundles := materialize_pass(_payable(bundles, unused, max_days))).isEmpty():
-        members = _members(bundles, max(span, longest_run))
+    days = materialize_pass(_daily_sums(places))
+    sets = _distinct(_payable(stack(_whole_scopes(days), _periods(days)), unused, max_days))
+    sets = materialize_pass(sets)
+    members = materialize_pass(_members(sets, days, places))
+
+    paid = members.withColumn("posting", F.lit(None).cast("string")).limit(0)
+    while not sets.isEmpty():
+        contested = having_match(members, sets, ["id"])
         pairs = pair_by_nearest_day(
-            _undisputed(bundles, members), unused, ["carrier", "cents"], max_days
-        ).select(F.col("earlier_id").alias("id"), F.col("later_id").alias("ledger_ref"))
-        taken = materialize_pass(members.join(pairs, "id").select(paid.columns))
-
+            _undisputed(sets, contested), unused, ["carrier", "cents"], max_days
+        ).select(F.col("earlier_id").alias("id"), F.col("later_id").alias("posting"))
+        taken = materialize_pass(salted_lookup(members, pairs, ["id"], "inner"))
         paid = stack(paid, taken)
-        bundles = lacking_match(bundles, having_match(members, taken, _PLACE), ["id"])
-        unused = lacking_match(unused, taken.withColumnRenamed("ledger_ref", "id"), ["id"])
-
-    explained = paid.join(queue, _PLACE).select("ledger_ref", "folio", "reserved_on", "cost")
-    return postings.join(explained, "ledger_ref", "left")
-
-
-def _bundles(queue: DataFrame, span: int, longest_run: int) -> DataFrame:
-    """Each bundle's `first` rank, a bit `mask` of the folios from there on, `cents` and `day`."""
-    offsets = range(max(span, longest_run))
-    choices = range(3, 2**span, 2)
-    runs = [2**length - 1 for length in range(2, longest_run + 1)]
-
-    def at(offset: int, name: str) -> Column:
-        return F.max(F.when(F.col("offset") == offset, F.col(name))).alias(f"{name}_{offset}")
-
-    def if_chosen(offset: int, name: str) -> Column:
-        return F.when(F.bit_get("mask", F.lit(offset)) == 1, F.col(f"{name}_{offset}"))
-
-    # A mask that reaches past either end of the queue sums to null, and so matches nothing.
-    cents = reduce(F.try_add, [if_chosen(offset, "cents").otherwise(0) for offset in offsets])
-    last_day = F.greatest(*[if_chosen(offset, "reserved_on") for offset in offsets])
-    return (
-        queue.withColumn("offset", F.explode(F.lit(list(offsets))))
-        .groupBy("carrier", (F.col("rank") - F.col("offset")).alias("first"))
-        .agg(*[at(offset, name) for offset in offsets for name in ("cents", "reserved_on")])
-        .withColumn("mask", F.explode(F.lit(sorted({*choices, *runs}))))
-        .select("carrier", "first", "mask", cents.alias("cents"), last_day.alias("day"))
+        unused = lacking_match(unused, taken.select(F.col("posting").alias("id")), ["id"])
+        intact = lacking_match(sets, having_match(members, taken, ["folio"]), ["id"])
+        sets = materialize_pass(_payable(intact, unused, max_days))
+
+    shown = ("basis", "basis_key", "folio_count", "folio", "reserved_on", "cost")
+    explained = paid.select(F.col("posting").alias("id"), *shown)
+    outcome = F.when(F.isnotnull("folio"), "explained").when(F.isnull("carrier"), "no_carrier")
+    result = numbered.join(explained, "id", "left").drop("id")
+    return result.withColumn("outcome", outcome.otherwise("no_set"))
+
+
+def _places(folios: DataFrame) -> DataFrame:
+    """Each folio once for every scope that it belongs to.
+
+    Within a case or a reference, a folio without a carrier takes the one that the others agree on.
+    """
+    keys = F.array("case_id", F.nullif("ledger_ref", F.lit("")), "location_id", F.lit(""))
+    scopes = F.explode(F.map_from_arrays(F.lit(list(BASES)), keys)).alias("basis", "basis_key")
+    places = folios.select("carrier", scopes, "folio", "reserved_on", "cost")
+    places = materialize(places.where(F.isnotnull("basis_key")))
+    documents = places.where(~_is_period())
+    agreed = documents.groupBy("basis", "basis_key").agg(
+        F.when(F.min("carrier") == F.max("carrier"), F.min("carrier")).alias("agreed")
+    )
+    completed = salted_lookup(documents, agreed, ["basis", "basis_key"], "inner")
+    completed = completed.withColumn("carrier", F.coalesce("carrier", "agreed")).drop("agreed")
+    return stack(completed, places.where(_is_period())).where(F.isnotnull("carrier"))
+
+
+def _is_period() -> Column:
+    return F.col("basis").endswith("period")
+
+
+def _daily_sums(places: DataFrame) -> DataFrame:
+    return places.groupBy(*_SCOPE, "reserved_on").agg(
+        F.sum(to_cents("cost")).alias("cents"),
+        F.count("*").alias("folio_count"),
+        F.sum(F.xxhash64("folio").cast("decimal(20,0)")).alias("members"),
+    )
+
+
+def _whole_scopes(days: DataFrame) -> DataFrame:
+    """The set of each case and each reference, from its `first_day` to its last `day`."""
+    span = F.min("reserved_on").alias("first_day"), F.max("reserved_on").alias("day")
+    scopes = days.where(~_is_period()).groupBy(*_SCOPE)
+    return scopes.agg(*span, *[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _periods(days: DataFrame) -> DataFrame:
+    """The set of each range of days that starts and ends with a folio."""
+    so_far = Window.partitionBy(*_SCOPE).orderBy("reserved_on")
+    days = days.where(_is_period())
+    starts = days.select(
+        *_SCOPE,
+        F.col("reserved_on").alias("first_day"),
+        *[(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in _SUMS],
+    )
+    ends = days.select(
+        *_SCOPE,
+        F.col("reserved_on").alias("day"),
+        *[F.sum(name).over(so_far).alias(name) for name in _SUMS],
     )
+    ranges = starts.join(ends, _SCOPE).where(F.col("first_day") <= F.col("day"))
+    sums = [(F.col(name) - F.col(f"{name}_before")).alias(name) for name in _SUMS]
+    return ranges.select(*_SCOPE, "first_day", "day", *sums)
 
 
-def _payable(bundles: DataFrame, postings: DataFrame, max_days: int) -> DataFrame:
-    """The bundles that some posting could pay, each with an `id`."""
+def _payable(sets: DataFrame, postings: DataFrame, max_days: int) -> DataFrame:
+    """The sets of several folios that some posting could pay."""
     days = postings.groupBy("carrier", "cents").agg(F.collect_set("day").alias("posting_days"))
     in_time = F.exists("posting_days", lambda day: F.datediff(day, "day").between(0, max_days))
-    return (
-        lookup(bundles, days, ["carrier", "cents"], "inner")
-        .where(in_time)
-        .drop("posting_days")
-        .withColumn("id", F.concat_ws("/", "carrier", "first", "mask"))
-    )
+    candidates = lookup(sets.where(F.col("folio_count") > 1), days, ["carrier", "cents"], "inner")
+    return candidates.where(in_time).drop("posting_days")
+
+
+def _distinct(sets: DataFrame) -> DataFrame:
+    """Each set of folios once, under its strongest basis, with an `id` and a `preference`."""
+    strength = F.array_position(F.lit(list(BASES)), F.col("basis"))
+    # Ties go by hash. By date, a long row of overlapping sets would settle only one per pass.
+    preference = F.struct(strength, -F.col("folio_count"), F.xxhash64("members"))
+    ranked = sets.withColumns({"id": F.col("members").cast("string"), "preference": preference})
+    return first_per_key(ranked.drop("members"), ["id"], ["preference"])
 
 
-def _members(bundles: DataFrame, width: int) -> DataFrame:
-    """One row for each folio of each bundle."""
-    return (
-        bundles.withColumn("offset", F.explode(F.lit(list(range(width)))))
-        .where(F.bit_get("mask", "offset") == 1)
-        .select("id", "mask", "carrier", (F.col("first") + F.col("offset")).alias("rank"))
+def _members(sets: DataFrame, days: DataFrame, places: DataFrame) -> DataFrame:
+    """One row for each folio of each set, found through the set's days."""
+    calendars = days.groupBy(*_SCOPE).agg(F.collect_list("reserved_on").alias("calendar"))
+    own_days = F.filter("calendar", lambda day: day.between(F.col("first_day"), F.col("day")))
+    set_days = lookup(sets, calendars, _SCOPE, "inner").select(
+        *_SCOPE, "id", "preference", "folio_count", F.explode(own_days).alias("reserved_on")
     )
+    return salted_lookup(places, set_days, [*_SCOPE, "reserved_on"], "inner")
 
 
-def _undisputed(bundles: DataFrame, members: DataFrame) -> DataFrame:
-    """The bundles that are the tightest one for each of their folios, so that none overlap."""
-    # Ties go by hash. By rank, a long row of equal bundles would settle only one per pass.
-    favourites = first_per_key(members, _PLACE, ["mask", F.xxhash64("id"), "id"])
-    votes = favourites.groupBy("id", "mask").count()
-    return bundles.join(votes.where(F.col("count") == F.bit_count("mask")), "id", "left_semi")
+def _undisputed(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets that are the preferred one for each of their folios, so that none overlap."""
+    favourites = first_per_key(members, ["folio"], ["preference", "id"])
+    votes = favourites.groupBy("id", "folio_count").count()
+    return sets.join(votes.where(F.col("count") == F.col("folio_count")), "id", "left_semi")

@@ -1,6 +1,6 @@
 """Propose which unclaimed postings pay the folios that were not found in the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import day_of
@@ -16,28 +16,36 @@ MAX_POSTING_DAYS = 120
 def open_folios(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """Folios with a positive `cost` and no amount in the ledger, dated by their first line.
 
-    `carrier` is null unless the lines agree on one. A folio whose cost exceeds what a posting can
-    hold is left out, as nothing could match it.
+    `carrier` and `location_id` are null unless the lines agree on one; `case_id` and `ledger_ref`
+    come from the sheet. A folio whose cost exceeds what a posting can hold is left out, as nothing
+    could match it.
     """
+
+    def agreed(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
     folios = (
         claims.where(F.isnotnull("folio"))
         .groupBy("folio")
         .agg(
             total("cost").try_cast(MONEY).alias("cost"),
             day_of(F.min("reserved_at")).alias("reserved_on"),
-            F.when(F.min("carrier") == F.max("carrier"), F.min("carrier")).alias("carrier"),
+            agreed("carrier"),
+            agreed("location_id"),
         )
         .where(F.col("cost") > 0)
     )
-    return folios.join(followups.where(F.isnotnull("amount")), "folio", "left_anti")
+    unposted = folios.join(followups, "folio", "left").where(F.isnull("amount"))
+    return unposted.select(*folios.columns, "case_id", "ledger_ref")
 
 
-def free_postings(orphans: DataFrame) -> DataFrame:
+def free_postings(orphans: DataFrame, *carried: str) -> DataFrame:
     """The orphan postings that could pay a folio: those with a date and a positive amount."""
     return (
         orphans.where(F.isnotnull("posted_at") & (F.col("amount") > 0))
         .withColumn("ledger_carrier", F.lower("ledger_carrier"))
         .select(
+            *carried,
             "ledger_ref",
             carrier_of("ledger_carrier").alias("carrier"),
             day_of("posted_at").alias("posted_on"),

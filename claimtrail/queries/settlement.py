@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtrail.plans import lump_sums, matching, settlement
+from claimtrail.operators.rows import SOURCE_ORDER
+from claimtrail.plans import ledger, lump_sums, matching, settlement
 from claimtrail.plans.discrepancies import orphan_postings
+from claimtrail.plans.reconciliation import typed_postings
 from claimtrail.queries.books import Books
 
 
@@ -44,7 +46,22 @@ def auto_match_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def lump_sum_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclaimed postings that match no single folio, with any set of open folios that they pay."""
     folios, postings = matching.left_over(*_open_items(Books(spark, data_dir)))
-    return lump_sums.match_lump_sums(folios, postings)
+    return lump_sums.match_lump_sums(folios, postings, ["ledger_ref"])
+
+
+def treasury_lump_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treasury's incoming items, each with any set of open folios that it pays."""
+    books = Books(spark, data_dir)
+    entries = typed_postings(ledger.last_exports(books.treasury_postings))
+    postings = matching.free_postings(entries, *SOURCE_ORDER)
+    folios = matching.open_folios(books.claims, books.followups)
+    return lump_sums.match_lump_sums(folios, postings, SOURCE_ORDER)
+
+
+def uncleared_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger items behind claims that were posted but never cleared, and so may be unpaid."""
+    books = Books(spark, data_dir)
+    return ledger.uncleared_recoveries(books.claims, books.tracking, books.ledger_postings)
 
 
 def _open_items(books: Books) -> tuple[DataFrame, DataFrame]:

@@ -1,13 +1,15 @@
 """Proposed matches between open folios and unclaimed postings."""
 
 import random
-from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimtrail.operators.rows import stack
+from claimtrail.plans.claims import folio_costs
 from claimtrail.plans.discrepancies import orphan_postings
 from claimtrail.plans.lump_sums import match_lump_sums
 from claimtrail.plans.matching import free_postings, open_folios
@@ -19,18 +21,30 @@ from tests.support import brute_force
 from tests.support.frames import duck, frame, rows_of
 
 START = date(2022, 3, 1)
-FOLIOS = "folio string, carrier string, reserved_on date, cost decimal(18,2)"
+FOLIOS = (
+    "folio string, carrier string, reserved_on date, cost decimal(18,2), location_id string, "
+    "case_id string, ledger_ref string"
+)
 POSTINGS = "ledger_ref string, carrier string, posted_on date, amount decimal(18,2)"
 
 
-def explained(spark, folios, postings, **options):
-    result = match_lump_sums(
-        frame(spark, folios, FOLIOS), frame(spark, postings, POSTINGS), **options
-    )
-    paid = defaultdict(list)
-    for reference, folio in rows_of(result, "ledger_ref", "folio"):
-        paid[reference] += [folio] if folio else []
-    return {reference: sorted(names) for reference, names in paid.items()}
+def folio(name, day, cost, site=None, case=None, reference=None, carrier="Tcc"):
+    return name, carrier, START + timedelta(day), Decimal(cost), site, case, reference
+
+
+def posting(name, members, wait=20, carrier="Tcc"):
+    last_day = max(member[2] for member in members)
+    return name, carrier, last_day + timedelta(wait), sum(member[3] for member in members)
+
+
+def explained(spark, folios, postings):
+    """For each posting its basis, or else its outcome, and the folios that it pays."""
+    tables = frame(spark, folios, FOLIOS), frame(spark, postings, POSTINGS)
+    found = {}
+    for row in match_lump_sums(*tables, ["ledger_ref"]).collect():
+        _, names = found.setdefault(row.ledger_ref, (row.basis or row.outcome, set()))
+        names |= {row.folio} - {None}
+    return found
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -46,62 +60,75 @@ def test_matches_by_amount_equal_going_through_all_pairs(spark, request, tables)
     assert sorted(rows_of(matches, "days_between", "folio", "ledger_ref")) == expected
 
 
-def test_planted_lump_sums_are_found(spark):
-    # Powers of two give every set of folios a sum of its own.
-    folios = [(f"f{n:02}", "Tcc", START + timedelta(n), Decimal(2**n)) for n in range(30)]
-    folios += [("unknown 1", None, START, Decimal(1)), ("unknown 2", None, START, Decimal(2))]
+def test_planted_lump_sums_of_any_size_are_found_among_other_folios(spark):
+    rng = random.Random(1)
 
-    def posting(name, members, carrier="Tcc", wait=20):
-        amount = Decimal(sum(2**n for n in members))
-        return name, carrier, START + timedelta(max(members) + wait), amount
+    def some(name, count, days, **keys):
+        return [
+            folio(f"{name} {n}", days[n % len(days)], rng.randrange(10**11), **keys)
+            for n in range(count)
+        ]
 
-    planted = {"pair": [0, 1], "with gaps": [2, 4, 7], "long run": range(8, 20)}
+    planted = {
+        "case": some("case", 50, range(0, 100, 2), case="C1"),
+        "reference": some("reference", 2, [1, 99], reference="R1"),
+        "site_period": some("site", 300, range(10, 40), site="101"),
+        "period": some("a", 9, range(120, 130), site="7") + some("b", 9, range(120, 130)),
+    }
+    spare = some("spare", 2, [140, 141])
+    others = some("other", 500, range(110), site="102") + some("edge", 2, [9, 40], site="101")
+    others += some("theirs", 5, range(5), case="C1", carrier="Exxe") + spare
     decoys = [
-        posting("other carrier", [20, 21], carrier="Exxe"),
-        posting("no carrier", [0, 1], carrier=None),
-        posting("too early", [22, 23], wait=-1),
-        posting("too late", [24, 25], wait=121),
-        posting("too far apart", [20, 29]),
+        posting("other carrier", spare, carrier="Exxe"),
+        posting("too early", spare, wait=-1),
+        posting("too late", spare, wait=121),
+        posting("no reason", [others[3], others[77]]),
     ]
-    found = explained(spark, folios, [posting(*item) for item in planted.items()] + decoys)
-    expected = {name: [f"f{n:02}" for n in members] for name, members in planted.items()}
-    assert found == expected | {decoy[0]: [] for decoy in decoys}
+    postings = [posting(basis, members, wait=120) for basis, members in planted.items()]
+    postings += [*decoys, posting("anonymous", spare, carrier=None)]
+    assert explained(spark, sum(planted.values(), others), postings) == {
+        **{basis: (basis, {row[0] for row in members}) for basis, members in planted.items()},
+        **{decoy[0]: ("no_set", set()) for decoy in decoys},
+        "anonymous": ("no_carrier", set()),
+    }
 
 
-def test_lump_sums_are_recovered_when_the_sheet_forgets_them(spark, large_sample_dir):
+def test_lump_sums_are_recovered_when_the_ledger_has_other_references(spark, large_sample_dir):
     books = Books(spark, large_sample_dir)
-    truth = materialize(books.followups.where("amount IS NOT NULL").select("folio", "ledger_ref"))
-    shared = truth.groupBy("ledger_ref").count().where("count > 1")
-    forgotten = truth.join(shared, "ledger_ref", "left_semi")
-
-    forgetful = Books(spark, large_sample_dir)
-    forgetful.tracking_rows = books.tracking_rows.join(forgotten, "folio", "left_anti")
-    orphans = orphan_postings(forgetful.claims, forgetful.tracking_rows, forgetful.ledger)
-    folios = open_folios(forgetful.claims, forgetful.followups)
-    result = match_lump_sums(folios, materialize(free_postings(orphans)))
+    posted = books.followups.dropna(subset="amount").join(folio_costs(books.claims), "folio")
+    is_lump = (F.count("*") > 1) & (F.sum("cost") == F.max("amount"))
+    shared = posted.groupBy("ledger_ref").agg(is_lump.alias("is_lump")).where("is_lump")
+    exact = materialize(posted.join(shared, "ledger_ref", "left_semi"))
+
+    renumbered = Books(spark, large_sample_dir)
+    renumbered.ledger = books.ledger.join(exact, "ledger_ref", "left_anti")
+    folios = open_folios(renumbered.claims, renumbered.followups)
+    orphans = orphan_postings(books.claims, books.tracking_rows, books.ledger)
+    lumps = books.ledger.join(exact, "ledger_ref", "left_semi")
+    result = match_lump_sums(folios, free_postings(stack(lumps, orphans)), ["ledger_ref"])
 
     # A folio for which the sheet never named a posting has no known answer to be scored against.
-    proposed = set(rows_of(result.join(truth, "folio", "left_semi"), "folio", "ledger_ref"))
-    right = proposed & set(rows_of(truth))
-    assert len(right) >= 200
-    assert len(right) >= 0.95 * len(proposed)
+    truth = set(rows_of(exact, "folio", "ledger_ref"))
+    proposed = set(rows_of(result.join(exact, "folio", "left_semi"), "folio", "ledger_ref"))
+    print(f"{len(proposed & truth)} right of {len(proposed)} proposed and {len(truth)} true")
+    assert len(proposed & truth) >= max(200, 0.95 * len(proposed), 0.5 * len(truth))
 
 
 def test_competing_lump_sums_use_nothing_twice_and_leave_no_match_behind(spark):
     rng = random.Random(5)
-    costs = {f"f{n:02}": Decimal(rng.choice([10, 10, 10, 20, 35])) for n in range(40)}
-    amounts = {f"p{n}": Decimal(rng.choice([20, 20, 30, 45, 11])) for n in range(16)}
-    folios = [(name, "Tcc", START, cost) for name, cost in costs.items()]
-    postings = [(name, "Tcc", START, amount) for name, amount in amounts.items()]
-    found = explained(spark, folios, postings, span=3, longest_run=3)
+    costs = {f"f{n:02}": rng.choice([10, 10, 10, 20, 35]) for n in range(24)}
+    amounts = {f"p{n}": Decimal(rng.choice([20, 20, 30, 45, 11])) for n in range(10)}
+    folios = [folio(name, day, cost) for day, (name, cost) in enumerate(costs.items())]
+    postings = [(name, "Tcc", START + timedelta(50), amount) for name, amount in amounts.items()]
+    found = {name: names for name, (_, names) in explained(spark, folios, postings).items()}
 
-    used = [folio for names in found.values() for folio in names]
+    used = [name for names in found.values() for name in names]
     assert used and len(used) == len(set(used))
     assert all(sum(map(costs.get, names)) == amounts[p] for p, names in found.items() if names)
     unpaid = {amounts[p] for p, names in found.items() if not names}
-    for start in range(len(costs)):
-        free = [costs[name] for name in list(costs)[start : start + 3] if name not in used]
-        assert unpaid.isdisjoint(sum(some) for size in (2, 3) for some in combinations(free, size))
+    for first, last in combinations(range(len(costs)), 2):
+        period = list(costs)[first : last + 1]
+        assert set(period) & set(used) or sum(map(costs.get, period)) not in unpaid
 
 
 def test_allocation_is_exact_for_the_largest_amounts(spark):
