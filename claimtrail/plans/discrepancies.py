@@ -9,7 +9,7 @@ from claimtrail.functions.dates import day_literal, days_between, parse_day
 from claimtrail.functions.money import difference, parse_money, total
 from claimtrail.functions.rules import is_charged
 from claimtrail.functions.text import clean_reference, differing_fields, strip_text
-from claimtrail.operators.joins import having_match, lookup, salted_lookup
+from claimtrail.operators.joins import having_match, lacking_match, lookup, salted_lookup
 from claimtrail.operators.rows import SOURCE_ORDER, first_per_key, stack
 from claimtrail.operators.similarity import within_one_edit
 from claimtrail.plans.claims import by_role, folio_costs, is_claim
@@ -183,43 +183,76 @@ def mangled_folios(claims: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def tracked_cost_variance(claims: DataFrame, tracking_rows: DataFrame) -> DataFrame:
-    """Rows of the sheet that bill a claimed folio's product at another cost than was written off.
+    """The products of claimed folios that the sheet bills at another total than was written off.
 
-    `claims` must carry `sku`. The `finding` is 'not_on_folio' if the folio has no such product,
-    else 'sheet_higher' or 'sheet_lower'. Rows without a product or a readable cost are skipped.
+    `claims` must carry `sku`. Sheet rows without a product or a readable cost are skipped. The
+    `finding` is the first that applies of:
+
+    - 'not_on_folio': the folio has no such product;
+    - 'line_not_billed': each row bills a claim line of its own, but some line has no row;
+    - 'billed_again': each row has the cost of a line or of the whole product, but there are more
+      such rows than that explains;
+    - 'sheet_higher' or 'sheet_lower'.
     """
-    rows = tracking_rows.select(
-        *SOURCE_ORDER, "folio", "sku", parse_money("tracked_cost").alias("tracked_cost")
-    ).dropna()
-    products = claims.groupBy("folio", "sku").agg(total("cost").alias("claim_cost"))
-    gap = F.col("difference")
-    finding = F.when(gap > 0, "sheet_higher").when(gap < 0, "sheet_lower")
+    product, cost = ["folio", "sku"], F.col("cost")
+    billed = tracking_rows.select(*product, parse_money("tracked_cost").alias("cost")).dropna()
+    by_cost = (
+        stack(
+            having_match(billed, claims, ["folio"]).withColumn("in_sheet", F.lit(True)),
+            claims.select(*product, "cost", F.lit(False).alias("in_sheet")),
+        )
+        .groupBy(*product, "cost")
+        .agg(F.count_if("in_sheet").alias("rows"), F.count_if(~F.col("in_sheet")).alias("lines"))
+    )
+    rows, lines = F.col("rows"), F.col("lines")
+    foreign_cost = F.when(lines == 0, cost)
+    products = by_cost.groupBy(*product).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(lines).alias("line_count"),
+        total(cost * rows).alias("tracked_cost"),
+        total(cost * lines).alias("claim_cost"),
+        F.bool_and(rows <= lines).alias("has_own_lines"),
+        F.array(F.min(foreign_cost), F.max(foreign_cost)).alias("foreign_costs"),
+    )
+    only_repeats = F.forall(F.array_compact("foreign_costs"), lambda it: it == F.col("claim_cost"))
+    finding = (
+        F.when(F.col("line_count") == 0, "not_on_folio")
+        .when(F.col("has_own_lines"), "line_not_billed")
+        .when(only_repeats, "billed_again")
+        .when(F.col("difference") > 0, "sheet_higher")
+        .otherwise("sheet_lower")
+    )
     return (
-        lookup(having_match(rows, claims, ["folio"]), products, ["folio", "sku"])
+        products.where(F.col("row_count") > 0)
         .withColumn("difference", difference("tracked_cost", "claim_cost"))
-        .where(~gap.eqNullSafe(0))
-        .withColumn("finding", finding.otherwise("not_on_folio"))
+        .where((F.col("difference") != 0) | (F.col("line_count") == 0))
+        .withColumn("finding", finding)
+        .drop("has_own_lines", "foreign_costs")
     )
 
 
 def closed_without_recovery(
-    claims: DataFrame, followups: DataFrame, closures: DataFrame, cutoff: date = CAMPAIGN_CUT
+    claims: DataFrame,
+    tracking_rows: DataFrame,
+    postings: DataFrame,
+    closures: DataFrame,
+    cutoff: date = CAMPAIGN_CUT,
 ) -> DataFrame:
     """Claimed folios whose case was closed as charged, although the ledger shows no money.
 
+    Any amount but zero counts, on any posting under any reference that the sheet gives the folio.
     Nobody chases a closed case, so this cost is lost unless the case is reopened. `days_closed`
-    runs from the first such closure to the cutoff.
+    runs from the first such closure to the cutoff; it is null if that came `after_cutoff`.
     """
     closed = (
         closures.where(is_charged())
         .groupBy("folio")
         .agg(F.min(parse_day("closed_at")).alias("closed_on"))
     )
-    return (
-        folio_costs(claims)
-        .join(closed, "folio")
-        .join(followups, "folio", "left")
-        .where(F.isnull("amount"))
-        .select("folio", "ledger_ref", "tracking_status", "cost", "closed_on")
-        .withColumn("days_closed", days_between("closed_on", day_literal(cutoff)))
+    links = referenced(tracking_rows).select("folio", "ledger_ref").distinct()
+    payments = referenced(postings).where(parse_money("amount") != 0)
+    paid = having_match(links, payments, ["ledger_ref"])
+    days = days_between("closed_on", day_literal(cutoff))
+    return lacking_match(folio_costs(claims).join(closed, "folio"), paid, ["folio"]).withColumns(
+        {"after_cutoff": days < 0, "days_closed": F.when(days >= 0, days)}
     )

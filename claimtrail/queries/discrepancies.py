@@ -45,7 +45,7 @@ def mangled_folios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracking rows that bill a product at another cost than was written off for it."""
+    """Products that the sheet bills at another total than their folio wrote off, and why."""
     books = Books(spark, data_dir, ClaimSettings(extra_columns=("sku",)))
     return discrepancies.tracked_cost_variance(books.claims, books.tracking_rows)
 
@@ -53,4 +53,6 @@ def tracked_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_without_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folios whose case was closed as charged although no money reached the ledger."""
     books = Books(spark, data_dir)
-    return discrepancies.closed_without_recovery(books.claims, books.followups, books.closure_rows)
+    return discrepancies.closed_without_recovery(
+        books.claims, books.tracking_rows, books.ledger_postings, books.closure_rows
+    )
