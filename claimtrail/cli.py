@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail import queries
-from claimtrail.jobs import audit, exchange, intake, listings, reconcile
+from claimtrail.jobs import audit, cuts, exchange, intake, listings, reconcile
+from claimtrail.operators.columns import spread_columns
 from claimtrail.plans.audit import case_totals
-from claimtrail.session import build_session, scratch_folder
+from claimtrail.plans.product_lines import lines_with_states
+from claimtrail.session import build_session, scratch_folder, working_files
 from claimtrail.settings import CAMPAIGN_CUT, AuditSettings, ClaimSettings
 from claimtrail.sources import delimited, external, folders
 from claimtrail.sources.layouts import LAYOUTS
@@ -25,7 +27,9 @@ from claimtrail.streaming.ledger import start_ledger_landing
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`."""
     args = _parser().parse_args(argv)
-    args.command(build_session(), args)
+    spark = build_session()
+    with working_files(spark):
+        args.command(spark, args)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,8 +54,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match a cut's claims with closures, tracking sheet and ledger."""
-    files = _cut_files(spark, args)
-    _announce(reconcile.reconcile_cut(files, _run(spark, args), _claim_settings(args)))
+    files, run = _cut_files(spark, args), _run(spark, args)
+    loaded = spark.read.parquet(args.loaded) if args.loaded else None
+    _announce(reconcile.reconcile_cut(files, run, _claim_settings(args), args.extract, loaded))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,8 +72,10 @@ def _product_line(spark: SparkSession, args: argparse.Namespace) -> None:
     run = _run(spark, args)
     detail = run.report_or_newest(reconcile.REPORT).read("detail")
     cases = case_totals(run.report_or_newest(audit.REPORT).read("input_cases"))
-    settings = _audit_settings(args)
-    _announce(audit.publish_product_line_report(detail, detail, cases, args.name, run, settings))
+    own = detail.where(detail.product_line == args.name).drop(*spread_columns(detail))
+    lines = lines_with_states(own, cases, _audit_settings(args))
+    report = audit.publish_product_line_report(detail, lines, args.name, run)
+    _announce(audit.publish_product_line_matrix(report.read("lines"), args.name, run))
 
 
 def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,12 +85,24 @@ def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile every cut that has no report yet."""
-    files = _files(spark, args)
+    files = _all_files(spark, args)
     runs = reconcile.backfill(files, args.output, args.run_date, _claim_settings(args))
     totals = reconcile.stored_totals(spark, runs).orderBy("cut", "ledger_status")
     totals.show(2 * len(runs), truncate=False)
 
 
+def _backfill_audits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every cut's missing reconciliation, audit, recovery report and returns check."""
+    settings = _claim_settings(args), AuditSettings(aged_until=args.aged_until)
+    done = cuts.backfill_audits(_all_files(spark, args), args.output, args.run_date, *settings)
+    cuts.audit_totals(spark, args.output, done).orderBy("cut").show(len(done), truncate=False)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folios whose status differs between the stored reports of two cuts."""
+    _deliver(cuts.compare_reports(spark, args.output, args.previous_cut, args.cut), args)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land ledger workbooks as they are dropped into the input folders."""
     files = folders.watch_cut_folders(spark, args.input, _patterns(args))
@@ -103,10 +122,10 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn a text extract that is too large for one task into a source table."""
-    layout = LAYOUTS[args.kind]
-    rows = delimited.read_extract(spark, args.path, layout, args.separator, args.multiline)
-    rows.write.parquet(args.to)
+    """Turn a text extract of any size into a source table."""
+    for name, folder in intake.load_extract(spark, args.path, args.kind, args.to).items():
+        print(name, folder, sep="\t")
+        _warn(name, spark.read.parquet(folder))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,10 +135,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     places = {"run": _run(spark, args), "folder": args.output}
     taken = inspect.signature(query).parameters
     result = query(spark, args.data, **{name: places[name] for name in places if name in taken})
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(result, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {**day, "default": ClaimSettings.since, "help": "first day of claims"},
         "--cutoff": {**day, "help": "last day that the sheet covers; default: the cut"},
         "--aged-until": {**day, "default": AuditSettings.aged_until, "help": "last overdue day"},
+        "--to": {"help": "new folder for the result as Parquet; default: print it"},
+        "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     }
     dated = ("--output", "--cut", "--run-date")
     on_files = ("--input", "--pattern")
@@ -150,11 +168,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(_check, *on_files, *dated)
-    add(_reconcile, *on_files, *dated, "--since")
+    writeoffs = add(_reconcile, *on_files, *dated, "--since").add_mutually_exclusive_group()
+    writeoffs.add_argument("--extract", help="take the write-offs from this text file of any size")
+    writeoffs.add_argument("--loaded", help="take them from this table that `load` wrote")
     add(_audit, *on_files, *dated, "--cutoff", "--aged-until")
     add(_product_line, *dated, "--cutoff", "--aged-until").add_argument("name", help="like j11")
     add(_returns, *on_files, *dated)
     add(_backfill, *on_files, "--output", "--run-date", "--since")
+    add(_backfill_audits, *on_files, "--output", "--run-date", "--since", "--aged-until")
+    comparing = add(_changes, "--output", "--cut", "--to", "--rows")
+    comparing.add_argument("--previous-cut", **day, required=True, help="the cut to compare with")
     watching = add(_watch, *on_files, "--output")
     watching.add_argument("--every", help="like '5 minutes'; default: catch up, then stop")
 
@@ -171,18 +194,14 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = add(_load)
     loading.add_argument("kind", choices=[kind for kind in LAYOUTS if not LAYOUTS[kind].workbook])
-    loading.add_argument("path", help="a file, or a folder of files with the same header")
-    loading.add_argument("--separator", default=";")
-    loading.add_argument("--multiline", action="store_true", help="fields hold line breaks")
+    loading.add_argument("path", help="a file, or a folder of files")
     loading.add_argument("--to", required=True, help="new folder for the Parquet table")
 
-    querying = add(_query, "--run-date")
+    querying = add(_query, "--run-date", "--to", "--rows")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder with the source tables")
     querying.add_argument("--output", help="folder for the tables that the query publishes")
     querying.add_argument("--cut", **day, default=CAMPAIGN_CUT, help="date of the snapshot")
-    querying.add_argument("--to", help="new folder for the result as Parquet; default: print it")
-    querying.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser
 
 
@@ -194,7 +213,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _claim_settings(args: argparse.Namespace) -> ClaimSettings:
-    return ClaimSettings(since=args.since, extra_columns=("quantity", "product_name"))
+    return ClaimSettings(since=args.since)
 
 
 def _audit_settings(args: argparse.Namespace) -> AuditSettings:
@@ -205,13 +224,13 @@ def _patterns(args: argparse.Namespace) -> dict[str, str]:
     return {**folders.KIND_PATTERNS, **dict(args.pattern)}
 
 
-def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _all_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return folders.read_cut_folders(spark, args.input, _patterns(args))
 
 
 def _cut_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files = intake.of_cut(_files(spark, args), args.cut)
-    if files.isEmpty():
+    files = folders.read_cut_folders(spark, args.input, _patterns(args), args.cut)
+    if files.dropna(subset="cut").isEmpty():
         raise SystemExit(f"{args.input} holds no files for the cut {args.cut}.")
     return files
 
@@ -224,5 +243,17 @@ def _announce(store: Store) -> None:
     for name in store.tables:
         print(name, *store.paths(name), sep="\t")
     for name in ("rejected_files", "overlong_records", "unreadable_values"):
-        if name in store.tables and (count := store.read(name).count()):
-            print(f"Warning: {name} lists {count} finding(s).", file=sys.stderr)
+        if name in store.tables:
+            _warn(name, store.read(name))
+
+
+def _warn(name: str, findings: DataFrame) -> None:
+    if count := findings.count():
+        print(f"Warning: {name} lists {count} finding(s).", file=sys.stderr)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        result.show(args.rows, truncate=False)

@@ -1,5 +1,6 @@
 """The audit of a reconciled cut, and the management reports that follow from it."""
 
+import operator
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,14 @@ from claimtrail.jobs import reconcile
 from claimtrail.jobs.intake import land_cut
 from claimtrail.operators.columns import lower_headers
 from claimtrail.plans import audit, product_lines, recovery
+from claimtrail.session import concurrently, materialize
 from claimtrail.settings import AuditSettings
 from claimtrail.sources.reports import Run
-from claimtrail.sources.store import Store
+from claimtrail.sources.store import Draft, Store
+from claimtrail.vocabulary import MARGIN
 
 REPORT = "audit"
+RECOVERY_REPORT = "recovery"
 
 
 def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSettings()) -> Store:
@@ -21,7 +25,8 @@ def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSetting
 
     The folios come from the reconciliation of the same run date, or else from the cut's newest.
     The report holds the `audited` table, its `totals`, the `repeated_cases` that inflate them, the
-    `unclassified_statuses`, and the case lines as read with what was set aside.
+    `unclassified_statuses`, the rows put down to `shrinkage`, and the case lines as read with what
+    was set aside.
     """
     folios = lower_headers(run.report_or_newest(reconcile.REPORT).read("folios"))
     with run.publishing(REPORT) as report:
@@ -38,14 +43,15 @@ def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSetting
             {
                 "totals": audit.audit_totals(audited),
                 "unclassified_statuses": audit.unclassified_statuses(audited),
+                "shrinkage": audit.shrinkage_rows(audited),
             }
         )
     return report
 
 
 def publish_audit(audited: DataFrame, run: Run) -> Store:
-    """Publish the report `audit` with the `audited` table."""
-    with run.publishing(REPORT) as report:
+    """Publish the `audited` table as the report `audited_folios`, which leaves `audit` alone."""
+    with run.publishing("audited_folios") as report:
         report.write("audited", audited)
     return report
 
@@ -56,46 +62,37 @@ def publish_recovery_report(audited: DataFrame, run: Run) -> Store:
     It holds `month_by_month`, its `matrix` and `matrix_totals`, `cost_by_status` and
     `reference_balances`.
     """
-    with run.publishing("recovery") as report:
-        report.write_all(
-            {
-                "month_by_month": recovery.month_by_month(audited),
-                "cost_by_status": recovery.cost_by_status(audited, "audit_status"),
-                "reference_balances": recovery.reference_balances(audited),
-            }
-        )
-        monthly = report.read("month_by_month")
+
+    def write_months() -> None:
+        cells = materialize(recovery.status_and_month_totals(audited))
+        monthly = report.write("month_by_month", recovery.months_of_totals(cells))
         report.write_all(
             {
                 "matrix": recovery.month_matrix(monthly),
                 "matrix_totals": recovery.month_matrix_totals(monthly),
+                "cost_by_status": recovery.cost_by_status(cells, "audit_status", "row_count"),
             }
         )
+
+    def write_balances() -> None:
+        report.write("reference_balances", recovery.reference_balances(audited))
+
+    with run.publishing(RECOVERY_REPORT) as report:
+        concurrently(run.spark, operator.call, [write_months, write_balances])
     return report
 
 
 def publish_product_line_report(
-    claims: DataFrame,
-    detail: DataFrame,
-    case_totals: DataFrame,
-    product_line: str,
-    run: Run,
-    settings: AuditSettings = AuditSettings(),
+    claims: DataFrame, lines: DataFrame, product_line: str, run: Run
 ) -> Store:
-    """Publish the report `product_line_<name>`.
+    """Publish the report `product_line_<name>` from that product line's `lines` with their states.
 
-    It holds the product line's `lines` with their states, its `cost_by_state`, `cost_by_status`
-    and month `matrix`, and for comparison the `cost_by_product_line` of all `claims`. The
-    reconciled `detail` need only cover the chosen product line.
+    It holds the `lines`, their `cost_by_state`, `cost_by_status` and month `matrix`, and for
+    comparison the `cost_by_product_line` of all `claims`.
     """
-    detail = detail.where(F.col("product_line") == product_line)
-    with run.publishing(f"product_line_{quote(product_line, safe='')}") as report:
-        report.write_all(
-            {
-                "lines": product_lines.lines_with_states(detail, case_totals, settings),
-                "cost_by_product_line": product_lines.cost_by_product_line(claims),
-            }
-        )
+    with run.publishing(_product_line_report(product_line), keep=True) as report:
+        by_line = product_lines.cost_by_product_line(claims)
+        report.write_all({"lines": lines, "cost_by_product_line": by_line})
         lines = report.read("lines")
         report.write_all(
             {
@@ -104,4 +101,32 @@ def publish_product_line_report(
                 "cost_by_status": recovery.cost_by_status(lines, "audit_status"),
             }
         )
+        if "wide_matrix" in report.tables:
+            _write_wide_matrices(report)
+    return report
+
+
+def publish_product_line_matrix(lines: DataFrame, product_line: str, run: Run) -> Store:
+    """Add the wide forms of the month `matrix` to the report `product_line_<name>`.
+
+    These are `wide_matrix` with totals, `wide_matrix_without_totals`, and `wide_matrix_display`,
+    which is in whole units under headings that give each ledger month's total in millions.
+    """
+    with run.publishing(_product_line_report(product_line), keep=True) as report:
+        report.write("matrix", product_lines.line_month_matrix(lines))
+        _write_wide_matrices(report)
     return report
+
+
+def _product_line_report(product_line: str) -> str:
+    return f"product_line_{quote(product_line, safe='')}"
+
+
+def _write_wide_matrices(report: Draft) -> None:
+    cells = report.read("matrix")
+    wide = product_lines.wide_line_matrix(cells)
+    inner = wide.where(F.col("claim_month") != MARGIN).drop("cost_total")
+    shown = product_lines.wide_line_display(cells)
+    report.write_all(
+        {"wide_matrix": wide, "wide_matrix_without_totals": inner, "wide_matrix_display": shown}
+    )

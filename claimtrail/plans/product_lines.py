@@ -1,18 +1,20 @@
 """Recovery seen by product line."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail import vocabulary
-from claimtrail.functions.dates import month_label
+from claimtrail.functions.dates import month_label, month_order
 from claimtrail.functions.money import TOTAL, format_units, total
 from claimtrail.functions.rules import recovery_state
 from claimtrail.functions.text import strip_text
+from claimtrail.operators.columns import named
+from claimtrail.operators.joins import salted_lookup
 from claimtrail.operators.matrix import with_margins
-from claimtrail.plans.audit import audit
-from claimtrail.plans.reconciliation import by_folio, reconcile_lines
+from claimtrail.plans import audit
+from claimtrail.plans.reconciliation import by_folio, with_ledger_status
 from claimtrail.plans.recovery import axis_label, posting_count_and_cost
 from claimtrail.settings import AuditSettings
 
@@ -47,22 +49,29 @@ def states_by_product_line(claims: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def detail_of_line(claims: DataFrame, followups: DataFrame, product_line: str) -> DataFrame:
-    """The reconciled claim lines of one product line."""
-    detail = reconcile_lines(claims.where(F.col("product_line") == product_line), followups)
-    return detail.where(F.col("tracking_match") != vocabulary.TRACKING_WITHOUT_CLAIM)
+    """The claim lines of one product line, each with its folio's row of `followups`."""
+    lines = claims.where(F.col("product_line") == product_line)
+    return with_ledger_status(salted_lookup(lines, followups, ["folio"], match_nulls=True))
 
 
-def lines_with_states(
-    detail: DataFrame, case_totals: DataFrame, settings: AuditSettings = AuditSettings()
+def states_of_line(
+    claims: DataFrame,
+    followups: DataFrame,
+    case_totals: DataFrame,
+    product_line: str,
+    settings: AuditSettings = AuditSettings(),
 ) -> DataFrame:
-    """Detail rows with their `recovery_state` and `audit_status`.
+    """`lines_with_states` for one product line. The cases meet the folios first, not the lines."""
+    folios = audit.followups_with_cases(followups, _one_version(case_totals))
+    attached = audit.tidied(detail_of_line(claims, folios, product_line), settings)
+    return _with_states(attached, settings)
 
-    The status only asks whether a case exists, so its versions are merged and no line repeats.
-    """
-    cases = case_totals.groupBy("case_id").agg(F.min("case_created_at").alias("case_created_at"))
-    return audit(detail, cases, settings).withColumn(
-        "recovery_state", recovery_state("tracking_status")
-    )
+
+def lines_with_states(
+    stored: DataFrame, case_totals: DataFrame, settings: AuditSettings = AuditSettings()
+) -> DataFrame:
+    """Stored detail rows with their `recovery_state` and `audit_status`."""
+    return _with_states(audit.attach_cases(stored, _one_version(case_totals), settings), settings)
 
 
 def line_month_matrix(lines: DataFrame, waiting_statuses: Sequence[str] = ()) -> DataFrame:
@@ -87,3 +96,37 @@ def line_month_matrix(lines: DataFrame, waiting_statuses: Sequence[str] = ()) ->
         "cost",
         format_units("cost").alias("display"),
     )
+
+
+def wide_line_matrix(cells: DataFrame) -> DataFrame:
+    """`line_month_matrix` with a row per claim month and a column per ledger month, in order."""
+    names = {month: f"cost_{month.lower()}" for month in vocabulary.MONTHS}
+    names |= {vocabulary.MONTH_WAITING: "cost_waiting", vocabulary.MARGIN: "cost_total"}
+    return _spread(cells, "cost", names)
+
+
+def wide_line_display(cells: DataFrame) -> DataFrame:
+    """The wide matrix in whole units, with each ledger month that occurs under its label."""
+    axis = F.struct(month_order("ledger_month"), "ledger_month", "ledger_label")
+    months = cells.agg(F.sort_array(F.collect_set(axis))).first()[0]
+    return _spread(cells, "display", {month.ledger_month: month.ledger_label for month in months})
+
+
+def _spread(cells: DataFrame, value: str, names: Mapping[str, str]) -> DataFrame:
+    columns = [
+        F.max(F.when(F.col("ledger_month") == month, F.col(value))).alias(name)
+        for month, name in names.items()
+    ]
+    position = F.row_number().over(Window.orderBy(month_order("claim_month"))).alias("position")
+    rows = cells.groupBy("claim_month").agg(F.max("claim_label").alias("claim_label"), *columns)
+    return rows.select("claim_month", position, "claim_label", *map(named, names.values()))
+
+
+def _one_version(case_totals: DataFrame) -> DataFrame:
+    """A status only asks whether a case exists, so its versions are merged and no line repeats."""
+    return case_totals.groupBy("case_id").agg(F.min("case_created_at").alias("case_created_at"))
+
+
+def _with_states(attached: DataFrame, settings: AuditSettings) -> DataFrame:
+    audited = audit.with_audit_status(attached, settings)
+    return audited.withColumn("recovery_state", recovery_state("tracking_status"))

@@ -26,12 +26,16 @@ def axis_label(axis: str, across: str) -> Column:
     return F.when(F.col(axis) == vocabulary.MARGIN, vocabulary.MARGIN).otherwise(labelled)
 
 
-def cost_by_status(rows: DataFrame, status: str) -> DataFrame:
-    """Rows and cost per non-null value of a rule-assigned column, largest cost first."""
+def cost_by_status(rows: DataFrame, status: str, counted: str | None = None) -> DataFrame:
+    """Rows and cost per non-null value of a rule-assigned column, largest cost first.
+
+    If `rows` are totals already, `counted` names the column with the number of rows behind each.
+    """
+    row_count = F.sum(F.when(F.isnotnull(status), F.col(counted))) if counted else F.count(status)
     position = F.row_number().over(Window.orderBy(F.desc("cost"), status))
     return (
         rows.groupBy(status)
-        .agg(F.count(status).alias("row_count"), total("cost").alias("cost"))
+        .agg(row_count.alias("row_count"), total("cost").alias("cost"))
         .where(F.col("row_count") > 0)
         .withColumn("position", position)
         .orderBy("position")
@@ -69,14 +73,28 @@ def month_by_month(
     audited: DataFrame, recovered: Sequence[str] = vocabulary.RECOVERED_STATUSES
 ) -> DataFrame:
     """Cost by claim month and by the ledger month in which it was recovered, or else pending."""
+    return months_of_totals(status_and_month_totals(audited), recovered)
+
+
+def status_and_month_totals(audited: DataFrame) -> DataFrame:
+    """The one small table from which the totals by status and by month both follow."""
+    return audited.groupBy("audit_status", "claim_month", "ledger_month").agg(
+        F.count("*").alias("row_count"), *posting_count_and_cost()
+    )
+
+
+def months_of_totals(
+    totals: DataFrame, recovered: Sequence[str] = vocabulary.RECOVERED_STATUSES
+) -> DataFrame:
+    """`month_by_month` from `status_and_month_totals`."""
     recovered_in = F.when(F.col("audit_status").isin(*recovered), F.col("ledger_month")).otherwise(
         vocabulary.MONTH_PENDING
     )
     month_cost = F.sum("cost").over(Window.partitionBy("claim_month"))
     return (
-        audited.where(F.isnotnull("reserved_at"))
+        totals.where(F.isnotnull("claim_month"))
         .groupBy("claim_month", recovered_in.alias("ledger_month"))
-        .agg(*posting_count_and_cost())
+        .agg(F.sum("posting_count").alias("posting_count"), total("cost").alias("cost"))
         .where(F.isnotnull("ledger_month"))
         .select(
             "claim_month",
@@ -97,10 +115,10 @@ def month_matrix(
 
     An axis that is not given is read from the data, in date order.
     """
-    if claim_months is None:
-        claim_months = _months_in(monthly, "claim_month")
-    if ledger_months is None:
-        ledger_months = _months_in(monthly, "ledger_month")
+    if claim_months is None or ledger_months is None:
+        claimed, posted = monthly.agg(_months_on("claim_month"), _months_on("ledger_month")).first()
+        claim_months = claimed if claim_months is None else claim_months
+        ledger_months = posted if ledger_months is None else ledger_months
     names = _column_names(ledger_months)
     matrix = wide_matrix(
         monthly, "claim_month", "ledger_month", "cost", claim_months, names, ["claim_label"]
@@ -150,6 +168,5 @@ def _column_names(ledger_months: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _months_in(monthly: DataFrame, axis: str) -> list[str]:
-    months = monthly.agg(F.sort_array(F.collect_set(month_order(axis)))["label"])
-    return months.first()[0]
+def _months_on(axis: str) -> Column:
+    return F.sort_array(F.collect_set(month_order(axis)))["label"]

@@ -1,14 +1,17 @@
 """Queries that audit reconciled folios and report on recovery."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.jobs import audit as jobs
+from claimtrail.jobs import cuts
 from claimtrail.jobs.reconcile import REPORT as RECONCILIATION
 from claimtrail.jobs.reconcile import reconcile_cut
 from claimtrail.plans import audit, product_lines, recovery
 from claimtrail.queries.books import Books
+from claimtrail.session import scratch_folder
 from claimtrail.settings import AuditSettings
 from claimtrail.sources.reports import Run
 from claimtrail.vocabulary import MONTH_PENDING, MONTHS
@@ -43,24 +46,28 @@ def audit_recovery(
     spark: SparkSession,
     data_dir: str,
     run: Run | None = None,
-    settings: AuditSettings = AuditSettings(),
+    settings: AuditSettings | None = None,
 ) -> DataFrame:
-    """Every reconciled folio with its audit status, as published."""
-    audited = Books(spark, data_dir, audit_settings=settings).audited
-    return jobs.publish_audit(audited, run or Run.scratch(spark)).read("audited")
+    """Every reconciled folio with its audit status, by default as of the run's cut."""
+    run = run or Run.scratch(spark)
+    books = Books(spark, data_dir, audit_settings=settings or AuditSettings(cutoff=run.cut))
+    return jobs.publish_audit(books.audited, run).read("audited")
 
 
 def audit_cut_folder(
     spark: SparkSession,
     data_dir: str,
     run: Run | None = None,
-    settings: AuditSettings = AuditSettings(),
+    settings: AuditSettings | None = None,
 ) -> DataFrame:
-    """The whole audit of one cut, reconciled first if need be; returns its totals by status."""
+    """The whole audit of one cut, reconciled first if need be; returns its totals by status.
+
+    Without `settings`, the cut is the cutoff, as it is for the `audit` command.
+    """
     files, run = Books(spark, data_dir).cut_files, run or Run.scratch(spark)
     if not run.last_complete(RECONCILIATION):
         reconcile_cut(files, run)
-    return jobs.audit_cut(files, run, settings).read("totals")
+    return jobs.audit_cut(files, run, settings or AuditSettings(cutoff=run.cut)).read("totals")
 
 
 def cost_by_audit_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +146,8 @@ def cost_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_line_detail(spark: SparkSession, data_dir: str, product_line: str = "j11") -> DataFrame:
     """Each claim line of one product line, with its recovery state and audit status."""
     books = Books(spark, data_dir)
-    detail = product_lines.detail_of_line(books.claims, books.followups, product_line)
-    return product_lines.lines_with_states(detail, books.cases).select(
+    lines = product_lines.states_of_line(books.claims, books.followups, books.cases, product_line)
+    return lines.select(
         "folio", "reserved_at", "upc", "cost", "tracking_status", "recovery_state", "audit_status"
     )
 
@@ -156,8 +163,33 @@ def product_line_report(
 ) -> DataFrame:
     """One product line's month matrix with totals; its lines and their states are published."""
     books = Books(spark, data_dir)
-    detail = product_lines.detail_of_line(books.claims, books.followups, product_line)
+    lines = product_lines.states_of_line(books.claims, books.followups, books.cases, product_line)
     report = jobs.publish_product_line_report(
-        books.claims, detail, books.cases, product_line, run or Run.scratch(spark)
+        books.claims, lines, product_line, run or Run.scratch(spark)
     )
     return report.read("matrix")
+
+
+def product_line_matrix(
+    spark: SparkSession, data_dir: str, product_line: str = "j11", run: Run | None = None
+) -> DataFrame:
+    """One product line's cost as a wide matrix in calendar order, with totals on both axes."""
+    books = Books(spark, data_dir)
+    claims = books.claims.select("folio", "product_line", "reserved_at", "cost")
+    lines = product_lines.detail_of_line(claims, books.followups, product_line)
+    report = jobs.publish_product_line_matrix(lines, product_line, run or Run.scratch(spark))
+    return report.read("wide_matrix").orderBy("position")
+
+
+def backfill_audits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish all reports that any cut lacks in `folder`, and compare the cuts' main figures."""
+    folder = folder or scratch_folder(spark)
+    done = cuts.backfill_audits(Books(spark, data_dir).all_cut_files, folder, date.today())
+    return cuts.audit_totals(spark, folder, done)
+
+
+def report_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The folios whose status differs from the cut before; missing reports are published first."""
+    folder = folder or scratch_folder(spark)
+    done = cuts.backfill_audits(Books(spark, data_dir).all_cut_files, folder, date.today())
+    return cuts.report_changes(spark, folder, done)

@@ -1,12 +1,15 @@
 """The commands, run on real folders."""
 
 import csv
+from datetime import date
 
 import pytest
 
 from claimtrail.cli import main
 from claimtrail.sources.store import Store
-from tests.support import example
+from claimtrail.vocabulary import AUDIT_AFTER_CUTOFF, AUDIT_UNTRACKED
+from tests.support import example, odd_tables
+from tests.support.files import encode
 from tests.support.frames import rows_of
 
 
@@ -96,7 +99,20 @@ def test_a_query_keeps_its_tables_in_the_output_folder(spark, command, odd_dir,
     assert (store.version, store.tables) == (1, ["closed_periods", "open_periods"])
 
 
-def test_a_loaded_extract_serves_as_a_source_table(command, inputs, tmp_path):
-    extract, tables = tmp_path / "input" / "221104" / "extract.csv", tmp_path / "tables"
-    command("load", "writeoffs", extract, "--to", tables / "writeoff_lines.parquet")
-    assert "Agil cargo" in command("query", "prepare_claims", "--data", tables)
+def test_a_large_extract_is_reconciled_as_it_is_or_loaded(command, inputs, dated, run, tmp_path):
+    extract, table = tmp_path / "large.csv", tmp_path / "writeoff_lines.parquet"
+    extract.write_bytes(encode("writeoffs", example.WRITEOFFS[4:6]) + b";" * 30)
+    assert "overlong_records lists 1" in command("load", "writeoffs", extract, "--to", table)
+    assert "Agil cargo" in command("query", "prepare_claims", "--data", tmp_path)
+    for source in (["--extract", extract], ["--loaded", table]):
+        command("reconcile", *inputs, *dated, *source)
+        claims = run.report("reconciliation").read("detail").dropna(subset="source_row")
+        assert sorted(rows_of(claims, "folio", "source_row")) == [("3", 2), ("4", 3)]
+
+
+def test_the_audit_query_takes_its_cut_as_the_cutoff(command, tmp_path):
+    cut = date(2022, 10, 7)
+    files = [dict(path=p, cut=cut, kind=k, content=c) for p, (k, c) in example.FILES.items()]
+    data = odd_tables.write(tmp_path / "data", {"cut_files": files})
+    shown = command("query", "audit_cut_folder", "--data", data, "--cut", cut)
+    assert AUDIT_AFTER_CUTOFF in shown and AUDIT_UNTRACKED not in shown

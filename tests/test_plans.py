@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimtrail.operators import graph
 from claimtrail.operators.joins import MAX_HOT_KEYS, lookup
-from claimtrail.plans import audit, reconciliation
+from claimtrail.plans import audit, history, reconciliation
 from claimtrail.queries import carriers
+from claimtrail.queries.audit import product_line_detail
 from claimtrail.queries.books import Books
+from claimtrail.sources.store import publishing
+from claimtrail.streaming import tracking
+from tests.support.files import CUT
 
 
 @pytest.fixture
@@ -95,3 +100,42 @@ def test_the_detail_scans_once_for_lines_and_once_to_count_them(books, plan_of,
     configure({"spark.sql.adaptive.enabled": "false"})
     detail = reconciliation.reconcile_lines(books.claims, books.followups, books.closure_rows)
     assert plan_of(detail).count("writeoff_lines") == 2
+
+
+def test_summaries_scan_the_writeoffs_no_more_than_needed(spark, books, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    documents = reconciliation.reconcile_documents(books.claims, books.followups)
+    assert plan_of(documents).count("writeoff_lines") == 1
+    lines = plan_of(product_line_detail(spark, books.folder))
+    assert (lines.count("writeoff_lines"), lines.count("ledger_postings")) == (2, 1)
+
+
+@pytest.mark.parametrize("module", [graph, history, tracking])
+def test_null_keys_are_spread_by_the_plan_itself(
+    spark, books, configure, monkeypatch, tmp_path, module
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joins = []
+
+    def recorded(*arguments, **options):
+        joins.append(lookup(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(module, "lookup", recorded)
+    entries = spark.range(20_000, numPartitions=2).selectExpr(
+        "string(id) AS folio",
+        "IF(id % 4 = 0, 'r' || id, NULL) AS ledger_ref",
+        f"DATE '{CUT}' AS cut",
+        "'' AS source_file",
+        "id AS source_row",
+    )
+    if module is graph:
+        graph.chain_roots(entries.selectExpr("folio AS node", "ledger_ref AS parent"))
+    elif module is history:
+        history.recovery_movement(books.claims, entries, books.ledger, [CUT])
+    else:
+        with publishing(spark, str(tmp_path)) as store:
+            amounts = books.ledger.select("ledger_ref", "amount")
+            store.write_all({"amounts": amounts, "claimed_folios": entries.select("folio")})
+            tracking._update_states(store, entries, "inner")
+    assert largest_share(joins[0]) < 1 / 6
