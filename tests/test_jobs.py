@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.jobs import audit, exchange, incremental, intake, listings, reconcile
 from claimtrail.operators.columns import SchemaError
+from claimtrail.plans.product_lines import lines_with_states
 from claimtrail.plans.reconciliation import reconcile_lines
 from claimtrail.queries import sql
 from claimtrail.queries.books import Books
@@ -135,7 +136,8 @@ def test_returns_are_counted_by_site_type(spark, run):
 def test_a_product_line_report_never_repeats_a_line(spark, odd_dir, run):
     books = Books(spark, odd_dir)
     detail = reconcile_lines(books.claims, books.followups)
-    report = audit.publish_product_line_report(books.claims, detail, books.cases, "j11", run)
+    lines = lines_with_states(detail.where("product_line = 'j11'"), books.cases)
+    report = audit.publish_product_line_report(books.claims, lines, "j11", run)
     overall = report.read("cost_by_product_line").where("product_line = 'j11'")
     assert rows_of(report.read("lines").agg(F.count("*"), F.sum("cost"))) == rows_of(
         overall, "line_count", "cost"
