@@ -4,7 +4,6 @@ import re
 from collections.abc import Mapping
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

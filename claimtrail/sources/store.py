@@ -77,7 +77,11 @@ class Store:
         def is_absent(version: int) -> bool:
             return not filesystem.exists(self.spark, self._manifest_path(version))
 
-        limit = 1
+        if is_absent(1):
+            # The store is new, or its oldest manifests have expired.
+            names = filesystem.list_names(self.spark, f"{self.root}/_manifests")
+            return max((int(name[:8]) for name in names if name.endswith(".json")), default=0)
+        limit = 2
         while not is_absent(limit):
             limit *= 2
         return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1

@@ -202,7 +202,15 @@ def test_recovery_movement(ask):
             c;2022-04-01;4
             ;2022-03-01;
         """,
-        tracking_history="cut;folio;ledger_ref\nMar;a;A\nMar;b;\nMar;b;B\nApr;a;A-\nApr;c;C\nApr;;A",
+        tracking_history="""
+            cut;folio;ledger_ref
+            Mar;a;A
+            Mar;b;
+            Mar;b;B
+            Apr;a;A-
+            Apr;c;C
+            Apr;;A
+        """,
         ledger_postings="""
             ledger_ref;posted_at;amount
             A;2022-04-30 23:00:00;1

@@ -110,7 +110,6 @@ def test_lump_sums_are_recovered_when_the_ledger_has_other_references(spark, lar
     # A folio for which the sheet never named a posting has no known answer to be scored against.
     truth = set(rows_of(exact, "folio", "ledger_ref"))
     proposed = set(rows_of(result.join(exact, "folio", "left_semi"), "folio", "ledger_ref"))
-    print(f"{len(proposed & truth)} right of {len(proposed)} proposed and {len(truth)} true")
     assert len(proposed & truth) >= max(200, 0.95 * len(proposed), 0.5 * len(truth))
 
 

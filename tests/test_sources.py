@@ -307,6 +307,8 @@ def test_appended_parts_stay_few_and_lose_nothing(spark, tmp_path):
             draft.append("t", spark.range(number, number + 1, numPartitions=1))
         assert draft.version == number + 1 and len(draft.paths("t")) <= 8
     assert sorted(rows_of(Store(spark, str(tmp_path)).read("t"))) == [(n,) for n in range(50)]
+    (tmp_path / "_manifests" / "00000001.json").unlink()
+    assert Store(spark, str(tmp_path)).version == 50
 
 
 def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, tmp_path):
