@@ -17,7 +17,9 @@ def wrapped(rows: DataFrame) -> DataFrame:
 def keyed(documents: DataFrame) -> DataFrame:
     """The wrapped `row`, its non-null `text`, and a key `doc` that sorts in corpus order."""
     text = F.coalesce("row.text", F.lit(""))
-    key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64(text).alias("variant"))
+    # With nullable fields, as it has once stored; a cast in a join would cost another shuffle.
+    key_type = f"struct<doc_id {documents.select('doc_id').dtypes[0][1]}, variant long>"
+    key = F.struct("row.doc_id", F.xxhash64(text)).cast(key_type)
     return wrapped(documents).select(key.alias("doc"), text.alias("text"), "row")
 
 
