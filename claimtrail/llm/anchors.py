@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from claimtrail.llm.chunks import Units, chunk_slices, count_from, run_heads
 from claimtrail.llm.frames import stored
 from claimtrail.operators.joins import key_sizes, salted_lookup
+from claimtrail.operators.rows import stack
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -48,15 +49,18 @@ class Winnowing:
         """The stored anchors of `texts` (`doc`, `text`) whose `seed` was chosen `count` > 1 times.
 
         The seed stands at `position` of `doc`, for the windows that start from `first` to `last`.
+        Periodic text has an anchor per period, and those that merely echo the one before are folded
+        into one row without a seed. Its windows equal those that start from `position` on.
         """
         key_type = texts.schema["doc"].dataType.simpleString()
         schema = f"doc {key_type}, seed long, position int, first int, last int"
-        anchors = stored(texts.select("doc", "text").mapInArrow(self._anchors, schema))
-        return stored(with_shared_seed(anchors))
+        found = stored(texts.select("doc", "text").mapInArrow(self._anchors, schema))
+        echoes = found.where(F.isnull("seed"))
+        return stored(stack(with_shared_seed(found.where(F.isnotnull("seed"))), echoes))
 
     def with_fragments(self, anchors: DataFrame, texts: DataFrame) -> DataFrame:
-        """The distinct anchors, each with the bytes that its windows cover as `fragment`."""
-        details = anchors.drop("doc").schema
+        """The distinct seeded anchors, each with the bytes that its windows cover as `fragment`."""
+        anchors, details = anchors.where(F.isnotnull("seed")), anchors.drop("doc").schema
         wanted = anchors.groupBy("doc").agg(F.collect_set(F.struct(*details.names)).alias("wanted"))
         requests = texts.select("doc", "text").dropDuplicates(["doc"]).join(wanted, "doc")
         fields = [anchors.schema["doc"], *details, StructField("fragment", BinaryType())]
@@ -71,19 +75,37 @@ class Winnowing:
             seeds = _seed_hashes(units, self.seed_length)
             chosen = _leftmost_minima(seeds, self.window - self.seed_length + 1)[starts]
             heads = run_heads(chosen)
-            positions = chosen[heads]
+            positions, firsts, lasts = chosen[heads], starts[heads], starts[np.roll(heads, -1)]
+
+            echoes = self._echoes(units, seeds[positions], firsts, lasts)
+            kept = ~(echoes & np.roll(echoes, 1))
+            positions = np.where(echoes, np.roll(firsts, 1), positions)[kept]
             rows = np.searchsorted(units.bounds, positions, "right") - 1
             origins = units.bounds[rows]
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(rows),
-                    "seed": seeds[positions].view(np.int64),
+                    "seed": pa.array(seeds[positions].view(np.int64), mask=echoes[kept]),
                     "position": (positions - origins).astype(np.int32),
-                    "first": (starts[heads] - origins).astype(np.int32),
-                    "last": (starts[np.roll(heads, -1)] - origins).astype(np.int32),
+                    "first": (firsts[kept] - origins).astype(np.int32),
+                    "last": (lasts[np.roll(kept, -1)] - origins).astype(np.int32),
                 }
             )
 
+    def _echoes(
+        self, units: Units, seeds: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+    ) -> np.ndarray:
+        """Which anchors cover the same bytes as their neighbour before them in the same text."""
+        data = units.data.tobytes()
+        starts, ends = units.offsets[firsts].tolist(), units.offsets[lasts + self.window].tolist()
+        is_next = ~run_heads(np.searchsorted(units.bounds, firsts, "right"))
+        echoes = is_next & ~run_heads(seeds)
+        suspects = np.flatnonzero(echoes).tolist()
+        echoes[suspects] = [
+            data[starts[n] : ends[n]] == data[starts[n - 1] : ends[n - 1]] for n in suspects
+        ]
+        return echoes
+
     def _fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             units = self.split(chunk["text"])

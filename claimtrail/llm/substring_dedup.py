@@ -76,44 +76,53 @@ def repeated_passages(
 
 
 def _maximal_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    anchors = winnowing.shared_anchors(texts).drop("count")
-    sources = _earliest(anchors).select("doc", "position", F.lit(True).alias("is_source"))
-    marked = anchors.join(sources, ["doc", "position"], "left")
-    fragments = stored(winnowing.with_fragments(marked, texts))
+    window, anchors = winnowing.window, winnowing.shared_anchors(texts).drop("count")
+    sources = stored(_earliest(anchors).withColumn("is_source", F.lit(True)))
+    fragments = stored(winnowing.with_fragments(stack(anchors, sources), texts))
     pairs = _paired(fragments.where(F.isnull("is_source")), fragments.where("is_source"))
-    matches = stored(_extended(pairs, winnowing.window))
-    long_enough = matches.where(F.col("end") - F.col("start") >= winnowing.window)
-    return stored(_chained(stack(long_enough, _reseeded(matches, winnowing.window))))
+    matches = stored(_extended(pairs, window))
+    periodic = anchors.where(F.isnull("seed")).select(
+        "doc",
+        F.col("doc").alias("source"),
+        (F.col("position") - F.col("first")).alias("shift"),
+        F.col("first").alias("start"),
+        (F.col("last") + window).alias("end"),
+    )
+    long_enough = matches.where(F.col("end") - F.col("start") >= window)
+    return stored(_chained(stack(long_enough, periodic, _reseeded(matches, window))))
 
 
-def _paired(later: DataFrame, earliest: DataFrame) -> DataFrame:
-    """Add the `earliest` row of the same seed, its document as `source`, and the `shift` to it."""
+def _paired(occurrences: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Give each later row the `earliest` of its seed, that one's `source` and the `shift` to it."""
     partners = earliest.select("seed", F.struct("*").alias("earliest"))
-    return salted_lookup(later, partners, ["seed"], "inner").withColumns(
-        {"source": F.col("earliest.doc"), "shift": F.col("earliest.position") - F.col("position")}
+    shift = F.col("earliest.position") - F.col("position")
+    return (
+        salted_lookup(occurrences, partners, ["seed"], "inner")
+        .withColumns({"source": F.col("earliest.doc"), "shift": shift})
+        .where((F.col("doc") != F.col("source")) | (F.col("shift") != 0))
     )
 
 
 def _extended(pairs: DataFrame, window: int) -> DataFrame:
     """The match from `start` to `end` around each seed, and the `fragment` if it holds more."""
 
-    def sides(prefix: str) -> tuple[Column, Column]:
-        words = _words(F.col(f"{prefix}fragment"))
+    def sides(words: str, prefix: str) -> tuple[Column, Column]:
         lead = F.col(f"{prefix}position") - F.col(f"{prefix}first")
         return F.reverse(F.slice(words, 1, lead)), F.slice(words, lead + 1, window)
 
-    left, right = map(_common_prefix, sides(""), sides("earliest."))
+    left, right = map(_common_prefix, sides("ours", ""), sides("theirs", "earliest."))
     aligned = F.col("first") + F.col("shift") == F.col("earliest.first")
-    identical = aligned & (F.col("fragment") == F.col("earliest.fragment"))
-    return pairs.select(
+    differs = ~(aligned & (F.col("fragment") == F.col("earliest.fragment")))
+    ours, theirs = F.when(differs, F.col("fragment")), F.when(differs, F.col("earliest.fragment"))
+    return pairs.withColumns({"ours": _words(ours), "theirs": _words(theirs)}).select(
         "doc",
         "source",
         "shift",
         "first",
         "last",
-        F.when(identical, F.col("first")).otherwise(F.col("position") - left).alias("start"),
-        F.when(identical, F.col("last") + window).otherwise(F.col("position") + right).alias("end"),
-        F.when(~identical, F.col("fragment")).alias("fragment"),
+        F.coalesce(F.col("position") - left, "first").alias("start"),
+        F.coalesce(F.col("position") + right, F.col("last") + window).alias("end"),
+        ours.alias("fragment"),
     )
 
 
@@ -139,11 +148,8 @@ def _reseeded(matches: DataFrame, window: int) -> DataFrame:
         .select("doc", F.inline(F.transform(unmatched, seeded)))
     )
     shared = stored(with_shared_seed(stored(windows)).drop("count"))
-    return (
-        _paired(shared, _earliest(shared))
-        .where((F.col("doc") != F.col("source")) | (F.col("shift") != 0))
-        .withColumns({"start": F.col("position"), "end": F.col("position") + window})
-    )
+    extent = {"start": F.col("position"), "end": F.col("position") + window}
+    return _paired(shared, _earliest(shared)).withColumns(extent)
 
 
 def _chained(matches: DataFrame) -> DataFrame:
