@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from claimtrail.llm.chunks import Units, chunk_slices, count_from, run_heads
-from claimtrail.llm.frames import stored
+from claimtrail.llm.frames import briefly_stored, stored
 from claimtrail.operators.joins import key_sizes, salted_lookup
 from claimtrail.operators.rows import stack
 
@@ -54,9 +54,9 @@ class Winnowing:
         """
         key_type = texts.schema["doc"].dataType.simpleString()
         schema = f"doc {key_type}, seed long, position int, first int, last int"
-        found = stored(texts.select("doc", "text").mapInArrow(self._anchors, schema))
-        echoes = found.where(F.isnull("seed"))
-        return stored(stack(with_shared_seed(found.where(F.isnotnull("seed"))), echoes))
+        with briefly_stored(texts.select("doc", "text").mapInArrow(self._anchors, schema)) as found:
+            echoes = found.where(F.isnull("seed"))
+            return stored(stack(with_shared_seed(found.where(F.isnotnull("seed"))), echoes))
 
     def with_fragments(self, anchors: DataFrame, texts: DataFrame) -> DataFrame:
         """The distinct seeded anchors, each with the bytes that its windows cover as `fragment`."""

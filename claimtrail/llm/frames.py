@@ -1,9 +1,13 @@
 """How operators identify documents, carry the caller's columns along and store their steps."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.session import scratch_folder
+from claimtrail.session import scratch_folder, shared_folder
+from claimtrail.sources.filesystem import temporary_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,8 +38,25 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a table in the shared folder, and free the shuffles behind it."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def briefly_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stored` for the length of the block, in which whatever rests on it must be stored too."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time instead of 64, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -43,9 +64,3 @@ def stored(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send Python workers 4 MB at a time instead of 64, unless the session has its own limit."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")

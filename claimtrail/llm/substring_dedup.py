@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.anchors import Winnowing, with_shared_seed
 from claimtrail.llm.chunks import Ranges, WordSplitter, chunked_udf, struct_array
-from claimtrail.llm.frames import keyed, stored, unwrapped
+from claimtrail.llm.frames import briefly_stored, keyed, stored, unwrapped
 from claimtrail.operators.joins import lookup, salted_lookup
 from claimtrail.operators.rows import first_per_key, stack
 
@@ -78,9 +78,9 @@ def repeated_passages(
 def _maximal_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     window, anchors = winnowing.window, winnowing.shared_anchors(texts).drop("count")
     sources = stored(_earliest(anchors).withColumn("is_source", F.lit(True)))
-    fragments = stored(winnowing.with_fragments(stack(anchors, sources), texts))
-    pairs = _paired(fragments.where(F.isnull("is_source")), fragments.where("is_source"))
-    matches = stored(_extended(pairs, window))
+    with briefly_stored(winnowing.with_fragments(stack(anchors, sources), texts)) as fragments:
+        pairs = _paired(fragments.where(F.isnull("is_source")), fragments.where("is_source"))
+        matches = stored(_extended(pairs, window))
     periodic = anchors.where(F.isnull("seed")).select(
         "doc",
         F.col("doc").alias("source"),
