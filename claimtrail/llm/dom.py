@@ -43,6 +43,8 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = set("article articlebody body content entry main post story text".split())
 _NOTICE = re.compile(r"©|all rights reserved|use[sd]? cookies|advertisement|sponsored", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A number beyond all characters, which the parser cannot even read if it has thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 FEATURES = (
@@ -98,7 +100,7 @@ class Page:
     def parse(cls, html: str | None) -> "Page":
         """Read any text as HTML; unclosed and stray tags are mended much as browsers do."""
         builder = _TreeBuilder()
-        builder.feed(html or "")
+        builder.feed(_OVERLONG_REFERENCE.sub("&#xFFFD", html or ""))
         builder.close()
         nodes = builder.nodes
         depths = [0]

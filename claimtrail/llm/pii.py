@@ -239,8 +239,9 @@ def _ordered_spans(spans: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("doc").orderBy("start", "precedence")
     reach = F.max("to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "precedence", "end", "kind", "replacement", "covered", "from", "to")
+    precedence = F.array_position(F.lit([*ENTITY_PATTERNS, TERM]), F.col("kind"))
     return (
-        spans.withColumn("precedence", F.array_position(F.lit([*ENTITY_PATTERNS, TERM]), spans.kind))
+        spans.withColumn("precedence", precedence)
         .withColumn("covered", F.coalesce(reach, F.lit(0)))
         .where((F.col("kind") != TERM) | (F.col("to") > F.col("covered")))
         .groupBy("doc")

@@ -24,6 +24,7 @@ from tests.llm.support import (
 from tests.support.frames import frame
 
 ITEMS = "item_id long, text string"
+SYMBOLS = st.integers(1, 5)
 
 
 def words_of(text):
@@ -48,7 +49,7 @@ def brute_force(texts, items):
     return results
 
 
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_index_locates_every_occurrence(text, phrase):
     index = FmIndex(np.array(text, int), sample_rate=7)
     symbols = np.array([symbol if symbol in text else -1 for symbol in phrase])

@@ -82,6 +82,7 @@ def test_text_rules_and_broken_markup(spark, model):
         "No markup at all.": "No markup at all.",
         "<article><p> a\n&amp; <b>b</b>c<br>&#x64;<!-- e --></p></span><p></p>f": "a & bc d\n\nf",
         "<article><header><h1>T</h1></header><![if x]><![y]><p>See <a href=/>it</a>": "T\n\nSee it",
+        "<article>a&#" + "9" * 5_000 + ";b": "a\N{REPLACEMENT CHARACTER}b",
         "<article>" + "<div>" * 3_000 + "deep": "deep",
         "<article>" + "<p>long" * 20_000: "\n\n".join(["long"] * 20_000),
     }

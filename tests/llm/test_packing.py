@@ -16,7 +16,7 @@ from claimtrail.llm.corpus import TOKENIZER
 from claimtrail.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from claimtrail.llm.tokenising import token_pieces
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_column
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, rows_of
 
 
 def tokenizer_file(name=TOKENIZER):
@@ -50,7 +50,7 @@ def one_by_one(lengths, capacity):
 
 def sequence_fills(packed, capacity):
     fills = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    for sequence, offset, length in sorted(rows_of(packed, "sequence_id", "offset", "length")):
         assert offset == fills[sequence] and offset + length <= capacity
         fills[sequence] += length
     return list(fills.values())
