@@ -47,6 +47,10 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
+# What prose counts for its container and the two elements above that, and more so beside a title.
+_NEARNESS = (1, 0.6, 0.3)
+_BESIDE_TITLE = 3
+
 FEATURES = (
     "element",
     "text_block",
@@ -60,6 +64,7 @@ FEATURES = (
     "sentence",
     "paragraph",
     "heading",
+    "title",
     "notice",
 )
 
@@ -216,13 +221,15 @@ def _features(nodes: list[_Node]) -> np.ndarray:
     holds_title = summed_up([node.tag in ("h1", "main") for node in nodes])
     furniture = handed_down(
         [
-            node.furniture and not (title and 2 * size > sizes[0] and node.tag != "header")
-            for node, title, size in zip(nodes, holds_title, sizes)
+            _is_menu(node, size, links)
+            or (node.furniture and not (titled and 2 * size > sizes[0] and node.tag != "header"))
+            for node, titled, size, links in zip(nodes, holds_title, sizes, linked)
         ]
     )
     prose = [0 if outside else node.size - node.linked for node, outside in zip(nodes, furniture)]
     densest = _densest(nodes, prose)
-    is_landmark = _landmarks(nodes, summed_up(prose))
+    title = _title(nodes, prose, densest)
+    is_landmark = _landmarks(nodes, summed_up(list(prose)))
     holds_landmark, in_landmark = summed_up(list(is_landmark)), handed_down(is_landmark)
     in_named_article = handed_down([node.named_article for node in nodes])
     in_densest = handed_down([place == densest for place in range(len(nodes))])
@@ -243,26 +250,43 @@ def _features(nodes: list[_Node]) -> np.ndarray:
             node.text.endswith((".", "!", "?", "。")),
             container in ("p", "pre", "blockquote"),
             container in _HEADINGS,
+            place == title,
             len(node.text) < 300 and bool(_NOTICE.search(node.text)),
         )
 
     return np.array([row(place, node) for place, node in enumerate(nodes)], np.float32)
 
 
+def _is_menu(node: _Node, size: int, linked: int) -> bool:
+    return node.tag in ("ul", "ol") and linked > 0.9 * size
+
+
 def _densest(nodes: list[_Node], prose: list[int]) -> int:
-    """The element with the most prose directly in its paragraphs, or somewhat less near."""
-    scores = [0.0] * len(nodes)
+    """The element with the most prose directly in its paragraphs, or somewhat less near.
+
+    Prose that stands beside a top heading counts several times, which comments rarely do.
+    """
+    scores, direct = [0.0] * len(nodes), [0] * len(nodes)
     for node, size in zip(nodes, prose):
         place = node.parent
         if size and nodes[place].tag in {"p", "pre", "blockquote", "li", *_HEADINGS}:
             place = nodes[place].parent
-        for weight in (1, 0.6, 0.3):
+        direct[place] += size
+        for weight in _NEARNESS:
             if size and place >= 0:
                 scores[place] += weight * size
                 place = nodes[place].parent
+    for place in {node.parent for node in nodes if node.tag == "h1"}:
+        scores[place] += _BESIDE_TITLE * direct[place]
     return scores.index(max(scores))
 
 
+def _title(nodes: list[_Node], prose: list[int], densest: int) -> int | None:
+    """The text of the top heading that is nearest to the start of the densest element."""
+    headings = [n for n, size in enumerate(prose) if size and nodes[nodes[n].parent].tag == "h1"]
+    return min(headings, key=lambda place: abs(place - densest), default=None)
+
+
 def _landmarks(nodes: list[_Node], prose_under: list[int]) -> list[bool]:
     """The `article` elements, or else the `main` ones, if they hold a fifth of the page's prose."""
     for tag in ("article", "main"):

@@ -17,17 +17,18 @@ BOILERPLATE, CONTENT, LAYOUT = STATES = range(3)
 
 # What is believed before training: each feature's log-odds of content against boilerplate.
 _PRIOR_ODDS = {
-    "text_block": -2.0,
+    "text_block": -3.0,
     "in_landmark": 5.0,
     "beside_landmark": -4.0,
     "in_furniture": -8.0,
-    "in_named_article": 1.0,
-    "in_densest": 3.0,
+    "in_named_article": 1.5,
+    "in_densest": 4.0,
     "link_share": -3.0,
     "length": 1.0,
     "sentence": 0.3,
     "paragraph": 0.5,
-    "heading": 1.5,
+    "heading": 1.0,
+    "title": 3.5,
     "notice": -2.5,
 }
 # The same for the log-potential of a parent's state (row) with a child's state (column).

@@ -33,6 +33,8 @@ LAYOUTS = [
     f"<div><div>{LINKS}</div><div>We use cookies.</div><div>{BODY}</div><div>Imprint</div></div>",
     f"<div role=main>{BODY}<form><p>Your address<input><button>Send</button></form>"
     f"<p hidden>{ASIDE}</p><noscript><p>Turn it on.</noscript></div><div>{ASIDE}</div>",
+    f"<div>{BODY}{LINKS}</div><div>{f'<div><b>Ana</b><p>{ASIDE}</div>' * 8}</div>",
+    f"<div>{LINKS}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><h3>More</h3>{LINKS}",
 ]
 
 
