@@ -8,7 +8,8 @@ with the term has the entity. A term over the threshold is generalised to its fi
 removed if even those are over it.
 
 Pairs are formed only between an entity and the few words around it, so their number is linear in
-the text. All counts cover the whole corpus and are combined before they are shuffled.
+the text. All counts cover the whole corpus and are combined before they are shuffled, and a text
+is shuffled only if it may hold an entity.
 """
 
 from collections.abc import Callable
@@ -36,6 +37,8 @@ ENTITY_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+# A quick test that every text with an entity passes: an at sign, four dotted numbers, nine digits.
+_SUSPECT = r"@|[0-9](?:\.[0-9]++\.[0-9]++\.[0-9]|(?:[ ().-]*+[0-9]){8})"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -63,16 +66,18 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     A text without entities, null included, has no spans and is left as it is. Repeated rows count
     as one document when entities and pairs are counted, so they are no evidence for each other.
     """
-    texts = keyed(documents)
-    entities = stored(_entities(texts, policy))
+    texts, is_suspect = keyed(documents), F.col("text").rlike(_SUSPECT)
+    suspects = texts.where(is_suspect)
+    entities = stored(_entities(suspects, policy))
     revealing = _revealing_terms(texts, entities, policy)
-    spans = stored(_ordered_spans(stack(entities, _term_spans(texts, entities, revealing))))
+    spans = stored(_ordered_spans(stack(entities, _term_spans(suspects, entities, revealing))))
 
     def shown(span: Column) -> Column:
         names = ("kind", "start", "end", "replacement")
         return F.struct(*[span[name].alias(name) for name in names])
 
-    rows = lookup(texts, spans, ["doc"]).withColumn("bytes", F.col("row.text").cast("binary"))
+    rows = stack(lookup(suspects, spans, ["doc"]), texts.where(~is_suspect))
+    rows = rows.withColumn("bytes", F.col("row.text").cast("binary"))
     rewritten = _rewritten(F.col("bytes"), F.col("spans"))
     return unwrapped(
         rows,
