@@ -30,7 +30,7 @@ from claimtrail.llm.chunks import (
     struct_array,
 )
 from claimtrail.llm.deep_shallow import sort_suffixes
-from claimtrail.llm.frames import keyed, stored, unwrapped
+from claimtrail.llm.frames import briefly_stored, keyed, stored, unwrapped
 from claimtrail.operators.joins import key_sizes, lookup, salted_lookup
 from claimtrail.operators.rows import first_per_key, stack
 
@@ -62,18 +62,17 @@ def remove_repeated_bytes(
     winnowing = Winnowing(split_bytes, min_bytes, seed_bytes)
     anchors = winnowing.shared_anchors(texts)
     lead = (F.col("position") - F.col("first")).alias("lead")
-    fragments = stored(
-        winnowing.with_fragments(anchors, texts).select(
-            "seed", "count", "doc", "position", lead, "fragment"
-        )
-    )
-    key_type = texts.schema["doc"].dataType.simpleString()
-    originals = stored(
-        _in_small_buckets(fragments, winnowing, bucket_fragments)
-        .repartition("seed")
-        .sortWithinPartitions("seed", "doc", "position")
-        .mapInArrow(partial(_originals, depth=min_bytes), f"doc {key_type}, start long, end long")
+    fragments = winnowing.with_fragments(anchors, texts).select(
+        "seed", "count", "doc", "position", lead, "fragment"
     )
+    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, start long, end long"
+    with briefly_stored(fragments) as fragments:
+        originals = stored(
+            _in_small_buckets(fragments, winnowing, bucket_fragments)
+            .repartition("seed")
+            .sortWithinPartitions("seed", "doc", "position")
+            .mapInArrow(partial(_originals, depth=min_bytes), schema)
+        )
     candidates = anchors.select(
         "doc", F.col("first").alias("start"), (F.col("last") + 1).alias("end")
     )
