@@ -19,13 +19,15 @@ from claimtrail.llm.chunks import WordSplitter, chunked_udf, count_from, owners
 from claimtrail.llm.frames import keyed, stored, unwrapped
 from claimtrail.llm.golay import MAX_DISTANCE, GolayKeys
 from claimtrail.operators.graph import connected_components
-from claimtrail.operators.joins import key_sizes, lookup, salted_lookup
-from claimtrail.operators.rows import first_per_key, stack
+from claimtrail.operators.joins import lookup, salted_lookup
+from claimtrail.operators.rows import first_per_key, stack, top_per_group
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 BUCKET_SIZE = 16
 
+_SALTS = 16
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a text, as a signed long: the bits set in over half of its shingles' XXH64.
@@ -78,21 +80,32 @@ def fingerprint_links(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {MAX_DISTANCE} bits.")
     fuzzy_keys = partial(_fuzzy_keys, golay=GolayKeys())
-    entries = stored(
-        fingerprints.select("fingerprint").mapInArrow(fuzzy_keys, "key long, fingerprint long")
-    )
-    sizes = stored(key_sizes(entries, ["key"]).where(F.col("count") > 1))
-    shared = stored(salted_lookup(entries, sizes, ["key"], "inner", sizes=sizes))
+    # The keys are a hundred times their input, which must not be coalesced by its own size.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
+    entries = entries.mapInArrow(fuzzy_keys, "key long, fingerprint long")
+    # One member beyond the size shows that a bucket is crowded, so no task sends more than that.
+    leading = top_per_group(entries, ["key"], ["fingerprint"], bucket_size + 1)
+    counted = leading.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    shared = stored(counted.where(F.col("count") > 1))
 
     small = shared.where(F.col("count") <= bucket_size)
     lower, higher = (small.select("key", F.col("fingerprint").alias(end)) for end in "ab")
-    pairs = lower.join(higher, "key").drop("key")
-    crowded = shared.where(F.col("count") > bucket_size).select("fingerprint").distinct()
+    candidates = lower.join(higher, "key").drop("key").where(F.col("a") < F.col("b"))
+    crowded = shared.where(F.col("position") > bucket_size)
+    if not crowded.isEmpty():
+        candidates = stack(candidates, _stars(_all_members(entries, crowded)))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    candidates = stack(pairs.where(F.col("a") < F.col("b")), _stars(crowded))
     return candidates.where(distance.between(1, max_distance)).distinct()
 
 
+def _all_members(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The distinct fingerprints that have any of the `crowded` keys, each of which is salted."""
+    keys = crowded.select("key", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
+    salted = entries.withColumn("salt", F.pmod(F.hash("fingerprint"), F.lit(_SALTS)))
+    return salted.join(keys, ["key", "salt"], "left_semi").select("fingerprint").distinct()
+
+
 def _stars(fingerprints: DataFrame) -> DataFrame:
     """Link the at most 65 fingerprints within one bit of any value to one of them.
 
