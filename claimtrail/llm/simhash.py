@@ -20,14 +20,12 @@ from claimtrail.llm.frames import keyed, stored, unwrapped
 from claimtrail.llm.golay import MAX_DISTANCE, GolayKeys
 from claimtrail.operators.graph import connected_components
 from claimtrail.operators.joins import lookup, salted_lookup
-from claimtrail.operators.rows import first_per_key, stack, top_per_group
+from claimtrail.operators.rows import first_per_key, stack
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 BUCKET_SIZE = 16
 
-_SALTS = 16
-
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a text, as a signed long: the bits set in over half of its shingles' XXH64.
@@ -79,31 +77,26 @@ def fingerprint_links(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {MAX_DISTANCE} bits.")
-    fuzzy_keys = partial(_fuzzy_keys, golay=GolayKeys())
-    # The keys are a hundred times their input, which must not be coalesced by its own size.
+    fuzzy_keys = partial(_fuzzy_keys, golay=GolayKeys(), bucket_size=bucket_size)
+    # The keys are a hundred times their input, which must not be coalesced by its own size. It is
+    # sorted so that a task which is run again salts the same rows.
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
-    entries = entries.mapInArrow(fuzzy_keys, "key long, fingerprint long")
-    # One member beyond the size shows that a bucket is crowded, so no task sends more than that.
-    leading = top_per_group(entries, ["key"], ["fingerprint"], bucket_size + 1)
-    counted = leading.withColumn("count", F.count("*").over(Window.partitionBy("key")))
-    shared = stored(counted.where(F.col("count") > 1))
-
-    small = shared.where(F.col("count") <= bucket_size)
+    is_crowded = F.isnotnull("salt") | (F.col("count") > bucket_size)
+    shared = stored(
+        fingerprints.select("fingerprint")
+        .repartition(partitions, "fingerprint")
+        .sortWithinPartitions("fingerprint")
+        .mapInArrow(fuzzy_keys, "key long, salt long, fingerprint long")
+        .withColumn("count", F.count("*").over(Window.partitionBy("key", "salt")))
+        .where(is_crowded | (F.col("count") > 1))
+    )
+
+    small = shared.where(~is_crowded)
     lower, higher = (small.select("key", F.col("fingerprint").alias(end)) for end in "ab")
-    candidates = lower.join(higher, "key").drop("key").where(F.col("a") < F.col("b"))
-    crowded = shared.where(F.col("position") > bucket_size)
-    if not crowded.isEmpty():
-        candidates = stack(candidates, _stars(_all_members(entries, crowded)))
+    pairs = lower.join(higher, "key").drop("key").where(F.col("a") < F.col("b"))
+    stars = _stars(shared.where(is_crowded).select("fingerprint").distinct())
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return candidates.where(distance.between(1, max_distance)).distinct()
-
-
-def _all_members(entries: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The distinct fingerprints that have any of the `crowded` keys, each of which is salted."""
-    keys = crowded.select("key", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
-    salted = entries.withColumn("salt", F.pmod(F.hash("fingerprint"), F.lit(_SALTS)))
-    return salted.join(keys, ["key", "salt"], "left_semi").select("fingerprint").distinct()
+    return stack(pairs, stars).where(distance.between(1, max_distance)).distinct()
 
 
 def _stars(fingerprints: DataFrame) -> DataFrame:
@@ -141,10 +134,23 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     return salted_lookup(printed, led, ["fingerprint"])
 
 
-def _fuzzy_keys(batches: Iterator[pa.RecordBatch], golay: GolayKeys) -> Iterator[pa.RecordBatch]:
+def _fuzzy_keys(
+    batches: Iterator[pa.RecordBatch], golay: GolayKeys, bucket_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Each key of each fingerprint.
+
+    One member beyond `bucket_size` proves that a bucket is crowded. A batch's further members need
+    not meet anyone, and each gets a `salt` of its own, so no key is hot.
+    """
+    witnesses = bucket_size + 1
     for batch in batches:
         keys, fingerprints = golay.keys(batch["fingerprint"].to_numpy())
-        yield pa.record_batch({"key": keys, "fingerprint": fingerprints})
+        order = np.argsort(keys, kind="stable")
+        keys, fingerprints = keys[order], fingerprints[order]
+        is_witness = np.ones(len(keys), bool)
+        is_witness[witnesses:] = keys[witnesses:] != keys[:-witnesses]
+        salts = pa.array(fingerprints, mask=is_witness)
+        yield pa.record_batch({"key": keys, "salt": salts, "fingerprint": fingerprints})
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
