@@ -67,8 +67,9 @@ def follow_up(tracking: DataFrame, ledger: DataFrame) -> DataFrame:
     key = F.coalesce("ledger_ref", F.concat(F.lit("-"), "folio"))
     return lookup(
         tracking.select("folio", *TRACKING_FIELDS, key.alias("key")),
-        ledger.select(F.col("ledger_ref").alias("key"), *POSTING_FIELDS),
+        ledger.select(F.col("ledger_ref").alias("key"), *POSTING_FIELDS).where(F.isnotnull("key")),
         ["key"],
+        match_nulls=True,
     ).drop("key")
 
 
