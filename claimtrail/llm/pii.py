@@ -4,8 +4,8 @@ Patterns find the protected entities: e-mail and IP addresses, card and phone nu
 is not enough if a nearby surname or customer number occurs almost only with one of them. Following
 Sánchez and Batet (JASIST 2016), the corpus says how much: a term discloses the share
 PMI(entity; term) / IC(entity) of the entity's information content, which is 1 if every document
-with the term has the entity. A term over the threshold is generalised to its first characters, or
-removed if even those are over it.
+with the term has it near the entity. A term over the threshold is generalised to its first
+characters, or removed if even those are over it.
 
 Pairs are formed only between an entity and the few words around it, so their number is linear in
 the text. All counts cover the whole corpus and are combined before they are shuffled, and a text
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.llm.frames import keyed, stored, unwrapped
-from claimtrail.operators.joins import lookup, salted_lookup
+from claimtrail.operators.joins import key_sizes, lookup, salted_lookup
 from claimtrail.operators.rows import stack
 
 TERM = "term"
@@ -64,7 +64,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     may overlap. A revealing term is replaced throughout each document that holds its entity.
 
     A text without entities, null included, has no spans and is left as it is. Repeated rows count
-    as one document when entities and pairs are counted, so they are no evidence for each other.
+    as one document, so they neither reveal a term nor hide one.
     """
     texts, is_suspect = keyed(documents), F.col("text").rlike(_SUSPECT)
     suspects = texts.where(is_suspect)
@@ -136,16 +136,17 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePo
         .where(F.col("with_both") >= policy.min_documents)
     )
     entity_counts = entities.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
+    weighted, document_count = _weighted(texts)
     term_counts = (
-        texts.select(F.array_distinct(_terms(F.col("text"))).alias("terms"))
-        .select(each_with_stems("terms"))
+        weighted.select("weight", F.array_distinct(_terms(F.col("text"))).alias("terms"))
+        .select("weight", each_with_stems("terms"))
         .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        .agg(F.round(F.sum("weight")).alias("with_term"))
     )
     counted = salted_lookup(pairs, term_counts, ["term"], "inner")
     counted = salted_lookup(stored(counted), entity_counts, ["entity"], "inner")
 
-    information = -F.log2(F.col("with_entity") / max(texts.count(), 1))
+    information = -F.log2(F.col("with_entity") / max(document_count, 1))
     mutual_information = information + F.log2(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual_information, information).alias("disclosure")
     risky = stored(
@@ -163,6 +164,18 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePo
     )
 
 
+def _weighted(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each `text` with a `weight` that sums to one per document, and the number of documents.
+
+    Dropping repeated rows instead would shuffle every text, however few of them repeat.
+    """
+    repeated = stored(key_sizes(texts, ["doc"]).where(F.col("count") > 1))
+    surplus = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    counted = salted_lookup(texts.select("doc", "text"), repeated, ["doc"], sizes=repeated)
+    weight = 1 / F.coalesce("count", F.lit(1))
+    return counted.select("text", weight.alias("weight")), texts.count() - surplus
+
+
 def _term_spans(texts: DataFrame, entities: DataFrame, revealing: DataFrame) -> DataFrame:
     """Every occurrence of a term in a document that holds an entity which it gives away."""
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)

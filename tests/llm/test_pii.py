@@ -100,6 +100,13 @@ def test_disclosure_is_the_share_of_the_information_content(spark):
     assert (row.term, row.disclosure) == ("ward", pytest.approx(3 / 4))
 
 
+def test_repeated_rows_change_no_disclosure(spark):
+    rows = list(enumerate(["ward a@b.cd", "a@b.cd ward", "ward", "ward x", *["other"] * 28]))
+    docs = frame(spark, rows + rows[:1] * 2 + rows[2:9] * 6, DOCUMENTS)
+    (row,) = revealing_terms(docs, DisclosurePolicy(threshold=0.7)).collect()
+    assert (row.term, row.disclosure) == ("ward", pytest.approx(3 / 4))
+
+
 def test_query_equals_brute_force_and_runs_no_python(spark, sample_dir, capsys):
     result = queries.personal_data(spark, sample_dir)
     result.explain()
