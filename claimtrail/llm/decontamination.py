@@ -32,9 +32,10 @@ from claimtrail.llm.chunks import (
     struct_array,
 )
 from claimtrail.llm.fm_index import FmIndex
-from claimtrail.llm.frames import keyed, stored, unwrapped
+from claimtrail.llm.frames import keyed, stored, unwrapped, wrapped
 from claimtrail.operators.joins import lookup
 from claimtrail.operators.ordered import with_running_totals
+from claimtrail.operators.rows import stack
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 5 << 20
@@ -91,6 +92,25 @@ def decontaminate(
     )
 
 
+def remove_benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, **limits: int
+) -> DataFrame:
+    """The rows that are safe to train on, with a `clean_text` in which no window occurs.
+
+    A row without hits stays as it is, null text included. One that had no other word goes. So does
+    one in which a cut joins the words around it into a new window, which a second search of the
+    cut texts finds. `limits` are the optional arguments of `decontaminate`.
+    """
+    search = partial(decontaminate, benchmark=benchmark, **limits)
+    judged = search(wrapped(documents).select("row.doc_id", "row.text", "row"))
+    is_cut = F.col("n_hit") > 0
+    rest = F.when(is_cut, F.col("clean_text")).alias("text")
+    judged = stored(judged.select("doc_id", rest, "row", "n_hit", "n_words"))
+    searched_again = search(judged.where(is_cut & (F.col("n_hit") < F.col("n_words"))))
+    kept = stack(*[rows.where(~is_cut).select("row", "text") for rows in (judged, searched_again)])
+    return unwrapped(kept, clean_text=F.coalesce("text", "row.text"))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block, none longer than `block_bytes` plus one item."""
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimtrail.llm import queries
-from claimtrail.llm.decontamination import decontaminate
+from claimtrail.llm.decontamination import decontaminate, remove_benchmark_passages
 from claimtrail.llm.fm_index import FmIndex
 from tests.llm.support import (
     DOCUMENTS,
@@ -21,7 +21,7 @@ from tests.llm.support import (
     prose,
     stored_column,
 )
-from tests.support.frames import frame
+from tests.support.frames import bag, frame
 
 ITEMS = "item_id long, text string"
 SYMBOLS = st.integers(1, 5)
@@ -84,6 +84,17 @@ def test_spans_are_merged_and_cut_from_odd_rows(spark):
     assert decontaminate(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("limits", [{}, {"block_bytes": 8}])
+def test_no_cut_leaves_a_new_window_behind(spark, limits):
+    benchmark = frame(spark, [(1, "a b"), (2, "c d")], ITEMS)
+    cases = [("x c d y", "x  y"), ("x c d y", "x  y"), ("b a", "b a"), ("", ""), (None, None)]
+    rows = [(None, text, 7) for text in [*[text for text, _ in cases], "x a c d b", "C, d!"]]
+    docs = frame(spark, rows, f"{DOCUMENTS}, n_hit int")
+    kept = remove_benchmark_passages(docs, benchmark, **limits)
+    assert bag(kept) == Counter((None, text, 7, clean_text) for text, clean_text in cases)
+    assert remove_benchmark_passages(docs.limit(0), benchmark).collect() == []
+
+
 def test_query_equals_brute_force(spark, sample_dir):
     expected = brute_force(
         stored_column(sample_dir, "documents", "doc_id", "text"),
