@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.llm.corpus import Corpus, training_pieces
-from claimtrail.llm.decontamination import decontaminate
+from claimtrail.llm.decontamination import remove_benchmark_passages
 from claimtrail.llm.frames import stored, unwrapped, use_small_batches, wrapped
 from claimtrail.llm.packing import pack_pieces
 from claimtrail.llm.pii import sanitise
@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     corpus = Corpus(spark, sf_dir)
     scored = score_quality(_shielded(docs), fit_quality(corpus.documents, corpus.trusted))
-    return unwrapped(scored.where(F.col("predicted") == 1))
+    return _with_text(scored.where(F.col("predicted") == 1), "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +34,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of the benchmark, and drop documents that held no other word."""
-    judged = decontaminate(_shielded(docs), Corpus(spark, sf_dir).benchmark)
-    has_rest = (F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words"))
-    # As a plain filter this would be pushed below the search, and each shard searched twice.
-    kept = judged.select("row", F.explode(F.when(has_rest, F.array("clean_text"))).alias("rest"))
-    return _with_text(kept, "rest")
+    """Cut out the passages of the benchmark; drop documents that this leaves empty or unclean."""
+    kept = remove_benchmark_passages(_shielded(docs), Corpus(spark, sf_dir).benchmark)
+    return _with_text(kept, "clean_text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole `row`, which their result columns cannot replace."""
-    return wrapped(docs).select("row.doc_id", "row.text", "row")
+    """What operators read, beside the `row`, which their result columns cannot replace.
+
+    The row's own text is blanked, so that no shuffle or stored step carries a text twice.
+    """
+    blanked = F.col("row").withField("text", F.lit(None).cast("string"))
+    return wrapped(docs).select("row.doc_id", "row.text", blanked.alias("row"))
 
 
 def _with_text(judged: DataFrame, column: str) -> DataFrame:
@@ -80,6 +81,6 @@ def _with_text(judged: DataFrame, column: str) -> DataFrame:
     text, row = F.col(column), F.col("row")
     changed = row.withField("text", text)
     if "n_chars" in judged.schema["row"].dataType.names:
-        length = F.when(text.eqNullSafe(row["text"]), row["n_chars"]).otherwise(F.length(text))
+        length = F.when(text.eqNullSafe(F.col("text")), row["n_chars"]).otherwise(F.length(text))
         changed = changed.withField("n_chars", length)
     return unwrapped(judged.select(changed.alias("row")))
