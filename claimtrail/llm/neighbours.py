@@ -5,9 +5,12 @@ their int8 codes tile by tile. The known rounding errors bound each true cosine
 a pair whose upper bound stays under the query's k-th best lower bound is ruled out. The few
 survivors are recomputed in double precision and merged into one heap per query. As the bounds are
 strict, no true neighbour is lost.
+
+Each side is shuffled once per block of the other, so blocks are as large as a task can hold.
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -20,7 +23,9 @@ from claimtrail.llm.frames import stored
 from claimtrail.operators.rows import top_per_group
 
 NEIGHBOURS = 5
-BLOCK_ROWS = 8_192
+# A block has at most about this many vectors, and this many components in all.
+BLOCK_ROWS = 1 << 17
+BLOCK_VALUES = 1 << 23
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 2_048
 _RECOMPUTED_VALUES = 1 << 20
@@ -42,9 +47,9 @@ def nearest_neighbours(
     of their own dimension. `block_rows` bounds a task's memory and does not affect the result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks, candidate_blocks = (
-        max(1, ceil(side.count() / block_rows)) for side in (queries, candidates)
-    )
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    sizes = _size(queries), _size(candidates)
+    query_blocks, candidate_blocks = block_grid(*sizes, cores, block_rows)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
@@ -72,6 +77,27 @@ def nearest_neighbours(
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def block_grid(
+    queries: tuple[int, int], candidates: tuple[int, int], cores: int, block_rows: int = BLOCK_ROWS
+) -> tuple[int, int]:
+    """Into how many blocks to deal each side, given its numbers of vectors and of components.
+
+    The candidates are cut further to occupy idle cores, as long as the copies of the queries that
+    this takes do not outnumber the candidates.
+    """
+    query_blocks, candidate_blocks = (
+        max(1, ceil(rows / block_rows), ceil(values / BLOCK_VALUES))
+        for rows, values in (queries, candidates)
+    )
+    affordable = min(cores // query_blocks, candidates[0] // max(queries[0], 1))
+    return query_blocks, max(candidate_blocks, affordable)
+
+
+def _size(vectors: DataFrame) -> tuple[int, int]:
+    rows, values = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    return rows, values or 0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
@@ -124,37 +150,42 @@ class Quantised:
         return dots / (self.norms[rows] * other.norms[columns])
 
 
-def _tiles(block: pa.Table, size: int) -> list[tuple[np.ndarray, Quantised]]:
-    tiles = []
+def _tiles(block: pa.Table, size: int) -> Iterator[tuple[np.ndarray, Quantised]]:
     for done in range(0, block.num_rows, size):
         part = block.slice(done, size)
         values = part["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        tiles.append((part["vec_id"].to_numpy(), Quantised.of(values.reshape(part.num_rows, -1))))
-    return tiles
+        yield part["vec_id"].to_numpy(), Quantised.of(values.reshape(part.num_rows, -1))
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    candidate_tiles = _tiles(candidates, _TILE_CANDIDATES)
-    found = []
-    for query_ids, asking in _tiles(queries, _TILE_QUERIES):
-        # An entry is a score and the complement of an id, so that a heap's top is its worst.
-        heaps = [[] for _ in query_ids]
-        for ids, offered in candidate_tiles:
-            lower, upper = asking.cosine_bounds(offered)
-            is_own = query_ids[:, None] == ids
-            lower[is_own] = -np.inf
-            floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-            if len(ids) >= k:
-                floors = np.maximum(floors, np.partition(lower, -k, axis=1)[:, -k])
-            rows, columns = np.nonzero((upper >= floors[:, None]) & ~is_own)
-            _push_best(heaps, rows, asking.cosines(rows, offered, columns), ids[columns], k)
-        found += [
-            {"query_id": query_id, "vec_id": ~complement, "score": score}
-            for query_id, heap in zip(query_ids.tolist(), heaps)
-            for score, complement in heap
-        ]
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_pylist(found, schema)
+    candidate_tiles = list(_tiles(candidates, _TILE_CANDIDATES))
+    batches = [
+        pa.RecordBatch.from_pylist(_search_tile(query_ids, asking, candidate_tiles, k), schema)
+        for query_ids, asking in _tiles(queries, _TILE_QUERIES)
+    ]
+    return pa.Table.from_batches(batches, schema)
+
+
+def _search_tile(
+    query_ids: np.ndarray, asking: Quantised, tiles: list[tuple[np.ndarray, Quantised]], k: int
+) -> list[dict]:
+    # An entry is a score and the complement of an id, so that a heap's top is its worst.
+    heaps = [[] for _ in query_ids]
+    for ids, offered in tiles:
+        lower, upper = asking.cosine_bounds(offered)
+        is_own = query_ids[:, None] == ids
+        lower[is_own] = -np.inf
+        floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
+        if len(ids) >= k:
+            floors = np.maximum(floors, np.partition(lower, -k, axis=1)[:, -k])
+        rows, columns = np.nonzero((upper >= floors[:, None]) & ~is_own)
+        _push_best(heaps, rows, asking.cosines(rows, offered, columns), ids[columns], k)
+    return [
+        {"query_id": query_id, "vec_id": ~complement, "score": score}
+        for query_id, heap in zip(query_ids.tolist(), heaps)
+        for score, complement in heap
+    ]
 
 
 def _push_best(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimtrail.llm import queries
-from claimtrail.llm.neighbours import Quantised, nearest_neighbours
+from claimtrail.llm.neighbours import BLOCK_VALUES, Quantised, block_grid, nearest_neighbours
 from tests.llm.support import stored_column
 from tests.support.frames import frame, rows_of
 
@@ -44,6 +44,16 @@ def test_equals_brute_force_with_ties_and_near_ties(spark, block_rows):
     assert sorted(rows_of(result)) == list(brute_force(vectors, range(-100, 2_400, 50)))
 
 
+def test_blocks_bound_both_the_shuffle_and_the_memory_of_a_task():
+    def grid(rows, dimension, cores):
+        return block_grid(*[(n, n * dimension) for n in (rows // 50, rows)], cores)
+
+    assert grid(0, 64, cores=8) == (1, 1)
+    assert grid(5_000_000, 64, cores=8) == (1, 39)
+    assert grid(5_000_000, 64, cores=4_000) == (1, 50)
+    assert 5_000_000 * 4_096 / grid(5_000_000, 4_096, cores=8)[1] <= BLOCK_VALUES
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (2, [0.0, 2.0]), (2, [5.0, 0.0]), (None, [1.0, 0.0])]
