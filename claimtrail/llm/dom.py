@@ -1,15 +1,13 @@
-"""A page as a tree of block elements and text blocks, with the evidence on each of them."""
+"""A page as a tree of block elements and text blocks."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
-import numpy as np
-
 # Elements that start a block of their own.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _HEADINGS | set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = HEADINGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -41,40 +39,20 @@ _FURNITURE_WORDS = set(
 )
 # Words in classes or ids that name the article.
 _ARTICLE_WORDS = set("article articlebody body content entry main post story text".split())
-_NOTICE = re.compile(r"©|all rights reserved|use[sd]? cookies|advertisement|sponsored", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A number beyond all characters, which the parser cannot even read if it has thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
-# What prose counts for its container and the two elements above that, and more so beside a title.
-_NEARNESS = (1, 0.6, 0.3)
-_BESIDE_TITLE = 3
-
-FEATURES = (
-    "element",
-    "text_block",
-    "in_landmark",
-    "beside_landmark",
-    "in_furniture",
-    "in_named_article",
-    "in_densest",
-    "link_share",
-    "length",
-    "sentence",
-    "paragraph",
-    "heading",
-    "title",
-    "notice",
-)
-
 
 @dataclass(slots=True)
-class _Node:
+class Node:
+    """A block element with its `tag`, or a text block with its `text`."""
+
     parent: int
     tag: str
     text: str = ""
-    # The characters of text under the node, and those of them in links.
+    # The characters of a text block, and those of them in links.
     size: int = 0
     linked: int = 0
     furniture: bool = False
@@ -92,37 +70,18 @@ class _Open:
     furniture: bool = False
 
 
-@dataclass(frozen=True)
-class Page:
-    """Nodes in page order: each one's parent (-1 for the root), text (if a leaf) and `FEATURES`."""
-
-    parents: np.ndarray
-    depths: np.ndarray
-    texts: list[str]
-    features: np.ndarray
-
-    @classmethod
-    def parse(cls, html: str | None) -> "Page":
-        """Read any text as HTML; unclosed and stray tags are mended much as browsers do."""
-        builder = _TreeBuilder()
-        builder.feed(_OVERLONG_REFERENCE.sub("&#xFFFD", html or ""))
-        builder.close()
-        nodes = builder.nodes
-        depths = [0]
-        for node in nodes[1:]:
-            depths.append(depths[node.parent] + 1)
-        parents = np.array([node.parent for node in nodes])
-        return cls(parents, np.array(depths), [node.text for node in nodes], _features(nodes))
-
-    def join(self, chosen: np.ndarray) -> str:
-        """The chosen text blocks, with an empty line between them."""
-        return "\n\n".join(text for text, keep in zip(self.texts, chosen.tolist()) if text and keep)
+def parse_nodes(html: str | None) -> list[Node]:
+    """The nodes of any text, in page order; unclosed and stray tags are mended as in browsers."""
+    builder = _TreeBuilder()
+    builder.feed(_OVERLONG_REFERENCE.sub("&#xFFFD", html or ""))
+    builder.close()
+    return builder.nodes
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.nodes = [_Node(-1, "body")]
+        self.nodes = [Node(-1, "body")]
         self._open = [_Open("body", 0)]
         self._open_tags = Counter()
         self._runs: list[tuple[str, _Open]] = []
@@ -142,13 +101,13 @@ class _TreeBuilder(HTMLParser):
         names = self._names(attributes)
         unread = outer.unread or tag in _UNREAD or _is_hidden(attributes)
         furniture = self._is_furniture(tag, names)
-        linked = outer.linked or (tag == "a" and "href" in attributes)
+        linked = outer.linked or (tag == "a" and self._leads_away(attributes))
         element = _Open(tag, outer.block, unread, linked, outer.furniture or furniture)
         if tag in _BLOCKS:
             kind = "main" if attributes.get("role") == "main" else tag
             named = not names.isdisjoint(_ARTICLE_WORDS)
             element = replace(element, block=len(self.nodes), furniture=False)
-            self.nodes.append(_Node(outer.block, kind, furniture=furniture, named_article=named))
+            self.nodes.append(Node(outer.block, kind, furniture=furniture, named_article=named))
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -180,11 +139,17 @@ class _TreeBuilder(HTMLParser):
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         return {word.lower() for word in _NAME_WORDS.findall(names)}
 
+    def _leads_away(self, attributes: dict) -> bool:
+        """A heading that links to its own place in the page is ordinary text."""
+        in_heading = self.nodes[self._open[-1].block].tag in HEADINGS
+        is_local = (attributes.get("href") or "").startswith("#")
+        return "href" in attributes and not (in_heading and is_local)
+
     def _is_furniture(self, tag: str, names: set[str]) -> bool:
         """Headings are often named after their own words, and an article's header is its title."""
         marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
         is_title = marks == {"header"} and (self._open_tags["article"] or names & _ARTICLE_WORDS)
-        return bool(marks) and not is_title and tag not in _HEADINGS
+        return bool(marks) and not is_title and tag not in HEADINGS
 
     def _end_text_block(self):
         if self._open[-1].unread or not self._runs:
@@ -195,102 +160,8 @@ class _TreeBuilder(HTMLParser):
             total = sum(size for size, _ in sizes)
             linked = sum(size for size, element in sizes if element.linked)
             furniture = 2 * sum(size for size, element in sizes if element.furniture) > total
-            self.nodes.append(_Node(runs[0][1].block, "", text, total, linked, furniture))
+            self.nodes.append(Node(runs[0][1].block, "", text, total, linked, furniture))
 
 
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _features(nodes: list[_Node]) -> np.ndarray:
-    parents = [node.parent for node in nodes]
-
-    def summed_up(values: list) -> list:
-        for child in range(len(nodes) - 1, 0, -1):
-            values[parents[child]] += values[child]
-        return values
-
-    def handed_down(flags: list) -> list:
-        for child in range(1, len(nodes)):
-            flags[child] = flags[child] or flags[parents[child]]
-        return flags
-
-    sizes = summed_up([node.size for node in nodes])
-    linked = summed_up([node.linked for node in nodes])
-    # A form or a class such as `has-sidebar` may wrap the whole page; that is no furniture.
-    holds_title = summed_up([node.tag in ("h1", "main") for node in nodes])
-    furniture = handed_down(
-        [
-            _is_menu(node, size, links)
-            or (node.furniture and not (titled and 2 * size > sizes[0] and node.tag != "header"))
-            for node, titled, size, links in zip(nodes, holds_title, sizes, linked)
-        ]
-    )
-    prose = [0 if outside else node.size - node.linked for node, outside in zip(nodes, furniture)]
-    densest = _densest(nodes, prose)
-    title = _title(nodes, prose, densest)
-    is_landmark = _landmarks(nodes, summed_up(list(prose)))
-    holds_landmark, in_landmark = summed_up(list(is_landmark)), handed_down(is_landmark)
-    in_named_article = handed_down([node.named_article for node in nodes])
-    in_densest = handed_down([place == densest for place in range(len(nodes))])
-
-    def row(place: int, node: _Node) -> tuple:
-        is_text, clear = bool(node.text), not furniture[place]
-        container = nodes[node.parent].tag if is_text else ""
-        return (
-            not is_text,
-            is_text,
-            clear and in_landmark[place],
-            holds_landmark[0] > 0 and not in_landmark[place] and not holds_landmark[place],
-            furniture[place],
-            clear and in_named_article[place],
-            clear and in_densest[place],
-            linked[place] / max(sizes[place], 1),
-            len(node.text) / (len(node.text) + 80),
-            node.text.endswith((".", "!", "?", "。")),
-            container in ("p", "pre", "blockquote"),
-            container in _HEADINGS,
-            place == title,
-            len(node.text) < 300 and bool(_NOTICE.search(node.text)),
-        )
-
-    return np.array([row(place, node) for place, node in enumerate(nodes)], np.float32)
-
-
-def _is_menu(node: _Node, size: int, linked: int) -> bool:
-    return node.tag in ("ul", "ol") and linked > 0.9 * size
-
-
-def _densest(nodes: list[_Node], prose: list[int]) -> int:
-    """The element with the most prose directly in its paragraphs, or somewhat less near.
-
-    Prose that stands beside a top heading counts several times, which comments rarely do.
-    """
-    scores, direct = [0.0] * len(nodes), [0] * len(nodes)
-    for node, size in zip(nodes, prose):
-        place = node.parent
-        if size and nodes[place].tag in {"p", "pre", "blockquote", "li", *_HEADINGS}:
-            place = nodes[place].parent
-        direct[place] += size
-        for weight in _NEARNESS:
-            if size and place >= 0:
-                scores[place] += weight * size
-                place = nodes[place].parent
-    for place in {node.parent for node in nodes if node.tag == "h1"}:
-        scores[place] += _BESIDE_TITLE * direct[place]
-    return scores.index(max(scores))
-
-
-def _title(nodes: list[_Node], prose: list[int], densest: int) -> int | None:
-    """The text of the top heading that is nearest to the start of the densest element."""
-    headings = [n for n, size in enumerate(prose) if size and nodes[nodes[n].parent].tag == "h1"]
-    return min(headings, key=lambda place: abs(place - densest), default=None)
-
-
-def _landmarks(nodes: list[_Node], prose_under: list[int]) -> list[bool]:
-    """The `article` elements, or else the `main` ones, if they hold a fifth of the page's prose."""
-    for tag in ("article", "main"):
-        marks = [node.tag == tag and size > 0 for node, size in zip(nodes, prose_under)]
-        if 5 * sum(size for size, mark in zip(prose_under, marks) if mark) >= prose_under[0]:
-            return marks
-    return [False] * len(nodes)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm import tree_model
 from claimtrail.llm.chunks import chunked_udf
-from claimtrail.llm.dom import FEATURES, Page
 from claimtrail.llm.frames import unwrapped, wrapped
+from claimtrail.llm.page_features import FEATURES, Page
 from claimtrail.llm.tree_model import CONTENT, Forest, TreeModel
 
 TRAINING_PAGES = 400

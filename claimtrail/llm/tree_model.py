@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from claimtrail.llm.chunks import offsets_of, run_heads
-from claimtrail.llm.dom import FEATURES, Page
+from claimtrail.llm.page_features import FEATURES, Page
 
 BOILERPLATE, CONTENT, LAYOUT = STATES = range(3)
 

@@ -12,9 +12,10 @@ import pytest
 
 from claimtrail.llm import html_extraction, queries
 from claimtrail.llm.corpus import Corpus
-from claimtrail.llm.dom import FEATURES, Page
 from claimtrail.llm.html_extraction import extract_main_text, fit_extractor
+from claimtrail.llm.page_features import FEATURES, Page
 from claimtrail.llm.tree_model import LAYOUT, STATES, Forest, TreeModel
+from tests.llm import sites
 from tests.llm.support import by_id, prose, stored_column
 from tests.support.frames import frame
 
@@ -67,6 +68,28 @@ def test_unseen_layouts(spark, model):
     assert extracted(spark, LAYOUTS, model) == [ARTICLE] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("style", sites.STYLES)
+def test_accuracy_on_sites_unlike_the_training_pages(spark, model, style):
+    sources, articles = zip(*[sites.page(seed, style) for seed in range(5_000, 5_500)])
+    assert min(sites.precision_and_recall(extracted(spark, sources, model), articles)) > 0.98
+
+
+def test_comments_go_but_look_alikes_stay(spark, model):
+    start, comment = f"<h1>T</h1><p>{FIRST}</p>", f"<article><p>{ASIDE}</article>"
+    entry = f"<div><h2><a href=/shop>Entry</a></h2><p>{SECOND}</div>"
+    cases = {
+        f"<article>{start}<section>{comment * 2}</section></article>": ["T", FIRST],
+        f"<main>{start}<section>{comment * 2}</section></main>": ["T", FIRST],
+        f"<article>{start}</article>{comment}": ["T", FIRST],
+        f"<article>{start}<h3>1 comment</h3><div><p>{ASIDE}</div></article>": ["T", FIRST],
+        f"<article>{start}<div>{entry * 2}</div></article>": ["T", FIRST, *["Entry", SECOND] * 2],
+        f"<main><h1>T</h1>{comment * 2}</main>": ["T", ASIDE, ASIDE],
+        f"<div>{LINKS}</div><div>{LINKS}<p>{FIRST}<p>{SECOND}</div>": [FIRST, SECOND],
+        f"<div>{start}<h2><a href=#part>Part</a></h2><p>{SECOND}": ["T", FIRST, "Part", SECOND],
+    }
+    assert [text.split("\n\n") for text in extracted(spark, cases, model)] == list(cases.values())
+
+
 def test_labels_overrule_the_prior(spark):
     source = f"<article><h1>A title</h1><p>{FIRST}</article>"
     labelled = frame(spark, [(source, FIRST), (None, None)] * 3, "html string, main_text string")
