@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shielded(docs: DataFrame) -> DataFrame:
     """What operators read, beside the `row`, which their result columns cannot replace.
 
-    The row's own text is blanked, so that no shuffle or stored step carries a text twice.
+    The row's own copy of the text is blanked, so that it is neither shuffled nor stored.
     """
     blanked = F.col("row").withField("text", F.lit(None).cast("string"))
     return wrapped(docs).select("row.doc_id", "row.text", blanked.alias("row"))
