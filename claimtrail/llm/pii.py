@@ -1,15 +1,15 @@
 """Mask personal data, and the terms that would give it away again. Built-in functions only.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking them
-is not enough if a nearby surname or customer number occurs almost only with one of them. Following
+is not enough if a surname or customer number occurs almost only with one of them. Following
 Sánchez and Batet (JASIST 2016), the corpus says how much: a term discloses the share
 PMI(entity; term) / IC(entity) of the entity's information content, which is 1 if every document
-with the term has it near the entity. A term over the threshold is generalised to its first
+with the term also holds the entity. A term over the threshold is generalised to its first
 characters, or removed if even those are over it.
 
-Pairs are formed only between an entity and the few words around it, so their number is linear in
-the text. All counts cover the whole corpus and are combined before they are shuffled, and a text
-is shuffled only if it may hold an entity.
+An entity and a term occur together if one document holds both, however far apart. All counts cover
+the whole corpus, and a pair goes uncounted only if the totals of its entity and its term already
+rule it out. A text is shuffled only if it may hold an entity.
 """
 
 from collections.abc import Callable
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.llm.frames import keyed, stored, unwrapped
-from claimtrail.operators.joins import key_sizes, lookup, salted_lookup
+from claimtrail.operators.joins import having_match, key_sizes, lookup, salted_lookup
 from claimtrail.operators.rows import stack
 
 TERM = "term"
@@ -39,7 +39,7 @@ ENTITY_PATTERNS = {
 
 # A quick test that every text with an entity passes: an at sign, four dotted numbers, nine digits.
 _SUSPECT = r"@|[0-9](?:\.[0-9]++\.[0-9]++\.[0-9]|(?:[ ().-]*+[0-9]){8})"
-_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+_TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,8 @@ class DisclosurePolicy:
 
     # The share of an entity's information content from which a term may not stay.
     threshold: float = 0.9
-    # The documents in which a term must stand near an entity before that counts as evidence.
+    # The documents that must hold both a term and an entity before that counts as evidence.
     min_documents: int = 2
-    # Near means among this many terms on either side, up to the next match of the same pattern.
-    context_terms: int = 8
     # The characters that a generalised term keeps.
     stem_length: int = 3
 
@@ -68,9 +66,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     """
     texts, is_suspect = keyed(documents), F.col("text").rlike(_SUSPECT)
     suspects = texts.where(is_suspect)
-    entities = stored(_entities(suspects, policy))
+    entities = stored(_entities(suspects))
     revealing = _revealing_terms(texts, entities, policy)
-    spans = stored(_ordered_spans(stack(entities, _term_spans(suspects, entities, revealing))))
+    spans = stored(_ordered_spans(_spans(suspects, entities, revealing)))
 
     def shown(span: Column) -> Column:
         names = ("kind", "start", "end", "replacement")
@@ -89,13 +87,20 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 def revealing_terms(
     documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 ) -> DataFrame:
-    """For review: each `term` that gives an `entity` away, its `disclosure` and `replacement`."""
+    """For review: each `term` that gives an `entity` away, its `disclosure` and `replacement`.
+
+    A term that the entity's documents hold only inside entities goes with those, and is not listed.
+    """
     texts = keyed(documents)
-    return _revealing_terms(texts, stored(_entities(texts, policy)), policy)
+    entities = stored(_entities(texts))
+    revealing = _revealing_terms(texts, entities, policy)
+    replaced = _spans(texts, entities, revealing).where(F.col("kind") == TERM)
+    listed = having_match(_per_document(revealing, entities), replaced, ["doc", "term"])
+    return listed.select(*revealing.columns).distinct()
 
 
-def _entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The spans of valid matches, each with its normalised `entity` and the terms `nearby`."""
+def _entities(texts: DataFrame) -> DataFrame:
+    """The spans of valid matches, each with its normalised `entity`."""
     searches = [
         F.struct(F.lit(kind).alias("kind"), _matches(F.lit(pattern)).alias("matches"))
         for kind, pattern in ENTITY_PATTERNS.items()
@@ -109,42 +114,17 @@ def _entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         .otherwise(True)
     )
     value = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(match))
-    nearby = F.array_union(
-        F.slice(F.reverse(_terms(F.col("before"))), 1, policy.context_terms),
-        F.slice(_terms(F.col("after")), 1, policy.context_terms),
-    )
     located = _located(
         texts.select("doc", F.inline(F.array(*searches))),
         entity=F.when(is_valid, F.concat_ws(":", kind, value)),
-        nearby=F.when(is_valid, nearby),
     )
     placeholder = F.concat(F.lit("["), F.upper(kind), F.lit("]"))
     return located.where(F.isnotnull("entity")).withColumn("replacement", placeholder)
 
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    def stem(term: Column) -> Column:
-        return F.concat(F.substring(term, 1, policy.stem_length), F.lit("*"))
-
-    def each_with_stems(terms: str) -> Column:
-        return F.explode(F.array_union(terms, F.transform(terms, stem))).alias("term")
-
-    mentions = entities.select("entity", "doc", each_with_stems("nearby")).distinct()
-    pairs = stored(
-        mentions.groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_documents)
-    )
-    entity_counts = entities.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
     weighted, document_count = _weighted(texts)
-    term_counts = (
-        weighted.select("weight", F.array_distinct(_terms(F.col("text"))).alias("terms"))
-        .select("weight", each_with_stems("terms"))
-        .groupBy("term")
-        .agg(F.round(F.sum("weight")).alias("with_term"))
-    )
-    counted = salted_lookup(pairs, term_counts, ["term"], "inner")
-    counted = salted_lookup(stored(counted), entity_counts, ["entity"], "inner")
+    counted = _pair_counts(texts, weighted, _mentions(entities, document_count, policy), policy)
 
     information = -F.log2(F.col("with_entity") / max(document_count, 1))
     mutual_information = information + F.log2(F.col("with_both") / F.col("with_term"))
@@ -158,12 +138,68 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePo
     replacement = F.when(can_generalise, F.col("stem")).otherwise(REMOVED)
     return (
         risky.where(~term.endswith("*"))
-        .withColumn("stem", stem(term))
+        .withColumn("stem", _stem(term, policy.stem_length))
         .join(risky_stems, ["entity", "stem"], "left")
         .select("entity", "term", "disclosure", replacement.alias("replacement"))
     )
 
 
+def _mentions(entities: DataFrame, document_count: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each distinct `doc` and `entity`, with the number of documents `with_entity`.
+
+    A term in more than `term_limit` documents would stay below the threshold even if all the
+    entity's documents held it.
+    """
+    mentions, with_entity = entities.select("doc", "entity").distinct(), F.col("count")
+    sizes = stored(key_sizes(mentions, ["entity"]).where(with_entity >= policy.min_documents))
+    limit = F.ceil(with_entity * F.pow(document_count / with_entity, 1.0 - policy.threshold))
+    counted = salted_lookup(mentions, sizes, ["entity"], "inner", sizes=sizes)
+    return stored(
+        counted.select("doc", "entity", with_entity.alias("with_entity"), limit.alias("term_limit"))
+    )
+
+
+def _pair_counts(
+    texts: DataFrame, weighted: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """The documents `with_entity`, `with_term` and `with_both`, for pairs that could be risky."""
+
+    def with_stems(terms: Column) -> Column:
+        stems = F.transform(terms, lambda term: _stem(term, policy.stem_length))
+        return F.array_union(terms, stems)
+
+    each_term = F.explode(_once(F.array_distinct(_terms(F.col("text"))), with_stems)).alias("term")
+    highest_limit = mentions.agg(F.max("term_limit")).first()[0] or 0
+    sizes = stored(
+        weighted.select("weight", each_term)
+        .groupBy("term")
+        .agg(F.round(F.sum("weight")).alias("count"))
+        .where(F.col("count").between(policy.min_documents, highest_limit))
+    )
+    in_reach = F.col("with_term") <= F.col("term_limit")
+    limits = mentions.groupBy("doc").agg(F.max("term_limit").alias("term_limit"))
+    terms = _texts_of(limits, texts).select("doc", "term_limit", each_term)
+    terms = stored(
+        salted_lookup(terms, sizes, ["term"], "inner", sizes=sizes)
+        .withColumnRenamed("count", "with_term")
+        .where(in_reach)
+        .drop("term_limit")
+    )
+    return (
+        salted_lookup(terms, mentions, ["doc"], "inner")
+        .where(in_reach)
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("with_both"))
+        .where(F.col("with_both") >= policy.min_documents)
+    )
+
+
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text`, once, to each `chosen` document. All of them must hold an entity."""
+    suspects = texts.select("doc", "text").where(F.col("text").rlike(_SUSPECT))
+    return suspects.distinct().join(chosen, "doc")
+
+
 def _weighted(texts: DataFrame) -> tuple[DataFrame, int]:
     """Each `text` with a `weight` that sums to one per document, and the number of documents.
 
@@ -176,18 +212,25 @@ def _weighted(texts: DataFrame) -> tuple[DataFrame, int]:
     return counted.select("text", weight.alias("weight")), texts.count() - surplus
 
 
+def _per_document(revealing: DataFrame, entities: DataFrame) -> DataFrame:
+    """The `revealing` terms of each entity, for each `doc` that holds the entity."""
+    mentions = entities.select("doc", "entity").distinct()
+    return salted_lookup(mentions, revealing, ["entity"], "inner")
+
+
 def _term_spans(texts: DataFrame, entities: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Every occurrence of a term in a document that holds an entity which it gives away."""
+    """Every occurrence of a term in a document that holds an entity which it gives away.
+
+    A long text can have thousands of such terms, so its words are joined with them, not searched.
+    """
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
     wanted = stored(
-        salted_lookup(entities.select("doc", "entity").distinct(), revealing, ["entity"], "inner")
+        _per_document(revealing, entities)
         .groupBy("doc", "term")
         .agg(strictest.alias("replacement"))
     )
-    choices = wanted.groupBy("doc").agg(F.array_join(F.collect_list("term"), "|").alias("choices"))
-    pattern = F.format_string(f"(?<!{_TERM_CHARACTER})(?iu:%s)(?!{_TERM_CHARACTER})", "choices")
-    searches = lookup(texts, choices, ["doc"], "inner").select(
-        "doc", F.lit(TERM).alias("kind"), _matches(pattern).alias("matches")
+    searches = _texts_of(wanted.select("doc").distinct(), texts).select(
+        "doc", F.lit(TERM).alias("kind"), _matches(F.lit(_TERM_PATTERN)).alias("matches")
     )
     return _located(searches, term=F.lower("match")).join(wanted, ["doc", "term"])
 
@@ -249,24 +292,33 @@ def _located(searches: DataFrame, **details: Column) -> DataFrame:
     )
 
 
-def _ordered_spans(spans: DataFrame) -> DataFrame:
-    """The `spans` of each `doc`, less the terms inside entities.
+def _spans(texts: DataFrame, entities: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The spans of entities and of revealing terms, less the terms inside entities.
 
-    A span's `covered` is the byte up to which the spans before it reach.
+    A span's `covered` is the byte up to which the spans before it reach. A term that runs into an
+    entity is removed, since its first characters could be the entity's.
     """
     earlier = Window.partitionBy("doc").orderBy("start", "precedence")
     reach = F.max("to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct("start", "precedence", "end", "kind", "replacement", "covered", "from", "to")
     precedence = F.array_position(F.lit([*ENTITY_PATTERNS, TERM]), F.col("kind"))
+    is_term = F.col("kind") == TERM
+    overlaps = (F.col("from") < F.col("covered")) | (F.lead("from").over(earlier) < F.col("to"))
+    replacement = F.when(is_term & overlaps, REMOVED).otherwise(F.col("replacement"))
     return (
-        spans.withColumn("precedence", precedence)
+        stack(entities, _term_spans(texts, entities, revealing))
+        .withColumn("precedence", precedence)
         .withColumn("covered", F.coalesce(reach, F.lit(0)))
-        .where((F.col("kind") != TERM) | (F.col("to") > F.col("covered")))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .withColumn("replacement", replacement)
+        .where(~is_term | (F.col("to") > F.col("covered")))
     )
 
 
+def _ordered_spans(spans: DataFrame) -> DataFrame:
+    """The `spans` of each `doc` in one array."""
+    span = F.struct("start", "precedence", "end", "kind", "replacement", "covered", "from", "to")
+    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
 def _rewritten(data: Column, spans: Column) -> Column:
     """Replace the spans in UTF-8 `data`; unlike text, bytes can be sliced without a scan."""
 
@@ -280,7 +332,11 @@ def _rewritten(data: Column, spans: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHARACTER}+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
+
+
+def _stem(term: Column, length: int) -> Column:
+    return F.concat(F.substring(term, 1, length), F.lit("*"))
 
 
 def _is_octet(digits: Column) -> Column:

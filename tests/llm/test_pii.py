@@ -93,6 +93,23 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     }
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    body = " ".join(["the market is open today"] * 40)
+    texts = [
+        f"Dear Marwick, {body} mz@example.org",
+        f"mz@example.org {body}, dear Marwick",
+        f"Dear Zyxel, {body} zyxel@example.org",
+        "zyxel@example.org",
+        *[f"Dear all, {body}"] * 30,
+    ]
+    assert by_id(sanitise(documents(spark, texts)), "sanitised_text") == dict(enumerate(texts)) | {
+        0: f"Dear mar*, {body} [EMAIL]",
+        1: f"[EMAIL] {body}, dear mar*",
+        2: f"Dear [REDACTED], {body} [EMAIL]",
+        3: "[EMAIL]",
+    }
+
+
 def test_disclosure_is_the_share_of_the_information_content(spark):
     # The address is in 2 of 32 texts, which is 4 bits; the term halves the doubt three times.
     texts = ["ward a@b.cd", "a@b.cd ward", "ward", "ward x", *["other"] * 28]
