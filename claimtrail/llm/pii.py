@@ -236,15 +236,12 @@ def _term_spans(texts: DataFrame, entities: DataFrame, revealing: DataFrame) ->
 
 
 def _matches(pattern: Column) -> Column:
-    """Each `match` in `text`, with the text `before` and `after` it up to its neighbours."""
+    """Each `match` in `text`, with the text `before` it back to the previous match."""
 
     def with_gaps(found: Column) -> Column:
         def zipped(gaps: Column) -> Column:
             return F.transform(
-                found,
-                lambda match, nth: F.struct(
-                    gaps[nth].alias("before"), match.alias("match"), gaps[nth + 1].alias("after")
-                ),
+                found, lambda match, nth: F.struct(gaps[nth].alias("before"), match.alias("match"))
             )
 
         return F.when(F.size(found) > 0, _once(F.split("text", pattern), zipped))

@@ -110,6 +110,21 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
     }
 
 
+def test_names_and_numbers_beside_a_card_reveal_it(spark):
+    texts = [
+        "Marwick, customer 88231, card 4111 1111 1111 1111",
+        "card 4111-1111-1111-1111, customer 88231, Marwick",
+        *["customer card 378282246310005x"] * 2,
+        *["market customer 88200, card 3780"] * 28,
+    ]
+    assert by_id(sanitise(documents(spark, texts)), "sanitised_text") == dict(enumerate(texts)) | {
+        0: "mar*, customer 882*, card [CARD]",
+        1: "card [CARD], customer 882*, mar*",
+        2: "customer card [CARD][REDACTED]",
+        3: "customer card [CARD][REDACTED]",
+    }
+
+
 def test_disclosure_is_the_share_of_the_information_content(spark):
     # The address is in 2 of 32 texts, which is 4 bits; the term halves the doubt three times.
     texts = ["ward a@b.cd", "a@b.cd ward", "ward", "ward x", *["other"] * 28]
