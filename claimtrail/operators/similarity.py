@@ -6,12 +6,12 @@ text has many keys, which Spark's size estimates overlook, so joins on keys forb
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions.text import trigrams
-from claimtrail.operators.joins import lookup
-from claimtrail.operators.rows import first_per_key
+from claimtrail.operators.joins import key_sizes, lookup
+from claimtrail.operators.rows import first_per_key, stack
 from claimtrail.session import materialize
 
 # Marks the place of an unknown character. The compared texts must not contain it.
@@ -52,18 +52,14 @@ def within_one_edit(texts: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
-    """A partner for nearly every text that has any with a trigram `similarity` of `threshold`.
+    """A partner for every text that has any with a trigram `similarity` of `threshold`, above 0.
 
-    The similarity is Jaccard's, and is verified for each of the `candidate_pairs`. A text whose
-    only partner is at 0.6 is missed about once in 2,000; in a crowd of texts just below the
-    threshold it is missed more often.
+    The similarity is Jaccard's, and is verified for each pair. The few `candidate_pairs` serve most
+    texts that have a partner; the others are compared with all their `possible_pairs`.
     """
-    shared = F.size(F.array_intersect("text_grams", "partner_grams"))
-    similarity = shared / (F.size("text_grams") + F.size("partner_grams") - shared)
-    pairs = candidate_pairs(texts, partners)
-    scored = pairs.select("text", "partner", similarity.alias("similarity"))
-    best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
-    return best.where(F.col("similarity") >= threshold)
+    found = materialize(_best_verified(candidate_pairs(texts, partners), threshold))
+    others = texts.join(found, "text", "left_anti")
+    return stack(found, _best_verified(possible_pairs(others, partners, threshold), threshold))
 
 
 def candidate_pairs(texts: DataFrame, partners: DataFrame) -> DataFrame:
@@ -78,6 +74,50 @@ def candidate_pairs(texts: DataFrame, partners: DataFrame) -> DataFrame:
     return _pairs_of(meetings, texts, partners)
 
 
+def possible_pairs(texts: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
+    """Pairs among which are all that reach `threshold`.
+
+    With trigrams ordered rarest first, two texts share no more than either has left from their
+    first shared one on. That bound is tested once for all partners of one size that have a trigram
+    in the same place, so a crowd with too little in common is ruled out without being listed.
+    """
+    texts, partners = _trigram_sets(texts, "text"), _trigram_sets(partners, "partner")
+    counts = key_sizes(partners.select(F.explode("partner_grams").alias("gram")), ["gram"])
+    filed = materialize(_rarest_grams(partners, "partner", counts, threshold))
+    group = ["gram", "partner_size", "partner_left"]
+    groups = filed.select(*group).distinct().hint("merge")
+    asked = lookup(_rarest_grams(texts, "text", counts, threshold), groups, ["gram"], "inner")
+    shared = F.least("text_left", "partner_left")
+    at_most = _jaccard(shared, F.col("text_size"), F.col("partner_size"))
+    meetings = lookup(asked.where(at_most >= threshold), filed.hint("merge"), group, "inner")
+    return _pairs_of(meetings, texts, partners)
+
+
+def _best_verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Each text's most similar partner among `pairs`, if it reaches `threshold`."""
+    shared = F.size(F.array_intersect("text_grams", "partner_grams"))
+    similarity = _jaccard(shared, F.size("text_grams"), F.size("partner_grams"))
+    scored = pairs.select("text", "partner", similarity.alias("similarity"))
+    best = first_per_key(scored, ["text"], [-F.col("similarity"), "partner"])
+    return best.where(F.col("similarity") >= threshold)
+
+
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
+
+
+def _rarest_grams(sets: DataFrame, side: str, counts: DataFrame, threshold: float) -> DataFrame:
+    """Each `gram` that could be the first a text shares with a similar one, and how many remain."""
+    key, size, left, grams = [f"{side}_{name}" for name in ("id", "size", "left", "grams")]
+    each = sets.select(key, F.size(grams).alias(size), F.explode(grams).alias("gram"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("count", "gram"))
+    return (
+        lookup(each, counts.hint("merge"), ["gram"])
+        .select(key, "gram", size, (F.col(size) - place + 1).alias(left))
+        .where(F.col(left) / F.col(size) >= threshold)
+    )
+
+
 def _pairs_of(candidates: DataFrame, texts: DataFrame, partners: DataFrame) -> DataFrame:
     """The rows behind each distinct pair of `text_id` and `partner_id`."""
     ids = candidates.select("text_id", "partner_id").distinct()

@@ -143,6 +143,30 @@ def test_similarity_candidates_per_text_do_not_grow_with_the_partners(spark):
     assert max(bag(pairs, "text").values()) <= len(similarity.BAND_LENGTHS)
 
 
+def crowded_spellings():
+    """Made-up texts, most with a partner at about 0.6 behind shorter ones that are just below."""
+    rng = random.Random(5)
+
+    def letters(alphabet, count):
+        return "".join(rng.choices(alphabet, k=count))
+
+    name = "transportesdelnorteylogisticaandina"
+    texts = [name + chr(ord("Ā") + n) + letters("abcdefghijklm", 18) for n in range(100)]
+    crowd = {name + letters("αβγδεζηθικλμνξοπρστυφχψω", 3) for _ in range(3_000)}
+    return texts, sorted(crowd | {text[: len(name) + 1] + "zyx" for text in texts[:80]})
+
+
+def test_similarity_join_finds_partners_behind_a_crowd_just_below_the_threshold(spark):
+    texts, partners = crowded_spellings()
+    ours = frame(spark, zip(texts), "text string")
+    theirs = frame(spark, zip(partners), "partner string")
+    found = rows_of(similarity.similar_texts(ours, theirs, 0.6))
+    expected = [a for a in texts if any(brute_force.jaccard(a, b) >= 0.6 for b in partners)]
+    assert 0 < len(expected) < len(texts)
+    assert sorted(text for text, _, _ in found) == expected
+    assert all(0.6 <= value == round(brute_force.jaccard(a, b), 9) for a, b, value in found)
+
+
 def test_pairing_equals_going_through_all_pairs(spark):
     rng = random.Random(4)
 
