@@ -125,6 +125,14 @@ def test_names_and_numbers_beside_a_card_reveal_it(spark):
     }
 
 
+def test_an_entity_in_one_document_is_judged_only_on_request(spark):
+    docs = documents(spark, ["Quibble " + "other " * 20 + "a@b.cd", *["other"] * 31])
+    assert revealing_terms(docs).collect() == []
+    assert bag(revealing_terms(docs, DisclosurePolicy(min_documents=1)), "term") == {
+        ("quibble",): 1
+    }
+
+
 def test_disclosure_is_the_share_of_the_information_content(spark):
     # The address is in 2 of 32 texts, which is 4 bits; the term halves the doubt three times.
     texts = ["ward a@b.cd", "a@b.cd ward", "ward", "ward x", *["other"] * 28]
