@@ -168,7 +168,7 @@ def _pair_counts(
         stems = F.transform(terms, lambda term: _stem(term, policy.stem_length))
         return F.array_union(terms, stems)
 
-    each_term = F.explode(_once(F.array_distinct(_terms(F.col("text"))), with_stems)).alias("term")
+    each_term = F.explode(_once(_terms(F.col("text")), with_stems)).alias("term")
     highest_limit = mentions.agg(F.max("term_limit")).first()[0] or 0
     sizes = stored(
         weighted.select("weight", each_term)
@@ -329,7 +329,9 @@ def _rewritten(data: Column, spans: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
+    """Words are lowered one by one, as for spans: a Greek sigma's form depends on what follows."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM_PATTERN), 0))
+    return F.transform(words, lambda word: F.lower(word))
 
 
 def _stem(term: Column, length: int) -> Column:

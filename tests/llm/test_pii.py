@@ -125,6 +125,14 @@ def test_names_and_numbers_beside_a_card_reveal_it(spark):
     }
 
 
+def test_a_name_is_the_same_term_whatever_follows_it(spark):
+    texts = ["ΠΑΠΑΣ:a@b.cd one", "two Παπας, ΠΑΠΑΣ:a@b.cd", *["other one two"] * 30]
+    assert by_id(sanitise(documents(spark, texts)), "sanitised_text") == dict(enumerate(texts)) | {
+        0: "[REDACTED]:[EMAIL] one",
+        1: "two [REDACTED], [REDACTED]:[EMAIL]",
+    }
+
+
 def test_an_entity_in_one_document_is_judged_only_on_request(spark):
     docs = documents(spark, ["Quibble " + "other " * 20 + "a@b.cd", *["other"] * 31])
     assert revealing_terms(docs).collect() == []
