@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.llm.frames import use_small_batches
 from claimtrail.llm.tokenising import token_pieces
+from claimtrail.session import use_small_batches
 from claimtrail.sources.tables import TableFolder
 
 # This tokenizer drops white space, so it can be applied word by word.

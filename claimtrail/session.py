@@ -74,6 +74,11 @@ def fill_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time instead of 64, unless the session has its own limit."""
+    fill_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: `spark.checkpoint.dir`.
 
@@ -117,14 +122,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_pass(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize_pass(
+    rows: DataFrame, *partition_by: str, rows_per_group: int | None = None
+) -> DataFrame:
     """`materialize` as a Parquet table: for loops, and for readers that each need only a part.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
     these numbers get so long that planning stalls; a table starts afresh from its true size.
+
+    Set `rows_per_group` where single rows are large. A scan unpacks thousands of rows at once
+    whatever their size, but never more than one row group.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.partitionBy(*partition_by)
+    if rows_per_group:
+        writer.option("parquet.block.row.count.limit", rows_per_group)
+        # For statistics, the writer would hold on to two values of each group until it closes.
+        writer.option("parquet.column.statistics.enabled", False)
+    writer.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

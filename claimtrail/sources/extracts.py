@@ -4,7 +4,7 @@ Spark can split a text file at any line break, but a break may stand inside a qu
 only the text before it says whether it does. So each stretch of lines is first skimmed under both
 assumptions. One running pass over these summaries, a row per few megabytes, settles which holds
 and numbers the records. The borders are then moved to the start of a record, and every stretch is
-decoded like a small file.
+decoded like a small file. Only stretches whose border has to move are shuffled.
 """
 
 import re
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimtrail.functions.dates import day_literal
-from claimtrail.operators.joins import salted_lookup
-from claimtrail.session import materialize_pass
+from claimtrail.operators.joins import lookup
+from claimtrail.session import materialize_pass, use_small_batches
 from claimtrail.sources import filesystem, landing
 from claimtrail.sources.delimited import separator_of, split_records
 
 STRETCH_BYTES = 4 << 20
 
+# Stored stretches are written and read back this many at a time.
+STRETCHES_PER_GROUP = 4
+
 # A line that starts a record and ends inside a quoted field, by separator. A quote opens a field
 # only at its start, and whatever follows the closing quote is plain text.
 _QUOTED = '"(?:[^"]++|"")*+'
@@ -55,8 +58,9 @@ def decode_extract(
 ) -> DataFrame:
     """The blocks that `landing.decode_files` would give for a text file, or a folder of them.
 
-    A task holds about `stretch_bytes`, or one record if that is longer.
+    A task holds a few stretches of `stretch_bytes` at a time, or one record if that is longer.
     """
+    use_small_batches(spark)
     scan = spark.read.text(path, lineSep="\n")
     lines = scan.select(
         _path(F.col("_metadata.file_path")),
@@ -65,9 +69,10 @@ def decode_extract(
         F.col("value").cast("binary"),
     )
     gather = partial(_stretches, stretch_bytes=stretch_bytes)
-    stretches = materialize_pass(lines.mapInArrow(gather, from_arrow_schema(_STRETCHES)))
-    schema = from_arrow_schema(landing.BLOCKS)
-    blocks = materialize_pass(_whole_records(stretches).mapInArrow(_decode, schema))
+    stretches = lines.mapInArrow(gather, from_arrow_schema(_STRETCHES))
+    stretches = materialize_pass(stretches, rows_per_group=STRETCHES_PER_GROUP)
+    blocks = _whole_records(stretches).mapInArrow(_decode, from_arrow_schema(landing.BLOCKS))
+    blocks = materialize_pass(blocks, rows_per_group=landing.BLOCKS_PER_GROUP)
 
     faults = stretches.groupBy("path").agg(F.min("fault").alias("fault"), F.count("*").alias("n"))
     reason = F.when(F.isnull("n"), "the file is empty").otherwise(F.col("fault"))
@@ -82,7 +87,7 @@ def decode_extract(
         .withColumns({"cut": day_literal(cut), "kind": F.lit(kind)})
     )
     files = materialize_pass(landing.with_verdict(files))
-    body = salted_lookup(blocks.select("path", "records"), files, ["path"], "inner")
+    body = lookup(blocks.select("path", "records"), files, ["path"], "inner")
     return files.withColumn("is_first", F.lit(True)).unionByName(
         body.withColumn("is_first", F.lit(False)), allowMissingColumns=True
     )
@@ -94,7 +99,10 @@ def _path(uri: Column) -> Column:
 
 
 def _whole_records(stretches: DataFrame) -> DataFrame:
-    """Texts that start with the record numbered `first_row`, each with its file's `separator`."""
+    """Texts that start with the record numbered `first_row`, each with its file's `separator`.
+
+    A text comes as one `part` per stretch that it reaches into, in consecutive rows.
+    """
     in_order = Window.partitionBy("path").orderBy("place")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -120,28 +128,44 @@ def _whole_records(stretches: DataFrame) -> DataFrame:
             "skim.head",
             "skim.records",
             (F.coalesce(F.sum("skim.records").over(before), F.lit(0)) + 1).alias("own"),
-            (has_extra_feed & F.lead("place").over(in_order).isNull()).cast("int").alias("surplus"),
+            (has_extra_feed & F.lead("place").over(in_order).isNull()).alias("surplus"),
+            (F.lead("skim.head", 1, 0).over(in_order) > 0).alias("runs_on"),
         )
         .withColumn("earlier", F.max(F.when(F.col("records") > 0, F.col("own"))).over(before))
     )
 
-    text = F.left("text", F.length("text") - F.col("surplus"))
-    parts = [("earlier", F.left(text, F.col("head"))), ("own", F.substr(text, F.col("head") + 1))]
-    labelled = [F.struct(F.col(row).alias("first_row"), part.alias("part")) for row, part in parts]
-    ordered = F.sort_array(F.collect_list(F.struct("place", "part")))
-    return (
+    def labelled(first_row: str, part: Column, is_split: Column) -> Column:
+        return F.struct(
+            F.col(first_row).alias("first_row"), part.alias("part"), is_split.alias("is_split")
+        )
+
+    text = F.when(F.col("surplus"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
+    head = labelled("earlier", F.left(text, F.col("head")), F.lit(True))
+    rest = labelled("own", F.substr(text, F.col("head") + 1), F.col("runs_on"))
+    parts = (
         stretches.select("path", "place", "text")
-        .join(settled, ["path", "place"])
-        .select("path", "place", "separator", F.inline(F.array(*labelled)))
+        .join(F.broadcast(settled), ["path", "place"])
+        .select("path", "place", "separator", F.inline(F.array(head, rest)))
         .where(F.isnotnull("first_row") & (F.col("part") != ""))
-        .groupBy("path", "separator", "first_row")
-        .agg(F.array_join(ordered["part"], "").alias("text"))
     )
+    # A sort spills when memory runs short, whereas an aggregate keeps its first 128 texts whole.
+    rejoined = (
+        parts.where("is_split")
+        .repartition("path", "first_row")
+        .sortWithinPartitions("path", "first_row", "place")
+    )
+    intact = parts.where(~F.col("is_split"))
+    return intact.unionByName(rejoined).select("path", "separator", "first_row", "part")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+        yield from zip(*columns)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], stretch_bytes: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, file_size, split), lines in groupby(rows, itemgetter(0, 1, 2)):
+    for (path, file_size, split), lines in groupby(_rows(batches), itemgetter(0, 1, 2)):
         for number, content in enumerate(_joined(map(itemgetter(3), lines), stretch_bytes)):
             where = {"path": path, "place": [split, number], "file_size": file_size}
             yield pa.RecordBatch.from_pylist([where | _summary(content)], _STRETCHES)
@@ -184,11 +208,11 @@ def _skim(lines: list[str], leaves_quote_open: re.Pattern, quoted: bool) -> dict
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, separator, first_row, text in zip(*batch.to_pydict().values()):
-            records = enumerate(split_records(text, separator), first_row)
-            if first_row == 1:
-                header = {"path": path, "is_first": True, "headers": next(records)[1]}
-                yield pa.RecordBatch.from_pylist([header], landing.BLOCKS)
-            for block in landing.in_blocks(records):
-                yield pa.RecordBatch.from_pylist([{"path": path, "records": block}], landing.BLOCKS)
+    for (path, separator, first_row), parts in groupby(_rows(batches), itemgetter(0, 1, 2)):
+        text = "".join(map(itemgetter(3), parts))
+        records = enumerate(split_records(text, separator), first_row)
+        if first_row == 1:
+            header = {"path": path, "is_first": True, "headers": next(records)[1]}
+            yield pa.RecordBatch.from_pylist([header], landing.BLOCKS)
+        for block in landing.in_blocks(records):
+            yield pa.RecordBatch.from_pylist([{"path": path, "records": block}], landing.BLOCKS)

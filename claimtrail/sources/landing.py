@@ -26,6 +26,9 @@ ACCEPTED = "ok"
 UNREADABLE = "unreadable"
 RECORDS_PER_BLOCK = 2_000
 
+# Stored blocks are written and read back this many at a time.
+BLOCKS_PER_GROUP = 32
+
 BLOCKS = pa.schema(
     {
         "path": pa.string(),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.corpus import Corpus, training_pieces
 from claimtrail.llm.decontamination import remove_benchmark_passages
-from claimtrail.llm.frames import stored, unwrapped, use_small_batches, wrapped
+from claimtrail.llm.frames import stored, unwrapped, wrapped
 from claimtrail.llm.packing import pack_pieces
 from claimtrail.llm.pii import sanitise
 from claimtrail.llm.quality import fit_quality, score_quality
 from claimtrail.llm.simhash import drop_near_duplicates
+from claimtrail.session import use_small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,13 +5,17 @@ import io
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimtrail.plans import quality
+from claimtrail.session import working_files
 from claimtrail.sources import delimited, external, extracts, folders, landing, store
 from claimtrail.sources.store import Store, publishing
 from claimtrail.sources.workbook import SheetNotFound, sheet_rows
@@ -24,6 +28,12 @@ AWKWARD_TEXTS = [
 ]
 
 
+def largest_row_group(folder):
+    """The most bytes that a scan of the tables below a folder unpacks at once."""
+    files = map(pq.ParquetFile, Path(urlparse(folder).path).rglob("*.parquet"))
+    return max(file.read_row_group(n).nbytes for file in files for n in range(file.num_row_groups))
+
+
 def test_text_records_follow_the_quoting_rules():
     content = '\N{BYTE ORDER MARK}a,b\r\n\r\n"x,""1""\n2",y\rz\nshort\n""\n'.encode()
     expected = [["a", "b"], ['x,"1"\n2', "y\rz"], ["short"], [""]]
@@ -249,6 +259,20 @@ def test_split_files_are_read_like_whole_ones(spark, tmp_path, configure, split,
     ]
 
 
+@pytest.mark.parametrize("note", ["one line " * 10, "ten\nlines" * 10], ids=["plain", "broken"])
+def test_a_task_unpacks_only_a_small_share_of_a_large_extract(spark, tmp_path, configure, note):
+    numbers = range(2, 20_002)
+    text = "nro_devolucion;local\n" + "".join(f'{number};"{note}"\n' for number in numbers)
+    (tmp_path / "large").write_text(text)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    with working_files(spark) as folder:
+        blocks = extracts.decode_extract(spark, str(tmp_path), "returns", CUT, stretch_bytes=2_000)
+        landed = landing.land_records(blocks, "returns")
+        found = sorted(rows_of(landed, "source_row", "return_id", "location_id"))
+        assert found == [(number, str(number), note) for number in numbers]
+        assert largest_row_group(folder) < len(text) / 10
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     records = [(t, Decimal("-0.05"), datetime(2022, 9, 11, 0, 30, 5), t) for t in AWKWARD_TEXTS]
     table = frame(spark, records, "first string, cost decimal(18,2), at timestamp_ntz, last string")
