@@ -124,7 +124,8 @@ def prune_writeoffs(writeoffs: DataFrame, run: Run) -> Store:
 
 def _decoded(files: DataFrame) -> DataFrame:
     """Stored by kind, so that each input reads only its own blocks."""
-    return materialize_pass(landing.decode_files(files), "kind")
+    blocks = landing.decode_files(files)
+    return materialize_pass(blocks, "kind", rows_per_group=landing.BLOCKS_PER_GROUP)
 
 
 def _source_table(blocks: DataFrame, kind: str) -> DataFrame:

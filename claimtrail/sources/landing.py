@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimtrail.functions.text import NULL_SPELLINGS
 from claimtrail.operators.rows import spread
+from claimtrail.session import use_small_batches
 from claimtrail.sources.delimited import text_records
 from claimtrail.sources.layouts import LAYOUTS, Layout
 from claimtrail.sources.workbook import SheetNotFound, sheet_rows
@@ -49,7 +50,10 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     The status is the first that applies of 'misplaced' (the file has no cut), 'unreadable',
     'no_sheet', 'repeated_header', 'missing_header' and 'ok'; `reason` gives the particulars. Checks
     that need no records can switch them off.
+
+    A Python worker holds a few megabytes of files at a time, or one file if that is larger.
     """
+    use_small_batches(files.sparkSession)
     decode = partial(_decode_batches, with_records=with_records)
     blocks = spread(files.select("path", "cut", "kind", "content"), "path").mapInArrow(
         decode, from_arrow_schema(BLOCKS)
@@ -203,8 +207,8 @@ def _has_value() -> Column:
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], with_records: bool
 ) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
     for batch in batches:
+        pending, size = [], 0
         for file in batch.to_pylist():
             for block in _blocks_of(file, LAYOUTS.get(file["kind"]), with_records):
                 pending.append(block)
@@ -212,8 +216,8 @@ def _decode_batches(
                 if size >= RECORDS_PER_BLOCK:
                     yield pa.RecordBatch.from_pylist(pending, BLOCKS)
                     pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, BLOCKS)
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, BLOCKS)
 
 
 def _blocks_of(file: dict, layout: Layout | None, with_records: bool) -> Iterator[dict]:

@@ -14,9 +14,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimtrail.jobs import intake
 from claimtrail.plans import quality
 from claimtrail.session import working_files
 from claimtrail.sources import delimited, external, extracts, folders, landing, store
+from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store, publishing
 from claimtrail.sources.workbook import SheetNotFound, sheet_rows
 from tests.support.files import CUT, file_table, workbook
@@ -34,6 +36,31 @@ def largest_row_group(folder):
     return max(file.read_row_group(n).nbytes for file in files for n in range(file.num_row_groups))
 
 
+@pytest.fixture
+def heavy_files(spark, monkeypatch):
+    """200 files of 100 kB in one partition of a new session, and a decoder that refuses 5 MB."""
+    decode = landing._decode_batches
+
+    def limited(batch):
+        if batch.nbytes > 5e6:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(batches, with_records):
+        return map(limited, decode(map(limited, batches), with_records))
+
+    monkeypatch.setattr(landing, "_decode_batches", guarded)
+    partitions = spark.sparkContext.defaultParallelism + 1
+    numbers = spark.newSession().range(0, 200 * partitions, 1, partitions).where("id < 200")
+    text = F.concat(F.lit("nro_devolucion;local\n"), "id", F.lit(";"), F.lit("x" * 100_000))
+    return numbers.select(
+        F.col("id").cast("string").alias("path"),
+        F.lit(CUT.isoformat()).cast("date").alias("cut"),
+        F.lit("returns").alias("kind"),
+        text.cast("binary").alias("content"),
+    )
+
+
 def test_text_records_follow_the_quoting_rules():
     content = '\N{BYTE ORDER MARK}a,b\r\n\r\n"x,""1""\n2",y\rz\nshort\n""\n'.encode()
     expected = [["a", "b"], ['x,"1"\n2', "y\rz"], ["short"], [""]]
@@ -139,6 +166,15 @@ def test_a_large_file_spans_blocks_but_counts_once(spark):
     assert landing.file_statuses(blocks).count() == 1
 
 
+def test_files_are_landed_a_few_megabytes_at_a_time(heavy_files, tmp_path):
+    run = Run(heavy_files.sparkSession, str(tmp_path), CUT, CUT)
+    with working_files(run.spark) as folder:
+        landed = intake.land_kind(heavy_files, "returns", run).read("records")
+        assert largest_row_group(folder) < 5e6
+    found = rows_of(landed.select("path", "return_id", F.length("location_id")))
+    assert sorted(found) == sorted((str(n), str(n), 100_000) for n in range(200))
+
+
 def test_the_first_header_decides_the_ledger_layout(spark):
     names = ["Nombre de deudor", "Nombre del proveedor"]
     rows = [["1", "2", "debtor", "vendor"], ["nan", "", None, None], [None] * 4 + ["unnamed"]]
