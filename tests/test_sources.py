@@ -175,6 +175,16 @@ def test_files_are_landed_a_few_megabytes_at_a_time(heavy_files, tmp_path):
     assert sorted(found) == sorted((str(n), str(n), 100_000) for n in range(200))
 
 
+def test_files_are_checked_a_few_megabytes_at_a_time(heavy_files, tmp_path):
+    one_line = F.replace(F.col("content").cast("string"), F.lit("\n"), F.lit(""))
+    content = F.when(F.length("path") == 3, one_line.cast("binary")).otherwise(F.col("content"))
+    run = Run(heavy_files.sparkSession, str(tmp_path), CUT, CUT)
+    report = intake.check_files(heavy_files.withColumn("content", content), run)
+    statuses = dict(rows_of(report.read("files"), "path", "status"))
+    assert statuses == {str(n): "ok" if n < 100 else "missing_header" for n in range(200)}
+    assert report.read("rejected_files").count() == 100
+
+
 def test_the_first_header_decides_the_ledger_layout(spark):
     names = ["Nombre de deudor", "Nombre del proveedor"]
     rows = [["1", "2", "debtor", "vendor"], ["nan", "", None, None], [None] * 4 + ["unnamed"]]
