@@ -1,8 +1,10 @@
 """Delimited text: the rules by which files of every size are read, and exports."""
 
+import codecs
 import csv
+import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +28,8 @@ _STAND_IN = chr(0xD800)
 
 _FIRST_LINE = re.compile(r"(?:\r?\n)*+(.*)")
 
+_BYTES_PER_PIECE = 1 << 18
+
 
 def separator_of(text: str) -> str | None:
     """';' if the first non-empty line holds one, else ','. None if all lines are empty."""
@@ -38,20 +42,13 @@ def text_records(content: bytes) -> Iterator[list[str]]:
 
     The encoding is checked at once; the records are then produced as they are asked for.
     """
-    text = content.decode("utf-8-sig")
-    return split_records(text, separator_of(text) or ",")
+    separators = [separator_of(piece) for piece in _pieces(content)]
+    return _records(_pieces(content), next(filter(None, separators), ","), len(content))
 
 
 def split_records(text: str, separator: str) -> Iterator[list[str]]:
     """The records in a text that begins with one. Empty lines are none."""
-    # Only LF and CRLF end a record, but the csv module would also stop at a lone CR.
-    text, lone_returns = re.subn(r"\r(?!\n)", _STAND_IN, text)
-    lines = (line[0] for line in re.finditer(r".*\n|.+", text))
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(lines, delimiter=separator))
-    if lone_returns:
-        return ([field.replace(_STAND_IN, "\r") for field in record] for record in records)
-    return records
+    return _records([text], separator, len(text))
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -64,3 +61,36 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read an export back with its types. The format has no null text: it reads as empty."""
     options = {**_EXPORT_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path).fillna("")
+
+
+def _pieces(content: bytes) -> Iterator[str]:
+    """A UTF-8 file's text in short runs of whole lines, since decoding can quadruple its size."""
+    mark = len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0
+    stream = io.BytesIO(content)
+    stream.seek(mark)
+    while piece := stream.read(_BYTES_PER_PIECE) + stream.readline():
+        try:
+            yield piece.decode()
+        except UnicodeDecodeError as error:
+            # The message is to name the place in the file, not in the piece.
+            before = stream.tell() - len(piece) - mark
+            error.object = content[mark:]
+            error.start, error.end = before + error.start, before + error.end
+            raise
+
+
+def _records(pieces: Iterable[str], separator: str, longest_field: int) -> Iterator[list[str]]:
+    lone_returns = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal lone_returns
+        for piece in pieces:
+            # Only LF and CRLF end a record, but the csv module would also stop at a lone CR.
+            text, count = re.subn(r"\r(?!\n)", _STAND_IN, piece)
+            lone_returns += count
+            for line in re.finditer(r".*\n|.+", text):
+                yield line[0]
+
+    csv.field_size_limit(max(csv.field_size_limit(), longest_field))
+    for record in filter(None, csv.reader(lines(), delimiter=separator)):
+        yield [field.replace(_STAND_IN, "\r") for field in record] if lone_returns else record

@@ -21,7 +21,7 @@ from claimtrail.operators.rows import spread
 from claimtrail.session import use_small_batches
 from claimtrail.sources.delimited import text_records
 from claimtrail.sources.layouts import LAYOUTS, Layout
-from claimtrail.sources.workbook import SheetNotFound, sheet_rows
+from claimtrail.sources.workbook import SheetNotFound, open_sheet
 
 ACCEPTED = "ok"
 UNREADABLE = "unreadable"
@@ -51,7 +51,8 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     'no_sheet', 'repeated_header', 'missing_header' and 'ok'; `reason` gives the particulars. Checks
     that need no records can switch them off.
 
-    A Python worker holds a few megabytes of files at a time, or one file if that is larger.
+    A Python worker holds a few megabytes of files at a time, or one file if that is larger. It
+    unpacks a file a part at a time; only a workbook's shared strings are held whole.
     """
     use_small_batches(files.sparkSession)
     decode = partial(_decode_batches, with_records=with_records)
@@ -251,7 +252,6 @@ def _open(content: bytes | None, layout: Layout | None) -> tuple[list, Iterator[
     if not content:
         raise ValueError("the file is empty")
     if layout.workbook:
-        rows = dict(sheet_rows(content, layout.sheet))
-        return rows.pop(1, []), iter(rows.items())
+        return open_sheet(content, layout.sheet)
     records = text_records(content)
     return next(records, []), enumerate(records, 2)

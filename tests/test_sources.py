@@ -3,11 +3,13 @@
 import csv
 import io
 import random
+import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -36,6 +38,18 @@ def largest_row_group(folder):
     return max(file.read_row_group(n).nbytes for file in files for n in range(file.num_row_groups))
 
 
+def decoded_with_peak(kind, content, with_records):
+    """A sound file's headers, its number of records, and the most bytes held in decoding it."""
+    batch = pa.RecordBatch.from_pylist([dict(path="a", cut=CUT, kind=kind, content=content)])
+    tracemalloc.start()
+    try:
+        blocks = pa.Table.from_batches(landing._decode_batches([batch], with_records))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return blocks["headers"][0].as_py(), sum(map(len, blocks["records"])), peak
+
+
 @pytest.fixture
 def heavy_files(spark, monkeypatch):
     """200 files of 100 kB in one partition of a new session, and a decoder that refuses 5 MB."""
@@ -185,6 +199,54 @@ def test_files_are_checked_a_few_megabytes_at_a_time(heavy_files, tmp_path):
     assert report.read("rejected_files").count() == 100
 
 
+@pytest.mark.parametrize("with_records", [False, True])
+def test_a_long_text_is_never_decoded_whole(with_records):
+    text = "\N{BYTE ORDER MARK}nro_devolucion;local\n" + f"📦\r;{'x' * 200}\n" * 60_000
+    content = text.encode()
+    headers, count, peak = decoded_with_peak("returns", content, with_records)
+    assert (headers, count) == (["nro_devolucion", "local"], 60_000 if with_records else 0)
+    assert peak < len(content) + 8e6
+
+
+@pytest.mark.parametrize("with_records", [False, True])
+def test_a_long_sheet_is_never_held_whole(with_records):
+    content = workbook({"Hoja1": '<row><c r="V1"><v>10</v></c></row>' * 80_000})
+    headers, count, peak = decoded_with_peak("ledger", content, with_records)
+    assert (headers, count) == ([None] * 21 + ["10"], 79_999 if with_records else 0)
+    assert peak < 6e6
+
+
+@given(st.text('";,\r\nañ📦\N{BYTE ORDER MARK}'), st.integers(1, 9))
+def test_a_text_gives_the_same_records_in_pieces_of_any_size(text, size):
+    whole = list(delimited.split_records(text, delimited.separator_of(text) or ","))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(delimited, "_BYTES_PER_PIECE", size)
+        assert list(delimited.text_records(text.encode("utf-8-sig"))) == whole
+
+
+def test_damage_at_the_end_of_a_long_file_rejects_all_of_it(spark):
+    text = b"nro_devolucion;local\n" + b"1;5\n" * 300_000
+    rows = '<row><c r="V1"><v>10</v></c></row>' * 20_000
+    files = {
+        "text": ("returns", text + b"\xff"),
+        "sheet": ("ledger", workbook({"Hoja1": rows + '<row><c t="s"><v>7</v></c></row>'})),
+    }
+    for with_records in (True, False):
+        blocks = landing.decode_files(file_table(spark, files), with_records)
+        found = sorted(rows_of(blocks, "path", "status", "records", "reason"))
+        assert [row[:3] for row in found] == [(path, "unreadable", []) for path in sorted(files)]
+        assert f"byte 0xff in position {len(text)}:" in found[1][3]
+
+
+@pytest.mark.parametrize("count", [10, 20_000])
+def test_the_last_row_with_a_number_counts_in_sheets_of_any_length(spark, count):
+    values = [(2, "old"), *[(n, "once") for n in range(3, count)], (1, "header"), (2, "new")]
+    rows = "".join(f'<row r="{n}"><c r="V{n}"><v>{value}</v></c></row>' for n, value in values)
+    blocks = landing.decode_files(file_table(spark, {"a": ("ledger", workbook({"Hoja1": rows}))}))
+    cells = rows_of(landing.land_cells(blocks), "source_row", "header", "value")
+    assert sorted(cells) == [(n, "header", "once" if n > 2 else "new") for n in range(2, count)]
+
+
 def test_the_first_header_decides_the_ledger_layout(spark):
     names = ["Nombre de deudor", "Nombre del proveedor"]
     rows = [["1", "2", "debtor", "vendor"], ["nan", "", None, None], [None] * 4 + ["unnamed"]]
