@@ -194,38 +194,46 @@ def _reconcile_landed(
     postings: DataFrame,
     settings: ClaimSettings,
 ) -> None:
+    # The lines are read twice: to be counted, and for the detail. All else follows from the counts.
+    records = writeoffs.withColumnRenamed("source_file", "path")
+    counts = materialize(quality.writeoff_counts(records, settings))
+
     def write_findings() -> None:
-        converted = {"writeoff_lines": writeoffs.drop("others"), "ledger_postings": postings}
+        each_posting = postings.withColumn("count", F.lit(1))
+        converted = {"writeoff_lines": counts, "ledger_postings": each_posting}
         offenders = {name: quality.unreadable_rows(rows, name) for name, rows in converted.items()}
-        report.write("unreadable_values", quality.unreadable_values(offenders))
+        report.write("unreadable_values", quality.unreadable_values(offenders, "count"))
 
     def write_results() -> None:
         followups = reconciliation.follow_up(
             reconciliation.prepare_tracking(tracking_rows), reconciliation.prepare_ledger(postings)
         )
         carried = (*settings.extra_columns, "path", "source_row", "others")
-        records = writeoffs.withColumnRenamed("source_file", "path")
         claims = prepare_claims(records, replace(settings, extra_columns=carried))
-        filled = keys_in(writeoffs, F.map_filter("others", lambda _, value: value.isNotNull()))
-        lines = reconciliation.reconcile_lines(claims, followups, closures)
-        _write_reconciliation(report, spread_map(lines, "others", filled), closures)
+        filled = keys_in(counts.where(F.isnotnull("header")), F.create_map("header", "count"))
+        sizes = counts.where("is_claim").groupBy("folio").agg(F.sum("count").alias("count"))
+        lines = reconciliation.reconcile_lines(claims, followups, closures, sizes)
+        _write_reconciliation(report, spread_map(lines, "others", filled), closures, sizes)
 
     concurrently(report.spark, operator.call, [write_results, write_findings])
 
 
-def _write_reconciliation(report: Draft, lines: DataFrame, closures: DataFrame) -> None:
+def _write_reconciliation(
+    report: Draft, lines: DataFrame, closures: DataFrame, claimed: DataFrame | None = None
+) -> None:
     # Only the detail needs the joins. Every other table is a narrow scan of a stored one.
     detail = report.write("detail", lines)
+    if claimed is None:
+        claimed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
 
     def write_summaries() -> None:
         folios = report.write("folios", reconciliation.summarize_folios(detail))
         report.write("documents", reconciliation.summarize_documents(folios))
 
     def write_exceptions() -> None:
-        closed = detail.where(F.col("closure_match") == vocabulary.CLAIM_WITH_CLOSURE)
         exceptions = {
             "claims_without_closure": _without_closure(detail).drop(*reconciliation.MATCH_COLUMNS),
-            "closures_without_claim": reconciliation.closures_without_claim(closures, closed),
+            "closures_without_claim": reconciliation.closures_without_claim(closures, claimed),
         }
         report.write_all(if_any=exceptions | _tracking_exceptions(detail))
 

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from claimtrail.functions.dates import parse_day
 from claimtrail.functions.money import parse_money, total
 from claimtrail.operators.columns import column_profile, require_columns
-from claimtrail.operators.joins import lookup
+from claimtrail.operators.joins import key_sizes, lookup
 from claimtrail.operators.rows import stack, top_per_group
+from claimtrail.plans.claims import by_role, is_claim
 from claimtrail.session import materialize
+from claimtrail.settings import ClaimSettings
 from claimtrail.sources import landing
 from claimtrail.sources.layouts import UNUSED_WRITEOFF_COLUMNS
 
@@ -34,11 +37,7 @@ def unreadable_rows(rows: DataFrame, table: str) -> DataFrame:
 
     Null is missing rather than unreadable. Fails if a converted column is absent.
     """
-    columns = CONVERTED_COLUMNS[table]
-    require_columns(rows, columns, table)
-    unreadable = {
-        name: F.isnotnull(name) & PARSERS[kind](name).isNull() for name, kind in columns.items()
-    }
+    columns, unreadable = CONVERTED_COLUMNS[table], _unreadable_tests(rows, table)
     problems = [
         F.when(
             unreadable[name],
@@ -55,17 +54,47 @@ def unreadable_rows(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def unreadable_values(offenders: Mapping[str, DataFrame]) -> DataFrame:
-    """From each table's `unreadable_rows`: how often each distinct text needs correcting."""
+def unreadable_values(offenders: Mapping[str, DataFrame], counted: str | None = None) -> DataFrame:
+    """From each table's `unreadable_rows`: how often each distinct text needs correcting.
+
+    If the rows are totals already, `counted` names the column with the number of rows behind each.
+    """
+    weight = (F.col(counted) if counted else F.lit(1)).alias("row_count")
     problems = [
-        rows.select(F.lit(table).alias("table_name"), F.inline("problems"))
+        rows.select(F.lit(table).alias("table_name"), F.inline("problems"), weight)
         for table, rows in offenders.items()
     ]
     return (
         stack(*problems)
         .groupBy("table_name", "column_name", "raw_value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+
+
+def writeoff_counts(writeoffs: DataFrame, settings: ClaimSettings = ClaimSettings()) -> DataFrame:
+    """The one small table from which filled headers, unreadable values and claimed folios follow.
+
+    A row with a `header` has the `count` of landed lines that fill this key of `others`. The other
+    rows count every line once: by whether it `is_claim`, by its `folio` if so, and by its converted
+    columns, which are null unless they are unreadable.
+    """
+    unreadable = _unreadable_tests(writeoffs, "writeoff_lines")
+    texts = F.struct(*[F.when(test, F.col(name)).alias(name) for name, test in unreadable.items()])
+    carried = replace(settings, extra_columns=("texts", "others"))
+    lines = (
+        by_role(writeoffs.withColumn("texts", texts), carried)
+        .withColumn("is_claim", is_claim(settings))
+        .withColumn("folio", F.when(F.col("is_claim"), F.col("folio")))
+        .select("is_claim", "folio", "texts.*", "others")
     )
+    filled = F.map_keys(F.map_filter("others", lambda _, value: value.isNotNull()))
+    headers = F.array_append(F.coalesce(filled, F.array()), F.lit(None).cast("string"))
+    # Headers are counted apart from the rest, so that they do not multiply the number of groups.
+    of_line = {
+        name: F.when(F.isnull("header"), F.col(name)) for name in ("is_claim", "folio", *unreadable)
+    }
+    marks = lines.withColumn("header", F.explode(headers)).withColumns(of_line)
+    return key_sizes(marks, ["header", *of_line])
 
 
 def column_outcomes(writeoffs: DataFrame) -> DataFrame:
@@ -120,3 +149,11 @@ def header_inventory(blocks: DataFrame) -> DataFrame:
     return lookup(headers, files, ["cut", "kind"]).select(
         *headers.columns, (F.col("file_count") == F.col("files")).alias("in_all_files")
     )
+
+
+def _unreadable_tests(rows: DataFrame, table: str) -> dict[str, Column]:
+    columns = CONVERTED_COLUMNS[table]
+    require_columns(rows, columns, table)
+    return {
+        name: F.isnotnull(name) & PARSERS[kind](name).isNull() for name, kind in columns.items()
+    }

@@ -108,11 +108,15 @@ def compare_tracking(claims: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def reconcile_lines(
-    claims: DataFrame, followups: DataFrame, closures: DataFrame | None = None
+    claims: DataFrame,
+    followups: DataFrame,
+    closures: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The detail: each claim line and each tracked folio without a claim, with its ledger data.
 
-    Given `closures`, claims also get their `closure_match`.
+    Given `closures`, claims also get their `closure_match`. With those, pass the `count` of claims
+    per folio as `sizes` if it is at hand, which saves a scan of the claims.
     """
     if closures is None:
         return with_ledger_status(compare_tracking(claims, followups))
@@ -122,7 +126,7 @@ def reconcile_lines(
     known = sides.groupBy("folio").agg(
         *[F.max(name).alias(name) for name in sides.columns if name != "folio"]
     )
-    lines, claimed = _join_claims(claims, known)
+    lines, claimed = _join_claims(claims, known, sizes=sizes)
     lines = lines.fillna({"closure_match": vocabulary.CLAIM_WITHOUT_CLOSURE})
     detail = with_ledger_status(_with_unclaimed(lines, followups, claimed))
     return detail.select(*claims.columns, *MATCH_COLUMNS)
@@ -171,10 +175,13 @@ def _charged_folios(closures: DataFrame) -> DataFrame:
 
 
 def _join_claims(
-    claims: DataFrame, table: DataFrame, totals_by: Sequence[str] = ()
+    claims: DataFrame,
+    table: DataFrame,
+    totals_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The claim lines, or their totals, with their folio's rows of `table`; and the folios."""
-    sizes = key_sizes(claims, ["folio"])
+    sizes = key_sizes(claims, ["folio"]) if sizes is None else sizes
     rows = claims.groupBy(*totals_by).agg(total("cost").alias("cost")) if totals_by else claims
     joined = salted_lookup(rows, table, ["folio"], match_nulls=True, sizes=sizes)
     # Testing the count keeps it in the plan, so Spark serves both uses from one shuffle.

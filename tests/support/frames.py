@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,17 @@ def bag(result, *columns):
     return Counter(rows_of(result, *columns))
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them all scans together have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note():
+        read.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean").asNondeterministic()()), read
+
+
 def duck(folder):
     """An in-process DuckDB connection with a view for each source table in `folder`."""
     connection = duckdb.connect()

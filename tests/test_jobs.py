@@ -11,15 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtrail.jobs import audit, exchange, incremental, intake, listings, reconcile
-from claimtrail.operators.columns import SchemaError
+from claimtrail.operators.columns import SchemaError, spread_columns
 from claimtrail.plans.product_lines import lines_with_states
 from claimtrail.plans.reconciliation import reconcile_lines
 from claimtrail.queries import sql
 from claimtrail.queries.books import Books
+from claimtrail.settings import ClaimSettings
 from claimtrail.sources.store import Store
 from tests.support import example
 from tests.support.files import encode, file_table
-from tests.support.frames import assert_matches_sql, bag, frame, rows_of, source_table
+from tests.support.frames import (
+    assert_matches_sql,
+    bag,
+    counting_reads,
+    frame,
+    rows_of,
+    source_table,
+)
 from tests.support.odd_tables import CUTS
 
 
@@ -57,6 +65,62 @@ def test_a_cut_publishes_its_report_exceptions_and_evidence(spark, run):
     assert ("6", "Apr-22") in rows_of(stored, "folio", "ledger_month")
 
 
+def loaded_lines(spark, lines, others="map()"):
+    """Write-off lines as `intake.load_extract` leaves them."""
+    place = {"source_file": F.lit("bajas.csv"), "source_row": F.lit(2)}
+    passed = F.expr(others).cast("map<string,string>")
+    return source_table(spark, "writeoff_lines", lines).withColumns(place | {"others": passed})
+
+
+def test_a_reconciliation_reads_the_writeoffs_twice_and_the_detail_not_for_closures(
+    spark, run, monkeypatch
+):
+    sources, compare = [], reconcile.reconciliation.closures_without_claim
+
+    def recorded(closures, claims):
+        sources.extend(claims.inputFiles())
+        return compare(closures, claims)
+
+    monkeypatch.setattr(reconcile.reconciliation, "closures_without_claim", recorded)
+    loaded, read = counting_reads(loaded_lines(spark, example.WRITEOFFS))
+    report = reconcile.reconcile_cut(file_table(spark, example.FILES), run, loaded=loaded)
+    assert read.value == 2 * len(example.WRITEOFFS)
+    assert not [path for path in sources if "/detail/" in path]
+    assert rows_of(report.read("closures_without_claim"), "folio") == [("21",)]
+
+
+@pytest.mark.parametrize("folio", ["folio", "notes"])
+def test_null_folios_repeats_and_odd_lines_all_count(spark, run, folio):
+    claim = example.WRITEOFFS[0] | {"folio": None}
+    damaged = claim | {folio: "1", "upc": "damaged", "cost": "1,5", "registered_at": "ayer"}
+    no_claim = claim | {folio: "21", "upc": "other", "cause": None, "cost": "1,5"}
+    lines = [claim, claim, claim | {folio: "1"}, damaged, damaged, no_claim, {}]
+    others = """CASE upc
+        WHEN 'damaged' THEN map('a', '1', 'b', '2', 'void', NULL)
+        WHEN 'other' THEN map('rare', '3') END"""
+    closures = [*example.CLOSURES, example.CLOSURES[0] | {"folio": None}]
+    files = example.FILES | {"cierres.xlsx": ("closures", encode("closures", closures))}
+    settings = ClaimSettings(columns={"folio": folio})
+    report = reconcile.reconcile_cut(
+        file_table(spark, files), run, settings, loaded=loaded_lines(spark, lines, others)
+    )
+    assert sorted(rows_of(report.read("unreadable_values"))) == [
+        ("writeoff_lines", "cost", "1,5", 3), ("writeoff_lines", "registered_at", "ayer", 2),
+    ]
+    detail = report.read("detail")
+    assert list(spread_columns(detail)) == ["a", "b", "rare"]
+    assert bag(detail.dropna(subset="upc"), "folio") == {(None,): 2, ("1",): 3}
+    assert bag(report.read("tracking_without_claim"), "folio") == {(n,): 1 for n in "236789"}
+    assert rows_of(report.read("closures_without_claim"), "folio") == [("21",)]
+
+
+def test_without_writeoffs_every_charged_closure_lacks_a_claim(spark, run):
+    files = file_table(spark, example.FILES)
+    report = reconcile.reconcile_cut(files, run, loaded=loaded_lines(spark, []))
+    assert bag(report.read("closures_without_claim"), "folio") == {("1",): 2, ("21",): 1}
+    assert report.read("unreadable_values").isEmpty()
+
+
 def test_an_audit_needs_a_reconciliation(spark, run):
     with pytest.raises(LookupError, match="no table 'folios'"):
         audit.audit_cut(file_table(spark, example.FILES), run)
