backfill_audits: decode each cut's raw files in one pass

Symptom: The reconciliation, the audit and the returns check of a cut each scanned the table of raw files, and redid the join behind it, to decode their own kinds.
Evidence: Three cuts took nine decoding passes, which read 542,280 rows in 47 stages and 294 tasks for about 25,000 files.
Fix: The backfill decodes the kinds that a cut's missing reports need together, and each job takes its own kinds from the stored blocks. Complete cuts decode nothing, and each report still lists only its own rejected files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1261 -> 1170 s, shuffle 1.24 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.23 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4140 -> 3455 s, shuffle 3.86 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 32.77 -> 18.88 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 269 -> 303 MB; with hot keys, at 1 GB of input CPU 1344 -> 1174 s, shuffle 1.23 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -18,19 +18,25 @@ from claimtrail.vocabulary import MARGIN
 
 REPORT = "audit"
 RECOVERY_REPORT = "recovery"
+KINDS = ("cases",)
 
 
-def audit_cut(files: DataFrame, run: Run, settings: AuditSettings = AuditSettings()) -> Store:
+def audit_cut(
+    files: DataFrame,
+    run: Run,
+    settings: AuditSettings = AuditSettings(),
+    decoded: DataFrame | None = None,
+) -> Store:
     """Audit a reconciled cut against its raw case extracts, and publish the report `audit`.
 
     The folios come from the reconciliation of the same run date, or else from the cut's newest.
     The report holds the `audited` table, its `totals`, the `repeated_cases` that inflate them, the
     `unclassified_statuses`, the rows put down to `shrinkage`, and the case lines as read with what
-    was set aside.
+    was set aside. For `decoded`, see `intake.decode_cut`.
     """
     folios = lower_headers(run.report_or_newest(reconcile.REPORT).read("folios"))
     with run.publishing(REPORT) as report:
-        (case_lines,) = land_cut(files, run.cut, ["cases"], report)
+        (case_lines,) = land_cut(files, run.cut, KINDS, report, decoded)
         cases = audit.case_totals(case_lines)
         report.write_all(
             {

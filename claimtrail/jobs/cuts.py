@@ -13,6 +13,7 @@ from claimtrail import vocabulary
 from claimtrail.functions.dates import day_literal
 from claimtrail.functions.money import TOTAL, total
 from claimtrail.jobs import audit, listings, reconcile
+from claimtrail.jobs.intake import decode_cut
 from claimtrail.operators.rows import stack
 from claimtrail.plans.history import cuts_in
 from claimtrail.session import concurrently
@@ -40,20 +41,23 @@ def backfill_audits(
 
     These are the reconciliation, the audit with the cut as its cutoff, the recovery report and the
     returns check. Each is published whole or not at all, so after a stop the next call goes on with
-    the report that was being written.
+    the report that was being written. The files for a cut's missing reports are decoded together.
     """
     spark, cuts = files.sparkSession, cuts_in(files)
 
     def complete(cut: date) -> None:
         run = Run(spark, output, cut, run_date)
-        if not run.last_complete(reconcile.REPORT):
-            reconcile.reconcile_cut(files, run, claim_settings)
-        if not run.last_complete(audit.REPORT):
-            audit.audit_cut(files, run, replace(audit_settings, cutoff=cut))
+        due = [job for job in (reconcile, audit, listings) if not run.last_complete(job.REPORT)]
+        kinds = [kind for job in due for kind in job.KINDS]
+        decoded = decode_cut(files, cut, kinds) if due else None
+        if reconcile in due:
+            reconcile.reconcile_cut(files, run, claim_settings, decoded=decoded)
+        if audit in due:
+            audit.audit_cut(files, run, replace(audit_settings, cutoff=cut), decoded)
         if not run.last_complete(audit.RECOVERY_REPORT):
             audit.publish_recovery_report(run.report_or_newest(audit.REPORT).read("audited"), run)
-        if not run.last_complete(listings.REPORT):
-            listings.check_returns_cut(files, run)
+        if listings in due:
+            listings.check_returns_cut(files, run, decoded)
 
     concurrently(spark, complete, cuts, parallel_cuts)
     return cuts

@@ -56,14 +56,27 @@ def land_workbooks(files: DataFrame, run: Run) -> Store:
     return report
 
 
-def decode_cut(files: DataFrame, cut: date, kinds: Sequence[str]) -> DataFrame:
-    """The blocks of one cut's files of these kinds, decoded once and stored."""
-    return _decoded(of_cut(files, cut).where(F.col("kind").isin(*kinds)))
+def decode_cut(
+    files: DataFrame, cut: date, kinds: Sequence[str], decoded: DataFrame | None = None
+) -> DataFrame:
+    """The blocks of one cut's files of these kinds, decoded once and stored.
+
+    Jobs on the same cut can share one pass over `files`: decode the kinds of all of them first, and
+    give each the result as `decoded`, from which it then takes its own.
+    """
+    wanted = F.col("kind").isin(*kinds)
+    return _decoded(of_cut(files, cut).where(wanted)) if decoded is None else decoded.where(wanted)
 
 
-def land_cut(files: DataFrame, cut: date, kinds: Sequence[str], report: Draft) -> list[DataFrame]:
+def land_cut(
+    files: DataFrame,
+    cut: date,
+    kinds: Sequence[str],
+    report: Draft,
+    decoded: DataFrame | None = None,
+) -> list[DataFrame]:
     """`land_blocks` for one cut's files of these kinds."""
-    return land_blocks(decode_cut(files, cut, kinds), kinds, report)
+    return land_blocks(decode_cut(files, cut, kinds, decoded), kinds, report)
 
 
 def land_blocks(blocks: DataFrame, kinds: Sequence[str], report: Draft) -> list[DataFrame]:

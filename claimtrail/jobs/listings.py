@@ -17,16 +17,18 @@ from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store
 
 REPORT = "unsupported_returns"
+KINDS = ("returns", "unsupported")
 
 
-def check_returns_cut(files: DataFrame, run: Run) -> Store:
+def check_returns_cut(files: DataFrame, run: Run, decoded: DataFrame | None = None) -> Store:
     """Publish the report of `publish_unsupported_returns` from the raw files of the run's cut.
 
     Each line also has its record's `path` and `source_row` and the files' other columns, whose
-    filled values `other_filled_counts` counts per site type and header.
+    filled values `other_filled_counts` counts per site type and header. For `decoded`, see
+    `intake.decode_cut`.
     """
     with run.publishing(REPORT) as report:
-        return_lines, unsupported = land_cut(files, run.cut, ["returns", "unsupported"], report)
+        return_lines, unsupported = land_cut(files, run.cut, KINDS, report, decoded)
         headers = keys_in(return_lines, F.col("others"))
         selected = unsupported_lines(return_lines, unsupported)
         lines = spread_map(selected.withColumnRenamed("source_file", "path"), "others", headers)

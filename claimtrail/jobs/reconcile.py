@@ -24,6 +24,7 @@ from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Draft, Store
 
 REPORT = "reconciliation"
+KINDS = ("tracking", "closures", "ledger", "writeoffs")
 
 # The stages of the control table whose cost must be the same.
 BALANCED_STAGES = ("claims", "detail", "folios", "documents")
@@ -39,6 +40,7 @@ def reconcile_cut(
     settings: ClaimSettings = ClaimSettings(),
     extract: str | None = None,
     loaded: DataFrame | None = None,
+    decoded: DataFrame | None = None,
 ) -> Store:
     """Reconcile the run's cut from its raw files, and publish the report `reconciliation`.
 
@@ -48,11 +50,11 @@ def reconcile_cut(
     unless they are empty throughout.
 
     In place of the cut's write-off files, pass the path of a text `extract` of any size, or the
-    table that `intake.load_extract` has `loaded` from one.
+    table that `intake.load_extract` has `loaded` from one. For `decoded`, see `intake.decode_cut`.
     """
-    others = ["tracking", "closures", "ledger"]
-    kinds = others if loaded is not None else [*others, "writeoffs"]
-    blocks = decode_cut(files, run.cut, others if extract else kinds)
+    others = [kind for kind in KINDS if kind != "writeoffs"]
+    kinds = others if loaded is not None else KINDS
+    blocks = decode_cut(files, run.cut, others if extract else kinds, decoded)
     if extract:
         blocks = stack(blocks, decode_extract(run.spark, extract, "writeoffs", run.cut))
     with run.publishing(REPORT) as report:

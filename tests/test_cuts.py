@@ -8,6 +8,7 @@ from claimtrail.jobs import audit, cuts
 from claimtrail.operators.columns import spread_columns
 from claimtrail.queries.audit import backfill_audits, product_line_matrix, report_changes
 from claimtrail.queries.reconciliation import carry_extra_columns
+from claimtrail.sources import landing
 from claimtrail.sources.reports import Run
 from claimtrail.vocabulary import (
     AUDIT_AFTER_CUTOFF,
@@ -18,7 +19,7 @@ from claimtrail.vocabulary import (
     REMARK_OVERDUE,
 )
 from tests.support import example, odd_tables
-from tests.support.files import CUT, encode
+from tests.support.files import CUT, encode, file_table
 from tests.support.frames import bag, rows_of
 
 EARLIER = date(2022, 10, 7)
@@ -75,6 +76,40 @@ def test_backfill_resumes_and_its_reports_compare(spark, tmp_path, stop_before_c
     assert rows_of(run.report("audit").read("shrinkage"), "folio") == [("9",)]
 
 
+def test_a_backfill_decodes_the_files_of_missing_reports_in_one_pass(
+    spark, run, monkeypatch, stop_before_commit
+):
+    passes, decode = [], landing.decode_files
+
+    def recorded(files):
+        passes.append({kind for (kind,) in rows_of(files, "kind")})
+        return decode(files)
+
+    monkeypatch.setattr(landing, "decode_files", recorded)
+    faulty = {
+        "bajas_2.csv": ("writeoffs", b""),
+        "casos_2.csv": ("cases", encode("cases", []) + b";" * 30),
+        "devoluciones_2.csv": ("returns", None),
+    }
+    misplaced = file_table(spark, {"casos_3.csv": example.FILES["casos.csv"]}, cut=None)
+    files = file_table(spark, example.FILES | faulty).union(misplaced)
+
+    stop_before_commit(lambda draft: "/unsupported_returns/" in draft.root)
+    with pytest.raises(InterruptedError):
+        cuts.backfill_audits(files, run.output, run.run_date)
+    for _ in range(2):
+        assert cuts.backfill_audits(files, run.output, run.run_date) == [CUT]
+
+    def set_aside(report):
+        tables = map(run.report(report).read, ("rejected_files", "overlong_records"))
+        return [rows_of(table, "path") for table in tables]
+
+    assert set_aside("reconciliation") == [[("bajas_2.csv",)], []]
+    assert set_aside("audit") == [[("casos_3.csv",)], [("casos_2.csv",)]]
+    assert set_aside("unsupported_returns") == [[("devoluciones_2.csv",)], []]
+    assert passes == [{kind for kind, _ in example.FILES.values()}, {"returns", "unsupported"}]
+
+
 def test_unknown_columns_reach_the_detail_and_the_returns(spark, tmp_path, run):
     def extended(kind, rows, *endings):
         lines = encode(kind, rows).decode().splitlines()
