backfill_audits: reuse totals instead of adding up lines again

Symptom: Each audit parsed and totalled its case lines three times, and the figures per cut were added up from the audited rows and return lines although the reports store their totals.
Evidence: For three cuts, 148,032 case lines were read as 444,096 rows in nine scans, and the closing figures read another 70,049 rows.
Fix: The audit checkpoints the case totals once for the audited table and the repeated cases. The figures per cut come from the stored totals and filled counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1261 -> 1170 s, shuffle 1.24 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.23 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4140 -> 3455 s, shuffle 3.86 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 32.77 -> 18.88 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 269 -> 303 MB; with hot keys, at 1 GB of input CPU 1344 -> 1174 s, shuffle 1.23 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -37,7 +37,7 @@ def audit_cut(
     folios = lower_headers(run.report_or_newest(reconcile.REPORT).read("folios"))
     with run.publishing(REPORT) as report:
         (case_lines,) = land_cut(files, run.cut, KINDS, report, decoded)
-        cases = audit.case_totals(case_lines)
+        cases = materialize(audit.case_totals(case_lines))
         report.write_all(
             {
                 "audited": audit.audit(folios, cases, settings),

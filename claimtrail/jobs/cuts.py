@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from claimtrail import vocabulary
 from claimtrail.functions.dates import day_literal
-from claimtrail.functions.money import TOTAL, total
+from claimtrail.functions.money import TOTAL, or_zero, total
 from claimtrail.jobs import audit, listings, reconcile
 from claimtrail.jobs.intake import decode_cut
 from claimtrail.operators.rows import stack
@@ -21,7 +21,9 @@ from claimtrail.settings import AuditSettings, ClaimSettings
 from claimtrail.sources.reports import Run
 from claimtrail.sources.store import Store
 
-_TOTALLED = f"cut date, origin string, audit_status string, case_id string, cost {TOTAL}"
+_TOTALLED = (
+    f"cut date, origin string, audit_status string, case_id string, row_count bigint, cost {TOTAL}"
+)
 _CHANGES = (
     "cut date, previous_cut date, folio string, change string, old_ledger_status string, "
     "new_ledger_status string, old_audit_status string, new_audit_status string, "
@@ -64,34 +66,40 @@ def backfill_audits(
 
 
 def audit_totals(spark: SparkSession, output: str, cuts: Sequence[date]) -> DataFrame:
-    """One row per cut with the main figures of its newest stored audit and returns check."""
+    """One row per cut with the main figures of its newest stored audit and returns check.
+
+    The audited rows and the return lines are not read again, since the reports hold their totals.
+    """
 
     def rows_of(cut: date) -> DataFrame:
         audited = _newest(spark, output, cut, audit.REPORT)
         returns = _newest(spark, output, cut, listings.REPORT)
         tables = {
-            "audited": audited.read("audited").select("audit_status", "cost"),
+            "audited": audited.read("totals").select("audit_status", "row_count", "cost"),
             "shrinkage": audited.read("shrinkage").select("cost"),
             "repeated_cases": audited.read("repeated_cases").select("case_id"),
-            "returns": returns.read("lines").select(),
+            "returns": returns.read("filled_counts").select(F.col("line_count").alias("row_count")),
             "cut": spark.range(1).select(),
         }
         marked = [rows.withColumn("origin", F.lit(name)) for name, rows in tables.items()]
         return stack(*marked).withColumn("cut", day_literal(cut))
 
+    def rows_behind(totals: Column) -> Column:
+        return or_zero(F.sum(F.when(totals, F.col("row_count"))))
+
     audited, shrinkage = F.col("origin") == "audited", F.col("origin") == "shrinkage"
     recovered = F.col("audit_status").isin(*vocabulary.RECOVERED_STATUSES).eqNullSafe(True)
     return (
         stack(spark.createDataFrame([], _TOTALLED).limit(0), *map(rows_of, cuts))
         .groupBy("cut")
         .agg(
-            F.count_if(audited).alias("audited_rows"),
+            rows_behind(audited).alias("audited_rows"),
             total("cost", where=recovered).alias("recovered_cost"),
             total("cost", where=audited & ~recovered).alias("pending_cost"),
             F.count_if(shrinkage).alias("shrinkage_rows"),
             total("cost", where=shrinkage).alias("shrinkage_cost"),
             F.count_distinct("case_id").alias("repeated_cases"),
-            F.count_if(F.col("origin") == "returns").alias("unsupported_lines"),
+            rows_behind(F.col("origin") == "returns").alias("unsupported_lines"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Reports across cuts, and columns that pass through them. All files are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,7 @@ from claimtrail.vocabulary import (
 )
 from tests.support import example, odd_tables
 from tests.support.files import CUT, encode, file_table
-from tests.support.frames import bag, rows_of
+from tests.support.frames import bag, counting_reads, rows_of
 
 EARLIER = date(2022, 10, 7)
 
@@ -110,6 +111,35 @@ def test_a_backfill_decodes_the_files_of_missing_reports_in_one_pass(
     assert passes == [{kind for kind, _ in example.FILES.values()}, {"returns", "unsupported"}]
 
 
+def test_a_backfill_adds_up_cases_audited_rows_and_returns_only_once(spark, run, monkeypatch):
+    reads, case_totals = [], audit.audit.case_totals
+
+    def counted(case_lines):
+        case_lines, read = counting_reads(case_lines)
+        reads.append(read)
+        return case_totals(case_lines)
+
+    monkeypatch.setattr(audit.audit, "case_totals", counted)
+    first = example.CASES[0]
+    cases = [*example.CASES, first, first | {"case_state": "open"}, first | {"case_id": None}]
+    returns = [*example.RETURNS, example.RETURNS[0], {"location_id": "101"}]
+    files = example.FILES | {
+        "casos.csv": ("cases", encode("cases", cases)),
+        "devoluciones.csv": ("returns", encode("returns", returns)),
+    }
+    only_rejected = file_table(spark, {"vacio.csv": ("cases", b"")}, EARLIER)
+    files = file_table(spark, files).union(only_rejected)
+
+    done = cuts.backfill_audits(files, run.output, run.run_date)
+    totals = cuts.audit_totals(spark, run.output, done)
+    assert sorted(rows_of(totals)) == [
+        (EARLIER, 0, 0, 0, 0, 0, 0, 0),
+        (CUT, 10, 6_200_000, 3_000_000, 1, 0, 1, 5),
+    ]
+    assert sum(read.value for read in reads) == len(cases)
+    assert not {"audited", "lines"} & {Path(path).parent.name for path in totals.inputFiles()}
+
+
 def test_unknown_columns_reach_the_detail_and_the_returns(spark, tmp_path, run):
     def extended(kind, rows, *endings):
         lines = encode(kind, rows).decode().splitlines()
