report_changes: read each cut's stored reports once

Symptom: Cuts were compared pair by pair, so the folio and audited tables of every cut but the first and the last were read and summed up twice.
Evidence: For three cuts the comparison read 89,119 rows in eight scans of six tables that hold 66,769 rows.
Fix: Each cut is summed up once per folio, and a window over those summaries puts it beside the cut before. compare_reports takes any further cuts for this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 1064 s, shuffle 1.26 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 3759 -> 3499 s, shuffle 3.98 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 32.80 -> 18.92 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 269 -> 303 MB; with hot keys, at 1 GB of input CPU 1271 -> 1194 s, shuffle 1.26 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.23 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,43 +103,51 @@ def audit_totals(spark: SparkSession, output: str, cuts: Sequence[date]) -> Data
     )
 
 
-def compare_reports(spark: SparkSession, output: str, previous_cut: date, cut: date) -> DataFrame:
+def compare_reports(
+    spark: SparkSession, output: str, previous_cut: date, cut: date, *later_cuts: date
+) -> DataFrame:
     """The folios that were 'added', 'removed' or 'changed' between two cuts' newest reports.
 
     A folio has changed if its ledger status or its set of audit statuses differs; its cost is shown
-    but makes no change. Rows without a folio are left out.
+    but makes no change. Rows without a folio are left out. Each of any `later_cuts` is compared
+    with the cut given before it, and every report is still read only once.
     """
+    days = [previous_cut, cut, *later_cuts]
 
-    def rows_of(day: date, side: str) -> DataFrame:
+    def rows_of(number: int, day: date) -> DataFrame:
         folios = _newest(spark, output, day, reconcile.REPORT).read("folios")
         audited = _newest(spark, output, day, audit.REPORT).read("audited")
         return stack(
             folios.select("folio", "ledger_status", "cost"), audited.select("folio", "audit_status")
-        ).withColumn("side", F.lit(side))
+        ).withColumn("position", F.lit(number))
 
-    def joined(statuses: Column) -> Column:
+    def joined(statuses: str) -> Column:
         return F.nullif(F.array_join(F.sort_array(F.collect_set(statuses)), "; "), F.lit(""))
 
     def differs(name: str) -> Column:
         return ~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
 
     aggregates = {"ledger_status": F.max, "audit_status": joined, "cost": F.sum}
-    summaries = [
-        summarise(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
-        for name, summarise in aggregates.items()
-        for side in ("old", "new")
-    ]
+    state = F.struct(*[summarise(name).alias(name) for name, summarise in aggregates.items()])
+    states = (
+        stack(*[rows_of(number, day) for number, day in enumerate(days)])
+        .where(F.isnotnull("folio"))
+        .groupBy("folio", "position")
+        .agg(state.alias("state"))
+    )
+
+    sides = {f"{side}_{name}": F.col(side)[name] for name in aggregates for side in ("old", "new")}
+    dates, position = F.array(*map(day_literal, days)), F.col("position")
     change = (
         F.when(F.isnull("old_cost"), "added")
         .when(F.isnull("new_cost"), "removed")
         .when(differs("ledger_status") | differs("audit_status"), "changed")
     )
     return (
-        stack(rows_of(previous_cut, "old"), rows_of(cut, "new"))
-        .where(F.isnotnull("folio"))
-        .groupBy("folio")
-        .agg(*summaries)
-        .withColumns({"cut": day_literal(cut), "previous_cut": day_literal(previous_cut)})
+        _steps(states)
+        .where(position.between(1, len(days) - 1))
+        .withColumns({"cut": F.get(dates, position), "previous_cut": F.get(dates, position - 1)})
+        .withColumns(sides)
         .withColumn("change", change)
         .where(F.isnotnull("change"))
         .to(StructType.fromDDL(_CHANGES))
@@ -149,10 +156,30 @@ def compare_reports(spark: SparkSession, output: str, previous_cut: date, cut: d
 
 def report_changes(spark: SparkSession, output: str, cuts: Sequence[date]) -> DataFrame:
     """`compare_reports` for each of the cuts and the one before it."""
-    changes = [compare_reports(spark, output, *pair) for pair in pairwise(sorted(cuts))]
+    changes = [compare_reports(spark, output, *sorted(cuts))] if len(cuts) > 1 else []
     return stack(spark.createDataFrame([], _CHANGES).limit(0), *changes)
 
 
+def _steps(states: DataFrame) -> DataFrame:
+    """Each folio's `new` state at a `position` beside the `old` one just before, if it has either.
+
+    A folio has at most one row per cut here, so the window stays small however many lines it has.
+    """
+    history = Window.partitionBy("folio").orderBy("position")
+    neighbours = {
+        "before": F.first("state").over(history.rangeBetween(-1, -1)),
+        "after": F.first("state").over(history.rangeBetween(1, 1)),
+    }
+
+    def step(position: Column, old: Column, new: Column) -> Column:
+        return F.struct(position.alias("position"), old.alias("old"), new.alias("new"))
+
+    present = step(F.col("position"), F.col("before"), F.col("state"))
+    gone = F.when(F.isnull("after"), step(F.col("position") + 1, F.col("state"), F.col("after")))
+    steps = states.withColumns(neighbours).select("folio", F.inline(F.array(present, gone)))
+    return steps.where(F.isnotnull("position"))
+
+
 def _newest(spark: SparkSession, output: str, cut: date, report: str) -> Store:
     run = Run(spark, output, cut)
     return (run.last_complete(report) or run).report(report)

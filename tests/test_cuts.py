@@ -1,6 +1,7 @@
 """Reports across cuts, and columns that pass through them. All files are made up for the tests."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from claimtrail.vocabulary import (
 )
 from tests.support import example, odd_tables
 from tests.support.files import CUT, encode, file_table
-from tests.support.frames import bag, counting_reads, rows_of
+from tests.support.frames import bag, counting_reads, frame, rows_of
 
 EARLIER = date(2022, 10, 7)
 
@@ -140,6 +141,52 @@ def test_a_backfill_adds_up_cases_audited_rows_and_returns_only_once(spark, run,
     assert not {"audited", "lines"} & {Path(path).parent.name for path in totals.inputFiles()}
 
 
+@pytest.fixture
+def stored_cuts(spark, run):
+    """Reports of four cuts, the last one empty, from folio, ledger status and audit status."""
+    steady = [("same", FOUND, "a"), (None, FOUND, "a")]
+    reports = [
+        [*steady, ("gap", FOUND, None), ("set", FOUND, "b"), ("set", FOUND, "a")],
+        [*steady, *steady, ("set", FOUND, "a"), ("set", FOUND, None), ("new", NOT_FOUND, None)],
+        [*steady, ("gap", FOUND, None), ("set", FOUND, "a"), ("new", FOUND, None)],
+        [],
+    ]
+    days = [date(2022, month, 1) for month in (1, 2, 3, 4)]
+    schema = "folio string, ledger_status string, audit_status string, cost decimal(28,2)"
+    for day, rows in zip(days, reports):
+        table = frame(spark, [(*row, Decimal(1)) for row in rows], schema)
+        for report, name in (("reconciliation", "folios"), ("audit", "audited")):
+            with Run(spark, run.output, day).publishing(report) as draft:
+                draft.write(name, table)
+    return days
+
+
+def test_changes_read_each_stored_table_once(spark, run, stored_cuts, capsys):
+    cuts.report_changes(spark, run.output, stored_cuts).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2 * len(stored_cuts)
+
+
+def test_changes_follow_gaps_repeats_and_empty_reports(spark, run, stored_cuts):
+    first, second, third, fourth = stored_cuts
+    assert sorted(rows_of(cuts.report_changes(spark, run.output, stored_cuts[::-1]))) == [
+        (second, first, "gap", "removed", FOUND, None, None, None, 1, None),
+        (second, first, "new", "added", None, NOT_FOUND, None, None, None, 1),
+        (second, first, "set", "changed", FOUND, FOUND, "a; b", "a", 2, 2),
+        (third, second, "gap", "added", None, FOUND, None, None, None, 1),
+        (third, second, "new", "changed", NOT_FOUND, FOUND, None, None, 1, 1),
+        (fourth, third, "gap", "removed", FOUND, None, None, None, 1, None),
+        (fourth, third, "new", "removed", FOUND, None, None, None, 1, None),
+        (fourth, third, "same", "removed", FOUND, None, "a", None, 1, None),
+        (fourth, third, "set", "removed", FOUND, None, "a", None, 1, None),
+    ]
+    backwards = cuts.compare_reports(spark, run.output, third, first)
+    assert sorted(rows_of(backwards, "cut", "folio", "change")) == [
+        (first, "new", "removed"), (first, "set", "changed"),
+    ]
+    assert cuts.compare_reports(spark, run.output, first, first).isEmpty()
+    assert cuts.report_changes(spark, run.output, [first]).isEmpty()
+
+
 def test_unknown_columns_reach_the_detail_and_the_returns(spark, tmp_path, run):
     def extended(kind, rows, *endings):
         lines = encode(kind, rows).decode().splitlines()
